@@ -1,0 +1,80 @@
+"""Folders and small marker files on whichever file system Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+# Entries by which a folder is recognised as the output of a Spark job.
+_JOB_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, if any."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under ``parent`` that lasts until the application ends."""
+    path = f"{parent.rstrip('/')}/rosterflow-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output folder that is, holds or lies within the source folder."""
+    source_name, output_name = _qualified(spark, source), _qualified(spark, output)
+    if source_name.startswith(output_name) or output_name.startswith(source_name):
+        raise ValueError(f"the output {output} must lie outside the input {source}")
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite anything but an earlier job's output, so that a mistyped path destroys nothing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    holds_other_files = last_match(spark, f"{folder}/*") and not last_match(spark, f"{folder}/{_JOB_OUTPUT}")
+    if holds_other_files or file_system.getFileStatus(location).isFile():
+        raise FileExistsError(f"{folder} is not the output of an earlier run and will not be overwritten")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"

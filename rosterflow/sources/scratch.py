@@ -1,0 +1,49 @@
+"""Intermediate results that must outlive the executor that computed them."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterflow.sources.folders import make_temporary
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder that ``spark.checkpoint.dir`` names. It is gone when the application ends."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared = f"file://{tempfile.gettempdir()}"
+    return f"{_application_folder(context, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@functools.cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return make_temporary(SparkSession(context), shared)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Evaluate ``rows`` now, once, and return them as a scratch table.
+
+    Unlike a cache, the table survives the loss of an executor, so requests are not sent again and random values do not
+    change. It also ends the lineage and gives Spark the true size of the rows.
+    """
+    folder = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that feed several writes. Only for rows that come out the same when Spark recomputes them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

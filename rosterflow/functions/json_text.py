@@ -23,28 +23,27 @@ _STRICT = {
 # Random, so that no input can imitate the wrapper that _sole_value puts around it.
 _MARK = f"m{uuid.uuid4().hex}"
 _END = f'{{"{_MARK}":null}}'
+_OPENS_OBJECT = rf"\A[{JSON_WHITE_SPACE}]*+\{{"
 
 
-def _sole_value(text: Column, value_type: str, is_end: Callable[[Column], Column]) -> Column:
-    """A struct with the ``value`` of a text that is exactly one JSON value, else null.
+def _decode_alone(text: Column, value_type: str, read: Callable[[Column, Column], Column]) -> Column:
+    """``read(value, following)`` for a text that opens with a strict JSON value, else null.
 
     ``from_json`` stops after the first value and ignores what follows. Decoding the text as the first of two array
-    elements makes it read on, and the second element is the end mark only if nothing stood in between.
+    elements makes it read on, and the following element is the end mark only if nothing stood in between.
     """
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_END}]}}"))
-    decoded = F.from_json(wrapped, f"{_MARK} array<{value_type}>, corrupt string", _STRICT)
 
     def unwrap(wrapper: Column) -> Column:
         elements = wrapper[_MARK]
-        is_whole = wrapper["corrupt"].isNull() & is_end(F.get(elements, 1))
-        return F.when(is_whole, F.struct(elements[0].alias("value")))
+        return F.when(F.isnull(wrapper["corrupt"]), read(F.get(elements, 0), F.get(elements, 1)))
 
-    return let(decoded, unwrap)
+    return let(F.from_json(wrapped, f"{_MARK} array<{value_type}>, corrupt string", _STRICT), unwrap)
 
 
-def is_json_value(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value of any kind."""
-    return _sole_value(text, "string", lambda end: end == _END).isNotNull()
+def is_other_json_value(text: Column) -> Column:
+    """Whether the text is exactly one strict JSON value that is no object. Null stands for false."""
+    return _decode_alone(F.when(~text.rlike(_OPENS_OBJECT), text), "string", lambda _, following: following == _END)
 
 
 def json_members(text: Column) -> Column:
@@ -53,12 +52,10 @@ def json_members(text: Column) -> Column:
     Strings are unescaped, nulls stay null and other values become compact JSON text. Whole numbers keep all their
     digits; numbers with a fraction or an exponent are read as doubles.
     """
-    decoded = _sole_value(text, "map<string,string>", lambda end: F.map_contains_key(end, _MARK))["value"]
-    return let(
-        decoded,
-        lambda entries: F.when(
-            entries.isNotNull(), members_of(F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries)))
-        ),
+    return _decode_alone(
+        F.when(text.rlike(_OPENS_OBJECT), text),
+        "map<string,string>",
+        lambda entries, following: F.when(F.map_contains_key(following, _MARK), map_members(entries)),
     )
 
 
@@ -89,15 +86,21 @@ def json_member_kinds(text: Column) -> Column:
     return let(json_members(F.replace(text, F.lit('"'), F.lit('" '))), describe)
 
 
+def map_members(entries: Column) -> Column:
+    """The members of a map from ``from_json``, which keeps every occurrence of a key in the order of the text."""
+    return members_of(F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries)))
+
+
 def members_of(names: Column, values: Column) -> Column:
     """A members struct from two parallel arrays that run from the last member to the first."""
     return F.struct(names.alias("names"), values.alias("values"))
 
 
-def member(members: Column, name: str, absent: str | None = None) -> Column:
-    """The value under exactly this key, or ``absent`` if there is no such key. A null value stays null."""
-    position = F.array_position(members["names"], name).cast("int")
-    return F.when(position > 0, F.get(members["values"], position - 1)).when(position == 0, F.lit(absent))
+def member_values(members: Column, keys: Iterable[str], absent: str | None = None) -> dict[str, Column]:
+    """The value under each of exactly these keys, or ``absent`` where there is no such key. A null value stays null."""
+    names, values = members["names"], members["values"]
+    found = {key: F.element_at(values, F.array_position(names, key).cast("int")) for key in keys}
+    return {key: F.when(F.array_contains(names, key), value).otherwise(absent) for key, value in found.items()}
 
 
 def distinct_members(members: Column) -> Column:

@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import let
-from rosterflow.functions.json_text import json_members, members_of
+from rosterflow.functions.json_text import map_members, members_of
 
 _SPACE = r"[ \t\r\n]*+"
 _HEX = "[0-9a-fA-F]"
 _JSON_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u{_HEX}{{4}})*+"'
 _ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|[^xuUN])"
 _LITERAL_STRING = "|".join(rf"{quote}(?:[^{quote}\\\r\n]++|{_ESCAPE})*+{quote}" for quote in "'\"")
+_LENIENT = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 # What the character after a backslash stands for in a Python string literal.
 _SIMPLE_ESCAPES = {
@@ -47,8 +48,14 @@ def payload_format(payload: Column) -> Column:
 
 
 def payload_members(payload: Column, notation: Column) -> Column:
-    """The members of a payload whose ``payload_format`` is ``notation``; null if it is unreadable."""
-    return F.when(notation == "json", json_members(payload)).when(notation == "literal", _literal_members(payload))
+    """The members of a payload whose ``payload_format`` is ``notation``; null if it is unreadable.
+
+    Most literals differ from JSON only in their quotes, and the JSON decoder reads those faster than a pattern does.
+    """
+    is_like_json = (notation == "json") | ~(payload.contains("\\") | payload.contains("None"))
+    entries = F.from_json(F.when(is_like_json, payload), "map<string,string>", _LENIENT)
+    as_json = let(entries, lambda decoded: F.when(F.isnotnull(decoded), map_members(decoded)))
+    return F.when(notation != "unreadable", F.coalesce(as_json, _literal_members(payload)))
 
 
 def _literal_members(payload: Column) -> Column:

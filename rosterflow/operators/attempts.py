@@ -95,7 +95,8 @@ def find_outages(attempts: DataFrame, min_attempts: int = MIN_OUTAGE_ATTEMPTS) -
 
     Failures belong to the same stretch exactly when the same success comes next.
     """
-    timeline = OrderedGroups.of(_distinct(attempts, "run_id", "row_id", "sent_at"), ["run_id"], ["sent_at", "attempt_id"])
+    tried = _distinct(attempts, "run_id", "row_id", "sent_at")
+    timeline = OrderedGroups.of(tried, ["run_id"], ["sent_at", "attempt_id"], probe=attempts)
     moment = F.struct("sent_at", "attempt_id")
     failures = timeline.scan(recovery=Next(F.when(~F.col("failed"), moment))).rows.where("failed")
     stretches = failures.groupBy("run_id", "recovery").agg(
@@ -139,5 +140,6 @@ def health_windows(attempts: DataFrame) -> DataFrame:
 
 
 def _distinct(attempts: DataFrame, *columns: str) -> DataFrame:
-    """One narrow row per attempt: its id, whether it ``failed``, and the given columns."""
-    return attempts.select("attempt_id", attempt_failed().alias("failed"), *columns).dropDuplicates(["attempt_id"])
+    """One narrow row per attempt: its id, whether it ``failed``, and the given columns. A stream remembers only ids."""
+    narrow = attempts.select("attempt_id", attempt_failed().alias("failed"), *columns)
+    return narrow.dropDuplicates(["attempt_id"]) if attempts.isStreaming else narrow.distinct()

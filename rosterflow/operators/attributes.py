@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import let, once
-from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members, member
+from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members, member_values
 from rosterflow.functions.records import names_where
 
 VALUE_KINDS = ("array", "boolean", "number", "object", "string")
@@ -55,7 +55,8 @@ def attribute_columns(decoded: DataFrame, max_columns: int) -> dict[str, str]:
 
 def to_wide_rows(decoded: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per readable item, with a text column per attribute."""
-    cells = [member(F.col("members"), attribute).alias(column) for column, attribute in columns.items()]
+    values = member_values(F.col("members"), columns.values())
+    cells = [values[attribute].alias(column) for column, attribute in columns.items()]
     return decoded.dropna(subset="members").select("id", *cells)
 
 

@@ -12,21 +12,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.skew import lookup, rows_per_task
+from rosterflow.operators.skew import hot_key_rows, lookup
 from rosterflow.sources.scratch import materialize
 
+# An edge is two numbers, so one task can take more of them than it can take rows.
+_EDGES_PER_ROW = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that ``links`` joins to another node. The component is one of its nodes.
 
-    ``links`` has the columns ``node`` and ``other``.
+    ``links`` has the integer columns ``node`` and ``other``.
     """
-    limit = rows_per_task(links.sparkSession)
+    limit = _EDGES_PER_ROW * hot_key_rows(links.sparkSession)
     edges = _simple_edges(links)
     merges = []
     while edges.count() > limit:
         merges.append(_choose_parents(edges, step=len(merges)))
-        edges = _simple_edges(_move_end(_move_end(edges, merges[-1]), merges[-1]))
+        edges = _contract(edges, merges[-1])
 
     labels = _label_small_graph(edges)
     for parents in reversed(merges):
@@ -42,19 +45,19 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
-    """``(node, parent)``. The first step goes by the nodes' own order, which folds a star onto its least node at once."""
-
-    def candidate(name: str):
-        return F.struct((F.xxhash64(F.lit(step), name) if step else F.lit(0)).alias("turn"), F.col(name).alias("node"))
-
-    best = F.least(candidate("node"), candidate("other")).alias("best")
-    offers = edges.select(best, F.explode(F.array("node", "other")).alias("node"))
-    return materialize(offers.groupBy("node").agg(F.min("best")["node"].alias("parent")))
-
-
-def _move_end(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Replace one end of each edge by its parent and swap the ends, so that a second call moves the other end."""
-    return lookup(edges, parents, ["node"]).select(F.col("other").alias("node"), F.col("parent").alias("other"))
+    """``(node, parent)``. The first step goes by the nodes' own order, which folds a star onto its least node."""
+    ends = F.array("node", "other")
+    offers = edges.withColumn("parent", F.explode(ends)).select(F.explode(ends).alias("node"), "parent")
+    turn = F.xxhash64(F.lit(step), "parent") if step else "parent"
+    return materialize(offers.groupBy("node").agg(F.min_by("parent", turn).alias("parent")))
+
+
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edges between the parents of each edge's ends."""
+    moved = edges
+    for end in edges.columns:
+        moved = lookup(moved, parents.toDF(end, f"{end}_parent"), [end], probe=edges)
+    return _simple_edges(moved.select("node_parent", "other_parent").toDF(*edges.columns))
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.sampling import Sampler, random_below, value_frequencies
+from rosterflow.operators.sampling import Sampler, draw_words, random_below, value_frequencies
 from rosterflow.schemas import CUSTOMER_FIELDS
 
 DEFAULT_CUSTOMER_COUNT = 50_000
@@ -13,8 +13,8 @@ WORD_FIELDS = ("firstname", "lastname", "city", "state", "country")
 LEARNED_FIELDS = (*WORD_FIELDS, "zipcode")
 
 _ROWS_PER_PARTITION = 1_000_000
-# What stands before each of a phone number's three groups of digits.
-_PHONE_LAYOUTS = (("", "-", "-"), ("", ".", "."), ("(", ")", "-"), ("+1-", "-", "-"), ("", "", ""))
+# Ways to write a phone number's three groups of digits and its extension.
+_PHONE_LAYOUTS = ["$1-$2-$3", "$1.$2.$3", "($1)$2-$3", "+1-$1-$2-$3", "$1$2$3", "$1-$2-$3x$4", "+1-$1-$2-$3x$4"]
 
 
 def row_numbers(spark: SparkSession, count: int, partitions: int | None = None) -> DataFrame:
@@ -30,14 +30,9 @@ def generate_customers(
 
     The same seed, count and words give the same customers at any partitioning.
     """
-    words = word_lists.select("field_name", F.col("word").alias("value"), F.lit(1).alias("frequency")).distinct()
-    drawn = Sampler.of(words, [*WORD_FIELDS, "domain"]).draw(
-        row_numbers(word_lists.sparkSession, count, partitions),
-        seed,
-        **{field: field for field in WORD_FIELDS},
-        mailbox="lastname",
-        domain="domain",
-    )
+    rows = row_numbers(word_lists.sparkSession, count, partitions)
+    own_lists = {field: field for field in WORD_FIELDS}
+    drawn = draw_words(rows, word_lists, seed, **own_lists, mailbox="lastname", domain="domain")
     mailbox = F.lower(F.regexp_replace("mailbox", "[^A-Za-z]+", ""))
     invented = {
         "email": F.concat(mailbox, _digits(6, seed, "email"), F.lit("@"), "domain"),
@@ -83,13 +78,9 @@ def generate_lookalikes(
 
 
 def _digits(length: int, seed: int, label: str) -> Column:
-    return F.lpad(random_below(10**length, seed, label, F.col("row_no")).cast("string"), length, "0")
+    return F.lpad(random_below(10**length, seed, label).cast("string"), length, "0")
 
 
 def _phone(seed: int) -> Column:
-    """Ten digits in one of several layouts, a quarter of them with an extension."""
-    layout_no = random_below(len(_PHONE_LAYOUTS), seed, "layout", F.col("row_no")).cast("int")
-    layout = F.get(F.array(*[F.lit(list(marks)) for marks in _PHONE_LAYOUTS]), layout_no)
-    groups = [F.concat(layout[no], _digits(length, seed, f"phone{no}")) for no, length in enumerate((3, 3, 4))]
-    has_extension = random_below(4, seed, "has_extension", F.col("row_no")) == 0
-    return F.concat_ws("x", F.concat(*groups), F.when(has_extension, _digits(3, seed, "extension")))
+    layout = F.get(F.lit(_PHONE_LAYOUTS), random_below(len(_PHONE_LAYOUTS), seed, "layout").cast("int"))
+    return F.regexp_replace(_digits(13, seed, "phone"), F.lit("(...)(...)(....)(...)"), layout)

@@ -9,6 +9,7 @@ from rosterflow.functions.contacts import email_key, phone_key
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.sources.scratch import materialize
 
 
 def collapse_copies(records: DataFrame) -> DataFrame:
@@ -27,21 +28,20 @@ def removed_copies(records: DataFrame, collapsed: DataFrame) -> DataFrame:
 def cluster_by_keys(records: DataFrame, keys: Sequence[Column]) -> DataFrame:
     """``(id, cluster_id, cluster_size)``, where records that agree on any of the non-null ``keys`` share a cluster.
 
-    A cluster is named after its least id. Each record is linked only to the least id with the same key, so a key that
+    A cluster is named after its least id. Each record is linked to just one record with the same key, so a key that
     very many records share gives as many links as records, and no pairs.
     """
-    keyed = records.select(F.col("id").alias("node"), F.posexplode(F.array(*keys)).alias("key_no", "key"))
-    keyed = keyed.where(F.col("key").isNotNull())
-    shared = keyed.groupBy("key_no", "key").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    components = connected_components(lookup(keyed, shared.where(F.col("holders") > 1), ["key_no", "key"]))
-
-    clusters = components.groupBy("component").agg(F.min("node").alias("least_id"), F.count("*").alias("size"))
-    linked = lookup(components, clusters, ["component"]).withColumnRenamed("node", "id")
-    return (
-        records.select("id")
-        .join(linked, "id", "left")
-        .select("id", F.coalesce("least_id", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size"))
-    )
+    # Numbers stand in for the ids, which keeps the shuffles of the graph narrow.
+    nodes = materialize(records.select("id", F.monotonically_increasing_id().alias("node"), F.array(*keys).alias("keys")))
+    keyed = nodes.select("node", F.posexplode("keys").alias("key_no", "key")).where(F.isnotnull("key"))
+    holders = keyed.groupBy("key_no", "key").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
+    components = connected_components(lookup(keyed, holders.where(F.col("holders") > 1), ["key_no", "key"]))
+
+    linked = nodes.select("id", "node").join(components, "node")
+    clusters = linked.groupBy("component").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clustered = lookup(linked, materialize(clusters), ["component"], probe=components)
+    alone = nodes.join(components, "node", "left_anti").select("id", "id", F.lit(1))
+    return clustered.select("id", "cluster_id", "cluster_size").union(alone)
 
 
 def cluster_by_contacts(records: DataFrame) -> DataFrame:

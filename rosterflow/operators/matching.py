@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import email_key, phone_key
+from rosterflow.functions.evaluation import once
+from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.scratch import materialize
@@ -79,13 +81,11 @@ class Training(NamedTuple):
 
 def comparison_keys(records: DataFrame) -> DataFrame:
     """Each record's ``id`` and ``KEY_FIELDS`` keys, which ignore case and punctuation. A blank field has null keys."""
-
-    def plain(field: str) -> Column:
-        text = F.lower(F.regexp_replace(field, r"[^\p{L}\p{N}]+", ""))
-        return F.when(~text.isin(*_FILLERS), text)
-
     contacts = {"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))}
-    keys = records.select("id", *[contacts.get(field, plain(field)).alias(field) for field in CUSTOMER_FIELDS])
+    words = [field for field in CUSTOMER_FIELDS if field not in contacts]
+    reduced = {field: F.lower(F.regexp_replace(field, r"[^\p{L}\p{N}]+", "")) for field in words}
+    computed = once(F.struct(*[key.alias(field) for field, key in {**contacts, **reduced}.items()])).alias("keys")
+    keys = use_all_cores(records).select("id", computed).select("id", "keys.*").replace(list(_FILLERS), None, words)
     length = F.lit(_NAME_END_LENGTH)
     return keys.withColumns(
         {"firstname_opening": F.left("firstname", length), "firstname_ending": F.right("firstname", length)}
@@ -94,10 +94,12 @@ def comparison_keys(records: DataFrame) -> DataFrame:
 
 def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add the ``features`` of each pair whose ``left_id`` and ``right_id`` are both among the records."""
-    keys = comparison_keys(records).select("id", F.struct(*KEY_FIELDS))
+    paired_ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
+    paired_records = records.join(paired_ids, "id", "left_semi")
+    keys = materialize(comparison_keys(paired_records).select("id", F.struct(*KEY_FIELDS).alias("keys")))
     both = pairs
     for side in ("left", "right"):
-        both = lookup(both, keys.toDF(f"{side}_id", f"{side}_keys"), [f"{side}_id"])
+        both = lookup(both, keys.toDF(f"{side}_id", f"{side}_keys"), [f"{side}_id"], probe=pairs)
     left, right = F.col("left_keys"), F.col("right_keys")
     same = [F.coalesce(left[key] == right[key], F.lit(False)) for key in KEY_FIELDS]
     blank = [left[field].isNull() | right[field].isNull() for field in CUSTOMER_FIELDS]

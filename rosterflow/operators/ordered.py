@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.operators.keys import join_on
-from rosterflow.operators.skew import hot_key_test, shuffle_width
+from rosterflow.operators.skew import hot_key_shares, hot_key_test
 from rosterflow.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -75,12 +75,17 @@ class OrderedGroups:
     has_slices: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find the hot groups and cut them into slices. The other groups cost no more than a plain window."""
-        is_hot = hot_key_test(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Find the hot groups and cut them into slices. The other groups cost no more than a plain window.
+
+        ``probe`` can name rows with the same keys that are cheaper to look at than ``rows``.
+        """
+        is_hot = hot_key_test(rows if probe is None else probe, keys)
         if is_hot is None:
             return cls(rows, tuple(keys), tuple(order), has_slices=False)
-        ranges = rows.where(is_hot).repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+        ranges = rows.where(is_hot).repartitionByRange(hot_key_shares(rows.sparkSession), *keys, *order)
         # Range boundaries differ from one evaluation to the next, so the slices are written down.
         slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         whole_groups = rows.where(~is_hot).withColumn(_SLICE, F.lit(None).cast("int"))

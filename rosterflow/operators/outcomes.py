@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import once
-from rosterflow.functions.json_text import member
+from rosterflow.functions.json_text import member_values
 from rosterflow.functions.outcomes import FAILED, FAILURE_LABELS, SUCCESS, failure_reason, leading_http_code
 from rosterflow.functions.payloads import payload_format, payload_members
 from rosterflow.functions.records import fingerprint
+from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.operators.requests import customer_fields
 from rosterflow.schemas import CUSTOMER_FIELDS, STAGED_FIELDS
 
@@ -47,7 +48,7 @@ def typed_outcomes(outcomes: DataFrame) -> DataFrame:
         code.cast("int").alias("http_status"),
         F.nullif(status_code, code).alias("error_text"),
         "payload_format",
-        *[member(F.col("members"), field).alias(field) for field in STAGED_FIELDS],
+        *[value.alias(field) for field, value in member_values(F.col("members"), STAGED_FIELDS).items()],
         F.when(F.col("members").isNull(), F.col("payload")).alias("unreadable_payload"),
     )
 
@@ -98,7 +99,7 @@ def reconcile_with_store(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _decoded(outcomes: DataFrame) -> DataFrame:
     payload = F.col("payload")
-    recognised = outcomes.withColumn("payload_format", payload_format(payload))
+    recognised = use_all_cores(outcomes).withColumn("payload_format", payload_format(payload))
     return recognised.withColumn("members", once(payload_members(payload, F.col("payload_format"))))
 
 

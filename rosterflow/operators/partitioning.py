@@ -1,14 +1,19 @@
-"""Sizing partitions by rows rather than bytes, for work whose cost is per row, such as one request each."""
+"""Sizing partitions for work whose cost is per row rather than per byte, such as one request or one decode each."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_PARTITION = 800
+# How large a sending task may grow to save on tasks and files. A lost task posts this many rows again.
+LARGEST_PARTITION_ROWS = 50_000
 # Beyond this many tasks in one stage, partitions grow instead.
 MAX_PARTITIONS = 500_000
 
+# Below this size a task takes longer to start than to do its work.
+_LEAST_TASK_BYTES = 64 * 1024
+
 
 class Spread(NamedTuple):
     """Rows dealt out evenly, with the numbers that were used for it."""
@@ -18,6 +23,25 @@ class Spread(NamedTuple):
     partition_count: int
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, by which it also decides what to broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input so small that Spark would read it in one task. Any larger input is left as it is."""
+    if rows.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < spark._jconf.filesOpenCostInBytes() else rows
+
+
 def count_rows(rows: DataFrame) -> DataFrame:
     """One row with the ``row_count`` of the input."""
     return rows.agg(F.count("*").alias("row_count"))
@@ -28,9 +52,16 @@ def partition_count(total_rows: int, rows_per_partition: int = ROWS_PER_PARTITIO
     return min(max(1, round(total_rows / rows_per_partition)), MAX_PARTITIONS)
 
 
-def spread_evenly(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> Spread:
-    """Count the rows and deal them out in turn, so that skewed values cannot skew the partitions."""
+def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None) -> Spread:
+    """Count the rows and deal them out in turn, so that skewed values cannot skew the partitions.
+
+    Without ``rows_per_partition`` each task of a shuffle gets one partition, as long as that holds between
+    ``ROWS_PER_PARTITION`` and ``LARGEST_PARTITION_ROWS`` rows.
+    """
     total_rows = rows.count()
+    if rows_per_partition is None:
+        even_share = total_rows // shuffle_width(rows.sparkSession)
+        rows_per_partition = min(max(even_share, ROWS_PER_PARTITION), LARGEST_PARTITION_ROWS)
     partitions = partition_count(total_rows, rows_per_partition)
     return Spread(rows.repartition(partitions), total_rows, partitions)
 

@@ -36,15 +36,12 @@ def find_resends(requests: DataFrame, within_seconds: int = RESEND_WITHIN_SECOND
 
     Bodies travel through the shuffles as digests.
     """
-    sendings = (
-        requests.dropna(subset=["sender_id", "body"])
-        .select("request_id", "sender_id", "received_at", digest(F.col("body")).alias("body_digest"))
-        .distinct()
-    )
+    body_digest = digest(F.col("body")).alias("body_digest")
+    sendings = requests.dropna(subset=["sender_id", "body"]).select("request_id", "sender_id", "received_at", body_digest)
     gap = seconds_between(F.col("previous_at"), F.col("received_at"))
     is_resend = gap.isNotNull() & (gap <= within_seconds)
     chains = (
-        OrderedGroups.of(sendings, ["sender_id", "body_digest"], ["received_at", "request_id"])
+        OrderedGroups.of(sendings.distinct(), ["sender_id", "body_digest"], ["received_at", "request_id"], sendings)
         .scan(previous_at=Previous(F.col("received_at")), position=SumBefore(F.lit(1)))
         .scan(original=Previous(F.when(~is_resend, F.struct("request_id", "position"))))
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.contacts import email_key
 from rosterflow.functions.evaluation import once
-from rosterflow.functions.json_text import JSON_WHITE_SPACE, is_json_value, json_members, json_object, member
+from rosterflow.functions.json_text import JSON_WHITE_SPACE, is_other_json_value, json_members, json_object, member_values
+from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.schemas import CUSTOMER_FIELDS
 
 ACCEPTED = "accepted"
@@ -18,21 +20,28 @@ def decode_bodies(requests: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("members").isNotNull(), ACCEPTED)
         .when(body.isNull() | (F.btrim(body, F.lit(JSON_WHITE_SPACE)) == ""), "missing")
-        .when(is_json_value(body), "not_object")
+        .when(is_other_json_value(body), "not_object")
         .otherwise("malformed")
     )
-    return requests.withColumn("members", once(json_members(body))).withColumn("verdict", verdict)
+    return use_all_cores(requests).withColumn("members", once(json_members(body))).withColumn("verdict", verdict)
 
 
 def customer_fields(members: Column) -> dict[str, Column]:
     """The customer fields of a decoded object. An absent key gives ``''``, null stays null, other keys are dropped."""
-    return {field: member(members, field, absent="") for field in CUSTOMER_FIELDS}
+    return member_values(members, CUSTOMER_FIELDS, absent="")
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add the ``verdict`` and the customer fields. Only a rejected request keeps its ``body``, for the quarantine."""
-    kept_body = F.when(F.col("members").isNull(), F.col("body"))
-    return decode_bodies(requests).withColumns({**customer_fields(F.col("members")), "body": kept_body}).drop("members")
+def parse_requests(requests: DataFrame, require_email: bool = False) -> DataFrame:
+    """Add the ``verdict`` and the customer fields. Only a rejected request keeps its ``body``, for the quarantine.
+
+    With ``require_email``, an object without a usable email gets the verdict ``no_email``.
+    """
+    parsed = decode_bodies(requests).withColumns(customer_fields(F.col("members"))).drop("members")
+    is_accepted = F.col("verdict") == ACCEPTED
+    if require_email:
+        lacks_email = is_accepted & F.isnull(email_key(F.col("email")))
+        parsed = parsed.withColumn("verdict", F.when(lacks_email, "no_email").otherwise(F.col("verdict")))
+    return parsed.withColumn("body", F.when(~is_accepted, F.col("body")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import itertools
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.identity import cluster_by_keys
@@ -68,8 +68,9 @@ def matching_rules(matcher: Matcher, chances: Mapping[str, float], record_count:
 def cluster_by_rules(keys: DataFrame, rules: list[Rule]) -> DataFrame:
     """Cluster the rows of ``comparison_keys`` that share every key of some rule."""
 
-    def rule_key(rule: Rule):
-        values = F.array(*rule)
-        return F.when(F.concat(*rule).isNotNull(), F.unhex(F.md5(F.to_json(values))))
+    def rule_key(rule: Rule) -> Column:
+        """128 bits of hash, which are too many for two different combinations to share."""
+        halves = [F.xxhash64(F.lit(half), *rule) for half in range(2)]
+        return F.when(F.isnotnull(F.concat(*rule)), F.struct(*halves))
 
     return cluster_by_keys(keys, [rule_key(rule) for rule in rules] or [F.col("id")])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,32 @@ from rosterflow.sources.scratch import materialize
 # Fields with few values still get this many buckets, so that a join on the bucket spreads evenly.
 _MIN_BUCKETS = 1024
 _FRACTION_BITS = 53
+# Word lists within these limits travel inside the plan, which spares a join per field.
+MAX_INLINE_WORDS = 20_000
+MAX_INLINE_WORD_BYTES = 200
 
 
-def random_below(bound: int, seed: int, label: str, row_no: Column) -> Column:
-    """A uniform integer below ``bound`` that depends only on seed, label and row number, not on the partitioning."""
-    return F.pmod(F.xxhash64(F.lit(f"{seed}:{label}"), row_no), F.lit(bound))
+def random_below(bound: int, seed: int, label: str) -> Column:
+    """A uniform integer below ``bound`` that depends only on seed, label and ``row_no``, not on the partitioning."""
+    return F.pmod(F.xxhash64(F.lit(f"{seed}:{label}"), "row_no"), F.lit(bound))
+
+
+def draw_words(rows: DataFrame, word_lists: DataFrame, seed: int, **fields: str) -> DataFrame:
+    """Add one column per keyword, drawn evenly from the distinct ``word``s of the ``field_name`` it names."""
+    words = word_lists.where(F.col("field_name").isin(*fields.values())).select("field_name", "word").distinct()
+    short_word = F.when(F.octet_length("word") <= MAX_INLINE_WORD_BYTES, F.col("word"))
+    inline = words.select("field_name", short_word).take(MAX_INLINE_WORDS + 1)
+    if len(inline) > MAX_INLINE_WORDS or any(word is None for _, word in inline):
+        frequencies = words.select("field_name", "word", F.lit(1)).toDF("field_name", "value", "frequency")
+        return Sampler.of(frequencies, list(fields.values())).draw(rows, seed, **fields)
+
+    _require_values(fields.values(), {field for field, _ in inline})
+    drawn = {}
+    for column, wanted in fields.items():
+        choices = sorted(word for field, word in inline if field == wanted)
+        position = F.floor(_random_point(seed, column) * len(choices)).cast("int")
+        drawn[column] = F.get(F.from_json(F.lit(json.dumps(choices)), "array<string>"), position)
+    return rows.withColumns(drawn)
 
 
 def value_frequencies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -45,8 +67,7 @@ class Sampler:
         sizes = wanted.groupBy("field_name").agg(F.count("*"), F.sum("frequency")).collect()
         totals = {field: total for field, _, total in sizes}
         bucket_counts = {field: max(value_count, _MIN_BUCKETS) for field, value_count, _ in sizes}
-        if empty := [field for field in fields if field not in totals]:
-            raise ValueError(f"no values to draw from for {', '.join(empty)}")
+        _require_values(fields, totals)
 
         groups = OrderedGroups.of(wanted, ["field_name"], ["value"]).scan(before=SumBefore(F.col("frequency")))
         start = F.col("before") / _per_field(totals)
@@ -59,16 +80,24 @@ class Sampler:
 
     def draw(self, rows: DataFrame, seed: int, **fields: str) -> DataFrame:
         """Add one column per keyword, drawn from the field it names. ``rows`` needs a unique ``row_no``."""
+        point, bucket = F.col("point"), F.col("bucket")
+        in_stretch = (F.col("start") <= point) & (point < F.col("end"))
         for column, field in fields.items():
-            point = random_below(2**_FRACTION_BITS, seed, column, F.col("row_no")) / 2**_FRACTION_BITS
-            in_bucket = F.floor(point * self.bucket_counts[field]) == F.col("bucket")
-            in_stretch = (F.col("start") <= point) & (point < F.col("end"))
-            candidates = self.stretches.where(F.col("field_name") == field)
-            rows = rows.join(candidates, in_bucket & in_stretch, "left").select(
-                *rows.columns, F.col("value").alias(column)
-            )
+            candidates = self.stretches.where(F.col("field_name") == field).withColumnRenamed("value", column)
+            in_bucket = F.floor(point * self.bucket_counts[field]) == bucket
+            pointed = rows.withColumn("point", _random_point(seed, column))
+            rows = pointed.join(candidates, in_bucket & in_stretch, "left").select(*rows.columns, column)
         return rows
 
 
+def _random_point(seed: int, label: str) -> Column:
+    return random_below(2**_FRACTION_BITS, seed, label) / 2**_FRACTION_BITS
+
+
+def _require_values(fields: Iterable[str], present: Container[str]) -> None:
+    if empty := sorted({field for field in fields if field not in present}):
+        raise ValueError(f"no values to draw from for {', '.join(empty)}")
+
+
 def _per_field(numbers: Mapping[str, int]) -> Column:
     return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("field_name")]

@@ -6,56 +6,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.keys import join_on
+from rosterflow.operators.partitioning import estimated_bytes, shuffle_width
 
-TASK_ROWS_SETTING = "spark.rosterflow.rowsPerTask"
-DEFAULT_TASK_ROWS = 100_000
+HOT_KEY_SETTING = "spark.rosterflow.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A key at the limit shows up this often in the probe, which is enough to tell it from a key of half its size.
-_PROBE_HITS = 200
+_PROBE_HITS = 100
+_LEAST_ROW_BYTES = 8
+# Shares are hashed to tasks, so an even load takes several of them per task.
+_SHARES_PER_TASK = 4
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one group a single task may be given. Larger groups are split."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``, by which it also decides what to broadcast."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def hot_key_shares(spark: SparkSession) -> int:
+    """Into how many shares the rows of hot keys are split."""
+    return _SHARES_PER_TASK * shuffle_width(spark)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of keys too large for one task, or None if there are no such keys.
+    """A condition that holds for the rows of hot keys, or None if there are no such keys.
 
-    The keys are found by counting a random probe of the rows. At most ``shuffle_width`` key hashes are collected: any
-    further key holds less than one task's share. The answer only steers where rows go and never changes a result.
+    A key is hot if it has more than ``hot_key_rows`` rows and would alone fill half a task's share of a shuffle. So
+    there are at most two per task, and only their hashes are collected. They are found by counting a random probe of
+    the rows. The answer steers where rows go and never changes a result.
     """
     spark = rows.sparkSession
-    limit = rows_per_task(spark)
+    limit, most_keys = hot_key_rows(spark), 2 * shuffle_width(spark)
+    if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
+        return None
     fraction = min(1.0, _PROBE_HITS / limit)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(shuffle_width(spark))
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
+    counts = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    sizes = dict(counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(most_keys + 1))
+    total = sizes.pop(None, 0)
+    hot_hashes = [value for value, size in sizes.items() if size * most_keys > total]
+    return key_hash.isin(hot_hashes) if hot_hashes else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join each row to the one row of ``table`` with its key, null included. ``how`` is ``inner`` or ``left``.
 
     Spark broadcasts a table that is below its size threshold. Otherwise the rows of hot keys are dealt out over all
-    tasks, and only the table rows of those keys are copied to each.
+    tasks, and only the table rows of those keys are copied to each. ``probe`` can name rows with the same keys that are
+    cheaper to look at than ``rows``.
     """
     spark = rows.sparkSession
     will_broadcast = estimated_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold()
-    is_hot = None if will_broadcast else hot_key_test(rows, keys)
+    is_hot = None if will_broadcast else hot_key_test(rows if probe is None else probe, keys)
     if is_hot is None:
         return join_on(rows, table, keys, how)
-    salts = F.when(is_hot, shuffle_width(spark)).otherwise(1)
+    salts = F.when(is_hot, hot_key_shares(spark)).otherwise(1)
     # The salt depends only on the row, so a task that is run again sends each row where it went before.
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

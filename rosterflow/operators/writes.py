@@ -30,16 +30,15 @@ def net_writes(writes: DataFrame) -> DataFrame:
     is not changed by copies or by the order of arrival, and works on a stream as well.
     """
     kind, moment = F.col("write_kind"), F.struct(*WRITE_ORDER)
-    net_kind = F.when(F.max_by(kind, moment) == DELETE, DELETE).when(F.bool_and(kind == UPDATE), UPDATE).otherwise(PUT)
-    return (
-        _known(writes)
-        .groupBy("id")
-        .agg(
-            net_kind.alias("write_kind"),
-            *[F.max_by(_written(field), F.when(_sets(field), moment)).alias(field) for field in CUSTOMER_FIELDS],
-            F.max("written_at").alias("last_written_at"),
-        )
-    )
+    is_update, has_values = kind == UPDATE, kind != DELETE
+    net_kind = F.when(F.max_by(kind, moment) == DELETE, DELETE).when(F.bool_and(is_update), UPDATE).otherwise(PUT)
+    whole_write_moment = F.when(~is_update, moment)
+    fields = [
+        F.max_by(F.when(has_values, F.col(field)), F.nvl2(field, moment, whole_write_moment)).alias(field)
+        for field in CUSTOMER_FIELDS
+    ]
+    per_id = _known(writes).groupBy("id")
+    return per_id.agg(net_kind.alias("write_kind"), *fields, F.max("written_at").alias("last_written_at"))
 
 
 def complete_updates(writes: DataFrame, records: DataFrame) -> DataFrame:
@@ -64,30 +63,29 @@ def record_history(records: DataFrame, writes: DataFrame) -> DataFrame:
     """Every version of every record, with ``version_no``, ``valid_from`` and ``valid_to``.
 
     ``records`` is the table before the first write; its versions have no ``valid_from``. A write that changes nothing
-    starts no version.
+    starts no version. Records that were never written are not sorted at all.
     """
-    log = _known(writes).select("id", "write_kind", *WRITE_ORDER, *CUSTOMER_FIELDS).distinct()
-    openings = records.select("id", F.lit(PUT).alias("write_kind"), *CUSTOMER_FIELDS)
-    events = log.unionByName(openings, allowMissingColumns=True).withColumn("exists", F.col("write_kind") != DELETE)
-
-    # The struct tells a write that sets a field to null from one that leaves it alone.
-    earlier_values = {
-        f"earlier_{field}": Previous(F.when(_sets(field), F.struct(_written(field).alias("value"))))
-        for field in CUSTOMER_FIELDS
-    }
+    log = _known(writes).select("id", "write_kind", *WRITE_ORDER, *CUSTOMER_FIELDS)
+    written_ids = log.select("id").distinct()
+    openings = records.join(written_ids, "id", "left_semi").select("id", F.lit(PUT).alias("write_kind"), *CUSTOMER_FIELDS)
+    settings = _settings()
+    events = log.distinct().unionByName(openings, allowMissingColumns=True)
+    events = events.withColumns({**settings, "exists": F.col("write_kind") != DELETE})
     changes = (
-        OrderedGroups.of(events, ["id"], WRITE_ORDER)
-        .scan(existed=Previous(F.col("exists")), **earlier_values)
+        OrderedGroups.of(events, ["id"], WRITE_ORDER, probe=log)
+        .scan(**{f"earlier_{name}": Previous(F.col(name)) for name in [*settings, "exists"]})
         .then(_keep_changes)
         .scan(earlier_versions=SumBefore(F.col("exists").cast("int")), valid_to=Next(F.col("written_at")))
     )
-    return changes.rows.where(F.col("exists")).select(
+    versions = changes.rows.where(F.col("exists")).select(
         "id",
         (F.col("earlier_versions") + 1).alias("version_no"),
         "record.*",
         F.col("written_at").alias("valid_from"),
         "valid_to",
     )
+    untouched = records.join(written_ids, "id", "left_anti").select("id", F.lit(1).alias("version_no"), *CUSTOMER_FIELDS)
+    return versions.unionByName(untouched, allowMissingColumns=True)
 
 
 def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -99,10 +97,10 @@ def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _keep_changes(events: DataFrame) -> DataFrame:
-    before = {field: F.col(f"earlier_{field}.value") for field in CUSTOMER_FIELDS}
-    after = {field: F.when(_sets(field), _written(field)).otherwise(before[field]) for field in CUSTOMER_FIELDS}
-    old, new = (F.struct(*[value.alias(field) for field, value in values.items()]) for values in (before, after))
-    is_change = (F.col("exists") != F.coalesce("existed", F.lit(False))) | (F.col("record") != old)
+    """The events that change their record, with the ``record`` as it is afterwards."""
+    old = F.struct(*[F.expr(f"earlier_{field}.value AS {field}") for field in CUSTOMER_FIELDS])
+    new = F.struct(*[F.expr(f"coalesce({field}, earlier_{field}).value AS {field}") for field in CUSTOMER_FIELDS])
+    is_change = (F.col("exists") != F.coalesce("earlier_exists", F.lit(False))) | (F.col("record") != old)
     return events.withColumn("record", new).where(is_change)
 
 
@@ -110,10 +108,13 @@ def _known(writes: DataFrame) -> DataFrame:
     return writes.where(F.col("write_kind").isin(PUT, UPDATE, DELETE))
 
 
-def _sets(field: str) -> Column:
-    """Whether the write decides the field. A delete clears every field, so nothing survives it."""
-    return (F.col("write_kind") != UPDATE) | F.col(field).isNotNull()
+def _settings() -> dict[str, Column]:
+    """Per field, a struct with the ``value`` that a write gives it, or null if the write leaves it alone.
 
-
-def _written(field: str) -> Column:
-    return F.when(F.col("write_kind") != DELETE, F.col(field))
+    A delete sets every field to null, so nothing survives it.
+    """
+    is_update, is_delete = f"write_kind = '{UPDATE}'", f"write_kind = '{DELETE}'"
+    return {
+        field: F.expr(f"if({is_update} AND {field} IS NULL, NULL, struct(if({is_delete}, NULL, {field}) AS value))")
+        for field in CUSTOMER_FIELDS
+    }

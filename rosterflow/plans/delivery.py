@@ -65,7 +65,7 @@ def deliver(
     endpoint: Endpoint,
     output_folder: str,
     single_file: bool = True,
-    rows_per_partition: int = ROWS_PER_PARTITION,
+    rows_per_partition: int | None = ROWS_PER_PARTITION,
 ) -> Delivery:
     """Post each row of a CSV folder once, and replace the CSV folders ``results`` and ``counts`` of the output."""
     results_folder, counts_folder = f"{output_folder}/results", f"{output_folder}/counts"
@@ -125,7 +125,7 @@ def resume(
     attempts: DataFrame,
     endpoint: Endpoint,
     outcome_folder: str,
-    rows_per_partition: int = ROWS_PER_PARTITION,
+    rows_per_partition: int | None = None,
 ) -> DataFrame:
     """Post the staged rows that have no success, neither in the log of ``attempts`` nor in ``outcome_folder``.
 

@@ -31,7 +31,7 @@ def run_end_to_end(customers: DataFrame, endpoint: Endpoint, warehouse: Warehous
 
     stages = {
         "stage": lambda: stage(customers, staged),
-        "deliver": lambda: deliver(spark, staged, endpoint, delivery, single_file=False),
+        "deliver": lambda: deliver(spark, staged, endpoint, delivery, single_file=False, rows_per_partition=None),
         "ingest": ingest_delivered,
         "load": lambda: load_merging(KeyedTable(spark, table).read(), f"{run_folder}/warehouse_staging", warehouse),
     }

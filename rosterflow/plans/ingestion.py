@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.contacts import email_key
 from rosterflow.functions.ids import derived_id, random_id
 from rosterflow.operators.keys import latest_per_key
-from rosterflow.operators.requests import ACCEPTED, accepted, acknowledge, parse_requests, rejected, status_code
+from rosterflow.operators.requests import accepted, acknowledge, parse_requests, rejected, status_code
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
@@ -56,9 +56,7 @@ def merge_by_email(requests: DataFrame, table_path: str, quarantine_path: str) -
     spark = requests.sparkSession
     table = KeyedTable(spark, table_path)
     match_key = email_key(F.col("email")).alias("match_key")
-    verdict = F.when((F.col("verdict") == ACCEPTED) & match_key.isNull(), "no_email").otherwise(F.col("verdict"))
-    judged = parse_requests(requests.select("request_id", "received_at", "body")).withColumn("verdict", verdict)
-    with cached(judged) as parsed:
+    with cached(parse_requests(requests.select("request_id", "received_at", "body"), require_email=True)) as parsed:
         KeyedTable(spark, quarantine_path, key=["request_id"]).put(rejected(parsed).distinct())
         keyed = accepted(parsed).select(match_key, "*")
         winners = materialize(latest_per_key(keyed, ["match_key"], ["received_at", "request_id"]))

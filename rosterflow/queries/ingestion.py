@@ -8,7 +8,7 @@ from rosterflow.functions.json_text import distinct_members, json_object
 from rosterflow.operators import request_reports
 from rosterflow.operators.requests import accepted, acknowledge, decode_bodies, parse_requests
 from rosterflow.plans import ingestion
-from rosterflow.queries.store import stored_table
+from rosterflow.queries.targets import stored_table
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_table
 from rosterflow.sources.scratch import materialize, scratch_path

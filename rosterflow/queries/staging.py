@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import generation
 from rosterflow.operators.conformance import CONTACT_CHECKS
-from rosterflow.operators.partitioning import count_rows, profile_partitions, spread_evenly
+from rosterflow.operators.partitioning import ROWS_PER_PARTITION, count_rows, profile_partitions, spread_evenly
 from rosterflow.operators.profiling import numbering_conflicts, profile_fields
 from rosterflow.operators.ranking import with_dense_id
 from rosterflow.operators.staged_files import audit_files
@@ -122,12 +122,12 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repartition_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows, spread over partitions of the size that one sending task handles."""
-    return spread_evenly(read_table(spark, data_dir, "staged_customers")).rows
+    return spread_evenly(read_table(spark, data_dir, "staged_customers"), ROWS_PER_PARTITION).rows
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new customers each sending task would get."""
-    return profile_partitions(spread_evenly(read_table(spark, data_dir, "new_customers")))
+    return profile_partitions(spread_evenly(read_table(spark, data_dir, "new_customers"), ROWS_PER_PARTITION))
 
 
 def _with_numbers(text_rows: DataFrame, *columns: str) -> DataFrame:

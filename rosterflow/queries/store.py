@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.attributes import discover_schema
 from rosterflow.plans import store
-from rosterflow.sources.keyed_table import KeyedTable
+from rosterflow.queries.targets import stored_table
 from rosterflow.sources.parquet import read_table
 from rosterflow.sources.scratch import scratch_path
 
 
-def stored_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """The stored customers as a keyed table in a scratch folder, where a query may change them."""
-    table = KeyedTable(spark, scratch_path(spark, "customers"))
-    table.replace(read_table(spark, data_dir, "stored_customers"))
-    return table
-
-
 def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full scan of the keyed table, with the columns that its records brought."""
     return stored_table(spark, data_dir).read()

@@ -14,8 +14,17 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file it writes. These settings write fewer.
+_LOCAL_DEFAULTS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("rosterflow").config(map={**_DEFAULTS, **(settings or {})})
+    local = _LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("rosterflow").config(map={**_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -109,7 +109,7 @@ _REPLY_COLUMNS = pa.schema(
 
 
 @dataclass
-class _Sender:
+class Sender:
     """One task's connection to the endpoint."""
 
     session: requests.Session
@@ -166,7 +166,7 @@ def post_payloads(
     def post_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = Pacer(task_requests_per_second) if task_requests_per_second else None
         with endpoint.open_session() as session:
-            sender = _Sender(session, endpoint, retries, pacer)
+            sender = Sender(session, endpoint, retries, pacer)
             for batch in batches:
                 replies = sender.post_all(batch.column("payload").to_pylist())
                 added = [

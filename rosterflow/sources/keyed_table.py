@@ -31,6 +31,7 @@ class BatchStamp(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    key: list[str]
     number: int = 0
     parts: list[str] = field(default_factory=list)
     columns: list[dict] = field(default_factory=list)
@@ -55,12 +56,14 @@ class KeyedTable:
     A change therefore costs what it holds rather than what the table holds, and a job that stops midway leaves the
     earlier table whole. Reads join the puts onto the earlier rows until ``compact`` rewrites them as one folder.
     Nothing is ever removed. One job may write at a time.
+
+    ``key`` applies when the table is created. An existing table keeps the key it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("id",)):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = tuple(key)
+        self._key_if_new = list(key)
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
@@ -74,9 +77,9 @@ class KeyedTable:
         records = None
         for kind, parts in itertools.groupby(version.parts, _kind):
             if kind == _PUTS:
-                puts = self._last_puts([self._scan_puts(part, version) for part in parts])
+                puts = _last_puts([self._scan_puts(part, version) for part in parts], version.key)
                 added = puts.where(~F.col(_DELETED)).drop(_DELETED)
-                records = None if records is None else without_keys(records, puts, self.key)
+                records = None if records is None else without_keys(records, puts, version.key)
             else:
                 added = self._scan(parts, version.schema)
             records = added if records is None else records.unionByName(added)
@@ -84,7 +87,8 @@ class KeyedTable:
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
-        return without_keys(rows, self.read(), self.key) if self.exists() else rows
+        version = self._version()
+        return without_keys(rows, self.read(), version.key) if version.number else rows
 
     def append(self, rows: DataFrame, stamp: BatchStamp | None = None) -> DataFrame:
         """Add rows without looking at their keys, as suits fresh ids.
@@ -111,7 +115,7 @@ class KeyedTable:
         recent = list(itertools.takewhile(lambda part: _kind(part) == _PUTS, reversed(kept)))
         if len(recent) >= MAX_PUT_FOLDERS:
             kept = kept[: -len(recent)]
-            puts = self._last_puts([*(self._scan_puts(part, version) for part in reversed(recent)), puts])
+            puts = _last_puts([*(self._scan_puts(part, version) for part in reversed(recent)), puts], version.key)
         self._commit(version, [*kept, self._write(_PUTS, puts)], schema)
 
     def replace(self, rows: DataFrame, stamp: BatchStamp | None = None, expected_count: int | None = None) -> None:
@@ -134,7 +138,7 @@ class KeyedTable:
 
     def _version(self) -> _Version:
         newest = folders.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return _Version(**json.loads(folders.read_text(self.spark, newest))) if newest else _Version()
+        return _Version(**json.loads(folders.read_text(self.spark, newest))) if newest else _Version(self._key_if_new)
 
     def _write(self, kind: str, rows: DataFrame) -> str:
         part = f"{kind}-{uuid.uuid4().hex}"
@@ -143,7 +147,7 @@ class KeyedTable:
 
     def _commit(self, base: _Version, parts: list[str], schema: StructType, stamp: BatchStamp | None = None) -> None:
         stamped = {stamp.writer: {"batch_no": stamp.batch_no, "part": parts[-1]}} if stamp else {}
-        version = _Version(base.number + 1, parts, schema.jsonValue()["fields"], {**base.last_batches, **stamped})
+        version = _Version(base.key, base.number + 1, parts, schema.jsonValue()["fields"], {**base.last_batches, **stamped})
         path = f"{self.path}/_versions/{version.number:012d}.json"
         folders.publish_text(self.spark, path, json.dumps(asdict(version)))
 
@@ -153,12 +157,13 @@ class KeyedTable:
     def _scan_puts(self, part: str, version: _Version) -> DataFrame:
         return self._scan([part], version.schema.add(_DELETED, "boolean"))
 
-    def _last_puts(self, oldest_first: list[DataFrame]) -> DataFrame:
-        if len(oldest_first) == 1:
-            return oldest_first[0]
-        numbered = [puts.withColumn("_turn", F.lit(turn)) for turn, puts in enumerate(oldest_first)]
-        combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
-        return latest_per_key(combined, self.key, ["_turn"]).drop("_turn")
+
+def _last_puts(oldest_first: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(oldest_first) == 1:
+        return oldest_first[0]
+    numbered = [puts.withColumn("_turn", F.lit(turn)) for turn, puts in enumerate(oldest_first)]
+    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
+    return latest_per_key(combined, key, ["_turn"]).drop("_turn")
 
 
 def _widened(known: StructType, incoming: StructType) -> StructType:

@@ -13,23 +13,13 @@ from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.streaming.runner import Feed
 
 
-def health_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``monitor_deliveries`` keeps."""
-    return KeyedTable(spark, path, key=["run_id", "window_start"])
-
-
-def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``monitor_traffic`` keeps."""
-    return KeyedTable(spark, path, key=["sender_id", "hour_start"])
-
-
 def monitor_deliveries(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
     """Keep successes, failures and alerts per run and five-minute window up to date from the sender's log."""
-    table = health_table(spark, table_path)
+    table = KeyedTable(spark, table_path, key=["run_id", "window_start"])
     return feed.start(health_windows(feed.read_log(spark, "send_attempts")), lambda windows, _: table.put(windows))
 
 
 def monitor_traffic(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
     """Keep requests, rejections and bytes per sender and hour up to date from the endpoint's log."""
-    table = traffic_table(spark, table_path)
+    table = KeyedTable(spark, table_path, key=["sender_id", "hour_start"])
     return feed.start(hourly_traffic(feed.read_log(spark, "api_requests")), lambda hours, _: table.put(hours))

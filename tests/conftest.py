@@ -4,8 +4,10 @@ import os
 
 import pytest
 
-from rosterflow.operators.skew import TASK_ROWS_SETTING
+from rosterflow.operators.skew import HOT_KEY_SETTING
 from rosterflow.session import build_session
+from rosterflow.sources.jdbc import embedded_warehouse
+from rosterflow.sources.warehouse import LakeWarehouse
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import settings
 
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -31,7 +34,7 @@ def spark(tmp_path_factory):
 def as_at_scale(spark):
     """Make small tables behave like large ones: no broadcasts, no merged partitions, and small groups count as hot."""
     changes = {
-        TASK_ROWS_SETTING: "10",
+        HOT_KEY_SETTING: "4",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -39,6 +42,11 @@ def as_at_scale(spark):
         yield
 
 
+@pytest.fixture(params=["jdbc", "lake"])
+def warehouse(request, spark, tmp_path):
+    return embedded_warehouse(spark) if request.param == "jdbc" else LakeWarehouse(spark, f"{tmp_path}/warehouse")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -53,3 +61,8 @@ def awkward_dir(tmp_path_factory, sample_dir):
 def empty_dir(tmp_path_factory, sample_dir):
     tables = {name: rows if name == "word_lists" else [] for name, rows in awkward_tables().items()}
     return write_tables(tables, tmp_path_factory.mktemp("empty"), like=sample_dir)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -1,5 +1,6 @@
 """Comparisons and small builders that the tests share."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 
@@ -36,6 +37,13 @@ def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     assert actual_rows == expected_rows, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
 
 
+def assert_random_ids(rows) -> None:
+    """Every ``id`` is a version-4 UUID in canonical form, and no two are equal."""
+    ids = [row.id for row in rows.select("id").collect()]
+    assert all(re.fullmatch(UUID4, value) for value in ids)
+    assert len(set(ids)) == len(ids)
+
+
 def customer(**fields) -> tuple:
     """The eight customer fields, null where not given."""
     return tuple(fields.get(field) for field in CUSTOMER_FIELDS)
@@ -65,3 +73,17 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def groups_of(links) -> set[frozenset]:
+    """The connected groups of the linked items, by brute force."""
+    groups = {}
+    for left, right in links:
+        merged = groups.get(left, frozenset([left])) | groups.get(right, frozenset([right]))
+        groups.update(dict.fromkeys(merged, merged))
+    return set(groups.values())
+
+
+def csv_files(folder) -> list:
+    """The CSV files anywhere under a folder."""
+    return sorted(folder.rglob("part-*.csv"))

@@ -8,15 +8,21 @@ from collections.abc import Callable, Sequence
 from rosterflow import commands
 from rosterflow.queries.catalog import public_functions
 from rosterflow.session import build_session
+from rosterflow.sources.endpoint import Endpoint
 from rosterflow.streaming.runner import Feed
 
+# Parameters whose own fields become arguments, and parameters that cannot be given as text.
+_COMPOSITE = {"endpoint": Endpoint, "feed": Feed}
+_NOT_FROM_TEXT = ("spark", "open_session")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = vars(_parser().parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
-    if "feed" in inspect.signature(command).parameters:
-        arguments["feed"] = Feed(**{name: arguments.pop(name) for name in inspect.signature(Feed).parameters})
+    for name, composite in _COMPOSITE.items():
+        if name in _parameters(command):
+            arguments[name] = composite(**{field: arguments.pop(field) for field in _parameters(composite)})
     command(build_session(master), **arguments)
 
 
@@ -31,15 +37,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(target: Callable) -> dict[str, inspect.Parameter]:
+    return {name: value for name, value in inspect.signature(target).parameters.items() if name not in _NOT_FROM_TEXT}
+
+
 def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
     """A parameter without a default is a positional argument, and one with a default is an option."""
-    for name, parameter in inspect.signature(target).parameters.items():
+    for name, parameter in _parameters(target).items():
         annotation, default, flag = parameter.annotation, parameter.default, f"--{name.replace('_', '-')}"
         variants = typing.get_args(annotation)
-        if name == "spark":
-            continue
-        if annotation is Feed:
-            _add_arguments(parser, Feed)
+        if name in _COMPOSITE:
+            _add_arguments(parser, _COMPOSITE[name])
         elif default is parameter.empty:
             parser.add_argument(name)
         elif annotation is bool:

@@ -20,7 +20,6 @@ from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint, Retries
 from rosterflow.sources.jdbc import JdbcWarehouse
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import write_parquet
 from rosterflow.sources.warehouse import CUSTOMERS, LakeWarehouse, Warehouse
 from rosterflow.streaming import monitoring
 from rosterflow.streaming.delivery import deliver_continuously
@@ -46,21 +45,21 @@ def stage(spark: SparkSession, customers: str, output: str, by_country: bool = F
     (staging.stage_by_country if by_country else staging.stage)(spark.read.parquet(customers), output)
 
 
-def deliver(spark: SparkSession, csv_folder: str, url: str, output: str, many_files: bool = False) -> None:
+def deliver(spark: SparkSession, csv_folder: str, endpoint: Endpoint, output: str, many_files: bool = False) -> None:
     """Post each staged row once, and write the outcomes and their counts."""
-    written = delivery.deliver(spark, csv_folder, Endpoint(url), output, single_file=not many_files)
+    written = delivery.deliver(spark, csv_folder, endpoint, output, single_file=not many_files)
     print(json.dumps(written.summary.first().asDict()))
 
 
-def deliver_untracked(spark: SparkSession, csv_folder: str, url: str, tasks: int | None = None) -> None:
+def deliver_untracked(spark: SparkSession, csv_folder: str, endpoint: Endpoint, tasks: int | None = None) -> None:
     """Post each staged row once and keep no outcomes."""
-    delivery.deliver_untracked(spark, csv_folder, Endpoint(url), tasks)
+    delivery.deliver_untracked(spark, csv_folder, endpoint, tasks)
 
 
 def deliver_retrying(
     spark: SparkSession,
     csv_folder: str,
-    url: str,
+    endpoint: Endpoint,
     output: str,
     max_attempts: int = Retries.max_attempts,
     first_wait_seconds: float = Retries.first_wait_seconds,
@@ -69,19 +68,19 @@ def deliver_retrying(
     """Post each staged row with retries, optionally below one request rate for the whole cluster."""
     rows, retries = read_csv(spark, csv_folder), Retries(max_attempts, first_wait_seconds)
     if requests_per_second is None:
-        delivery.deliver_retrying(rows, Endpoint(url), output, retries)
+        delivery.deliver_retrying(rows, endpoint, output, retries)
     else:
-        delivery.deliver_paced(rows, Endpoint(url), output, requests_per_second, retries=retries)
+        delivery.deliver_paced(rows, endpoint, output, requests_per_second, retries=retries)
 
 
-def resume(spark: SparkSession, staged: str, attempts: str, url: str, output: str) -> None:
+def resume(spark: SparkSession, staged: str, attempts: str, endpoint: Endpoint, output: str) -> None:
     """Post the staged rows that have never succeeded."""
-    delivery.resume(spark.read.parquet(staged), spark.read.parquet(attempts), Endpoint(url), output)
+    delivery.resume(spark.read.parquet(staged), spark.read.parquet(attempts), endpoint, output)
 
 
-def replay(spark: SparkSession, outcomes: str, url: str, output: str) -> None:
+def replay(spark: SparkSession, outcomes: str, endpoint: Endpoint, output: str) -> None:
     """Post again the customers whose stored outcomes show only failures."""
-    delivery.replay_failed(spark.read.parquet(outcomes), Endpoint(url), output)
+    delivery.replay_failed(spark.read.parquet(outcomes), endpoint, output)
 
 
 def ingest(
@@ -144,11 +143,16 @@ def load(
 
 
 def end_to_end(
-    spark: SparkSession, customers: str, url: str, warehouse: str, run_folder: str, jdbc_properties: str | None = None
+    spark: SparkSession,
+    customers: str,
+    endpoint: Endpoint,
+    warehouse: str,
+    run_folder: str,
+    jdbc_properties: str | None = None,
 ) -> None:
     """Stage, deliver, ingest and load. Run it again with the same folder to go on after a stop."""
     destination = _open_warehouse(spark, warehouse, jdbc_properties)
-    run_end_to_end(spark.read.parquet(customers), Endpoint(url), destination, run_folder)
+    run_end_to_end(spark.read.parquet(customers), endpoint, destination, run_folder)
 
 
 def master_records(spark: SparkSession, table: str, output: str) -> None:
@@ -171,9 +175,11 @@ def stream_ingest(spark: SparkSession, feed: Feed, table: str, quarantine: str,
     (ingest_each_customer_once if once else ingest_continuously)(spark, feed, table, quarantine).awaitTermination()
 
 
-def stream_deliver(spark: SparkSession, feed: Feed, url: str, output: str, header: str = ",".join(STAGED_FIELDS)) -> None:
+def stream_deliver(
+    spark: SparkSession, feed: Feed, endpoint: Endpoint, output: str, header: str = ",".join(STAGED_FIELDS)
+) -> None:
     """Post the rows of arriving CSV files."""
-    deliver_continuously(spark, feed, Endpoint(url), output, header.split(",")).awaitTermination()
+    deliver_continuously(spark, feed, endpoint, output, header.split(",")).awaitTermination()
 
 
 def stream_health(spark: SparkSession, feed: Feed, table: str) -> None:
@@ -197,7 +203,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     """Run a ready-made query over a folder of tables, and write its result as Parquet or show the first rows."""
     result = find_query(name)(spark, data_dir)
     if output:
-        write_parquet(result, output)
+        result.write.parquet(output)
     else:
         result.show()
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.clock import floor_to_minutes
 from rosterflow.functions.outcomes import attempt_failed, attempt_status
-from rosterflow.operators.ordered import Next, OrderedGroups
+from rosterflow.operators.keys import drop_copies
+from rosterflow.operators.ordered import Next, OrderedGroups, SumBefore
 
 MIN_OUTAGE_ATTEMPTS = 5
 SLOW_LATENCY_MS = 10_000
@@ -22,8 +23,8 @@ _QUANTILE_ACCURACY = 5_000
 def classify_attempts(attempts: DataFrame) -> DataFrame:
     """Each attempt's ``status``, and a ``status_code`` holding the transport error or else the HTTP code."""
     status_code = F.coalesce("error_text", F.col("http_status").cast("string"))
-    outcomes = attempts.select("attempt_id", "row_id", attempt_status().alias("status"), status_code.alias("status_code"))
-    return outcomes.distinct()
+    outcomes = attempts.withColumns({"status": attempt_status(), "status_code": status_code})
+    return outcomes.select("attempt_id", "row_id", "status", "status_code").distinct()
 
 
 def row_progress(attempts: DataFrame) -> DataFrame:
@@ -110,6 +111,24 @@ def find_outages(attempts: DataFrame, min_attempts: int = MIN_OUTAGE_ATTEMPTS) -
     return stretches.where(F.col("attempt_count") >= min_attempts).drop("recovery")
 
 
+def retry_yield(attempts: DataFrame) -> DataFrame:
+    """How many rows needed a first, second, third attempt and so on, and how many of them that attempt delivered.
+
+    It shows where more retries stop paying off. Attempts after a row's first success are left out.
+    """
+    tried = _distinct(attempts, "row_id", "sent_at")
+    succeeded = ~F.col("failed")
+    numbered = OrderedGroups.of(tried, ["row_id"], ["sent_at", "attempt_id"], probe=attempts).scan(
+        earlier_attempts=SumBefore(F.lit(1)), earlier_successes=SumBefore(succeeded.cast("int"))
+    )
+    return (
+        numbered.rows.where(F.col("earlier_successes") == 0)
+        .groupBy((F.col("earlier_attempts") + 1).alias("attempt_no"))
+        .agg(F.count("*").alias("tried_rows"), F.count_if(succeeded).alias("delivered_rows"))
+        .withColumn("delivered_share", F.col("delivered_rows") / F.col("tried_rows"))
+    )
+
+
 def latency_quantiles(attempts: DataFrame) -> DataFrame:
     """Each run's approximate median and tail latencies, from sketches that every task builds of its own rows."""
     latency = F.col("latency_ms")
@@ -140,6 +159,5 @@ def health_windows(attempts: DataFrame) -> DataFrame:
 
 
 def _distinct(attempts: DataFrame, *columns: str) -> DataFrame:
-    """One narrow row per attempt: its id, whether it ``failed``, and the given columns. A stream remembers only ids."""
-    narrow = attempts.select("attempt_id", attempt_failed().alias("failed"), *columns)
-    return narrow.dropDuplicates(["attempt_id"]) if attempts.isStreaming else narrow.distinct()
+    """One narrow row per attempt: its id, whether it ``failed``, and the given columns."""
+    return drop_copies(attempts.select("attempt_id", attempt_failed().alias("failed"), *columns), "attempt_id")

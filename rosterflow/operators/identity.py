@@ -32,7 +32,8 @@ def cluster_by_keys(records: DataFrame, keys: Sequence[Column]) -> DataFrame:
     very many records share gives as many links as records, and no pairs.
     """
     # Numbers stand in for the ids, which keeps the shuffles of the graph narrow.
-    nodes = materialize(records.select("id", F.monotonically_increasing_id().alias("node"), F.array(*keys).alias("keys")))
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = materialize(records.select("id", node, F.array(*keys).alias("keys")))
     keyed = nodes.select("node", F.posexplode("keys").alias("key_no", "key")).where(F.isnotnull("key"))
     holders = keyed.groupBy("key_no", "key").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
     components = connected_components(lookup(keyed, holders.where(F.col("holders") > 1), ["key_no", "key"]))

@@ -1,9 +1,11 @@
 """Picking and excluding rows by key."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of each set of rows that share the integer ``key`` and are therefore equal, for a table or a stream.
+
+    A stream remembers only the keys. Unlike ``distinct``, its de-duplication does not thin out rows before the shuffle,
+    so that is done here: a flood of copies of one row must not land on one task.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch.column(key), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null. The result has the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -151,11 +151,11 @@ def _examples(pairs: DataFrame) -> DataFrame:
 
     Two self-evident examples keep the fit defined when a verdict is absent: full agreement is a match and none is not.
     """
-    labelled = pairs.dropna(subset="same_person").select("fold", "features", F.col("same_person").cast("int").alias("label"))
-    label = F.col("id").cast("int")
-    evident_features = F.array(*[label if name.startswith("same_") else F.lit(0) for name in FEATURES])
-    evident = pairs.sparkSession.range(2, numPartitions=1).select(evident_features.alias("features"), label.alias("label"))
-    return materialize(labelled.unionByName(evident, allowMissingColumns=True).groupBy("fold", "features", "label").count())
+    evident_features = F.array(*[F.col("label") if name.startswith("same_") else F.lit(0) for name in FEATURES])
+    both_labels = pairs.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"))
+    labelled = pairs.dropna(subset="same_person").withColumn("label", F.col("same_person").cast("int"))
+    examples = labelled.unionByName(both_labels.withColumn("features", evident_features), allowMissingColumns=True)
+    return materialize(examples.groupBy("fold", "features", "label").count())
 
 
 def _fit(examples: DataFrame) -> Matcher:

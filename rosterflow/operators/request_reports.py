@@ -7,7 +7,10 @@ from rosterflow.functions.clock import floor_to_minutes, seconds_between
 from rosterflow.functions.evaluation import let
 from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members
 from rosterflow.functions.records import digest
+from rosterflow.operators.conformance import check_contacts
+from rosterflow.operators.keys import drop_copies
 from rosterflow.operators.ordered import OrderedGroups, Previous, SumBefore
+from rosterflow.operators.requests import ACCEPTED, parse_requests
 from rosterflow.schemas import CUSTOMER_FIELDS
 
 RESEND_WITHIN_SECONDS = 600
@@ -32,12 +35,12 @@ def key_usage(requests: DataFrame) -> DataFrame:
 
 
 def find_resends(requests: DataFrame, within_seconds: int = RESEND_WITHIN_SECONDS) -> DataFrame:
-    """The requests that repeat a sender's body soon after its last sending, each linked to the one that began the chain.
+    """The requests that repeat a sender's body soon after its last sending, each linked to the first of its chain.
 
     Bodies travel through the shuffles as digests.
     """
-    body_digest = digest(F.col("body")).alias("body_digest")
-    sendings = requests.dropna(subset=["sender_id", "body"]).select("request_id", "sender_id", "received_at", body_digest)
+    attributed = requests.where(F.isnotnull("sender_id") & F.isnotnull("body"))
+    sendings = attributed.select("request_id", "sender_id", "received_at", digest(F.col("body")).alias("body_digest"))
     gap = seconds_between(F.col("previous_at"), F.col("received_at"))
     is_resend = gap.isNotNull() & (gap <= within_seconds)
     chains = (
@@ -60,13 +63,27 @@ def heavy_senders(requests: DataFrame, min_share: float = HEAVY_SENDER_SHARE) ->
     The counts are exact: tasks add up their own rows first, so a heavy sender costs the shuffle one row per task, which
     is less than merging a sketch from every task would.
     """
-    known = requests.dropna(subset="sender_id")
+    known = requests.where(F.isnotnull("sender_id"))
     counts = known.groupBy("sender_id").agg(F.count("*").alias("row_estimate"))
     total_rows = requests.agg(F.count("sender_id")).scalar()
     share = F.col("row_estimate") / F.col("total_rows")
     return counts.withColumn("total_rows", total_rows).where(share >= min_share)
 
 
+def sender_quality(requests: DataFrame) -> DataFrame:
+    """Per sender, how many requests were rejected, and how many were stored with no email or an invalid contact."""
+    checked = check_contacts(parse_requests(requests.select("request_id", "sender_id", "body")))
+    is_stored = F.col("verdict") == ACCEPTED
+    flaws = {
+        "rejected_count": ~is_stored,
+        "no_email_count": is_stored & (F.col("email_check") == "missing"),
+        "invalid_contact_count": is_stored & ~F.col("is_sendable"),
+    }
+    flagged = checked.withColumns(flaws).select("request_id", "sender_id", *flaws).distinct()
+    counts = [F.count_if(name).alias(name) for name in flaws]
+    return flagged.groupBy("sender_id").agg(F.count("*").alias("request_count"), *counts)
+
+
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, rejections and bytes per sender and clock hour, for a table or a stream of requests."""
     measured = requests.select(
@@ -77,7 +94,7 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
         F.zeroifnull(F.octet_length("body")).alias("size"),
     )
     return (
-        measured.dropDuplicates(["request_id"])
+        drop_copies(measured, "request_id")
         .groupBy("sender_id", "hour_start")
         .agg(
             F.count("*").alias("request_count"),

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import email_key
 from rosterflow.functions.evaluation import once
-from rosterflow.functions.json_text import JSON_WHITE_SPACE, is_other_json_value, json_members, json_object, member_values
+from rosterflow.functions.json_text import (
+    JSON_WHITE_SPACE,
+    is_other_json_value,
+    json_members,
+    json_object,
+    member_values,
+)
 from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.schemas import CUSTOMER_FIELDS
 

@@ -53,8 +53,9 @@ def matching_rules(matcher: Matcher, chances: Mapping[str, float], record_count:
         return {key for key, field in KEY_FIELDS.items() if key in rule or field in rule}
 
     def chance_links(rule: Rule) -> float:
-        fields = {KEY_FIELDS[key] for key in rule}
-        return record_count * math.prod(min(chances[key] for key in rule if KEY_FIELDS[key] == field) for field in fields)
+        """Keys of one field go together, so only the rarest of them counts."""
+        rarest = {KEY_FIELDS[key]: chances[key] for key in sorted(rule, key=chances.get, reverse=True)}
+        return record_count * math.prod(rarest.values())
 
     subsets = (rule for size in range(1, len(KEY_FIELDS) + 1) for rule in itertools.combinations(KEY_FIELDS, size))
     rules: list[Rule] = []

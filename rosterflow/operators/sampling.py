@@ -54,7 +54,7 @@ class Sampler:
     """Draws each field's values in proportion to their frequencies.
 
     Every value owns a stretch of the unit interval, and a draw is a point in it. The interval is cut into as many
-    buckets as there are values, which turns the search for the stretch into an equi-join with two candidates on average.
+    buckets as there are values, which turns the search for the stretch into an equi-join with about two candidates.
     """
 
     stretches: DataFrame

@@ -48,10 +48,8 @@ def reconcile_with_warehouse(stored: DataFrame, loads: DataFrame) -> DataFrame:
         .when(differing != "", "stale")
         .when(F.col("copies") > 1, "duplicated")
     )
-    findings = both.select(
-        "id", finding.alias("finding"), differing.alias("differing_fields"), F.zeroifnull("copies").alias("warehouse_rows")
-    )
-    return findings.dropna(subset="finding")
+    report = {"finding": finding, "differing_fields": differing, "warehouse_rows": F.zeroifnull("copies")}
+    return both.withColumns(report).select("id", *report).dropna(subset="finding")
 
 
 def load_changes(loads: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def load_changes(loads: DataFrame) -> DataFrame:
     Each row is offered to its own load and to the next, and one aggregate pairs them up. No id's rows are gathered.
     """
     sequence = number_values(loads, ["loaded_at"], "load_no")
-    rows = lookup(loads.select("id", "loaded_at", fingerprint(CUSTOMER_FIELDS).alias("content")), sequence, ["loaded_at"])
+    contents = loads.select("id", "loaded_at", fingerprint(CUSTOMER_FIELDS).alias("content"))
+    rows = lookup(contents, sequence, ["loaded_at"])
     is_own = F.col("age") == 0
     pairs = (
         rows.withColumn("age", F.explode(F.lit([0, 1])))
@@ -106,8 +105,8 @@ def top_cities(loads: DataFrame, count: int = TOP_CITY_COUNT) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("customer_count"), "city"))
     leaders = cities.withColumn("city_rank", rank).where(F.col("city_rank") <= count)
     countries = cities.groupBy("country").agg(F.sum("customer_count").alias("country_count"))
-    share = F.col("customer_count") / F.col("country_count")
-    return leaders.join(countries, "country").select("country", "city", "city_rank", "customer_count", share.alias("share"))
+    share = (F.col("customer_count") / F.col("country_count")).alias("share")
+    return leaders.join(countries, "country").select("country", "city", "city_rank", "customer_count", share)
 
 
 def estimate_distinct_emails(loads: DataFrame) -> DataFrame:

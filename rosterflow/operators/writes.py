@@ -4,8 +4,6 @@ Writes apply per ``id`` in order of ``written_at`` and ``write_id``. A ``put`` s
 non-null fields and creates a missing record, and a ``delete`` removes the record. Any other ``write_kind`` is ignored.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,8 @@ def last_puts(writes: DataFrame) -> DataFrame:
 def net_writes(writes: DataFrame) -> DataFrame:
     """For each id, the one write that has the effect of all its writes, with their ``last_written_at``.
 
-    Each field comes from the last write that sets it. That is a plain aggregate: it shrinks a hot id before the shuffle,
-    is not changed by copies or by the order of arrival, and works on a stream as well.
+    Each field comes from the last write that sets it. That is a plain aggregate: it shrinks a hot id before the
+    shuffle, is not changed by copies or by the order of arrival, and works on a stream as well.
     """
     kind, moment = F.col("write_kind"), F.struct(*WRITE_ORDER)
     is_update, has_values = kind == UPDATE, kind != DELETE
@@ -65,9 +63,10 @@ def record_history(records: DataFrame, writes: DataFrame) -> DataFrame:
     ``records`` is the table before the first write; its versions have no ``valid_from``. A write that changes nothing
     starts no version. Records that were never written are not sorted at all.
     """
+    records = records.select("id", *CUSTOMER_FIELDS)
     log = _known(writes).select("id", "write_kind", *WRITE_ORDER, *CUSTOMER_FIELDS)
     written_ids = log.select("id").distinct()
-    openings = records.join(written_ids, "id", "left_semi").select("id", F.lit(PUT).alias("write_kind"), *CUSTOMER_FIELDS)
+    openings = records.join(written_ids, "id", "left_semi").withColumn("write_kind", F.lit(PUT))
     settings = _settings()
     events = log.distinct().unionByName(openings, allowMissingColumns=True)
     events = events.withColumns({**settings, "exists": F.col("write_kind") != DELETE})
@@ -84,15 +83,14 @@ def record_history(records: DataFrame, writes: DataFrame) -> DataFrame:
         F.col("written_at").alias("valid_from"),
         "valid_to",
     )
-    untouched = records.join(written_ids, "id", "left_anti").select("id", F.lit(1).alias("version_no"), *CUSTOMER_FIELDS)
+    untouched = records.join(written_ids, "id", "left_anti").withColumn("version_no", F.lit(1))
     return versions.unionByName(untouched, allowMissingColumns=True)
 
 
-def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+def records_as_of(history: DataFrame, moment: Column) -> DataFrame:
     """The versions of ``record_history`` that held at a moment, after any writes at that very moment."""
-    instant = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    had_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
-    had_not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > instant)
+    had_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    had_not_ended = F.isnull("valid_to") | (F.col("valid_to") > moment)
     return history.where(had_begun & had_not_ended)
 
 

@@ -1 +1,5 @@
-"""Batch jobs: operators wired to the folders, tables and endpoints that the caller names."""
+"""Batch jobs: operators wired to the folders, tables and endpoints that the caller names.
+
+A CSV output replaces that of the run before. Any other output is a new snapshot, which ``read_snapshot`` finds, or a
+new version of a keyed table.
+"""

@@ -19,14 +19,12 @@ from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources import folders
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Retries, post_payloads
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 from rosterflow.sources.scratch import materialize
 
 DEFAULT_RETRIES = Retries()
 PATIENT_RETRIES = Retries(max_attempts=8)
 
-# The columns that identify a staged row. Those that the input has are kept beside each outcome.
-_ROW_KEYS = ("row_id", "run_id")
 # With this commit algorithm a task's file becomes visible when the task ends, rather than when the whole job does.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -40,7 +38,7 @@ class Delivery(NamedTuple):
 
 def as_payloads(rows: DataFrame) -> DataFrame:
     """Each row's identifying columns, and a JSON ``payload`` of all its columns."""
-    return rows.select(*[key for key in _ROW_KEYS if key in rows.columns], json_object(["*"]).alias("payload"))
+    return rows.select(*_row_keys(rows), json_object(["*"]).alias("payload"))
 
 
 def send(
@@ -66,13 +64,16 @@ def deliver(
     output_folder: str,
     single_file: bool = True,
     rows_per_partition: int | None = ROWS_PER_PARTITION,
+    escape: str = '"',
 ) -> Delivery:
     """Post each row of a CSV folder once, and replace the CSV folders ``results`` and ``counts`` of the output."""
     results_folder, counts_folder = f"{output_folder}/results", f"{output_folder}/counts"
     for folder in (results_folder, counts_folder):
         folders.require_apart(spark, input_folder, folder)
-    payloads = as_payloads(spread_evenly(read_csv(spark, input_folder), rows_per_partition).rows)
-    outcomes = send(payloads, endpoint).select(*payloads.columns[:-1], "status", "http_status", "status_code", "payload")
+        folders.require_replaceable(spark, folder)
+    staged = read_csv(spark, input_folder, escape=escape)
+    sent = send(as_payloads(spread_evenly(staged, rows_per_partition).rows), endpoint)
+    outcomes = sent.select(*_row_keys(staged), "status", "http_status", "status_code", "payload")
     # Gathering one file takes a shuffle, and a lost shuffle file would be rebuilt by sending again.
     write_csv(materialize(outcomes) if single_file else outcomes, results_folder, single_file)
     written = read_csv(spark, results_folder, outcomes.columns)
@@ -81,12 +82,14 @@ def deliver(
     )
 
 
-def deliver_untracked(spark: SparkSession, input_folder: str, endpoint: Endpoint, tasks: int | None = None) -> None:
+def deliver_untracked(
+    spark: SparkSession, input_folder: str, endpoint: Endpoint, tasks: int | None = None, escape: str = '"'
+) -> None:
     """Post each row of a CSV folder once and keep nothing. Failures are counted in the executors' logs.
 
     By default each file is sent as it is read, without a shuffle. ``tasks`` spreads a few large files wider.
     """
-    rows = read_csv(spark, input_folder)
+    rows = read_csv(spark, input_folder, escape=escape)
     send_and_forget(rows.repartition(tasks) if tasks else rows, endpoint)
 
 
@@ -110,8 +113,8 @@ def deliver_paced(
 ) -> DataFrame:
     """Like ``deliver_retrying``, with the whole cluster held below one request rate.
 
-    The rows are dealt out to ``lanes`` tasks, by default one per core, and each gets an equal share of the rate. The sum
-    then holds without the tasks talking to each other. A lane halves its pace when throttled and speeds up again after.
+    The rows are dealt out to ``lanes`` tasks, by default one per core, and each gets an equal share of the rate. The
+    sum then holds without the tasks talking to each other. A lane halves its pace when throttled and later recovers.
     """
     if requests_per_second <= 0:
         raise ValueError("requests_per_second must be positive")
@@ -152,7 +155,8 @@ def resume(
 
     skipped = agenda.where("is_done").withColumn("status", F.lit("skipped"))
     sent = spark.read.schema(outcomes.schema).parquet(session_folder)
-    return sent.unionByName(skipped, allowMissingColumns=True).select("row_id", "status", "http_status", "earlier_attempts")
+    report = sent.unionByName(skipped, allowMissingColumns=True)
+    return report.select("row_id", "status", "http_status", "earlier_attempts")
 
 
 def replay_failed(outcomes: DataFrame, endpoint: Endpoint, output_folder: str) -> DataFrame:
@@ -160,10 +164,10 @@ def replay_failed(outcomes: DataFrame, endpoint: Endpoint, output_folder: str) -
 
     Writes the new outcomes to ``outcomes`` and returns them. Unreadable earlier ones are copied to ``quarantine``.
     """
-    write_parquet(unreadable_outcomes(outcomes), f"{output_folder}/quarantine")
+    write_snapshot(unreadable_outcomes(outcomes), f"{output_folder}/quarantine")
     customers = spread_evenly(materialize(undelivered_customers(outcomes))).rows
     payloads = customers.withColumn("payload", json_object(CUSTOMER_FIELDS))
-    return write_parquet(send(payloads, endpoint), f"{output_folder}/outcomes")
+    return write_snapshot(send(payloads, endpoint), f"{output_folder}/outcomes")
 
 
 def write_summary(outcomes: DataFrame, counts_folder: str) -> DataFrame:
@@ -175,11 +179,16 @@ def write_summary(outcomes: DataFrame, counts_folder: str) -> DataFrame:
 
 
 def migrate_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
-    """Replace the folder's content with old and new delivery results as one typed table, and return it."""
-    return write_parquet(typed_outcomes(outcomes), folder)
+    """Write old and new delivery results as one typed table, and return it."""
+    return write_snapshot(typed_outcomes(outcomes), folder)
+
+
+def _row_keys(rows: DataFrame) -> list[str]:
+    """The columns that identify a staged row, as far as the input has them."""
+    return [name for name in ("row_id", "run_id") if name in rows.columns]
 
 
 def _record(outcomes: DataFrame, output_folder: str) -> DataFrame:
-    written = write_parquet(outcomes, f"{output_folder}/outcomes")
-    write_parquet(written.where(F.col("status") == FAILED), f"{output_folder}/undelivered")
+    written = write_snapshot(outcomes, f"{output_folder}/outcomes")
+    write_snapshot(written.where(F.col("status") == FAILED), f"{output_folder}/undelivered")
     return written

@@ -10,14 +10,14 @@ from rosterflow.operators.requests import accepted, acknowledge, parse_requests,
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 from rosterflow.sources.scratch import cached, materialize
 
 
 def validate(requests: DataFrame, quarantine_folder: str) -> DataFrame:
     """Return each request's ``verdict`` and ``statusCode``, and write the rejected ones aside with their bodies."""
     verdicts = materialize(parse_requests(requests).select("request_id", "verdict", "body").distinct())
-    write_parquet(rejected(verdicts), quarantine_folder)
+    write_snapshot(rejected(verdicts), quarantine_folder)
     return verdicts.select("request_id", "verdict", status_code(F.col("verdict")).alias("statusCode"))
 
 
@@ -25,7 +25,7 @@ def ingest(requests: DataFrame, table_path: str, quarantine_path: str, stamp: Ba
     """Store each accepted request as a new record with a random id, and return the records with their acknowledgements.
 
     ``requests`` needs a ``body``; a ``request_id`` is kept with the record if there is one. The acknowledgements are
-    made from the stored rows, so they cannot name another id. Nothing is shuffled.
+    made from the stored rows, so they cannot name another id.
     """
     spark = requests.sparkSession
     origin = [name for name in requests.columns if name == "request_id"]
@@ -41,7 +41,8 @@ def ingest_replayable(requests: DataFrame, table_path: str, quarantine_path: str
     Requests that either table already holds are dropped before their bodies are decoded, so a replay adds nothing.
     """
     table, quarantine = (KeyedTable(requests.sparkSession, path) for path in (table_path, quarantine_path))
-    identified = requests.select("request_id", "body").distinct().select(derived_id(F.col("request_id")).alias("id"), "*")
+    distinct = requests.select("request_id", "body").distinct()
+    identified = distinct.select(derived_id(F.col("request_id")).alias("id"), "*")
     with cached(parse_requests(quarantine.unknown(table.unknown(identified)))) as parsed:
         quarantine.append(rejected(parsed))
         table.append(accepted(parsed))

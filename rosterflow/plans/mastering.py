@@ -5,26 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators.identity import cluster_by_contacts, golden_records
 from rosterflow.operators.matching import MATCH_SCORE, Matcher, held_out_quality, train_and_score
 from rosterflow.operators.resolution import resolve_customers
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 
 
 def write_master_records(records: DataFrame, output_folder: str) -> DataFrame:
     """Merge the records linked by emails and phones. Writes ``id_map`` and ``masters``, and returns the latter."""
-    clusters = write_parquet(cluster_by_contacts(records), f"{output_folder}/id_map")
-    return write_parquet(golden_records(records, clusters), f"{output_folder}/masters")
+    clusters = write_snapshot(cluster_by_contacts(records), f"{output_folder}/id_map")
+    return write_snapshot(golden_records(records, clusters), f"{output_folder}/masters")
 
 
 def train_matcher(labelled_pairs: DataFrame, records: DataFrame, model_folder: str) -> DataFrame:
     """Save a matcher's ``weights`` and its ``quality`` on held-out labels, and return every pair with its score."""
     matcher, scored_pairs = train_and_score(labelled_pairs, records)
     save_matcher(records.sparkSession, matcher, model_folder)
-    write_parquet(held_out_quality(scored_pairs), f"{model_folder}/quality")
+    write_snapshot(held_out_quality(scored_pairs), f"{model_folder}/quality")
     return scored_pairs
 
 
 def save_matcher(spark: SparkSession, matcher: Matcher, model_folder: str) -> None:
     """Write the matcher where ``load_matcher`` finds it."""
-    write_parquet(matcher.to_table(spark), f"{model_folder}/weights")
+    write_snapshot(matcher.to_table(spark), f"{model_folder}/weights")
 
 
 def load_matcher(spark: SparkSession, model_folder: str) -> Matcher:
@@ -35,4 +35,4 @@ def load_matcher(spark: SparkSession, model_folder: str) -> Matcher:
 def resolve(records: DataFrame, model_folder: str, id_map_folder: str, min_score: float = MATCH_SCORE) -> DataFrame:
     """Group all records by a saved matcher, and write and return the map from each id to its cluster."""
     matcher = load_matcher(records.sparkSession, model_folder)
-    return write_parquet(resolve_customers(records, matcher, min_score), id_map_folder)
+    return write_snapshot(resolve_customers(records, matcher, min_score), id_map_folder)

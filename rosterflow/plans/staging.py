@@ -19,7 +19,7 @@ from rosterflow.operators.staged_files import readable_rows, split_lines, unread
 from rosterflow.schemas import GENERATED_CUSTOMER, RANKED_CUSTOMER
 from rosterflow.sources.csv_folder import write_csv
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 from rosterflow.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 50_000
@@ -39,8 +39,8 @@ def seed(
 
 def learn_profile(customers: DataFrame, profile_folder: str) -> None:
     """Save what ``generate_from_profile`` needs: value frequencies, but no email, phone or whole record."""
-    write_parquet(learn_frequencies(customers), f"{profile_folder}/frequencies")
-    write_parquet(unused_series(customers), f"{profile_folder}/series")
+    write_snapshot(learn_frequencies(customers), f"{profile_folder}/frequencies")
+    write_snapshot(unused_series(customers), f"{profile_folder}/series")
 
 
 def generate_from_profile(
@@ -83,7 +83,7 @@ def register_countries(rows: DataFrame, registry_path: str) -> DataFrame:
 def read_raw_files(lines: DataFrame, quarantine_folder: str) -> DataFrame:
     """Return the readable lines of raw CSV files as customer rows, and write the unreadable ones aside."""
     split = split_lines(lines)
-    write_parquet(unreadable_lines(split), quarantine_folder)
+    write_snapshot(unreadable_lines(split), quarantine_folder)
     return readable_rows(split)
 
 
@@ -97,8 +97,8 @@ def type_rows(staged: DataFrame, output_folder: str, strict: bool = False) -> Da
     if strict and (offender := offenders.select("violations").first()):
         raise ValueError(f"a staged row has no valid value for {offender.violations}")
     typed = conform(staged, RANKED_CUSTOMER)
-    write_parquet(typed.where(F.col("violations") == "").drop("violations"), f"{output_folder}/typed")
-    write_parquet(offenders, f"{output_folder}/quarantine")
+    write_snapshot(typed.where(F.col("violations") == "").drop("violations"), f"{output_folder}/typed")
+    write_snapshot(offenders, f"{output_folder}/quarantine")
     return typed
 
 
@@ -108,7 +108,7 @@ def screen_contacts(staged: DataFrame, output_folder: str) -> DataFrame:
     Returns every row with its checks.
     """
     checked = check_contacts(staged)
-    write_parquet(checked.where("is_sendable").select(*staged.columns), f"{output_folder}/sendable")
+    write_snapshot(checked.where("is_sendable").select(*staged.columns), f"{output_folder}/sendable")
     held_back = checked.where(~F.col("is_sendable")).select(*staged.columns, *CONTACT_CHECKS)
-    write_parquet(held_back, f"{output_folder}/quarantine")
+    write_snapshot(held_back, f"{output_folder}/quarantine")
     return checked

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators.identity import collapse_copies, removed_copies
 from rosterflow.operators.writes import complete_updates, last_puts, net_writes, record_history
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 from rosterflow.sources.scratch import materialize
 
 
@@ -24,18 +24,18 @@ def apply_writes(writes: DataFrame, table_path: str) -> DataFrame:
 
 
 def write_history(records: DataFrame, writes: DataFrame, history_folder: str) -> DataFrame:
-    """Replace the folder's content with every version that the writes made of the records, and return it."""
-    return write_parquet(record_history(records, writes), history_folder)
+    """Write and return every version that the writes made of the records."""
+    return write_snapshot(record_history(records, writes), history_folder)
 
 
-def remove_copies(spark: SparkSession, table_path: str, id_map_folder: str) -> DataFrame:
+def remove_copies(spark: SparkSession, table_path: str, id_map_path: str) -> DataFrame:
     """Keep one record of each set with equal fields, and return those with their ``copy_count``.
 
-    The map from removed to kept ids is added to ``id_map_folder`` before any record goes, so no id is left dangling.
+    The map from removed to kept ids is put into the keyed table at ``id_map_path`` first, so no id is left dangling.
     """
     table = KeyedTable(spark, table_path)
     records = table.read()
     collapsed = materialize(collapse_copies(records))
-    KeyedTable(spark, id_map_folder, key=["removed_id"]).put(removed_copies(records, collapsed))
+    KeyedTable(spark, id_map_path, key=["removed_id"]).put(removed_copies(records, collapsed))
     table.replace(records.join(collapsed, "id", "left_semi"))
     return collapsed

@@ -58,6 +58,11 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.find_outages(read_table(spark, data_dir, "send_attempts"))
 
 
+def delivery_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each further attempt still delivered."""
+    return attempts.retry_yield(read_table(spark, data_dir, "send_attempts"))
+
+
 def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's approximate median and tail latency."""
     return attempts.latency_quantiles(read_table(spark, data_dir, "send_attempts"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``queries.delivery``."""
 
-from rosterflow.queries.shared_sql import ATTEMPTS, FIELDS, each_field
+from rosterflow.queries.shared_sql import ATTEMPTS, FIELDS, FIELDS_FROM_LISTS, each_field
 from rosterflow.schemas import STAGED_FIELDS
 
 _GAP = r"[ \t\r\n]*"
@@ -36,8 +36,7 @@ _DECODED_OUTCOMES = rf"""
 """
 
 SENT_CUSTOMERS = f"""
-    SELECT outcome_id, status,
-           {each_field("CASE WHEN list_contains(names, '{f}') THEN texts[list_position(names, '{f}')] ELSE '' END AS {f}")}
+    SELECT outcome_id, status, {FIELDS_FROM_LISTS}
     FROM ({_DECODED_OUTCOMES}) WHERE payload_format <> 'unreadable'
 """
 
@@ -109,6 +108,17 @@ ROW_STATES = f"""
     )
 """
 
+RETRY_YIELD = f"""
+    SELECT attempt_no, count(*) AS tried_rows, count(*) FILTER (NOT failed) AS delivered_rows,
+           delivered_rows / tried_rows AS delivered_share
+    FROM (
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY sent_at, attempt_id) AS attempt_no
+            FROM ({ATTEMPTS})
+        ) QUALIFY coalesce(attempt_no <= min(attempt_no) FILTER (NOT failed) OVER (PARTITION BY row_id), true)
+    ) GROUP BY attempt_no
+"""
+
 OUTAGES = f"""
     SELECT run_id, first(attempt_id ORDER BY sent_at, attempt_id) AS first_attempt_id, min(sent_at) AS started_at,
            max(sent_at) AS ended_at, last(next_at ORDER BY sent_at, attempt_id) AS recovered_at,

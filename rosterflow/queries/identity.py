@@ -17,7 +17,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per cluster, with the best-attested value of every field."""
-    return mastering.write_master_records(read_table(spark, data_dir, "stored_customers"), scratch_path(spark, "masters"))
+    records = read_table(spark, data_dir, "stored_customers")
+    return mastering.write_master_records(records, scratch_path(spark, "masters"))
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ def request_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_reports.find_resends(read_table(spark, data_dir, "api_requests"))
 
 
+def sender_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which senders supply rejected bodies and customers that cannot be reached."""
+    return request_reports.sender_quality(read_table(spark, data_dir, "api_requests"))
+
+
 def heavy_senders_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders that cause a large share of the traffic."""
     return request_reports.heavy_senders(read_table(spark, data_dir, "api_requests"))

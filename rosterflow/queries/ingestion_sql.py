@@ -9,6 +9,7 @@ from rosterflow.queries.shared_sql import (
     is_strict_json,
     json_members,
 )
+from rosterflow.queries.staging_sql import CONTACT_CHECKS
 
 _BODY_MEMBERS = json_members("api_requests", "request_id", "body")
 
@@ -53,8 +54,9 @@ MERGED_BY_EMAIL_WITHOUT_IDS = f"""
 """
 
 KEY_USAGE = f"""
-    SELECT name AS json_key, kind AS value_kind, name IN ({each_field("'{f}'")}) AS is_stored, count(*) AS request_count,
-           count(DISTINCT sender_id) AS sender_count, min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
+    SELECT name AS json_key, kind AS value_kind, name IN ({each_field("'{f}'")}) AS is_stored,
+           count(*) AS request_count, count(DISTINCT sender_id) AS sender_count,
+           min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
     FROM (SELECT DISTINCT * FROM api_requests) JOIN ({_BODY_MEMBERS}) USING (request_id)
     GROUP BY name, kind
 """
@@ -74,6 +76,15 @@ RESENDS = """
     QUALIFY resend_no > 0
 """
 
+SENDER_QUALITY = f"""
+    WITH staged_customers AS (SELECT DISTINCT request_id AS row_id, {FIELDS} FROM ({ACCEPTED_REQUESTS}))
+    SELECT sender_id, count(*) AS request_count, count(*) - count(row_id) AS rejected_count,
+           count(*) FILTER (email_check = 'missing') AS no_email_count,
+           count(*) FILTER (NOT is_sendable) AS invalid_contact_count
+    FROM (SELECT DISTINCT request_id, sender_id FROM api_requests) LEFT JOIN ({CONTACT_CHECKS}) ON row_id = request_id
+    GROUP BY sender_id
+"""
+
 HEAVY_SENDERS = """
     SELECT sender_id, count(*) AS row_estimate, (sum(count(*)) OVER ())::BIGINT AS total_rows
     FROM api_requests WHERE sender_id IS NOT NULL GROUP BY sender_id

@@ -33,14 +33,15 @@ def json_members(table: str, key: str, column: str) -> str:
 
 FIELDS = each_field("{f}")
 
+FIELDS_FROM_LISTS = each_field("if(list_contains(names, '{f}'), texts[list_position(names, '{f}')], '') AS {f}")
+
 ATTEMPTS = """
     SELECT DISTINCT *, error_text IS NOT NULL OR http_status IS NULL OR http_status BETWEEN 400 AND 599 AS failed
     FROM send_attempts
 """
 
 ACCEPTED_REQUESTS = f"""
-    SELECT request_id, received_at,
-           {each_field("CASE WHEN list_contains(names, '{f}') THEN texts[list_position(names, '{f}')] ELSE '' END AS {f}")}
+    SELECT request_id, received_at, {FIELDS_FROM_LISTS}
     FROM api_requests LEFT JOIN (
         SELECT request_id, list(name ORDER BY name) AS names, list(value ORDER BY name) AS texts
         FROM ({json_members("api_requests", "request_id", "body")}) GROUP BY request_id

@@ -92,8 +92,9 @@ EXTENDED_REGISTRY = """
     SELECT country, row_number() OVER (ORDER BY is_new, country) AS country_id, is_new
     FROM (
         SELECT country, bool_and(is_stored) AS is_new
-        FROM (SELECT country, false AS is_stored FROM new_customers UNION ALL SELECT country, true FROM stored_customers)
-        WHERE country IS NOT NULL GROUP BY country
+        FROM (
+            SELECT country, false AS is_stored FROM new_customers UNION ALL SELECT country, true FROM stored_customers
+        ) WHERE country IS NOT NULL GROUP BY country
     )
 """
 

@@ -1,8 +1,10 @@
 """Changing and inspecting the keyed customer table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.operators.attributes import discover_schema
+from rosterflow.operators.writes import record_history, records_as_of
 from rosterflow.plans import store
 from rosterflow.queries.targets import stored_table
 from rosterflow.sources.parquet import read_table
@@ -30,6 +32,13 @@ def keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write_history(records, writes, scratch_path(spark, "history"))
 
 
+def keyed_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table as it was a week before its last write, as needed for an audit or to undo a bad batch."""
+    records, writes = read_table(spark, data_dir, "stored_customers"), read_table(spark, data_dir, "store_writes")
+    moment = writes.agg(F.max("written_at") - F.expr("INTERVAL 7 DAYS")).scalar()
+    return records_as_of(record_history(records, writes), moment).select(*records.columns)
+
+
 def keyed_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of the exported table that has no declared schema, with their counts and kinds."""
     return discover_schema(read_table(spark, data_dir, "store_export"))

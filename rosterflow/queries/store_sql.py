@@ -43,6 +43,12 @@ RECORD_VERSIONS = f"""
     FROM periods WHERE is_alive
 """
 
+TABLE_A_WEEK_EARLIER = f"""
+    SELECT id, {FIELDS} FROM ({RECORD_STATES})
+    WHERE written_at IS NULL OR written_at <= (SELECT max(written_at) - INTERVAL 7 DAYS FROM store_writes)
+    QUALIFY event_no = max(event_no) OVER (PARTITION BY id) AND is_alive
+"""
+
 DISCOVERED_SCHEMA = f"""
     SELECT name AS attribute, count(*) AS item_count, count(*) FILTER (kind = 'null') AS null_count,
            coalesce(string_agg(DISTINCT kind, ',' ORDER BY kind) FILTER (kind <> 'null'), '') AS kinds

@@ -5,9 +5,11 @@ Delivery is at least once: when Spark reruns a lost task, that task's rows are p
 
 import logging
 import sys
+import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -31,11 +33,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where to post. Each task calls ``open_session`` once, which is the place to set up credentials or proxies."""
+    """Where to post, and with how many requests in flight per task.
+
+    Each task calls ``open_session`` once, which is the place to set up credentials or proxies.
+    """
 
     url: str
     timeout: float = REQUEST_TIMEOUT_SECONDS
     open_session: Callable[[], requests.Session] = requests.Session
+    in_flight: int = 1
 
 
 @dataclass(frozen=True)
@@ -68,13 +74,15 @@ class Pacer:
         self.max_per_second = self.per_second = max_per_second
         self._clock, self._sleep = clock, sleep
         self._last_turn = clock()
+        self._turns = threading.Lock()
 
     def wait_for_turn(self) -> None:
         """Block until the next request is due. Time lost on a slow reply is not made up for with a burst."""
-        now = self._clock()
-        self._last_turn = max(now, self._last_turn + 1 / self.per_second)
-        if self._last_turn > now:
-            self._sleep(self._last_turn - now)
+        with self._turns:
+            now = self._clock()
+            self._last_turn = max(now, self._last_turn + 1 / self.per_second)
+            if self._last_turn > now:
+                self._sleep(self._last_turn - now)
 
     def adapt(self, http_status: int | None) -> None:
         """Change the pace according to the last reply."""
@@ -119,19 +127,25 @@ class Sender:
 
     def post_all(self, payloads: list[str]) -> list[_Reply]:
         """The last reply for each payload. Rows due for another attempt share one wait instead of each having one."""
-        replies = [self._post(payload, 1) for payload in payloads]
+        replies = self._attempt(payloads, 1)
         for attempt_no in range(2, self.retries.max_attempts + 1):
             due = [index for index, reply in enumerate(replies) if reply.is_worth_retrying]
             if not due:
                 break
             time.sleep(self.retries.wait_before(attempt_no))
-            for index in due:
-                replies[index] = self._post(payloads[index], attempt_no)
+            for index, reply in zip(due, self._attempt([payloads[index] for index in due], attempt_no)):
+                replies[index] = reply
         failures = Counter(reply.http_status for reply in replies if reply.error_text or reply.http_status >= 400)
         if failures:
             _log.warning("%d of %d rows failed, by HTTP status: %s", failures.total(), len(replies), dict(failures))
         return replies
 
+    def _attempt(self, payloads: list[str], attempt_no: int) -> list[_Reply]:
+        if self.endpoint.in_flight == 1:
+            return [self._post(payload, attempt_no) for payload in payloads]
+        with ThreadPoolExecutor(self.endpoint.in_flight) as pool:
+            return list(pool.map(lambda payload: self._post(payload, attempt_no), payloads))
+
     def _post(self, payload: str, attempt_no: int) -> _Reply:
         if self.pacer:
             self.pacer.wait_for_turn()

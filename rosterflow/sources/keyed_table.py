@@ -147,7 +147,7 @@ class KeyedTable:
 
     def _commit(self, base: _Version, parts: list[str], schema: StructType, stamp: BatchStamp | None = None) -> None:
         stamped = {stamp.writer: {"batch_no": stamp.batch_no, "part": parts[-1]}} if stamp else {}
-        version = _Version(base.key, base.number + 1, parts, schema.jsonValue()["fields"], {**base.last_batches, **stamped})
+        version = _Version(base.key, base.number + 1, parts, schema.jsonValue()["fields"], base.last_batches | stamped)
         path = f"{self.path}/_versions/{version.number:012d}.json"
         folders.publish_text(self.spark, path, json.dumps(asdict(version)))
 

@@ -1,9 +1,14 @@
-"""Plain Parquet folders."""
+"""Plain Parquet: the known input tables, and the outputs of jobs."""
+
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import TABLE_SCHEMAS
-from rosterflow.sources.folders import require_replaceable
+from rosterflow.sources.folders import last_match
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,8 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the folder's content with ``rows`` and return them as read from there."""
-    require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def write_snapshot(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new, dated subfolder and return them as read from there.
+
+    Earlier snapshots stay, so a job can always be run again and a failed run spoils nothing.
+    """
+    snapshot = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    rows.write.options(**_MARK_SUCCESS).parquet(snapshot)
+    return rows.sparkSession.read.schema(rows.schema).parquet(snapshot)
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete snapshot in the folder."""
+    marker = last_match(spark, f"{folder}/*/_SUCCESS")
+    if not marker:
+        raise FileNotFoundError(f"there is no complete snapshot in {folder}")
+    return spark.read.parquet(marker.removesuffix("/_SUCCESS"))

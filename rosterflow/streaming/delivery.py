@@ -21,7 +21,7 @@ STAGED_COLUMNS = ("row_id", "run_id", *STAGED_FIELDS)
 def deliver_continuously(
     spark: SparkSession, feed: Feed, endpoint: Endpoint, output_folder: str, columns: Sequence[str] = STAGED_COLUMNS
 ) -> StreamingQuery:
-    """Post each row of each new file once, appending to the table ``outcomes`` and keeping the table ``counts`` current.
+    """Post each row of each new file once, and keep the keyed tables ``outcomes`` and ``counts`` up to date.
 
     A batch whose outcomes were stored is never sent again. The counts grow by each batch's own, so earlier outcomes are
     not read.

@@ -14,7 +14,7 @@ from rosterflow.streaming.runner import Feed
 
 
 def ingest_continuously(spark: SparkSession, feed: Feed, table_path: str, quarantine_path: str) -> StreamingQuery:
-    """Store every accepted request as a new record with a random id. The job keeps no state and shuffles nothing."""
+    """Store every accepted request as a new record with a random id. The job keeps no state."""
     requests = feed.read_log(spark, "api_requests").select("request_id", "body")
     return feed.start(requests, lambda batch, stamp: ingest(batch, table_path, quarantine_path, stamp))
 

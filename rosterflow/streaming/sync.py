@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.writes import net_writes
-from rosterflow.sources.parquet import write_parquet
+from rosterflow.sources.parquet import write_snapshot
 from rosterflow.sources.warehouse import CUSTOMERS, Warehouse
 from rosterflow.streaming.runner import Feed
 
@@ -18,4 +18,4 @@ def sync_warehouse(
     fields that nothing newer has touched, and applying a batch twice changes nothing.
     """
     changes = net_writes(feed.read_log(spark, "store_writes"))
-    return feed.start(changes, lambda batch, _: warehouse.apply(table, write_parquet(batch, staging_folder)))
+    return feed.start(changes, lambda batch, _: warehouse.apply(table, write_snapshot(batch, staging_folder)))

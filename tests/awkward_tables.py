@@ -11,8 +11,9 @@ from rosterflow.schemas import CUSTOMER_FIELDS, STAGED_FIELDS
 
 TEXTS = [
     *("", " ", "A", "a", " a ", "00501", "12343", "NULL", "None", "\\N", "\\", '"', '""', "'", 'q"r,s', "firstname"),
-    *("line\nbreak", "cr\rlf\r\n", "tab\t", "\x1f", "#", "é", "é", "\xa0", "​", "＊", "🌿", "é" * 129),
+    *("line\nbreak", "cr\rlf\r\n", "tab\t", "\x1f", "#", "é", "é", "\xa0", "\u200b", "＊", "🌿", "é" * 129),
 ]
+WORDS = {"firstname": "Zoë", "lastname": "Δ", "city": 'St. "A", B', "state": " S", "country": "Å", "domain": "b.test"}
 EMAILS = ["@", "a@", "@b", "@@@", "a@b", " A@B ", "a@b.test", "A@B.TEST", "a@b.test\n", "a@b..test", "é@b.test"]
 PHONES = ["123456", "1234567", "123-4567x89", "(123) 4567X1", "1234567x", "x1234567", "1" * 15, "1" * 16, "١٢٣٤٥٦٧"]
 ZIPCODES = ["12345", " 12345 ", "12345-6789", "12345-678", "1234", "12345\n"]
@@ -29,6 +30,7 @@ PAYLOADS = [
     *(None, "", "{}", "[]", "{'city': 'A'", '{"city":1}', "{'city': 1}", '{"city":"A"} ok', "{'city': null}"),
     *('{"city": None}', '{"city":"A",}', "{'city': 'None', 'state': None, 'city': \"it's\"}", "{'city': '\\d\\x41'}"),
 ]
+REPLIES = [(200, None), (302, None), (600, None), (None, None), (200, ""), *[(500, None), (None, "reset")] * 4]
 HEADER = ",".join(STAGED_FIELDS)
 HEADERS = [HEADER, ",".join(f'"{name}"' for name in STAGED_FIELDS), "city,city,City, state", 'a"b,city', HEADER + ","]
 CSV_FIELDS = ["", " ", "a", " 007 ", '""', '"a,b"', '"a\\"b"', '"a\\\\"', '"a\\nb"', "a\\", "é", "\t"] * 4
@@ -39,7 +41,7 @@ START = datetime(2025, 3, 9, 1, 50)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of every known table. They keep to what the jobs rely on: keys are filled, and equal keys mean copies."""
+    """The rows of every known table. As the jobs expect, keys are filled and equal keys mean copies."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -64,7 +66,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return ",".join(pick(CSV_FIELDS * 4 + BROKEN_CSV_FIELDS) for _ in range(pick([1, 8, 9, 9, 9, 10])))
 
     def attempt(attempt_id: int) -> tuple:
-        reply = pick([(200, None), (302, None), (600, None), (None, None), (200, ""), *[(500, None), (None, "reset")] * 4])
+        reply = pick(REPLIES)
         return attempt_id, pick([1, 1, 2, 3]), pick(range(-5, 200)), moment(), pick([None, 5, 80, 10_000]), *reply
 
     def write(write_id: int) -> tuple:
@@ -78,10 +80,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     payloads = PAYLOADS + [pick([repr, json.dumps])(as_object(pick(people))) for _ in range(70)]
     codes = [None, "", "200", "500 fault", "5000", "500\n", "504 timed out", "Timed Out", "port 443", " 200"]
     statuses = ["success", "failed", "failed", "failure", "Failed", None]
-    words = {"firstname": "Zoë", "lastname": "Δ", "city": 'St. "A", B', "state": " S", "country": "Å", "domain": "b.test"}
 
     return {
-        "word_lists": [(2 * n + k, f, w + "x" * k) for n, (f, w) in enumerate(words.items()) for k in range(2)],
+        "word_lists": [(2 * n + k, f, w + "x" * k) for n, (f, w) in enumerate(WORDS.items()) for k in range(2)],
         "new_customers": [(row_id, *fields(nulls=False)) for row_id in range(-20, 100)],
         "staged_customers": [(n, pick([1, 1, 2, 3]), *fields(), pick(COUNTRY_IDS)) for n in range(-60, 120)],
         "staged_lines": [(n, no * 2 + 1, text) for n, file in enumerate(files) for no, text in enumerate(file)][::-1],
@@ -112,5 +113,6 @@ def write_tables(tables: dict[str, list[tuple]], folder, like: str) -> str:
     """Write one Parquet file per table, with the schema that the table has in the folder ``like``."""
     for name, rows in tables.items():
         schema = pq.read_schema(f"{like}/{name}.parquet").remove_metadata()
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        records = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -1,11 +1,13 @@
 """The command line runs the jobs one after another on each other's output."""
 
 import json
+from functools import partial
 
 import pytest
 
-from rosterflow import cli, commands
+from rosterflow import cli
 from rosterflow.sources.csv_folder import read_csv
+from rosterflow.sources.endpoint import Endpoint
 from rosterflow.sources.jdbc import embedded_warehouse
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.warehouse import CUSTOMERS
@@ -21,9 +23,9 @@ def run(spark, monkeypatch):
 
 def test_seed_and_deliver(run, sample_dir, tmp_path, monkeypatch, capsys):
     fake = FakeEndpoint(tmp_path, lambda *_: 200)
-    monkeypatch.setattr(commands, "Endpoint", lambda url: fake.endpoint)
+    monkeypatch.setitem(cli._COMPOSITE, "endpoint", partial(Endpoint, open_session=fake.endpoint.open_session))
     run(f"seed {sample_dir}/word_lists.parquet {tmp_path}/staged --count 25 --random-seed 1")
-    run(f"deliver {tmp_path}/staged {URL} {tmp_path}/out")
+    run(f"deliver {tmp_path}/staged {URL} {tmp_path}/out --timeout 2.5")
     assert json.loads(capsys.readouterr().out) == {"success_count": 25, "failure_count": 0, "TotalCount": 25}
 
     run(f"deliver-retrying {tmp_path}/staged {URL} {tmp_path}/paced --requests-per-second 500")

@@ -4,6 +4,7 @@ import ast
 import json
 import random
 import warnings
+from types import NoneType
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,15 @@ from rosterflow.functions.payloads import payload_format, payload_members
 from rosterflow.operators.requests import decode_bodies
 from tests.awkward_tables import BODIES, TEXTS
 
-KINDS = {list: "array", bool: "boolean", type(None): "null", int: "number", float: "number", dict: "object", str: "string"}
+KINDS = {
+    list: "array",
+    bool: "boolean",
+    NoneType: "null",
+    int: "number",
+    float: "number",
+    dict: "object",
+    str: "string",
+}
 
 
 def corrupted(texts, pieces, count):
@@ -36,7 +45,9 @@ def verdict_and_value(body):
 
 
 def as_text(value):
-    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def test_verdicts_values_and_kinds_match_the_json_module(spark):
@@ -71,7 +82,7 @@ def test_literals_match_the_ast_module(spark):
     literals = [repr({rng.choice(TEXTS): rng.choice(values) for _ in range(3)}) for _ in range(500)]
     literals += [r"{'a': '\101\0\a\b\f\v\d\8'}", "{ 'a' : 'b\\\nc' ,\n}", "{'a': 'raw\ttab', 'a': \"\",}"]
     members = payload_members(F.col("text"), payload_format(F.col("text")))
-    rows = spark.createDataFrame([(text,) for text in literals], "text string").select("text", distinct_members(members))
+    rows = spark.createDataFrame(zip(literals), "text string").select("text", distinct_members(members))
     with warnings.catch_warnings(action="ignore"):
         for text, entries in rows.collect():
             assert dict(entries) == ast.literal_eval(text), text

@@ -3,6 +3,8 @@
 import bisect
 import json
 import logging
+import threading
+import time
 from collections import Counter, defaultdict
 from datetime import datetime
 from types import SimpleNamespace
@@ -12,10 +14,10 @@ import requests
 
 from rosterflow.operators.attempts import LATENCY_QUANTILES, latency_quantiles
 from rosterflow.plans import delivery
-from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.schemas import CUSTOMER_FIELDS, text_schema
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Pacer, Retries, Sender
-from rosterflow.sources.parquet import read_table
+from rosterflow.sources.parquet import read_snapshot, read_table
 from tests.fake_endpoint import URL, FakeEndpoint
 from tests.support import bag, csv_files, table
 
@@ -36,10 +38,10 @@ def staged_folder(staged, tmp_path):
 
 @pytest.mark.parametrize("single_file", [True, False])
 def test_each_row_is_posted_once_and_recorded(spark, staged, staged_folder, tmp_path, single_file):
-    fake = FakeEndpoint(tmp_path)
-    written = delivery.deliver(spark, staged_folder, fake.endpoint, f"{tmp_path}/out", single_file, rows_per_partition=60)
+    fake, output = FakeEndpoint(tmp_path), f"{tmp_path}/out"
+    written = delivery.deliver(spark, staged_folder, fake.endpoint, output, single_file, rows_per_partition=60)
 
-    as_text = {row.row_id: {**row.asDict(), "row_id": str(row.row_id), "run_id": str(row.run_id)} for row in staged.collect()}
+    as_text = {int(row.row_id): row.asDict() for row in staged.to(text_schema(staged.columns)).collect()}
     answers = {3: ("failed", 500, "500 endpoint error"), 7: ("failed", None, "ReadTimeout: read timed out")}
     outcomes = written.outcomes.collect()
     expected = [(str(n), *answers.get(n % 10, ("success", 200, "200"))) for n in ROW_IDS]
@@ -85,9 +87,21 @@ def test_failures_are_logged_without_payloads(caplog):
     assert "500" in caplog.text and "made-up" not in caplog.text
 
 
+def test_several_requests_can_be_in_flight_and_keep_their_order():
+    all_waiting = threading.Barrier(4, timeout=10)
+
+    def post(url, data, **_):
+        all_waiting.wait()
+        return SimpleNamespace(status_code=int(data))
+
+    sender = Sender(SimpleNamespace(post=post), Endpoint(URL, in_flight=4), SINGLE_ATTEMPT, Pacer(1000))
+    codes = list(range(200, 208))
+    assert [reply.http_status for reply in sender.post_all([str(code) for code in codes])] == codes
+
+
 def test_only_timeouts_throttling_and_server_errors_are_retried(spark, staged, tmp_path):
     def answer(row, attempt_no):
-        replies = [[200], [503, 200], [429, 429, 200], [400], [requests.ConnectTimeout()] * 3, [requests.ConnectionError()]]
+        replies = [[200], [503, 200], [429, 429, 200], [400], [requests.Timeout()] * 3, [requests.ConnectionError()]]
         reply = replies[row["row_id"] % 6][attempt_no - 1]
         if isinstance(reply, Exception):
             raise reply
@@ -101,7 +115,7 @@ def test_only_timeouts_throttling_and_server_errors_are_retried(spark, staged, t
         (n, *finals[n % 6]) for n in ROW_IDS
     )
     assert fake.posts_per_row() == {n: finals[n % 6][2] for n in ROW_IDS}
-    undelivered = spark.read.parquet(f"{tmp_path}/out/undelivered").collect()
+    undelivered = read_snapshot(spark, f"{tmp_path}/out/undelivered").collect()
     assert sorted(json.loads(row.payload)["row_id"] for row in undelivered) == [n for n in ROW_IDS if n % 6 >= 3]
 
 
@@ -131,14 +145,16 @@ def test_the_pace_halves_when_throttled_and_recovers():
 
 def test_resuming_skips_logged_and_recorded_successes(spark, staged, tmp_path):
     at = datetime(2025, 3, 1)
-    log = [(1, 9, 0, at, 1, 200, None), (2, 9, 0, at, 1, 500, None), (3, 9, 1, at, 1, 200, ""), (4, 9, 999, at, 1, 200, None)]
+    replies = [(0, 200, None), (0, 500, None), (1, 200, ""), (999, 200, None)]
+    log = [(attempt_id, 9, row_id, at, 1, *reply) for attempt_id, (row_id, *reply) in enumerate(replies)]
     attempts, folder = table(spark, "send_attempts", log + log), tmp_path / "outcomes"
 
     def stop_at_one_row(row, _):
         """Let the other tasks finish, then take the job down."""
         if row["row_id"] == 50:
-            while len(list(folder.glob("*/part-*.parquet"))) < 2:
-                continue
+            deadline = time.monotonic() + 30
+            while len(list(folder.glob("*/part-*.parquet"))) < 2 and time.monotonic() < deadline:
+                time.sleep(0.05)
             raise RuntimeError("stopped")
         return 200
 
@@ -171,18 +187,19 @@ def test_a_replay_posts_each_undelivered_customer_once(spark, tmp_path):
 
     assert bag(outcomes.select("outcome_id", "city", "earlier_failures", "status")) == bag([(2, "A", 2, "success")])
     assert [request["row"] for request in fake.requests()] == [{**dict.fromkeys(CUSTOMER_FIELDS, ""), "city": "A"}]
-    assert bag(spark.read.parquet(f"{tmp_path}/out/quarantine")) == bag(earlier[-1:])
+    assert bag(read_snapshot(spark, f"{tmp_path}/out/quarantine")) == bag(earlier[-1:])
 
 
 def test_latency_quantiles_are_within_a_thousandth_of_their_position(spark, data_dir):
-    large_run = spark.range(200_000).selectExpr("-1 - id AS attempt_id", "-1L AS run_id", "abs(hash(id) % 20000) AS latency_ms")
-    attempts = read_table(spark, data_dir, "send_attempts").select(*large_run.columns).union(large_run)
+    logged = read_table(spark, data_dir, "send_attempts")
+    large_run = spark.range(200_000).selectExpr("-1 - id", "-1", "abs(hash(id) % 20000)")
+    attempts = logged.select("attempt_id", "run_id", "latency_ms").union(large_run)
     runs = defaultdict(list)
     for _, run_id, latency in sorted(set(attempts.dropna().collect()), key=lambda row: row.latency_ms):
         runs[run_id].append(latency)
 
     rows = latency_quantiles(attempts).collect()
-    exact = [(run_id, len(values), sum(value >= 10_000 for value in values), values[-1]) for run_id, values in runs.items()]
+    exact = [(run_id, len(values), sum(ms >= 10_000 for ms in values), values[-1]) for run_id, values in runs.items()]
     assert bag((row.run_id, row.attempt_count, row.slow_count, row.max_ms) for row in rows) == bag(exact)
     for row in rows:
         values, slack = runs[row.run_id], 0.001 * row.attempt_count + 1

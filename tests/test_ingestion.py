@@ -4,6 +4,8 @@ import json
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from rosterflow.operators.requests import accepted, parse_requests
 from rosterflow.operators.writes import record_history, records_as_of
 from rosterflow.plans import ingestion, store
@@ -12,7 +14,7 @@ from rosterflow.queries.ingestion import assign_uuid, materialize_once
 from rosterflow.queries.targets import stored_table
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import read_table
+from rosterflow.sources.parquet import read_snapshot, read_table
 from tests.support import UUID4, assert_matches_sql, assert_random_ids, bag, customer, physical_plan, table
 
 
@@ -50,7 +52,7 @@ def test_validation_quarantines_each_rejected_request_once(spark, tmp_path):
     rows = [(1, "{}"), (2, "{bad"), (2, "{bad"), (3, "[]"), (4, None)]
     ingestion.validate(spark.createDataFrame(rows, "request_id bigint, body string"), str(tmp_path))
     expected = [(2, "malformed", "{bad"), (3, "not_object", "[]"), (4, "missing", None)]
-    assert bag(spark.read.parquet(str(tmp_path))) == bag(expected)
+    assert bag(read_snapshot(spark, str(tmp_path))) == bag(expected)
 
 
 def test_a_replay_adds_only_unseen_requests(spark, awkward_dir, tmp_path):
@@ -98,14 +100,15 @@ def test_applying_a_log_again_changes_nothing(spark, awkward_dir):
 def test_history_and_reads_at_a_point_in_time(spark):
     days = [datetime(2025, 3, day) for day in range(1, 7)]
     records = table(spark, "stored_customers", [("a", *customer(city="A", state="S"))])
-    log = [("update", customer(city="A")), ("update", customer(city="")), ("delete", customer()), ("update", customer())]
-    writes = table(spark, "store_writes", [(-n, "a", days[n + 1], kind, *values) for n, (kind, values) in enumerate(log)])
+    log = enumerate([("update", "A"), ("update", ""), ("delete", None), ("update", None)], 1)
+    writes = table(spark, "store_writes", [(-n, "a", days[n], kind, *customer(city=city)) for n, (kind, city) in log])
     history = record_history(records, writes)
 
     assert bag(history.select("version_no", "city", "state", "valid_from", "valid_to")) == bag(
         [(1, "A", "S", None, days[2]), (2, "", "S", days[2], days[3]), (3, None, None, days[4], None)]
     )
-    versions = [[row.version_no for row in records_as_of(history, day).collect()] for day in days]
+    moments = [F.to_timestamp_ntz(F.lit(str(day))) for day in days]
+    versions = [[row.version_no for row in records_as_of(history, moment).collect()] for moment in moments]
     assert versions == [[1], [1], [2], [], [3], [3]]
 
 

@@ -10,7 +10,7 @@ from rosterflow.operators.matching import FEATURES, KEY_FIELDS, Matcher, compari
 from rosterflow.operators.resolution import chance_agreement, cluster_by_rules, matching_rules
 from rosterflow.plans import mastering
 from rosterflow.queries.identity import duplicate_match_model, resolve_customers_with_model
-from rosterflow.sources.parquet import read_table
+from rosterflow.sources.parquet import read_snapshot, read_table
 from tests.support import bag, customer, groups_of, table
 
 WEIGHTS = {"firstname": 0.5, "firstname_opening": 2, "firstname_ending": 2, "email": 2, "phone": 1.5, "zipcode": 1.5}
@@ -41,7 +41,7 @@ def test_held_out_quality_is_good_and_reported_truly(spark, labels, records, tmp
     accuracy = sum(row.is_match == row.same_person for row in scored) / len(scored)
 
     assert roc_area >= 0.92 and accuracy >= 0.88
-    quality = spark.read.parquet(f"{tmp_path}/quality").first()
+    quality = read_snapshot(spark, f"{tmp_path}/quality").first()
     assert (quality.roc_area, quality.accuracy) == pytest.approx((roc_area, accuracy))
     assert all(mastering.load_matcher(spark, str(tmp_path)).weights[name] >= 0 for name in FEATURES)
 
@@ -99,7 +99,8 @@ def test_resolution_agrees_with_labels_it_has_not_seen(spark, labels, records, t
     resolved = dict(mastering.resolve(records, f"{tmp_path}/model", f"{tmp_path}/map").drop("cluster_size").collect())
     by_contact = dict(cluster_by_contacts(records).drop("cluster_size").collect())
 
-    pairs = [row for row in labels.where(is_held_out).dropna().collect() if {row.left_id, row.right_id} <= set(resolved)]
+    held_out = labels.where(is_held_out).dropna().collect()
+    pairs = [row for row in held_out if {row.left_id, row.right_id} <= set(resolved)]
     agreeing = sum((resolved[row.left_id] == resolved[row.right_id]) == row.same_person for row in pairs)
     assert agreeing / len(pairs) >= 0.88
     assert any(by_contact[record_id] != by_contact[cluster_id] for record_id, cluster_id in resolved.items())

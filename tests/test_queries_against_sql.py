@@ -43,6 +43,7 @@ SQL = {
     delivery.delivery_run_report: delivery_sql.RUN_REPORT,
     delivery.delivery_row_state: delivery_sql.ROW_STATES,
     delivery.delivery_outages: delivery_sql.OUTAGES,
+    delivery.delivery_retry_yield: delivery_sql.RETRY_YIELD,
     ingestion.json_parse: ingestion_sql.BODY_ENTRIES,
     ingestion.project_defaults: ingestion_sql.REQUESTED_CUSTOMERS,
     ingestion.row_to_json: ingestion_sql.REQUESTS_AS_JSON,
@@ -51,11 +52,13 @@ SQL = {
     ingestion.ingest_idempotent: ingestion_sql.RECORDS_WITH_DERIVED_IDS,
     ingestion.request_key_report: ingestion_sql.KEY_USAGE,
     ingestion.request_resends: ingestion_sql.RESENDS,
+    ingestion.sender_quality_report: ingestion_sql.SENDER_QUALITY,
     ingestion.heavy_senders_estimate: ingestion_sql.HEAVY_SENDERS,
     store.keyed_scan: store_sql.STORED_RECORDS,
     store.keyed_put: store_sql.TABLE_AFTER_PUTS,
     store.keyed_apply_writes: store_sql.TABLE_AFTER_WRITES,
     store.keyed_history: store_sql.RECORD_VERSIONS,
+    store.keyed_as_of: store_sql.TABLE_A_WEEK_EARLIER,
     store.keyed_scan_schema: store_sql.DISCOVERED_SCHEMA,
     store.duplicate_customers: store_sql.COLLAPSED_COPIES,
     warehouse.jdbc_load: warehouse_sql.FIRST_LOAD,
@@ -92,18 +95,8 @@ SKEW_SENSITIVE = [
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
-
-
-@pytest.mark.parametrize("query", SQL)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
-
-
-@pytest.mark.parametrize("query", SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+def test_on_sample_awkward_and_empty_tables(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
 
 
 @pytest.mark.parametrize("query", SKEW_SENSITIVE)

@@ -21,7 +21,7 @@ from rosterflow.plans import staging
 from rosterflow.queries.staging import lookalike_customers, partition_profile, seed_customers
 from rosterflow.schemas import GENERATED_CUSTOMER, STAGED_FIELDS
 from rosterflow.sources.csv_folder import read_csv
-from rosterflow.sources.parquet import read_table
+from rosterflow.sources.parquet import read_snapshot, read_table
 from tests.support import bag, csv_files, customer, physical_plan, table
 
 
@@ -148,8 +148,8 @@ def test_typing_splits_rows_and_keeps_the_original_text(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
     staging.type_rows(staged, str(tmp_path))
-    assert bag(spark.read.parquet(f"{tmp_path}/typed")) == bag([(1, 1, *filled, 7)])
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert bag(read_snapshot(spark, f"{tmp_path}/typed")) == bag([(1, 1, *filled, 7)])
+    quarantined = read_snapshot(spark, f"{tmp_path}/quarantine")
     assert bag(quarantined) == bag([(2, 1, None, *filled[1:], "7.0", "firstname,country_id")])
     with pytest.raises(Exception, match="required column firstname"):
         enforce(staged, GENERATED_CUSTOMER).collect()
@@ -158,8 +158,8 @@ def test_typing_splits_rows_and_keeps_the_original_text(spark, tmp_path):
 def test_screening_holds_back_invalid_contacts(spark, tmp_path):
     good, bad = (1, 1, *customer(email=" A@b.test "), "1"), (2, 1, *customer(phone="12-34", zipcode="00501"), "1")
     staging.screen_contacts(table(spark, "staged_customers", [good, bad]), str(tmp_path))
-    assert bag(spark.read.parquet(f"{tmp_path}/sendable")) == bag([good])
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantine")) == bag([(*bad, "missing", "invalid", "valid")])
+    assert bag(read_snapshot(spark, f"{tmp_path}/sendable")) == bag([good])
+    assert bag(read_snapshot(spark, f"{tmp_path}/quarantine")) == bag([(*bad, "missing", "invalid", "valid")])
 
 
 def test_unreadable_lines_and_files_are_quarantined(spark, tmp_path):
@@ -168,4 +168,4 @@ def test_unreadable_lines_and_files_are_quarantined(spark, tmp_path):
     rows = staging.read_raw_files(table(spark, "staged_lines", lines), str(tmp_path))
     assert bag(rows) == bag([(1, 2, *customer(zipcode="007", city='a",b'), None)])
     expected = [(*lines[2], "broken_line"), (*lines[4], "broken_header"), (*lines[5], "broken_header")]
-    assert bag(spark.read.parquet(str(tmp_path))) == bag(expected)
+    assert bag(read_snapshot(spark, str(tmp_path))) == bag(expected)

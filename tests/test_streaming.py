@@ -12,7 +12,7 @@ from rosterflow.queries import ingestion_sql, store_sql
 from rosterflow.queries.shared_sql import ACCEPTED_REQUESTS, FIELDS
 from rosterflow.sources.csv_folder import write_csv
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import read_table, write_parquet
+from rosterflow.sources.parquet import read_table
 from rosterflow.sources.warehouse import CUSTOMERS
 from rosterflow.streaming.delivery import deliver_continuously
 from rosterflow.streaming.ingestion import ingest_continuously, ingest_each_customer_once
@@ -36,9 +36,9 @@ class StoppingFeed(Feed):
 
 @pytest.fixture
 def replay(spark, awkward_dir, tmp_path):
-    """Run a job over a table that arrives in three files, with a stop in the second batch and an idle run at the end."""
+    """Run a job over a table that arrives in three files, with a stop in the second batch and an idle last run."""
 
-    def run(table, start_job, write=write_parquet, after_each=lambda: None):
+    def run(table, start_job, write=lambda rows, folder: rows.write.parquet(folder), after_each=lambda: None):
         write(read_table(spark, awkward_dir, table).repartition(3), f"{tmp_path}/parts")
         arrivals = tmp_path / "arrivals"
         arrivals.mkdir()

@@ -13,7 +13,7 @@ from rosterflow.queries import warehouse_sql
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.csv_folder import read_csv
 from rosterflow.sources.jdbc import JdbcWarehouse, embedded_warehouse
-from rosterflow.sources.parquet import read_table
+from rosterflow.sources.parquet import read_snapshot, read_table
 from rosterflow.sources.warehouse import CUSTOMERS
 from tests.fake_endpoint import FakeEndpoint
 from tests.support import assert_matches_sql, assert_random_ids, bag, table
@@ -34,14 +34,15 @@ def test_appending_creates_the_table_and_a_rerun_appends_again(spark, warehouse,
     for loads in (1, 2):
         loading.load_appending(records, f"{tmp_path}/staging", warehouse)
         assert bag(warehouse.read(CUSTOMERS)) == bag(records.collect() * loads)
-    assert bag(spark.read.parquet(f"{tmp_path}/staging")) == bag(records)
+    assert bag(read_snapshot(spark, f"{tmp_path}/staging")) == bag(records)
 
 
 def test_merging_stages_only_changes(spark, warehouse, stored, loads, awkward_dir, tmp_path):
     warehouse.append(CUSTOMERS, current_customers(loads).select(*stored.columns))
     merged = loading.load_merging(stored, f"{tmp_path}/first", warehouse)
     assert_matches_sql(merged, warehouse_sql.TABLE_AFTER_MERGE, awkward_dir)
-    assert bag(spark.read.parquet(f"{tmp_path}/first")) == bag(merged.where("merge_action IN ('inserted', 'updated')"))
+    staged = read_snapshot(spark, f"{tmp_path}/first")
+    assert bag(staged) == bag(merged.where("merge_action IN ('inserted', 'updated')"))
 
     after_first = bag(warehouse.read(CUSTOMERS))
     again = loading.load_merging(stored, f"{tmp_path}/second", warehouse)
@@ -50,7 +51,8 @@ def test_merging_stages_only_changes(spark, warehouse, stored, loads, awkward_di
 
 
 def test_writes_tell_ids_apart_exactly(spark, warehouse):
-    warehouse.append(CUSTOMERS, spark.createDataFrame([("a", "1", "kept"), ("b", "1", "kept")], "id string, x string, y string"))
+    records = [("a", "1", "kept"), ("b", "1", "kept")]
+    warehouse.append(CUSTOMERS, spark.createDataFrame(records, "id string, x string, y string"))
     writes = [("a ", "put", "2"), ("A", "delete", None), ("b", "update", "2")]
     warehouse.apply(CUSTOMERS, spark.createDataFrame(writes, "id string, write_kind string, x string"))
     assert bag(warehouse.read(CUSTOMERS)) == bag([("a", "1", "kept"), ("a ", "2", None), ("b", "2", "kept")])
@@ -64,7 +66,7 @@ def test_replacing_quarantines_wide_records_whole(spark, warehouse, stored, load
     for _ in range(2):
         loading.load_replacing(stored, f"{tmp_path}/staging", f"{tmp_path}/quarantine", warehouse)
         assert_matches_sql(warehouse.read(CUSTOMERS), warehouse_sql.TABLE_AFTER_REPLACE, awkward_dir)
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
+    quarantined = read_snapshot(spark, f"{tmp_path}/quarantine")
     assert bag(quarantined.drop("too_wide")) + bag(warehouse.read(CUSTOMERS)) == bag(stored)
     for row in quarantined.collect():
         assert row.too_wide.split(",") == [name for name in stored.columns if len((row[name] or "").encode()) > 256]
@@ -85,7 +87,7 @@ def test_every_attribute_gets_a_column(spark, warehouse, awkward_dir, tmp_path):
 
     assert_matches_sql(loading.read_cells(warehouse), warehouse_sql.ATTRIBUTE_CELLS, awkward_dir)
     assert {"only", column_name("ID"), column_name("a.b"), column_name("a b")} < set(warehouse.read(CUSTOMERS).columns)
-    assert warehouse.read(CUSTOMERS).count() + spark.read.parquet(f"{tmp_path}/quarantine").count() == items.count()
+    assert warehouse.read(CUSTOMERS).count() + read_snapshot(spark, f"{tmp_path}/quarantine").count() == items.count()
 
 
 def test_more_attributes_than_columns_is_an_error(spark, warehouse, tmp_path):

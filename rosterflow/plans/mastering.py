@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators.identity import cluster_by_contacts, golden_records
 from rosterflow.operators.matching import MATCH_SCORE, Matcher, held_out_quality, train_and_score
 from rosterflow.operators.resolution import resolve_customers
-from rosterflow.sources.parquet import write_snapshot
+from rosterflow.sources.parquet import read_snapshot, write_snapshot
 
 
 def write_master_records(records: DataFrame, output_folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def save_matcher(spark: SparkSession, matcher: Matcher, model_folder: str) -> No
 
 def load_matcher(spark: SparkSession, model_folder: str) -> Matcher:
     """Read a saved matcher."""
-    return Matcher.from_table(spark.read.parquet(f"{model_folder}/weights"))
+    return Matcher.from_table(read_snapshot(spark, f"{model_folder}/weights"))
 
 
 def resolve(records: DataFrame, model_folder: str, id_map_folder: str, min_score: float = MATCH_SCORE) -> DataFrame:

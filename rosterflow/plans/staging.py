@@ -19,7 +19,7 @@ from rosterflow.operators.staged_files import readable_rows, split_lines, unread
 from rosterflow.schemas import GENERATED_CUSTOMER, RANKED_CUSTOMER
 from rosterflow.sources.csv_folder import write_csv
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import write_snapshot
+from rosterflow.sources.parquet import read_snapshot, write_snapshot
 from rosterflow.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 50_000
@@ -47,8 +47,8 @@ def generate_from_profile(
     spark: SparkSession, profile_folder: str, count: int, random_seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``count`` synthetic customers with the skew of those from which the profile was learned."""
-    series = spark.read.parquet(f"{profile_folder}/series").first().series
-    return generate_lookalikes(spark.read.parquet(f"{profile_folder}/frequencies"), count, int(series), random_seed)
+    series = read_snapshot(spark, f"{profile_folder}/series").first().series
+    return generate_lookalikes(read_snapshot(spark, f"{profile_folder}/frequencies"), count, int(series), random_seed)
 
 
 def stage(customers: DataFrame, folder: str, single_file: bool = False) -> None:

@@ -20,6 +20,7 @@ from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint, Retries
 from rosterflow.sources.jdbc import JdbcWarehouse
 from rosterflow.sources.keyed_table import KeyedTable
+from rosterflow.sources.parquet import scan_records
 from rosterflow.sources.warehouse import CUSTOMERS, LakeWarehouse, Warehouse
 from rosterflow.streaming import monitoring
 from rosterflow.streaming.delivery import deliver_continuously
@@ -97,7 +98,7 @@ def ingest(
 
 def import_table(spark: SparkSession, records: str, table: str) -> None:
     """Make Parquet records with unique ids the whole content of a keyed table."""
-    KeyedTable(spark, table).replace(spark.read.option("mergeSchema", "true").parquet(records))
+    KeyedTable(spark, table).replace(scan_records(spark, records))
 
 
 def export_table(spark: SparkSession, table: str, output: str, many_files: bool = False) -> None:

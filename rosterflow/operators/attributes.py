@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.evaluation import let, once
 from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members, member_values
 from rosterflow.functions.records import names_where
+from rosterflow.operators.partitioning import use_all_cores
 
 VALUE_KINDS = ("array", "boolean", "number", "object", "string")
 
@@ -21,7 +22,8 @@ def discover_schema(items: DataFrame) -> DataFrame:
     entries = F.inline(let(json_member_kinds(F.col("item_json")), distinct_members)).alias("attribute", "kind")
     kind = F.col("kind")
     return (
-        items.select(entries)
+        use_all_cores(items)
+        .select(entries)
         .groupBy("attribute")
         .agg(
             F.count("*").alias("item_count"),
@@ -33,7 +35,7 @@ def discover_schema(items: DataFrame) -> DataFrame:
 
 def decode_items(items: DataFrame) -> DataFrame:
     """Add the ``members`` of each item, null where it is not exactly one JSON object."""
-    return items.withColumn("members", once(json_members(F.col("item_json"))))
+    return use_all_cores(items).withColumn("members", once(json_members(F.col("item_json"))))
 
 
 def column_name(attribute: str) -> str:

@@ -6,17 +6,18 @@ within each slice, and a one-row summary per slice carries the running value ove
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterflow.operators.keys import join_on
 from rosterflow.operators.skew import hot_key_shares, hot_key_test
 from rosterflow.sources.scratch import materialize
 
-_SLICE = "_slice"
+# A range of the hot rows can span several groups, so it takes both to name a slice.
+_RANGE, _GROUP = _SLICE = ["_range", "_group"]
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
@@ -24,25 +25,35 @@ def _rows_before(partition: Sequence[str], order: Sequence[str | Column]) -> Win
 
 
 @dataclass(frozen=True)
-class Previous:
-    """The nearest non-null ``value`` on an earlier row of the group."""
+class Scan(ABC):
+    """A running value of ``value`` that can be put together from consecutive slices."""
 
     value: Column
 
+    @abstractmethod
     def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The running value, looking only at the rows of the same partition."""
-        return F.last(self.value, ignorenulls=True).over(_rows_before(partition, order))
 
+    @abstractmethod
     def summary(self, order: Sequence[str]) -> Column:
         """The aggregate that stands for a whole slice."""
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
     def combine(self, own_slice: Column, other_slices: Column) -> Column:
         """The running value over the whole group."""
         return F.coalesce(own_slice, other_slices)
 
 
-class Next(Previous):
+class Previous(Scan):
+    """The nearest non-null ``value`` on an earlier row of the group."""
+
+    def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        return F.last(self.value, ignorenulls=True).over(_rows_before(partition, order))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+
+class Next(Scan):
     """The nearest non-null ``value`` on a later row of the group."""
 
     def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -52,7 +63,7 @@ class Next(Previous):
         return F.min_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
-class SumBefore(Previous):
+class SumBefore(Scan):
     """The sum of ``value`` over the earlier rows of the group; 0 on its first row."""
 
     def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -69,10 +80,10 @@ class SumBefore(Previous):
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which must be unique within a group."""
 
-    sliced_rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    has_slices: bool
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole_groups: DataFrame
+    slices: DataFrame | None = None
 
     @classmethod
     def of(
@@ -84,38 +95,38 @@ class OrderedGroups:
         """
         is_hot = hot_key_test(rows if probe is None else probe, keys)
         if is_hot is None:
-            return cls(rows, tuple(keys), tuple(order), has_slices=False)
+            return cls(keys, order, rows)
         ranges = rows.where(is_hot).repartitionByRange(hot_key_shares(rows.sparkSession), *keys, *order)
         # Range boundaries differ from one evaluation to the next, so the slices are written down.
-        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        whole_groups = rows.where(~is_hot).withColumn(_SLICE, F.lit(None).cast("int"))
-        return cls(whole_groups.unionByName(slices), tuple(keys), tuple(order), has_slices=True)
+        slices = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+        return cls(keys, order, rows.where(~is_hot), slices.withColumn(_GROUP, F.struct(*keys)))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced_rows.drop(_SLICE)
+        return self.whole_groups if self.slices is None else self.whole_groups.unionByName(self.slices.drop(*_SLICE))
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Add columns or filter rows between two scans."""
-        return replace(self, sliced_rows=step(self.sliced_rows))
+        slices = None if self.slices is None else step(self.slices)
+        return replace(self, whole_groups=step(self.whole_groups), slices=slices)
 
-    def scan(self, **scans: Previous) -> OrderedGroups:
+    def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column of running values per keyword."""
-        partition = (*self.keys, _SLICE) if self.has_slices else self.keys
-        rows = self.sliced_rows.withColumns({name: scan.within(partition, self.order) for name, scan in scans.items()})
-        if not self.has_slices:
-            return replace(self, sliced_rows=rows)
-
-        summaries = (
-            self.sliced_rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*partition)
-            .agg(*[scan.summary(self.order).alias(name) for name, scan in scans.items()])
-        )
-        carried = {
-            f"_carried_{name}": replace(scan, value=F.col(name)).within(self.keys, [_SLICE])
-            for name, scan in scans.items()
-        }
-        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        joined = join_on(rows, summaries.withColumns(carried).drop(*scans), partition, "left")
-        return replace(self, sliced_rows=joined.withColumns(combined).drop(*carried))
+        running = {name: scan.within(self.keys, self.order) for name, scan in scans.items()}
+        slices = None if self.slices is None else _scan_slices(self.slices, self.order, scans)
+        return replace(self, whole_groups=self.whole_groups.withColumns(running), slices=slices)
+
+
+def _scan_slices(slices: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """The windows and the join share one partitioning, so the join does not shuffle the rows again."""
+    summaries = slices.groupBy(*_SLICE).agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
+    carried = {
+        f"_carried_{name}": replace(scan, value=F.col(name)).within([_GROUP], [_RANGE]) for name, scan in scans.items()
+    }
+    return (
+        slices.withColumns({name: scan.within(_SLICE, order) for name, scan in scans.items()})
+        .join(summaries.withColumns(carried).drop(*scans), _SLICE, "left")
+        .withColumns({name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()})
+        .drop(*carried)
+    )

@@ -34,12 +34,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input so small that Spark would read it in one task. Any larger input is left as it is."""
+    """Deal out an input small enough to be one row group, which one task reads. A larger one is left as it is."""
     if rows.isStreaming:
         return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < spark._jconf.filesOpenCostInBytes() else rows
+    return rows.repartition(tasks) if tasks > 1 and size < spark._jconf.filesMaxPartitionBytes() else rows
 
 
 def count_rows(rows: DataFrame) -> DataFrame:

@@ -42,11 +42,13 @@ def net_writes(writes: DataFrame) -> DataFrame:
 def complete_updates(writes: DataFrame, records: DataFrame) -> DataFrame:
     """Turn one write per id into whole records, with ``is_deleted`` in place of ``write_kind``.
 
-    An update takes the values that it leaves alone from ``records``. Only updates are joined.
+    An update takes the values that it leaves alone from ``records``. Those are first narrowed to the updated ids, so
+    a few updates do not shuffle a large table.
     """
     is_update = F.col("write_kind") == UPDATE
     shared = [name for name in records.columns if name != "id" and name in writes.columns]
-    earlier = records.withColumnsRenamed({name: f"_earlier_{name}" for name in shared})
+    concerned = records.join(writes.where(is_update).select("id"), "id", "left_semi")
+    earlier = concerned.withColumnsRenamed({name: f"_earlier_{name}" for name in shared})
     updated = (
         writes.where(is_update)
         .join(earlier, "id", "left")

@@ -19,7 +19,8 @@ def put_records(writes: DataFrame, table_path: str) -> DataFrame:
 def apply_writes(writes: DataFrame, table_path: str) -> DataFrame:
     """Bring the table up to date with a log of puts, updates and deletes, and return it afterwards."""
     table = KeyedTable(writes.sparkSession, table_path)
-    table.put(complete_updates(net_writes(writes).drop("last_written_at"), table.read()), deleted="is_deleted")
+    changes = materialize(net_writes(writes).drop("last_written_at"))
+    table.put(complete_updates(changes, table.read()), deleted="is_deleted")
     return table.read()
 
 
@@ -36,6 +37,7 @@ def remove_copies(spark: SparkSession, table_path: str, id_map_path: str) -> Dat
     table = KeyedTable(spark, table_path)
     records = table.read()
     collapsed = materialize(collapse_copies(records))
-    KeyedTable(spark, id_map_path, key=["removed_id"]).put(removed_copies(records, collapsed))
-    table.replace(records.join(collapsed, "id", "left_semi"))
+    removed = materialize(removed_copies(records, collapsed))
+    KeyedTable(spark, id_map_path, key=["removed_id"]).put(removed)
+    table.put(removed.selectExpr("removed_id AS id", "true AS is_copy"), deleted="is_copy")
     return collapsed

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ _DEFAULTS = {
     "spark.speculation": "false",
     # Recording the Python call site of every column expression takes several times as long as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat many small plans. These two let them share the code generated for those.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Without its native library, Hadoop starts a process for every local file it writes. These settings write fewer.
@@ -28,3 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     local = _LOCAL_DEFAULTS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("rosterflow").config(map={**_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet records without a declared schema, with every column that any of their files holds."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def write_snapshot(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new, dated subfolder and return them as read from there.
 

@@ -1,13 +1,13 @@
 """Reading a folder as a stream and handing each batch to a function."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rosterflow.schemas import TABLE_SCHEMAS
+from rosterflow.session import temporary_settings
 from rosterflow.sources.keyed_table import BatchStamp
 
 # No row is ever too late for these jobs, so their state keeps growing and belongs on disk rather than on the heap.
@@ -25,12 +25,15 @@ class Feed:
     """A folder into which files arrive, and the checkpoint that remembers which of them are done.
 
     With an ``interval`` such as ``"30 seconds"`` the job keeps running. Without one it stops once it has caught up.
+    ``state_partitions`` is fixed by a job's first start, so choose it for the state to come. By default it is the
+    session's number of shuffle partitions.
     """
 
     folder: str
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to ``files_per_batch``."""
@@ -53,18 +56,10 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings when it starts.
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open. A query copies the settings when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,11 +5,10 @@ import os
 import pytest
 
 from rosterflow.operators.skew import HOT_KEY_SETTING
-from rosterflow.session import build_session
+from rosterflow.session import build_session, temporary_settings
 from rosterflow.sources.jdbc import embedded_warehouse
 from rosterflow.sources.warehouse import LakeWarehouse
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +17,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -38,7 +38,7 @@ def as_at_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, changes):
+    with temporary_settings(spark, changes):
         yield
 
 

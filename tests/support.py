@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 
@@ -59,22 +58,6 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def groups_of(links) -> set[frozenset]:
     """The connected groups of the linked items, by brute force."""
     groups = {}

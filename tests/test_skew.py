@@ -22,7 +22,9 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    """The share of the rows in the fullest task. Hashing every column keeps Spark from pruning the work away."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -53,7 +55,7 @@ def test_scans_carry_across_slices(spark):
         earlier = [other for other_at, other in others if other_at < at]
         later = [other for other_at, other in others if other_at > at]
         expected.append((key, at, own, earlier[-1] if earlier else None, later[0] if later else None, sum(earlier)))
-    assert groups.has_slices
+    assert groups.slices is not None
     assert bag(scanned) == bag(expected)
     assert largest_share(scanned) < 0.3
 

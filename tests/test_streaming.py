@@ -10,6 +10,7 @@ from rosterflow.operators.attempts import health_windows
 from rosterflow.operators.request_reports import hourly_traffic
 from rosterflow.queries import ingestion_sql, store_sql
 from rosterflow.queries.shared_sql import ACCEPTED_REQUESTS, FIELDS
+from rosterflow.session import temporary_settings
 from rosterflow.sources.csv_folder import write_csv
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_table
@@ -20,7 +21,7 @@ from rosterflow.streaming.monitoring import monitor_deliveries, monitor_traffic
 from rosterflow.streaming.runner import Feed
 from rosterflow.streaming.sync import sync_warehouse
 from tests.fake_endpoint import FakeEndpoint
-from tests.support import assert_matches_sql, assert_random_ids, bag, settings
+from tests.support import assert_matches_sql, assert_random_ids, bag
 
 
 class StoppingFeed(Feed):
@@ -52,7 +53,7 @@ def replay(spark, awkward_dir, tmp_path):
             after_each()
         start_job(Feed(*locations)).awaitTermination()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield run
 
 

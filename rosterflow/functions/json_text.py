@@ -20,11 +20,17 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# Random, so that no input can imitate the wrapper that _sole_value puts around it.
+# Random, so that no input can imitate the wrapper that _decode_alone puts around it.
 _MARK = f"m{uuid.uuid4().hex}"
 _END = f'{{"{_MARK}":null}}'
 _OPENS_OBJECT = rf"\A[{JSON_WHITE_SPACE}]*+\{{"
 
+# The decoder would turn a number with a fraction or an exponent into a double and respell it, 9991234567.0 as
+# 9.991234567E9. Such numbers therefore pass through it as strings between two marks.
+_MAY_HOLD_DECIMAL = r"[:,\[]\s*+-?\d++[.eE]"
+_UP_TO_DECIMAL = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+_DECIMAL = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+
 
 def _decode_alone(text: Column, value_type: str, read: Callable[[Column, Column], Column]) -> Column:
     """``read(value, following)`` for a text that opens with a strict JSON value, else null.
@@ -49,14 +55,18 @@ def is_other_json_value(text: Column) -> Column:
 def json_members(text: Column) -> Column:
     """The members of a text that is exactly one strict JSON object, else null.
 
-    Strings are unescaped, nulls stay null and other values become compact JSON text. Whole numbers keep all their
-    digits; numbers with a fraction or an exponent are read as doubles.
+    Strings are unescaped, nulls stay null and other values become compact JSON text, with numbers spelled as sent.
     """
-    return _decode_alone(
-        F.when(text.rlike(_OPENS_OBJECT), text),
-        "map<string,string>",
-        lambda entries, following: F.when(F.map_contains_key(following, _MARK), map_members(entries)),
-    )
+    marked = F.regexp_replace(text, _UP_TO_DECIMAL + _DECIMAL, f'$1"{_MARK}$2{_MARK}"')
+    prepared = F.when(text.rlike(_MAY_HOLD_DECIMAL), marked).otherwise(text)
+
+    def read(entries: Column, following: Column) -> Column:
+        values = F.reverse(F.map_values(entries))
+        unmarked = F.transform(values, lambda value: F.regexp_replace(value, f'"?{_MARK}"?', ""))
+        restored = F.when(F.array_join(values, "").contains(_MARK), unmarked).otherwise(values)
+        return F.when(F.map_contains_key(following, _MARK), members_of(F.reverse(F.map_keys(entries)), restored))
+
+    return _decode_alone(F.when(text.rlike(_OPENS_OBJECT), prepared), "map<string,string>", read)
 
 
 def json_member_kinds(text: Column) -> Column:
@@ -86,11 +96,6 @@ def json_member_kinds(text: Column) -> Column:
     return let(json_members(F.replace(text, F.lit('"'), F.lit('" '))), describe)
 
 
-def map_members(entries: Column) -> Column:
-    """The members of a map from ``from_json``, which keeps every occurrence of a key in the order of the text."""
-    return members_of(F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries)))
-
-
 def members_of(names: Column, values: Column) -> Column:
     """A members struct from two parallel arrays that run from the last member to the first."""
     return F.struct(names.alias("names"), values.alias("values"))

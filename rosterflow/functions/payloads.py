@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import let
-from rosterflow.functions.json_text import map_members, members_of
+from rosterflow.functions.json_text import members_of
 
 _SPACE = r"[ \t\r\n]*+"
 _HEX = "[0-9a-fA-F]"
@@ -54,8 +54,12 @@ def payload_members(payload: Column, notation: Column) -> Column:
     """
     is_like_json = (notation == "json") | ~(payload.contains("\\") | payload.contains("None"))
     entries = F.from_json(F.when(is_like_json, payload), "map<string,string>", _LENIENT)
-    as_json = let(entries, lambda decoded: F.when(F.isnotnull(decoded), map_members(decoded)))
-    return F.when(notation != "unreadable", F.coalesce(as_json, _literal_members(payload)))
+    return F.when(notation != "unreadable", F.coalesce(let(entries, _map_members), _literal_members(payload)))
+
+
+def _map_members(entries: Column) -> Column:
+    """A map from ``from_json`` keeps every occurrence of a key, in the order of the text."""
+    return F.when(F.isnotnull(entries), members_of(F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries))))
 
 
 def _literal_members(payload: Column) -> Column:

@@ -1,10 +1,14 @@
 """Sizing partitions for work whose cost is per row rather than per byte, such as one request or one decode each."""
 
+import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.sources.scratch import materialize
+
 ROWS_PER_PARTITION = 800
 # How large a sending task may grow to save on tasks and files. A lost task posts this many rows again.
 LARGEST_PARTITION_ROWS = 50_000
@@ -66,6 +70,16 @@ def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None) -> Spr
     return Spread(rows.repartition(partitions), total_rows, partitions)
 
 
+def in_waves(rows: DataFrame, tasks: int, rows_per_task: int = LARGEST_PARTITION_ROWS) -> Iterator[DataFrame]:
+    """All rows in portions of ``tasks`` partitions. Handled in turn, they never occupy more tasks than that."""
+    spread = spread_evenly(rows, rows_per_task)
+    if spread.partition_count <= tasks:
+        yield rows.repartition(tasks)
+        return
+    for files in itertools.batched(materialize(spread.rows).inputFiles(), tasks):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(*files).repartition(tasks)
+
+
 def profile_partitions(spread: Spread) -> DataFrame:
     """The number of rows that each partition really holds."""
     sizes = spread.rows.select(F.spark_partition_id().alias("partition_no")).groupBy("partition_no")

@@ -14,12 +14,12 @@ from rosterflow.functions.json_text import json_object
 from rosterflow.functions.outcomes import FAILED, SUCCESS, attempt_status, status_text
 from rosterflow.operators.attempts import row_progress
 from rosterflow.operators.outcomes import summarize, typed_outcomes, undelivered_customers, unreadable_outcomes
-from rosterflow.operators.partitioning import ROWS_PER_PARTITION, spread_evenly
+from rosterflow.operators.partitioning import LARGEST_PARTITION_ROWS, ROWS_PER_PARTITION, in_waves, spread_evenly
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources import folders
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Retries, post_payloads
-from rosterflow.sources.parquet import write_snapshot
+from rosterflow.sources.parquet import write_snapshot, write_snapshot_in_turns
 from rosterflow.sources.scratch import materialize
 
 DEFAULT_RETRIES = Retries()
@@ -100,7 +100,7 @@ def deliver_retrying(
 
     Writes them to ``outcomes``, and the payloads that never got through to ``undelivered``.
     """
-    return _record(send(as_payloads(spread_evenly(staged).rows), endpoint, retries), output_folder)
+    return _record([send(as_payloads(spread_evenly(staged).rows), endpoint, retries)], output_folder)
 
 
 def deliver_paced(
@@ -110,16 +110,19 @@ def deliver_paced(
     requests_per_second: float,
     lanes: int | None = None,
     retries: Retries = PATIENT_RETRIES,
+    rows_per_task: int = LARGEST_PARTITION_ROWS,
 ) -> DataFrame:
     """Like ``deliver_retrying``, with the whole cluster held below one request rate.
 
-    The rows are dealt out to ``lanes`` tasks, by default one per core, and each gets an equal share of the rate. The
-    sum then holds without the tasks talking to each other. A lane halves its pace when throttled and later recovers.
+    At most ``lanes`` tasks send at a time, by default one per core, and each gets an equal share of the rate. The sum
+    then holds without the tasks talking to each other. A lane halves its pace when throttled and later recovers. A
+    large input goes out in several waves, so that a lost task repeats only about ``rows_per_task`` requests.
     """
     if requests_per_second <= 0:
         raise ValueError("requests_per_second must be positive")
     lanes = lanes or staged.sparkSession.sparkContext.defaultParallelism
-    outcomes = send(as_payloads(staged.repartition(lanes)), endpoint, retries, requests_per_second / lanes)
+    waves = in_waves(staged, lanes, rows_per_task)
+    outcomes = [send(as_payloads(wave), endpoint, retries, requests_per_second / lanes) for wave in waves]
     return _record(outcomes, output_folder)
 
 
@@ -188,7 +191,7 @@ def _row_keys(rows: DataFrame) -> list[str]:
     return [name for name in ("row_id", "run_id") if name in rows.columns]
 
 
-def _record(outcomes: DataFrame, output_folder: str) -> DataFrame:
-    written = write_snapshot(outcomes, f"{output_folder}/outcomes")
+def _record(outcomes: list[DataFrame], output_folder: str) -> DataFrame:
+    written = write_snapshot_in_turns(outcomes, f"{output_folder}/outcomes")
     write_snapshot(written.where(F.col("status") == FAILED), f"{output_folder}/undelivered")
     return written

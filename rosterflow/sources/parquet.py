@@ -1,6 +1,7 @@
 """Plain Parquet: the known input tables, and the outputs of jobs."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.schemas import TABLE_SCHEMAS
 from rosterflow.sources.folders import last_match
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,9 +27,16 @@ def write_snapshot(rows: DataFrame, folder: str) -> DataFrame:
 
     Earlier snapshots stay, so a job can always be run again and a failed run spoils nothing.
     """
+    return write_snapshot_in_turns([rows], folder)
+
+
+def write_snapshot_in_turns(portions: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Like ``write_snapshot``, for portions that must be evaluated one after another."""
     snapshot = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
-    rows.write.options(**_MARK_SUCCESS).parquet(snapshot)
-    return rows.sparkSession.read.schema(rows.schema).parquet(snapshot)
+    last = portions[-1]
+    for portion in portions:
+        portion.write.mode("append").option(_MARK_SUCCESS, portion is last).parquet(snapshot)
+    return last.sparkSession.read.schema(last.schema).parquet(snapshot)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,17 @@ from rosterflow.functions.payloads import payload_format, payload_members
 from rosterflow.operators.requests import decode_bodies
 from tests.awkward_tables import BODIES, TEXTS
 
+
+class Spelled(str):
+    """A number with a fraction or an exponent, as it was written."""
+
+
 KINDS = {
     list: "array",
     bool: "boolean",
     NoneType: "null",
     int: "number",
-    float: "number",
+    Spelled: "number",
     dict: "object",
     str: "string",
 }
@@ -38,21 +43,29 @@ def verdict_and_value(body):
     if not (body or "").strip(" \t\r\n"):
         return "missing", None
     try:
-        value = json.loads(body, parse_constant=int)
+        value = json.loads(body, parse_constant=int, parse_float=Spelled)
     except ValueError:
         return "malformed", None
     return ("accepted", value) if isinstance(value, dict) else ("not_object", None)
 
 
+def compact(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return value if isinstance(value, Spelled) else json.dumps(value, ensure_ascii=False)
+
+
 def as_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else compact(value)
 
 
 def test_verdicts_values_and_kinds_match_the_json_module(spark):
-    pieces = [*"{}[],:\"'\\ \n\x0c0-+./#", "null", "//", "/**/", "\\u0022", "]}", '"a":1,', "Infinity"]
-    bodies = [*BODIES, '{}],"corrupt":null,"x":[{}', *corrupted([body for body in BODIES if body], pieces, 6000)]
+    pieces = [*"{}[],:\"'\\ \n\x0c0-+.e/#", "null", "//", "/**/", "\\u0022", "]}", '"a":1,', "Infinity"]
+    decimals = ['{"a":9991234567.0,"b":[1.50, -1e400,{"c":2E-7}],"d":"x\\":1.5"}', '{"a":0.5,1.5:2}', '{"a":1.5}']
+    originals = [*filter(None, BODIES), '{}],"corrupt":null,"x":[{}', *decimals * 4]
+    bodies = [*BODIES, *originals, *corrupted(originals, pieces, 10_000)]
     decoded = decode_bodies(spark.createDataFrame([(body,) for body in bodies], "body string"))
     kinds = distinct_members(json_member_kinds(F.col("body")))
     rows = decoded.select("body", "verdict", distinct_members(F.col("members")), kinds).collect()

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 
 import pytest
 import requests
+from pyspark import TaskContext
 
 from rosterflow.operators.attempts import LATENCY_QUANTILES, latency_quantiles
 from rosterflow.plans import delivery
@@ -59,6 +60,20 @@ def test_each_row_is_posted_once_and_recorded(spark, staged, staged_folder, tmp_
     ]
 
 
+def test_a_lost_task_repeats_only_its_own_rows_and_records_each_once(spark, staged_folder, tmp_path):
+    def lose_one_task(row, _):
+        if row["row_id"] == "50" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+        return 200
+
+    fake = FakeEndpoint(tmp_path, lose_one_task)
+    written = delivery.deliver(spark, staged_folder, fake.endpoint, f"{tmp_path}/out", rows_per_partition=60)
+    posts = fake.posts_per_row()
+    repeated = [request for request in fake.requests() if posts[int(request["row"]["row_id"])] > 1]
+    assert len({request["partition"] for request in repeated}) == 1
+    assert bag(written.summary) == bag([(180, 0, 180)])
+
+
 def test_an_empty_delivery_counts_zeros_and_replaces_the_output(spark, staged, staged_folder, tmp_path):
     endpoint = FakeEndpoint(tmp_path).endpoint
     delivery.deliver(spark, staged_folder, endpoint, f"{tmp_path}/out")
@@ -123,10 +138,12 @@ def test_waits_double_up_to_a_limit():
     assert [Retries(9, 1, 5).wait_before(attempt_no) for attempt_no in range(2, 6)] == [1, 2, 4, 5]
 
 
-def test_a_paced_delivery_stays_below_the_rate_and_gets_through(staged, tmp_path):
+@pytest.mark.parametrize("rows_per_task", [20, 1000])
+def test_a_paced_delivery_stays_below_the_rate_and_gets_through(spark, staged, tmp_path, rows_per_task):
     fake = FakeEndpoint(tmp_path, lambda row, attempt_no: 429 if row["row_id"] % 60 == 0 and attempt_no == 1 else 200)
-    outcomes = delivery.deliver_paced(staged, fake.endpoint, f"{tmp_path}/out", 100, lanes=4, retries=NO_WAIT)
+    delivery.deliver_paced(staged, fake.endpoint, f"{tmp_path}/out", 100, 4, NO_WAIT, rows_per_task)
 
+    outcomes = read_snapshot(spark, f"{tmp_path}/out/outcomes")
     assert bag(outcomes.select("row_id", "status")) == bag((n, "success") for n in ROW_IDS)
     times = sorted(request["at"] for request in fake.requests())
     assert len(times) == len(ROW_IDS) + 3

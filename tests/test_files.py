@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import random_id
 from rosterflow.sources import folders
 from rosterflow.sources.csv_folder import read_csv, write_csv
-from rosterflow.sources.parquet import read_snapshot, write_snapshot
+from rosterflow.sources.parquet import read_snapshot, write_snapshot, write_snapshot_in_turns
 from rosterflow.sources.scratch import materialize, scratch_path
 from tests.awkward_tables import TEXTS
 from tests.support import bag, csv_files
@@ -56,8 +56,9 @@ def test_a_file_with_another_header_is_an_error(spark, tmp_path):
 def test_a_failed_snapshot_leaves_the_one_before(spark, tmp_path):
     first = write_snapshot(spark.range(1), str(tmp_path))
     write_snapshot(spark.range(2), str(tmp_path))
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id")
     with pytest.raises(Exception, match="stopped"):
-        write_snapshot(spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id"), str(tmp_path))
+        write_snapshot_in_turns([spark.range(3), failing], str(tmp_path))
     assert (first.count(), read_snapshot(spark, str(tmp_path)).count()) == (1, 2)
 
 

@@ -113,6 +113,13 @@ def test_an_upload_that_a_rerun_task_doubled_never_reaches_the_table(spark, stor
         assert not warehouse.exists(CUSTOMERS)
 
 
+def test_a_bulk_copy_statement_is_given_the_rows_as_parquet(spark):
+    # Derby cannot read Parquet, so this statement stores the folder's name in place of its one row.
+    warehouse = JdbcWarehouse(spark, embedded_warehouse(spark).url, bulk_copy="INSERT INTO {table} VALUES '{folder}'")
+    warehouse.append(CUSTOMERS, spark.createDataFrame([("a",)], "id string"))
+    assert bag(spark.read.parquet(warehouse.read(CUSTOMERS).first().id)) == bag([("a",)])
+
+
 def test_parallel_reads_return_each_row_once(spark, stored, sample_dir):
     records = stored.union(read_table(spark, sample_dir, "stored_customers"))
     warehouse = JdbcWarehouse(spark, embedded_warehouse(spark).url, connections=4)

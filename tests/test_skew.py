@@ -42,6 +42,11 @@ def test_lookup_spreads_hot_keys_and_matches_nulls(spark, skewed, how):
     assert largest_share(joined) < 0.25
 
 
+def test_lookup_spreads_copies_of_one_row(spark):
+    copies = spark.range(6000, numPartitions=32).select((F.col("id") < 0).alias("key"))
+    assert largest_share(lookup(copies, spark.createDataFrame([(False, 1)], "key boolean, value int"), ["key"])) < 0.3
+
+
 def test_scans_carry_across_slices(spark):
     rng = random.Random(3)
     rows = [(rng.choice([0, 0, None, at]), at, rng.choice([at, *[None] * 40])) for at in range(3000)]

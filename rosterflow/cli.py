@@ -45,7 +45,7 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
     """A parameter without a default is a positional argument, and one with a default is an option."""
     for name, parameter in _parameters(target).items():
         annotation, default, flag = parameter.annotation, parameter.default, f"--{name.replace('_', '-')}"
-        variants = typing.get_args(annotation)
+        variants, hint = typing.get_args(annotation), None if default is None else f"default: {default}"
         if name in _COMPOSITE:
             _add_arguments(parser, _COMPOSITE[name])
         elif default is parameter.empty:
@@ -53,7 +53,7 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
         elif annotation is bool:
             parser.add_argument(flag, action="store_true")
         elif typing.get_origin(annotation) is typing.Literal:
-            parser.add_argument(flag, choices=variants, default=default, help=f"default: {default}")
+            parser.add_argument(flag, choices=variants, default=default, help=hint)
         else:
             value_type = variants[0] if variants else annotation
-            parser.add_argument(flag, type=value_type, default=default, help=f"default: {default}")
+            parser.add_argument(flag, type=value_type, default=default, help=hint)

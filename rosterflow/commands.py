@@ -1,15 +1,16 @@
 """The jobs as commands, which take only paths, addresses and numbers.
 
-Inputs named after a table, such as ``requests`` or ``writes``, are Parquet files or folders with that table's columns.
-A ``warehouse`` is a JDBC URL or a folder.
+An input of rows may be Parquet, a CSV folder or a folder of snapshots, so one command can read another's output. A
+``table`` is a keyed table, and a ``warehouse`` is a JDBC URL or a folder.
 """
 
 import json
 from pathlib import Path
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.folders import last_match
 from rosterflow.operators.generation import DEFAULT_CUSTOMER_COUNT, DEFAULT_SEED
 from rosterflow.operators.matching import MATCH_SCORE
 from rosterflow.plans import delivery, ingestion, loading, mastering, staging, store
@@ -20,7 +21,7 @@ from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint, Retries
 from rosterflow.sources.jdbc import JdbcWarehouse
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import scan_records
+from rosterflow.sources.parquet import read_snapshot, scan_records
 from rosterflow.sources.warehouse import CUSTOMERS, LakeWarehouse, Warehouse
 from rosterflow.streaming import monitoring
 from rosterflow.streaming.delivery import deliver_continuously
@@ -38,12 +39,34 @@ def seed(
     many_files: bool = False,
 ) -> None:
     """Generate synthetic customers, number their countries and stage them as CSV."""
-    staging.seed(spark.read.parquet(word_lists), output, count, random_seed, single_file=not many_files)
+    staging.seed(_read(spark, word_lists), output, count, random_seed, single_file=not many_files)
+
+
+def lookalikes(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    count: int = DEFAULT_CUSTOMER_COUNT,
+    random_seed: int = DEFAULT_SEED,
+) -> None:
+    """Learn a keyed table's value frequencies and stage synthetic customers with the same skew."""
+    staging.learn_profile(KeyedTable(spark, table).read(), f"{output}/profile")
+    staging.stage(staging.generate_from_profile(spark, f"{output}/profile", count, random_seed), f"{output}/staged")
 
 
 def stage(spark: SparkSession, customers: str, output: str, by_country: bool = False) -> None:
     """Number the countries of given customers and stage them as CSV."""
-    (staging.stage_by_country if by_country else staging.stage)(spark.read.parquet(customers), output)
+    (staging.stage_by_country if by_country else staging.stage)(_read(spark, customers), output)
+
+
+def type_rows(spark: SparkSession, staged: str, output: str, strict: bool = False) -> None:
+    """Impose the ranked-customer schema on staged rows and quarantine those that miss it."""
+    staging.type_rows(_read(spark, staged), output, strict)
+
+
+def screen_contacts(spark: SparkSession, staged: str, output: str) -> None:
+    """Hold back the staged rows with an invalid email, phone or zip code."""
+    staging.screen_contacts(_read(spark, staged), output)
 
 
 def deliver(spark: SparkSession, csv_folder: str, endpoint: Endpoint, output: str, many_files: bool = False) -> None:
@@ -59,7 +82,7 @@ def deliver_untracked(spark: SparkSession, csv_folder: str, endpoint: Endpoint,
 
 def deliver_retrying(
     spark: SparkSession,
-    csv_folder: str,
+    staged: str,
     endpoint: Endpoint,
     output: str,
     max_attempts: int = Retries.max_attempts,
@@ -67,21 +90,26 @@ def deliver_retrying(
     requests_per_second: float | None = None,
 ) -> None:
     """Post each staged row with retries, optionally below one request rate for the whole cluster."""
-    rows, retries = read_csv(spark, csv_folder), Retries(max_attempts, first_wait_seconds)
+    rows, retries = _read(spark, staged), Retries(max_attempts, first_wait_seconds)
     if requests_per_second is None:
         delivery.deliver_retrying(rows, endpoint, output, retries)
     else:
         delivery.deliver_paced(rows, endpoint, output, requests_per_second, retries=retries)
 
 
-def resume(spark: SparkSession, staged: str, attempts: str, endpoint: Endpoint, output: str) -> None:
-    """Post the staged rows that have never succeeded."""
-    delivery.resume(spark.read.parquet(staged), spark.read.parquet(attempts), endpoint, output)
+def resume(spark: SparkSession, staged: str, endpoint: Endpoint, output: str, attempts: str | None = None) -> None:
+    """Post the staged rows that have never succeeded. Run it again with the same output to go on after a stop."""
+    delivery.resume(_read(spark, staged), _read(spark, attempts) if attempts else None, endpoint, output)
 
 
 def replay(spark: SparkSession, outcomes: str, endpoint: Endpoint, output: str) -> None:
     """Post again the customers whose stored outcomes show only failures."""
-    delivery.replay_failed(spark.read.parquet(outcomes), endpoint, output)
+    delivery.replay_failed(_read(spark, outcomes), endpoint, output)
+
+
+def migrate_outcomes(spark: SparkSession, outcomes: str, output: str) -> None:
+    """Turn old and new delivery results into one typed table."""
+    delivery.migrate_outcomes(_read(spark, outcomes), output)
 
 
 def ingest(
@@ -93,12 +121,12 @@ def ingest(
 ) -> None:
     """Store JSON requests in a keyed table."""
     jobs = {"create": ingestion.ingest, "replayable": ingestion.ingest_replayable, "by-email": ingestion.merge_by_email}
-    jobs[mode](spark.read.parquet(requests), table, quarantine)
+    jobs[mode](_read(spark, requests), table, quarantine)
 
 
 def import_table(spark: SparkSession, records: str, table: str) -> None:
     """Make Parquet records with unique ids the whole content of a keyed table."""
-    KeyedTable(spark, table).replace(scan_records(spark, records))
+    KeyedTable(spark, table).replace(_read(spark, records))
 
 
 def export_table(spark: SparkSession, table: str, output: str, many_files: bool = False) -> None:
@@ -108,7 +136,12 @@ def export_table(spark: SparkSession, table: str, output: str, many_files: bool
 
 def apply_writes(spark: SparkSession, writes: str, table: str) -> None:
     """Bring a keyed table up to date with a log of puts, updates and deletes."""
-    store.apply_writes(spark.read.parquet(writes), table)
+    store.apply_writes(_read(spark, writes), table)
+
+
+def history(spark: SparkSession, records: str, writes: str, output: str) -> None:
+    """Rebuild every version of every record from the records before a log of writes, and that log."""
+    store.write_history(_read(spark, records), _read(spark, writes), output)
 
 
 def remove_copies(spark: SparkSession, table: str, id_map: str) -> None:
@@ -143,6 +176,25 @@ def load(
         loading.load_appending(records, staged_rows, destination, target)
 
 
+def load_items(
+    spark: SparkSession,
+    items: str,
+    staging_folder: str,
+    warehouse: str,
+    target: str = CUSTOMERS,
+    jdbc_properties: str | None = None,
+) -> None:
+    """Load records without a declared schema into a warehouse, adding a column for every attribute."""
+    folders = f"{staging_folder}/rows", f"{staging_folder}/quarantine"
+    destination = _open_warehouse(spark, warehouse, jdbc_properties)
+    loading.load_discovering_columns(_read(spark, items), *folders, destination, target)
+
+
+def dimensions(spark: SparkSession, loads: str, output: str) -> None:
+    """Split the warehouse's current customers into country, location and customer tables."""
+    loading.write_dimensions(_read(spark, loads), output)
+
+
 def end_to_end(
     spark: SparkSession,
     customers: str,
@@ -153,7 +205,7 @@ def end_to_end(
 ) -> None:
     """Stage, deliver, ingest and load. Run it again with the same folder to go on after a stop."""
     destination = _open_warehouse(spark, warehouse, jdbc_properties)
-    run_end_to_end(spark.read.parquet(customers), endpoint, destination, run_folder)
+    run_end_to_end(_read(spark, customers), endpoint, destination, run_folder)
 
 
 def master_records(spark: SparkSession, table: str, output: str) -> None:
@@ -163,7 +215,7 @@ def master_records(spark: SparkSession, table: str, output: str) -> None:
 
 def train_matcher(spark: SparkSession, labels: str, table: str, model: str) -> None:
     """Learn from labelled pairs which records of a keyed table are one person."""
-    mastering.train_matcher(spark.read.parquet(labels), KeyedTable(spark, table).read(), model)
+    mastering.train_matcher(_read(spark, labels), KeyedTable(spark, table).read(), model)
 
 
 def resolve(spark: SparkSession, table: str, model: str, output: str, min_score: float = MATCH_SCORE) -> None:
@@ -209,6 +261,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show()
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    if last_match(spark, f"{path}/*/_SUCCESS"):
+        return read_snapshot(spark, path)
+    return read_csv(spark, path) if last_match(spark, f"{path}/{{*,*/*}}.csv") else scan_records(spark, path)
+
+
 def _open_warehouse(spark: SparkSession, address: str, properties_file: str | None) -> Warehouse:
     """Credentials come from a JSON file, which keeps them out of the process list."""
     if not address.startswith("jdbc:"):

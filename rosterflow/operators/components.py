@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import hot_key_rows, lookup
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 # An edge is two numbers, so one task can take more of them than it can take rows.
 _EDGES_PER_ROW = 5

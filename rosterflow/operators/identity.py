@@ -9,7 +9,7 @@ from rosterflow.functions.contacts import email_key, phone_key
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 
 def collapse_copies(records: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from rosterflow.functions.evaluation import once
 from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 MATCH_SCORE = 0.5
 FOLDS = 3

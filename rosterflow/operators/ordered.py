@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import hot_key_shares, hot_key_test
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 # A range of the hot rows can span several groups, so it takes both to name a slice.
 _RANGE, _GROUP = _SLICE = ["_range", "_group"]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 ROWS_PER_PARTITION = 800
 # How large a sending task may grow to save on tasks and files. A lost task posts this many rows again.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators.sampling import value_frequencies
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 
 def profile_fields(rows: DataFrame, fields: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:

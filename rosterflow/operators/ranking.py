@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.skew import lookup
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 
 def number_values(rows: DataFrame, by: Sequence[str], id_column: str, first_id: int = 1) -> DataFrame:

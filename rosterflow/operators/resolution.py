@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators.identity import cluster_by_keys
 from rosterflow.operators.matching import KEY_FIELDS, MATCH_SCORE, Matcher, comparison_keys
 from rosterflow.operators.sampling import value_frequencies
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 # How many strangers a rule may be expected to link to one record by coincidence.
 MAX_CHANCE_LINKS = 0.01

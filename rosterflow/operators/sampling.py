@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ordered import OrderedGroups, SumBefore
-from rosterflow.sources.scratch import materialize
+from rosterflow.scratch import materialize
 
 # Fields with few values still get this many buckets, so that a join on the bucket spreads evenly.
 _MIN_BUCKETS = 1024

@@ -10,17 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow import folders
 from rosterflow.functions.json_text import json_object
 from rosterflow.functions.outcomes import FAILED, SUCCESS, attempt_status, status_text
 from rosterflow.operators.attempts import row_progress
 from rosterflow.operators.outcomes import summarize, typed_outcomes, undelivered_customers, unreadable_outcomes
 from rosterflow.operators.partitioning import LARGEST_PARTITION_ROWS, ROWS_PER_PARTITION, in_waves, spread_evenly
 from rosterflow.schemas import CUSTOMER_FIELDS
-from rosterflow.sources import folders
+from rosterflow.scratch import materialize
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Retries, post_payloads
-from rosterflow.sources.parquet import write_snapshot, write_snapshot_in_turns
-from rosterflow.sources.scratch import materialize
+from rosterflow.sources.parquet import empty_table, write_snapshot, write_snapshot_in_turns
 
 DEFAULT_RETRIES = Retries()
 PATIENT_RETRIES = Retries(max_attempts=8)
@@ -128,18 +128,18 @@ def deliver_paced(
 
 def resume(
     staged: DataFrame,
-    attempts: DataFrame,
+    attempts: DataFrame | None,
     endpoint: Endpoint,
     outcome_folder: str,
     rows_per_partition: int | None = None,
 ) -> DataFrame:
-    """Post the staged rows that have no success, neither in the log of ``attempts`` nor in ``outcome_folder``.
+    """Post the staged rows that have no success, neither in a log of ``attempts`` nor in ``outcome_folder``.
 
     Each task adds its outcomes to that folder as soon as it ends, so after another stop the same call goes on from
-    there. Returns every staged row's ``status``, ``skipped`` if it was done before.
+    there. Rows are told apart by an integer ``row_id``. Returns each one's ``status``, ``skipped`` if it was done.
     """
     spark = staged.sparkSession
-    progress = row_progress(attempts)
+    progress = row_progress(empty_table(spark, "send_attempts") if attempts is None else attempts)
     if folders.exists(spark, outcome_folder):
         recorded = spark.read.schema("row_id bigint, status string").parquet(outcome_folder)
         successes = recorded.where(F.col("status") == SUCCESS).select("row_id", F.lit(True).alias("is_done"))
@@ -148,7 +148,8 @@ def resume(
             .groupBy("row_id")
             .agg(F.sum("earlier_attempts").alias("earlier_attempts"), F.bool_or("is_done").alias("is_done"))
         )
-    known = as_payloads(staged).join(progress, "row_id", "left").fillna({"earlier_attempts": 0, "is_done": False})
+    payloads = as_payloads(staged).withColumn("row_id", F.col("row_id").cast("bigint"))
+    known = payloads.join(progress, "row_id", "left").fillna({"earlier_attempts": 0, "is_done": False})
     agenda = materialize(known.withColumn("payload", F.when(~F.col("is_done"), F.col("payload"))))
 
     pending = spread_evenly(agenda.where(~F.col("is_done")).drop("is_done"), rows_per_partition)
@@ -167,6 +168,8 @@ def replay_failed(outcomes: DataFrame, endpoint: Endpoint, output_folder: str) -
 
     Writes the new outcomes to ``outcomes`` and returns them. Unreadable earlier ones are copied to ``quarantine``.
     """
+    if "outcome_id" not in outcomes.columns:
+        outcomes = outcomes.withColumn("outcome_id", F.lit(None).cast("bigint"))
     write_snapshot(unreadable_outcomes(outcomes), f"{output_folder}/quarantine")
     customers = spread_evenly(materialize(undelivered_customers(outcomes))).rows
     payloads = customers.withColumn("payload", json_object(CUSTOMER_FIELDS))

@@ -1,19 +1,23 @@
 """The whole chain: stage customers, deliver them, ingest the accepted requests and load the warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow import folders
 from rosterflow.functions.outcomes import SUCCESS
 from rosterflow.plans.delivery import deliver
 from rosterflow.plans.ingestion import ingest
 from rosterflow.plans.loading import load_merging
 from rosterflow.plans.staging import stage
-from rosterflow.sources import folders
 from rosterflow.sources.csv_folder import read_csv
 from rosterflow.sources.endpoint import Endpoint
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
 from rosterflow.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def run_end_to_end(customers: DataFrame, endpoint: Endpoint, warehouse: Warehouse, run_folder: str) -> list[str]:
     """Run the four stages in order, keeping their outputs in ``run_folder``, and return the names of those it ran.
@@ -37,6 +41,7 @@ def run_end_to_end(customers: DataFrame, endpoint: Endpoint, warehouse: Warehous
     }
     unfinished = [name for name in stages if not folders.exists(spark, f"{run_folder}/_finished/{name}")]
     for name in unfinished:
+        _log.info("running stage %s of %s", name, run_folder)
         stages[name]()
         folders.publish_text(spark, f"{run_folder}/_finished/{name}", "")
     return unfinished

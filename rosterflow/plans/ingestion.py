@@ -9,9 +9,9 @@ from rosterflow.operators.keys import latest_per_key
 from rosterflow.operators.requests import accepted, acknowledge, parse_requests, rejected, status_code
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.scratch import cached, materialize
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
 from rosterflow.sources.parquet import write_snapshot
-from rosterflow.sources.scratch import cached, materialize
 
 
 def validate(requests: DataFrame, quarantine_folder: str) -> DataFrame:

@@ -17,10 +17,10 @@ from rosterflow.operators.ranking import number_values, with_dense_id
 from rosterflow.operators.skew import lookup
 from rosterflow.operators.staged_files import readable_rows, split_lines, unreadable_lines
 from rosterflow.schemas import GENERATED_CUSTOMER, RANKED_CUSTOMER
+from rosterflow.scratch import materialize
 from rosterflow.sources.csv_folder import write_csv
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_snapshot, write_snapshot
-from rosterflow.sources.scratch import materialize
 
 MAX_ROWS_PER_FILE = 50_000
 

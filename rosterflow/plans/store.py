@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.identity import collapse_copies, removed_copies
 from rosterflow.operators.writes import complete_updates, last_puts, net_writes, record_history
+from rosterflow.scratch import materialize
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import write_snapshot
-from rosterflow.sources.scratch import materialize
 
 
 def put_records(writes: DataFrame, table_path: str) -> DataFrame:

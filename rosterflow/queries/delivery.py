@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators import attempts, outcomes
 from rosterflow.plans import delivery
+from rosterflow.scratch import scratch_path
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import scratch_path
 
 
 def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:

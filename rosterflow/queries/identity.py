@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rosterflow.operators.identity import cluster_by_contacts
 from rosterflow.operators.matching import fit_matcher
 from rosterflow.plans import mastering
+from rosterflow.scratch import scratch_path
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import scratch_path
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

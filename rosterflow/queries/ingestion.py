@@ -9,9 +9,9 @@ from rosterflow.operators import request_reports
 from rosterflow.operators.requests import accepted, acknowledge, decode_bodies, parse_requests
 from rosterflow.plans import ingestion
 from rosterflow.queries.targets import stored_table
+from rosterflow.scratch import materialize, scratch_path
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import materialize, scratch_path
 
 
 def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from rosterflow.operators.ranking import with_dense_id
 from rosterflow.operators.staged_files import audit_files
 from rosterflow.plans import staging
 from rosterflow.schemas import STAGED_FIELDS
+from rosterflow.scratch import scratch_path
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import scratch_path
 
 
 def range_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from rosterflow.operators.attributes import discover_schema
 from rosterflow.operators.writes import record_history, records_as_of
 from rosterflow.plans import store
 from rosterflow.queries.targets import stored_table
+from rosterflow.scratch import scratch_path
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import scratch_path
 
 
 def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

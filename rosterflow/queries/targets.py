@@ -4,10 +4,10 @@ import re
 
 from pyspark.sql import SparkSession
 
+from rosterflow.scratch import scratch_path
 from rosterflow.sources.jdbc import embedded_warehouse
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.scratch import scratch_path
 from rosterflow.sources.warehouse import LakeWarehouse, Warehouse
 
 MAX_EMBEDDED_ROWS = 100_000

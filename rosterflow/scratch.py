@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.sources.folders import make_temporary
+from rosterflow.folders import make_temporary
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.folders import require_replaceable
 from rosterflow.schemas import text_schema
-from rosterflow.sources.folders import require_replaceable
 
 _DIALECT = {
     "header": "true",

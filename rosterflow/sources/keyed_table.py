@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterflow import folders
 from rosterflow.operators.keys import latest_per_key, without_keys
-from rosterflow.sources import folders
 
 # A put that follows this many others is folded with them into one folder, which keeps reads short.
 MAX_PUT_FOLDERS = 16

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rosterflow.folders import last_match
 from rosterflow.schemas import TABLE_SCHEMAS
-from rosterflow.sources.folders import last_match
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, under the declared schema of one of the known tables."""
+    return spark.range(0).select().to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+
+
 def scan_records(spark: SparkSession, path: str) -> DataFrame:
     """Parquet records without a declared schema, with every column that any of their files holds."""
     return spark.read.option("mergeSchema", "true").parquet(path)

@@ -8,8 +8,8 @@ from rosterflow.functions.ids import content_id
 from rosterflow.operators.requests import accepted, parse_requests, rejected
 from rosterflow.plans.ingestion import ingest
 from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.scratch import cached
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
-from rosterflow.sources.scratch import cached
 from rosterflow.streaming.runner import Feed
 
 

@@ -6,10 +6,13 @@ from functools import partial
 import pytest
 
 from rosterflow import cli
-from rosterflow.sources.csv_folder import read_csv
+from rosterflow.queries.targets import stored_table
+from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint
 from rosterflow.sources.jdbc import embedded_warehouse
 from rosterflow.sources.keyed_table import KeyedTable
+from rosterflow.sources.parquet import read_snapshot
 from rosterflow.sources.warehouse import CUSTOMERS
 from tests.fake_endpoint import URL, FakeEndpoint
 from tests.support import bag
@@ -21,9 +24,18 @@ def run(spark, monkeypatch):
     return lambda line: cli.main(line.split())
 
 
-def test_seed_and_deliver(run, sample_dir, tmp_path, monkeypatch, capsys):
-    fake = FakeEndpoint(tmp_path, lambda *_: 200)
-    monkeypatch.setitem(cli._COMPOSITE, "endpoint", partial(Endpoint, open_session=fake.endpoint.open_session))
+@pytest.fixture
+def answer_with(tmp_path, monkeypatch):
+    def install(http_status):
+        fake = FakeEndpoint(tmp_path, lambda *_: http_status)
+        monkeypatch.setitem(cli._COMPOSITE, "endpoint", partial(Endpoint, open_session=fake.endpoint.open_session))
+        return fake
+
+    return install
+
+
+def test_seed_and_deliver(run, sample_dir, tmp_path, answer_with, capsys):
+    fake = answer_with(200)
     run(f"seed {sample_dir}/word_lists.parquet {tmp_path}/staged --count 25 --random-seed 1")
     run(f"deliver {tmp_path}/staged {URL} {tmp_path}/out --timeout 2.5")
     assert json.loads(capsys.readouterr().out) == {"success_count": 25, "failure_count": 0, "TotalCount": 25}
@@ -33,6 +45,43 @@ def test_seed_and_deliver(run, sample_dir, tmp_path, monkeypatch, capsys):
     assert len(fake.requests()) == 75
 
 
+def test_commands_read_each_others_output(run, spark, sample_dir, tmp_path, answer_with):
+    run(f"screen-contacts {sample_dir}/staged_customers.parquet {tmp_path}/screened")
+    run(f"type-rows {tmp_path}/screened/sendable {tmp_path}/checked")
+    rows = read_snapshot(spark, f"{tmp_path}/checked/typed").orderBy("row_id").limit(20)
+    write_csv(rows, f"{tmp_path}/staged")
+
+    answer_with(500)
+    run(f"deliver {tmp_path}/staged {URL} {tmp_path}/out")
+    fake = answer_with(200)
+    run(f"replay {tmp_path}/out/results {URL} {tmp_path}/replayed")
+    assert bag(request["row"].values() for request in fake.requests()) == bag(rows.select(*CUSTOMER_FIELDS).distinct())
+
+    fake = answer_with(200)
+    for _ in range(2):
+        run(f"resume {tmp_path}/staged {URL} {tmp_path}/resumed")
+    assert len(fake.requests()) == 20
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stage {data}/new_customers.parquet {out} --by-country",
+        "lookalikes {table} {out} --count 5",
+        "migrate-outcomes {data}/delivery_outcomes.parquet {out}",
+        "history {data}/stored_customers.parquet {data}/store_writes.parquet {out}",
+        "remove-copies {table} {out}",
+        "load {table} {out}-staging {out} --mode replace",
+        "load-items {data}/store_export.parquet {out}-staging {out}",
+        "dimensions {data}/warehouse_customers.parquet {out}",
+        "master-records {table} {out}",
+    ],
+)
+def test_a_command_fills_its_output(run, spark, awkward_dir, tmp_path, line):
+    run(line.format(data=awkward_dir, table=stored_table(spark, awkward_dir).path, out=tmp_path / "out"))
+    assert list((tmp_path / "out").rglob("part-*"))
+
+
 def test_ingest_and_load(run, spark, awkward_dir, tmp_path):
     database = embedded_warehouse(spark)
     run(f"import-table {awkward_dir}/stored_customers.parquet {tmp_path}/table")

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow import folders
 from rosterflow.functions.ids import random_id
-from rosterflow.sources import folders
+from rosterflow.scratch import materialize, scratch_path
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.parquet import read_snapshot, write_snapshot, write_snapshot_in_turns
-from rosterflow.sources.scratch import materialize, scratch_path
 from tests.awkward_tables import TEXTS
 from tests.support import bag, csv_files
 

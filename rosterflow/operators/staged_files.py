@@ -12,6 +12,7 @@ from rosterflow.functions.csv_text import csv_fields, is_blank_line
 from rosterflow.functions.evaluation import once
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import STAGED_FIELDS
+from rosterflow.scratch import materialize
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     The role is ``blank``, ``header``, ``repeated_header`` or ``data``. A wrongly quoted line has null fields.
     """
     text = F.col("line_text")
-    headers = (
+    # Written down, the headers have a known size, and the lines are not shuffled if it allows a broadcast.
+    headers = materialize(
         lines.where(~is_blank_line(text))
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by(text, "line_no").alias("header_text"))

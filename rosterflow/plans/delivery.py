@@ -139,19 +139,13 @@ def resume(
     there. Rows are told apart by an integer ``row_id``. Returns each one's ``status``, ``skipped`` if it was done.
     """
     spark = staged.sparkSession
-    progress = row_progress(empty_table(spark, "send_attempts") if attempts is None else attempts)
-    if folders.exists(spark, outcome_folder):
-        recorded = spark.read.schema("row_id bigint, status string").parquet(outcome_folder)
-        successes = recorded.where(F.col("status") == SUCCESS).select("row_id", F.lit(True).alias("is_done"))
-        progress = (
-            progress.unionByName(successes, allowMissingColumns=True)
-            .groupBy("row_id")
-            .agg(F.sum("earlier_attempts").alias("earlier_attempts"), F.bool_or("is_done").alias("is_done"))
-        )
-    payloads = as_payloads(staged).withColumn("row_id", F.col("row_id").cast("bigint"))
-    known = payloads.join(progress, "row_id", "left").fillna({"earlier_attempts": 0, "is_done": False})
-    agenda = materialize(known.withColumn("payload", F.when(~F.col("is_done"), F.col("payload"))))
-
+    payload = F.when(~F.col("is_done"), json_object(["row.*"])).alias("payload")
+    agenda = materialize(
+        staged.select(F.col("row_id").cast("bigint"), F.struct("*").alias("row"))
+        .join(_progress(spark, attempts, outcome_folder), "row_id", "left")
+        .fillna({"earlier_attempts": 0, "is_done": False})
+        .select("row_id", "earlier_attempts", "is_done", payload)
+    )
     pending = spread_evenly(agenda.where(~F.col("is_done")).drop("is_done"), rows_per_partition)
     outcomes = send(pending.rows, endpoint)
     session_folder = f"{outcome_folder}/session={uuid.uuid4()}"
@@ -189,6 +183,20 @@ def migrate_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
     return write_snapshot(typed_outcomes(outcomes), folder)
 
 
+def _progress(spark: SparkSession, attempts: DataFrame | None, outcome_folder: str) -> DataFrame:
+    """``row_progress`` of the log, with the successes that earlier calls of ``resume`` recorded counting as done."""
+    logged = row_progress(empty_table(spark, "send_attempts") if attempts is None else attempts)
+    if not folders.exists(spark, outcome_folder):
+        return logged
+    recorded = spark.read.schema("row_id bigint, status string").parquet(outcome_folder)
+    successes = recorded.where(F.col("status") == SUCCESS).select("row_id", F.lit(True).alias("is_done"))
+    return (
+        logged.unionByName(successes, allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.sum("earlier_attempts").alias("earlier_attempts"), F.bool_or("is_done").alias("is_done"))
+    )
+
+
 def _row_keys(rows: DataFrame) -> list[str]:
     """The columns that identify a staged row, as far as the input has them."""
     return [name for name in ("row_id", "run_id") if name in rows.columns]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.ids import content_id
-from rosterflow.operators.requests import accepted, parse_requests, rejected
+from rosterflow.operators.requests import ACCEPTED, parse_requests
 from rosterflow.plans.ingestion import ingest
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.scratch import cached
@@ -23,17 +23,18 @@ def ingest_each_customer_once(spark: SparkSession, feed: Feed, table_path: str,
     """Store each combination of the customer fields once, with the ``first_received_at`` of its requests.
 
     The stream's state knows the customers seen so far, so no batch reads the table. The id is derived from the fields
-    and therefore stays the same when a late request moves the time back.
+    and therefore stays the same when a late request moves the time back. A rejected request is quarantined once.
     """
     table, quarantine = KeyedTable(spark, table_path), KeyedTable(spark, quarantine_path, key=["request_id"])
     parsed = parse_requests(feed.read_log(spark, "api_requests").select("request_id", "received_at", "body"))
-    firsts = accepted(parsed).groupBy(*CUSTOMER_FIELDS).agg(F.min("received_at").alias("first_received_at"))
-    customers = firsts.select(content_id(CUSTOMER_FIELDS).alias("id"), "*")
-    rejects = rejected(parsed)
+    # Rejected requests pass through the same aggregate, each as its own group, so that bodies are decoded only once.
+    reject = F.when(F.col("verdict") != ACCEPTED, F.struct("request_id", "body", "verdict")).alias("reject")
+    firsts = parsed.groupBy(*CUSTOMER_FIELDS, reject).agg(F.min("received_at").alias("first_received_at"))
 
-    def store(batch: DataFrame, stamp: BatchStamp) -> None:
+    def store(batch: DataFrame, _: BatchStamp) -> None:
         with cached(batch):
-            table.put(batch.where(F.col("id").isNotNull()).select(*customers.columns))
-            quarantine.append(batch.where(F.col("id").isNull()).select(*rejects.columns), stamp)
+            customers = batch.where(F.isnull("reject")).drop("reject")
+            table.put(customers.select(content_id(CUSTOMER_FIELDS).alias("id"), "*"))
+            quarantine.put(batch.where(F.isnotnull("reject")).select("reject.*"))
 
-    return feed.start(customers.unionByName(rejects, allowMissingColumns=True), store)
+    return feed.start(firsts, store)

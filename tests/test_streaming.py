@@ -23,6 +23,8 @@ from rosterflow.streaming.sync import sync_warehouse
 from tests.fake_endpoint import FakeEndpoint
 from tests.support import assert_matches_sql, assert_random_ids, bag
 
+REJECTED_REQUESTS = f"SELECT request_id, body FROM api_requests ANTI JOIN ({ACCEPTED_REQUESTS}) USING (request_id)"
+
 
 class StoppingFeed(Feed):
     """Stops the job after a batch was handled but before Spark notes that, so the batch will come again."""
@@ -67,11 +69,6 @@ def quarantine(spark, tmp_path):
     return KeyedTable(spark, f"{tmp_path}/quarantine")
 
 
-def assert_holds_rejected_requests(quarantine, data_dir):
-    rejected = f"SELECT request_id, body FROM api_requests ANTI JOIN ({ACCEPTED_REQUESTS}) USING (request_id)"
-    assert_matches_sql(quarantine.read().select("request_id", "body"), rejected, data_dir)
-
-
 def test_ingestion_loses_and_doubles_nothing(spark, replay, target, quarantine, awkward_dir):
     states = []
     replay(
@@ -82,7 +79,7 @@ def test_ingestion_loses_and_doubles_nothing(spark, replay, target, quarantine,
     assert states[0] < states[1] < states[2] == bag(target.read())
     assert_matches_sql(target.read().drop("id"), ingestion_sql.REQUESTED_CUSTOMERS, awkward_dir)
     assert_random_ids(target.read())
-    assert_holds_rejected_requests(quarantine, awkward_dir)
+    assert_matches_sql(quarantine.read().drop("verdict"), REJECTED_REQUESTS, awkward_dir)
 
 
 def test_each_customer_is_stored_once_under_a_lasting_id(spark, replay, target, quarantine, awkward_dir):
@@ -96,7 +93,7 @@ def test_each_customer_is_stored_once_under_a_lasting_id(spark, replay, target,
     firsts = f"SELECT {FIELDS}, min(received_at) AS first_received_at FROM ({ACCEPTED_REQUESTS}) GROUP BY ALL"
     assert_matches_sql(target.read().drop("id"), firsts, awkward_dir)
     assert_random_ids(target.read())
-    assert_holds_rejected_requests(quarantine, awkward_dir)
+    assert_matches_sql(quarantine.read().drop("verdict"), f"SELECT DISTINCT * FROM ({REJECTED_REQUESTS})", awkward_dir)
 
 
 def test_arriving_files_are_posted_once_and_counted(spark, replay, tmp_path):

@@ -69,31 +69,33 @@ def json_members(text: Column) -> Column:
     return _decode_alone(F.when(text.rlike(_OPENS_OBJECT), prepared), "map<string,string>", read)
 
 
-def json_member_kinds(text: Column) -> Column:
-    """Like ``json_members``, but each value is its kind: array, boolean, null, number, object or string.
+def tagged_members(text: Column) -> Column:
+    """``distinct_members`` of a JSON object in a form from which ``tagged_name`` and ``tagged_kind`` can read.
 
     Decoded as text, ``12`` and ``"12"`` look the same. A space after every quote keeps the JSON valid and makes exactly
-    the strings, names included, start with a space.
+    the strings, names included, start with a space. Escapes are first respelled so that no quote is missed.
     """
-
-    def kind(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(first == " ", "string")
-            .when(value.isNull(), "null")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-
-    def describe(padded: Column) -> Column:
-        has_inner_quote = F.array_join(padded["names"], "").contains('"')
-        unpadded = F.transform(padded["names"], lambda name: F.substr(name, F.lit(2)))
-        names = F.when(has_inner_quote, json_members(text)["names"]).otherwise(unpadded)
-        return F.when(padded.isNotNull(), members_of(names, F.transform(padded["values"], kind)))
-
-    return let(json_members(F.replace(text, F.lit('"'), F.lit('" '))), describe)
+    for old, new in ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" ')):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return let(json_members(text), distinct_members)
+
+
+def tagged_name(name: Column) -> Column:
+    """The key of one of the ``tagged_members``."""
+    return F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def tagged_kind(value: Column) -> Column:
+    """The kind of value of one of the ``tagged_members``: array, boolean, null, number, object or string."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == " ", "string")
+        .when(F.isnull(value), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def members_of(names: Column, values: Column) -> Column:

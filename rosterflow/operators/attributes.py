@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.evaluation import let, once
-from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members, member_values
+from rosterflow.functions.evaluation import once
+from rosterflow.functions.json_text import json_members, member_values, tagged_kind, tagged_members, tagged_name
 from rosterflow.functions.records import names_where
 from rosterflow.operators.partitioning import use_all_cores
 
@@ -17,14 +17,19 @@ VALUE_KINDS = ("array", "boolean", "number", "object", "string")
 _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,39}")
 
 
+def key_kinds(rows: DataFrame, json_column: str) -> DataFrame:
+    """Replace a column of JSON objects by one row per top-level ``json_key``, with its last ``value_kind``."""
+    entries = rows.select("*", F.inline(tagged_members(F.col(json_column))).alias("json_key", "value_kind"))
+    readable = {"json_key": tagged_name(F.col("json_key")), "value_kind": tagged_kind(F.col("value_kind"))}
+    return entries.withColumns(readable).drop(json_column)
+
+
 def discover_schema(items: DataFrame) -> DataFrame:
     """One row per attribute of the readable items: how many hold it, how often it is null, and its other kinds."""
-    entries = F.inline(let(json_member_kinds(F.col("item_json")), distinct_members)).alias("attribute", "kind")
-    kind = F.col("kind")
+    kind = F.col("value_kind")
     return (
-        use_all_cores(items)
-        .select(entries)
-        .groupBy("attribute")
+        key_kinds(use_all_cores(items.select("item_json")), "item_json")
+        .groupBy(F.col("json_key").alias("attribute"))
         .agg(
             F.count("*").alias("item_count"),
             F.count_if(kind == "null").alias("null_count"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterflow.operators.partitioning import shuffle_width
 from rosterflow.operators.skew import hot_key_shares, hot_key_test
 from rosterflow.scratch import materialize
 
@@ -99,7 +100,9 @@ class OrderedGroups:
         ranges = rows.where(is_hot).repartitionByRange(hot_key_shares(rows.sparkSession), *keys, *order)
         # Range boundaries differ from one evaluation to the next, so the slices are written down.
         slices = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_hot), slices.withColumn(_GROUP, F.struct(*keys)))
+        # Rows of one key compress so well that Spark would merge the slices again if it could choose the partitions.
+        spread = slices.withColumn(_GROUP, F.struct(*keys)).repartition(shuffle_width(rows.sparkSession), *_SLICE)
+        return cls(keys, order, rows.where(~is_hot), spread)
 
     @property
     def rows(self) -> DataFrame:

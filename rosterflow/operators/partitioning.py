@@ -38,12 +38,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input small enough to be one row group, which one task reads. A larger one is left as it is."""
+    """Deal out a few files so small that each may be one row group, which one task reads. Other inputs stay put."""
     if rows.isStreaming:
         return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < spark._jconf.filesMaxPartitionBytes() else rows
+    leaves_cores_idle = size < spark._jconf.filesMaxPartitionBytes() and 0 < len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if leaves_cores_idle else rows
 
 
 def count_rows(rows: DataFrame) -> DataFrame:

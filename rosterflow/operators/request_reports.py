@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.clock import floor_to_minutes, seconds_between
-from rosterflow.functions.evaluation import let
-from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_members
+from rosterflow.functions.json_text import json_members
 from rosterflow.functions.records import digest
+from rosterflow.operators.attributes import key_kinds
 from rosterflow.operators.conformance import check_contacts
 from rosterflow.operators.keys import drop_copies
 from rosterflow.operators.ordered import OrderedGroups, Previous, SumBefore
@@ -20,9 +20,8 @@ HEAVY_SENDER_SHARE = 0.005
 def key_usage(requests: DataFrame) -> DataFrame:
     """One row per top-level key and kind of value: who sent it, how often, when, and whether ingestion stores it."""
     usages = requests.select("request_id", "sender_id", "received_at", "body").distinct()
-    keys = F.inline(let(json_member_kinds(F.col("body")), distinct_members)).alias("json_key", "value_kind")
     return (
-        usages.select("sender_id", "received_at", keys)
+        key_kinds(usages, "body")
         .groupBy("json_key", "value_kind")
         .agg(
             F.col("json_key").isin(*CUSTOMER_FIELDS).alias("is_stored"),

@@ -8,7 +8,7 @@ from types import NoneType
 
 from pyspark.sql import functions as F
 
-from rosterflow.functions.json_text import distinct_members, json_member_kinds, json_object
+from rosterflow.functions.json_text import distinct_members, json_object, tagged_kind, tagged_members, tagged_name
 from rosterflow.functions.payloads import payload_format, payload_members
 from rosterflow.operators.requests import decode_bodies
 from tests.awkward_tables import BODIES, TEXTS
@@ -62,12 +62,13 @@ def as_text(value):
 
 
 def test_verdicts_values_and_kinds_match_the_json_module(spark):
-    pieces = [*"{}[],:\"'\\ \n\x0c0-+.e/#", "null", "//", "/**/", "\\u0022", "]}", '"a":1,', "Infinity"]
+    pieces = [*"{}[],:\"'\\ \n\x0c0-+.e/#", "null", "//", "/**/", "\\u0022", "\\\\", "]}", '"a":1,', "Infinity"]
     decimals = ['{"a":9991234567.0,"b":[1.50, -1e400,{"c":2E-7}],"d":"x\\":1.5"}', '{"a":0.5,1.5:2}', '{"a":1.5}']
     originals = [*filter(None, BODIES), '{}],"corrupt":null,"x":[{}', *decimals * 4]
     bodies = [*BODIES, *originals, *corrupted(originals, pieces, 10_000)]
     decoded = decode_bodies(spark.createDataFrame([(body,) for body in bodies], "body string"))
-    kinds = distinct_members(json_member_kinds(F.col("body")))
+    tagged = tagged_members(F.col("body"))
+    kinds = F.transform(tagged, lambda entry: F.array(tagged_name(entry["name"]), tagged_kind(entry["value"])))
     rows = decoded.select("body", "verdict", distinct_members(F.col("members")), kinds).collect()
 
     assert {row.verdict for row in rows} == {"accepted", "missing", "malformed", "not_object"}

@@ -70,14 +70,14 @@ def json_members(text: Column) -> Column:
 
 
 def tagged_members(text: Column) -> Column:
-    """``distinct_members`` of a JSON object in a form from which ``tagged_name`` and ``tagged_kind`` can read.
+    """``json_members`` in a form from which ``tagged_name`` and ``tagged_kind`` can read.
 
     Decoded as text, ``12`` and ``"12"`` look the same. A space after every quote keeps the JSON valid and makes exactly
     the strings, names included, start with a space. Escapes are first respelled so that no quote is missed.
     """
     for old, new in ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" ')):
         text = F.replace(text, F.lit(old), F.lit(new))
-    return let(json_members(text), distinct_members)
+    return let(text, json_members)
 
 
 def tagged_name(name: Column) -> Column:

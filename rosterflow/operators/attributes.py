@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import once
-from rosterflow.functions.json_text import json_members, member_values, tagged_kind, tagged_members, tagged_name
+from rosterflow.functions.json_text import (
+    distinct_members,
+    json_members,
+    member_values,
+    tagged_kind,
+    tagged_members,
+    tagged_name,
+)
 from rosterflow.functions.records import names_where
 from rosterflow.operators.partitioning import use_all_cores
 
@@ -19,7 +26,8 @@ _PLAIN_NAME = re.compile(r"(?!.*__)[a-z][a-z0-9_]{0,39}")
 
 def key_kinds(rows: DataFrame, json_column: str) -> DataFrame:
     """Replace a column of JSON objects by one row per top-level ``json_key``, with its last ``value_kind``."""
-    entries = rows.select("*", F.inline(tagged_members(F.col(json_column))).alias("json_key", "value_kind"))
+    decoded = rows.withColumn(json_column, once(tagged_members(F.col(json_column))))
+    entries = decoded.select("*", F.inline(distinct_members(F.col(json_column))).alias("json_key", "value_kind"))
     readable = {"json_key": tagged_name(F.col("json_key")), "value_kind": tagged_kind(F.col("value_kind"))}
     return entries.withColumns(readable).drop(json_column)
 

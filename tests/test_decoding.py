@@ -67,7 +67,7 @@ def test_verdicts_values_and_kinds_match_the_json_module(spark):
     originals = [*filter(None, BODIES), '{}],"corrupt":null,"x":[{}', *decimals * 4]
     bodies = [*BODIES, *originals, *corrupted(originals, pieces, 10_000)]
     decoded = decode_bodies(spark.createDataFrame([(body,) for body in bodies], "body string"))
-    tagged = tagged_members(F.col("body"))
+    tagged = distinct_members(tagged_members(F.col("body")))
     kinds = F.transform(tagged, lambda entry: F.array(tagged_name(entry["name"]), tagged_kind(entry["value"])))
     rows = decoded.select("body", "verdict", distinct_members(F.col("members")), kinds).collect()
 

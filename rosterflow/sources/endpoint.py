@@ -69,6 +69,7 @@ class Pacer:
 
     SLOWEST_SHARE = 1 / 64
     RECOVERY_SHARE = 1 / 50
+    CATCH_UP_SECONDS = 0.002
 
     def __init__(self, max_per_second: float, clock=time.monotonic, sleep=time.sleep):
         self.max_per_second = self.per_second = max_per_second
@@ -77,10 +78,10 @@ class Pacer:
         self._turns = threading.Lock()
 
     def wait_for_turn(self) -> None:
-        """Block until the next request is due. Time lost on a slow reply is not made up for with a burst."""
+        """Block until the next request is due. Oversleeping is made up for, but a slow reply causes no burst."""
         with self._turns:
             now = self._clock()
-            self._last_turn = max(now, self._last_turn + 1 / self.per_second)
+            self._last_turn = max(now - self.CATCH_UP_SECONDS, self._last_turn + 1 / self.per_second)
             if self._last_turn > now:
                 self._sleep(self._last_turn - now)
 

@@ -64,6 +64,6 @@ def empty_dir(tmp_path_factory, sample_dir):
     return write_tables(tables, tmp_path_factory.mktemp("empty"), like=sample_dir)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

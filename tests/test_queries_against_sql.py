@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rosterflow.queries import (
@@ -94,12 +96,24 @@ SKEW_SENSITIVE = [
 ]
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_on_sample_awkward_and_empty_tables(spark, data_dir, query):
+def compare(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The outcome of each selected query's comparison. They run side by side, as one alone leaves most cores idle."""
+    selected = {test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, spark, query, data_dir) for query in selected}
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_on_sample_awkward_and_empty_tables(comparisons, query):
+    comparisons[query].result()
+
+
 @pytest.mark.parametrize("query", SKEW_SENSITIVE)
 @pytest.mark.usefixtures("as_at_scale")
 def test_with_hot_keys_split(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
+    compare(spark, query, awkward_dir)

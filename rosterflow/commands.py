@@ -69,9 +69,11 @@ def screen_contacts(spark: SparkSession, staged: str, output: str) -> None:
     staging.screen_contacts(_read(spark, staged), output)
 
 
-def deliver(spark: SparkSession, csv_folder: str, endpoint: Endpoint, output: str, many_files: bool = False) -> None:
+def deliver(
+    spark: SparkSession, csv_folder: str, endpoint: Endpoint, output: str, many_files: bool = False, escape: str = '"'
+) -> None:
     """Post each staged row once, and write the outcomes and their counts."""
-    written = delivery.deliver(spark, csv_folder, endpoint, output, single_file=not many_files)
+    written = delivery.deliver(spark, csv_folder, endpoint, output, single_file=not many_files, escape=escape)
     print(json.dumps(written.summary.first().asDict()))
 
 

@@ -51,7 +51,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 def make_temporary(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/rosterflow-{uuid.uuid4().hex}"
+    path = f"{_qualified(spark, parent)}rosterflow-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

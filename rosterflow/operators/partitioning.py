@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def in_waves(rows: DataFrame, tasks: int, rows_per_task: int = LARGEST_PARTITION
     if spread.partition_count <= tasks:
         yield rows.repartition(tasks)
         return
-    for files in itertools.batched(materialize(spread.rows).inputFiles(), tasks):
+    for files in itertools.batched(map(unquote, materialize(spread.rows).inputFiles()), tasks):
         yield rows.sparkSession.read.schema(rows.schema).parquet(*files).repartition(tasks)
 
 

@@ -51,7 +51,7 @@ def _kind(part: str) -> str:
 
 
 class KeyedTable:
-    """Each change is written to a new Parquet folder and takes effect when a small version file lists it.
+    """A table in which each change is a new Parquet folder that takes effect when a small version file lists it.
 
     A change therefore costs what it holds rather than what the table holds, and a job that stops midway leaves the
     earlier table whole. Reads join the puts onto the earlier rows until ``compact`` rewrites them as one folder.
@@ -71,24 +71,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now, with every column that any record brought. Later changes do not affect the result."""
-        version = self._version()
-        if not version.number:
-            raise FileNotFoundError(f"there is no keyed table at {self.path}")
-        records = None
-        for kind, parts in itertools.groupby(version.parts, _kind):
-            if kind == _PUTS:
-                puts = _last_puts([self._scan_puts(part, version) for part in parts], version.key)
-                added = puts.where(~F.col(_DELETED)).drop(_DELETED)
-                records = None if records is None else without_keys(records, puts, version.key)
-            else:
-                added = self._scan(parts, version.schema)
-            records = added if records is None else records.unionByName(added)
-        return records.select(*[f"`{name}`" for name in version.schema.names])
+        return self._records(self._version())
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not in the table."""
         version = self._version()
-        return without_keys(rows, self.read(), version.key) if version.number else rows
+        return without_keys(rows, self._records(version), version.key) if version.number else rows
 
     def append(self, rows: DataFrame, stamp: BatchStamp | None = None) -> DataFrame:
         """Add rows without looking at their keys, as suits fresh ids.
@@ -129,8 +117,9 @@ class KeyedTable:
         self._commit(version, [part], rows.schema, stamp)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after which reads are plain scans."""
-        self.replace(self.read())
+        """Rewrite the table as one folder, after which reads are plain scans. Fails if another job commits first."""
+        version = self._version()
+        self._commit(version, [self._write(_ROWS, self._records(version))], version.schema)
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Any other one can be expired once no job reads an older version."""
@@ -140,6 +129,20 @@ class KeyedTable:
         newest = folders.last_match(self.spark, f"{self.path}/_versions/*.json")
         return _Version(**json.loads(folders.read_text(self.spark, newest))) if newest else _Version(self._key_if_new)
 
+    def _records(self, version: _Version) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"there is no keyed table at {self.path}")
+        records = None
+        for kind, parts in itertools.groupby(version.parts, _kind):
+            if kind == _PUTS:
+                puts = _last_puts([self._scan_puts(part, version) for part in parts], version.key)
+                added = puts.where(~F.col(_DELETED)).drop(_DELETED)
+                records = None if records is None else without_keys(records, puts, version.key)
+            else:
+                added = self._scan(parts, version.schema)
+            records = added if records is None else records.unionByName(added)
+        return records.select(*[f"`{name}`" for name in version.schema.names])
+
     def _write(self, kind: str, rows: DataFrame) -> str:
         part = f"{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")

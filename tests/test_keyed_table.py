@@ -79,6 +79,20 @@ def test_a_wrong_count_leaves_the_earlier_table(spark, table):
         table.read()
 
 
+def test_compacting_never_loses_another_jobs_change(spark, table, monkeypatch):
+    table.append(spark.createDataFrame([("a", 1)], SCHEMA))
+    write = table._write
+
+    def write_after_another_job(*arguments):
+        KeyedTable(spark, table.path).append(spark.createDataFrame([("b", 2)], SCHEMA))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_after_another_job)
+    with pytest.raises(FileExistsError):
+        table.compact()
+    assert bag(table.read()) == bag([("a", 1), ("b", 2)])
+
+
 def test_a_stamped_batch_is_taken_once(spark, table):
     table.append(spark.createDataFrame([("a", 1)], SCHEMA), BatchStamp("stream", 0))
     again = table.append(spark.createDataFrame([("b", 1)], SCHEMA), BatchStamp("stream", 0))

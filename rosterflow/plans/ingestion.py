@@ -59,15 +59,14 @@ def merge_by_email(requests: DataFrame, table_path: str, quarantine_path: str) -
     match_key = email_key(F.col("email")).alias("match_key")
     with cached(parse_requests(requests.select("request_id", "received_at", "body"), require_email=True)) as parsed:
         KeyedTable(spark, quarantine_path, key=["request_id"]).put(rejected(parsed).distinct())
-        keyed = accepted(parsed).select(match_key, "*")
-        winners = materialize(latest_per_key(keyed, ["match_key"], ["received_at", "request_id"]))
+        latest = latest_per_key(accepted(parsed).select(match_key, "*"), ["match_key"], ["received_at", "request_id"])
+        winners = materialize(latest.withColumn("new_id", random_id()))
 
-    known = table.read().select(F.col("id").alias("stored_id"), match_key).dropna(subset="match_key")
-    updated = lookup(known, winners, ["match_key"]).withColumn("id", F.col("stored_id"))
-    created = winners.join(known.select("match_key").distinct(), "match_key", "left_anti").withColumn("id", random_id())
-    changes = materialize(updated.unionByName(created, allowMissingColumns=True).drop("match_key", "received_at"))
-    table.put(changes.select("id", *CUSTOMER_FIELDS))
+    known = table.read().select("id", match_key).where(F.isnotnull("match_key"))
+    updated = lookup(known, winners, ["match_key"])
+    created = winners.join(known.select("match_key").distinct(), "match_key", "left_anti")
+    table.put(updated.select("id", *CUSTOMER_FIELDS).union(created.select("new_id", *CUSTOMER_FIELDS)))
 
-    stored_id = F.when(F.col("request_id").isNull(), F.col("id")).otherwise(F.col("stored_id"))
-    merged = table.read().select("id", *CUSTOMER_FIELDS).join(changes.drop(*CUSTOMER_FIELDS), "id", "left")
-    return merged.select("id", stored_id.alias("stored_id"), "request_id", *CUSTOMER_FIELDS)
+    origins = winners.select("match_key", "request_id", "new_id")
+    merged = lookup(table.read().select("id", match_key, *CUSTOMER_FIELDS), origins, ["match_key"], "left")
+    return merged.select("id", F.nullif("id", "new_id").alias("stored_id"), "request_id", *CUSTOMER_FIELDS)

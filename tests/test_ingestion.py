@@ -4,13 +4,14 @@ import json
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators.requests import accepted, parse_requests
 from rosterflow.operators.writes import record_history, records_as_of
 from rosterflow.plans import ingestion, store
 from rosterflow.queries import ingestion_sql
-from rosterflow.queries.ingestion import assign_uuid, materialize_once
+from rosterflow.queries.ingestion import assign_uuid, ingest_upsert_by_email, materialize_once
 from rosterflow.queries.targets import stored_table
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.sources.keyed_table import KeyedTable
@@ -83,6 +84,12 @@ def test_merging_by_email_twice_changes_nothing(spark, data_dir, tmp_path):
     assert (bag(customers.read()), bag(quarantine.read())) == (records, rejects)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_merging_by_email_with_hot_emails_split(spark, awkward_dir):
+    merged = ingest_upsert_by_email(spark, awkward_dir)
+    assert_matches_sql(merged.drop("id"), ingestion_sql.MERGED_BY_EMAIL_WITHOUT_IDS, awkward_dir)
+
+
 def test_new_customers_get_random_and_stable_ids(spark, awkward_dir):
     first, second = assign_uuid(spark, awkward_dir), assign_uuid(spark, awkward_dir)
     assert_random_ids(first.union(second))

@@ -23,7 +23,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, composite in _COMPOSITE.items():
         if name in _parameters(command):
             arguments[name] = composite(**{field: arguments.pop(field) for field in _parameters(composite)})
-    command(build_session(master), **arguments)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = build_session(master)
+    command(**arguments)
 
 
 def _parser() -> argparse.ArgumentParser:

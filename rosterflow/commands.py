@@ -15,7 +15,7 @@ from rosterflow.operators.generation import DEFAULT_CUSTOMER_COUNT, DEFAULT_SEED
 from rosterflow.operators.matching import MATCH_SCORE
 from rosterflow.plans import delivery, ingestion, loading, mastering, staging, store
 from rosterflow.plans.end_to_end import run_end_to_end
-from rosterflow.queries.catalog import find_query
+from rosterflow.queries.catalog import all_queries, find_query
 from rosterflow.schemas import STAGED_FIELDS
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint, Retries
@@ -254,6 +254,12 @@ def stream_sync(
     sync_warehouse(spark, feed, staging_folder, _open_warehouse(spark, warehouse, jdbc_properties)).awaitTermination()
 
 
+def list_queries() -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name:30}{function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of tables, and write its result as Parquet or show the first rows."""
     result = find_query(name)(spark, data_dir)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.queries import delivery, identity, ingestion, staging, store, warehouse
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def public_functions(module: ModuleType) -> dict[str, Callable]:
     """The functions that a module defines for others, in the order of its source."""
@@ -18,10 +20,15 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
     }
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The query with this name. An unknown name is an error that lists the known ones."""
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name."""
     modules = (staging, delivery, ingestion, store, warehouse, identity)
-    queries = {name: query for module in modules for name, query in public_functions(module).items()}
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def find_query(name: str) -> Query:
+    """The query with this name. An unknown name is an error that lists the known ones."""
+    queries = all_queries()
     if name not in queries:
         raise ValueError(f"there is no query {name}; choose from {', '.join(queries)}")
     return queries[name]

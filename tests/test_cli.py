@@ -93,6 +93,13 @@ def test_ingest_and_load(run, spark, awkward_dir, tmp_path):
     assert bag(database.read(CUSTOMERS)) == records == bag(read_csv(spark, f"{tmp_path}/export"))
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["list-queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("delivery_outages") for line in lines)
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_queries_run_by_name(run, spark, awkward_dir, tmp_path):
     run(f"query row_count {awkward_dir} --output {tmp_path}/count")
     assert bag(spark.read.parquet(f"{tmp_path}/count")) == bag([(180,)])

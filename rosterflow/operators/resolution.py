@@ -7,11 +7,15 @@ them all, with no list of candidate pairs to cap.
 
 import itertools
 import math
+import operator
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.json_text import json_object
 from rosterflow.operators.identity import cluster_by_keys
 from rosterflow.operators.matching import KEY_FIELDS, MATCH_SCORE, Matcher, comparison_keys
 from rosterflow.operators.sampling import value_frequencies
@@ -19,35 +23,58 @@ from rosterflow.scratch import materialize
 
 # How many strangers a rule may be expected to link to one record by coincidence.
 MAX_CHANCE_LINKS = 0.01
+# A value above both limits, such as a switchboard number, says nothing about who a record is.
+COMMON_VALUE_SHARE = 0.05
+COMMON_VALUE_RECORDS = 100
 
 Rule = tuple[str, ...]
 
 
+class KeyStatistics(NamedTuple):
+    """Per comparison key, the hashes of its common values and the chance that two records share any other value."""
+
+    record_count: int
+    common_values: Mapping[str, list[int]]
+    chances: Mapping[str, float]
+
+
 def resolve_customers(records: DataFrame, matcher: Matcher, min_score: float = MATCH_SCORE) -> DataFrame:
     """``(id, cluster_id, cluster_size)``, with records connected by chains of matches in one cluster.
 
     A blank field earns nothing here, so a sparse record cannot bridge namesakes.
     """
     keys = materialize(comparison_keys(records))
-    rules = matching_rules(matcher, chance_agreement(keys), keys.count(), min_score)
-    return cluster_by_rules(keys, rules)
+    statistics = measure_keys(keys)
+    return cluster_by_rules(keys, matching_rules(matcher, statistics, min_score), statistics.common_values)
 
 
-def chance_agreement(keys: DataFrame) -> dict[str, float]:
-    """For each comparison key, the probability that two different records picked at random share it."""
+def measure_keys(keys: DataFrame) -> KeyStatistics:
+    """The statistics of ``comparison_keys``. By their share, a key has fewer than twenty common values to collect."""
+    count = keys.count()
     frequency = F.col("frequency").cast("double")
-    sharing = F.sum(F.when(F.col("value").isNotNull(), frequency * (frequency - 1)))
-    chance = F.zeroifnull(F.try_divide(sharing, F.sum(frequency) * (F.sum(frequency) - 1)))
-    measured = value_frequencies(keys, list(KEY_FIELDS)).groupBy("field_name").agg(chance).collect()
-    return {**dict.fromkeys(KEY_FIELDS, 0.0), **dict(measured)}
-
-
-def matching_rules(matcher: Matcher, chances: Mapping[str, float], record_count: int, min_score: float) -> list[Rule]:
+    is_common = frequency > max(COMMON_VALUE_SHARE * count, COMMON_VALUE_RECORDS)
+    measured = (
+        value_frequencies(keys, list(KEY_FIELDS))
+        .where(F.isnotnull("value"))
+        .groupBy("field_name")
+        .agg(
+            F.collect_list(F.when(is_common, F.xxhash64("value"))),
+            F.sum(F.when(is_common, 0).otherwise(frequency * (frequency - 1))),
+        )
+        .collect()
+    )
+    chances = {key: sharing_pairs / count**2 for key, _, sharing_pairs in measured}
+    common_values = {key: hashes for key, hashes, _ in measured if hashes}
+    return KeyStatistics(count, common_values, dict.fromkeys(KEY_FIELDS, 0.0) | chances)
+
+
+def matching_rules(matcher: Matcher, statistics: KeyStatistics, min_score: float) -> list[Rule]:
     """The smallest sets of keys that reach ``min_score`` and that strangers are unlikely to share.
 
     Labelled pairs hold few coincidences, but a large table holds many: among a billion records, a first name and a zip
     code prove nothing. The second condition asks for more agreement as the table grows.
     """
+    record_count, _, chances = statistics
 
     def implied(rule: Rule) -> set[str]:
         return {key for key, field in KEY_FIELDS.items() if key in rule or field in rule}
@@ -66,12 +93,24 @@ def matching_rules(matcher: Matcher, chances: Mapping[str, float], record_count:
     return rules
 
 
-def cluster_by_rules(keys: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Cluster the rows of ``comparison_keys`` that share every key of some rule."""
+def cluster_by_rules(keys: DataFrame, rules: list[Rule], common_values: Mapping[str, list[int]]) -> DataFrame:
+    """Cluster the rows of ``comparison_keys`` that share every key of some rule.
+
+    A common value counts towards a rule only between records that agree on everything.
+    """
+
+    def is_filled(rule: Rule) -> Column:
+        return F.isnotnull(F.concat(*rule))
+
+    def is_telling(rule: Rule) -> Column:
+        uncommon = [~F.xxhash64(key).isin(common_values[key]) for key in rule if key in common_values]
+        return reduce(operator.and_, uncommon, is_filled(rule))
+
+    meets_a_rule = reduce(operator.or_, map(is_filled, rules), F.lit(False))
+    whole_record = F.when(meets_a_rule, _wide_hash(json_object(KEY_FIELDS)))
+    return cluster_by_keys(keys, [whole_record, *[F.when(is_telling(rule), _wide_hash(*rule)) for rule in rules]])
 
-    def rule_key(rule: Rule) -> Column:
-        """128 bits of hash, which are too many for two different combinations to share."""
-        halves = [F.xxhash64(F.lit(half), *rule) for half in range(2)]
-        return F.when(F.isnotnull(F.concat(*rule)), F.struct(*halves))
 
-    return cluster_by_keys(keys, [rule_key(rule) for rule in rules] or [F.col("id")])
+def _wide_hash(*values: str | Column) -> Column:
+    """128 bits, which are too many for two different combinations to share."""
+    return F.struct(*[F.xxhash64(F.lit(half), *values) for half in range(2)])

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.identity import cluster_by_contacts
 from rosterflow.operators.matching import FEATURES, KEY_FIELDS, Matcher, comparison_keys, train_and_score
-from rosterflow.operators.resolution import chance_agreement, cluster_by_rules, matching_rules
+from rosterflow.operators.resolution import (
+    KeyStatistics,
+    cluster_by_rules,
+    matching_rules,
+    measure_keys,
+    resolve_customers,
+)
 from rosterflow.plans import mastering
 from rosterflow.queries.identity import duplicate_match_model, resolve_customers_with_model
 from rosterflow.sources.parquet import read_snapshot, read_table
@@ -82,15 +88,30 @@ def test_rules_find_exactly_what_scoring_all_pairs_finds(spark, records, awkward
         for a, b in itertools.combinations_with_replacement(rows, 2)
         if a is b or HAND_MADE.least_score(key for key in KEY_FIELDS if a[key] is not None and a[key] == b[key]) >= 0.5
     ]
-    rules = matching_rules(HAND_MADE, NO_CHANCE, len(rows), 0.5)
-    assert clusters_of(cluster_by_rules(keys, rules)) == groups_of(links)
+    rules = matching_rules(HAND_MADE, KeyStatistics(len(rows), {}, NO_CHANCE), 0.5)
+    assert clusters_of(cluster_by_rules(keys, rules, {})) == groups_of(links)
 
 
 def test_a_larger_table_needs_more_agreement(records):
-    chances = chance_agreement(comparison_keys(records))
+    statistics = measure_keys(comparison_keys(records))
     name_and_zipcode = ("zipcode", "firstname_opening", "firstname_ending")
-    assert name_and_zipcode in matching_rules(HAND_MADE, chances, 100, 0.5)
-    assert name_and_zipcode not in matching_rules(HAND_MADE, chances, 10**9, 0.5)
+    assert name_and_zipcode in matching_rules(HAND_MADE, statistics._replace(record_count=100), 0.5)
+    assert name_and_zipcode not in matching_rules(HAND_MADE, statistics._replace(record_count=10**9), 0.5)
+
+
+def test_a_flood_of_copies_and_a_switchboard_leave_other_clusters_alone(spark, records):
+    def person(record_id, email, phone, zipcode):
+        return record_id, "Zzyzx", "Flood", email, phone, "Nowhere", "Nostate", "Noland", zipcode
+
+    copies = [person(f"copy{n}", "copy@b.test", "5550001", "x") for n in range(2200)]
+    colleagues = [person(f"desk{n}", f"desk{n}@b.test", "5550002", f"y{n}") for n in range(2200)]
+    crowded = records.union(table(spark, "stored_customers", copies + colleagues))
+
+    clusters = clusters_of(resolve_customers(crowded, HAND_MADE))
+    assert frozenset(row[0] for row in copies) in clusters
+    assert all(frozenset(row[:1]) in clusters for row in colleagues)
+    linked = {cluster for cluster in clusters_of(resolve_customers(records, HAND_MADE)) if len(cluster) > 1}
+    assert len(linked & clusters) >= 0.99 * len(linked)
 
 
 def test_resolution_agrees_with_labels_it_has_not_seen(spark, labels, records, tmp_path):

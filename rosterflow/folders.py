@@ -1,6 +1,8 @@
 """Folders and small marker files on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,17 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that lasts until the end of the block."""
+    path = make_temporary(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that is, holds or lies within the source folder."""
     source_name, output_name = _qualified(spark, source), _qualified(spark, output)

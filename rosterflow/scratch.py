@@ -3,24 +3,34 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.folders import make_temporary
+from rosterflow.folders import make_temporary, temporary_folder
+from rosterflow.session import temporary_settings
+
+# Otherwise shuffle files stay on the executors' disks until the JVM happens to collect the plan that wrote them.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names. It is gone when the application ends."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    return f"{_application_folder(context, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _application_folder(context, shared)
 
 
 @functools.cache
@@ -34,7 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of an executor, so requests are not sent again and random values do not
     change. It also ends the lineage and gives Spark the true size of the rows.
     """
-    folder = scratch_path(rows.sparkSession, "table")
+    return _write_down(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A block of steps that hold disk only while they need it.
+
+    It gives a function like ``materialize`` whose tables last until the end of the block. Within the block, each
+    step's shuffle files are freed as soon as the step is done. Use ``materialize`` for the result that outlives it.
+    """
+    with temporary_folder(spark, _scratch_root(spark)) as folder, temporary_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        yield lambda rows: _write_down(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def _write_down(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

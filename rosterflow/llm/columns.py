@@ -1,10 +1,10 @@
 """Column expressions that the text operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.evaluation import once
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -13,11 +13,6 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
@@ -27,10 +22,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def extend(rows: DataFrame, results: Column) -> DataFrame:
-    """Add the fields of the struct ``results`` as columns, in place of any with their names.
-
-    The struct passes through a generator, so a later filter on its fields is not pushed down to compute it again.
-    """
+    """Add the fields of the struct ``results``, computed once, as columns in place of any with their names."""
     holder = unused_name(rows, "results")
-    held = rows.withColumn(holder, F.explode(F.array(results)))
+    held = rows.withColumn(holder, once(results))
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)

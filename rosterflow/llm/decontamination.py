@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.evaluation import let
 from rosterflow.llm.arrays import SPANS_TYPE, RollingHash, flatten, lists, merge_spans, ranges, structs, totals
-from rosterflow.llm.columns import extend, let, words_of
+from rosterflow.llm.columns import extend, words_of
 from rosterflow.llm.texts import ALPHANUMERIC, Texts, Words, portions, text_function
 from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.scratch import materialize

@@ -104,7 +104,7 @@ class Page:
 
 def read_page(markup: str | None) -> Page:
     """Split a page into blocks. Character references are decoded, and white space within a block becomes one space."""
-    reader, markup, done = _Reader(), (markup or "").removeprefix("﻿"), 0
+    reader, markup, done = _Reader(), (markup or "").removeprefix("\N{BYTE ORDER MARK}"), 0
     for match in _MARKUP.finditer(markup):
         start, end = match.span()
         if start > done:

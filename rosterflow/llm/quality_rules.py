@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import extend, let, words_of
+from rosterflow.functions.evaluation import let
+from rosterflow.llm.columns import extend, words_of
 from rosterflow.operators.partitioning import use_all_cores
 
 CHARACTER_CLASSES = ("small_letters", "spaces", "capitals", "digits", "punctuation", "symbols")

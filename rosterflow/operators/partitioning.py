@@ -13,8 +13,6 @@ from rosterflow.scratch import materialize
 ROWS_PER_PARTITION = 800
 # How large a sending task may grow to save on tasks and files. A lost task posts this many rows again.
 LARGEST_PARTITION_ROWS = 50_000
-# Beyond this many tasks in one stage, partitions grow instead.
-MAX_PARTITIONS = 500_000
 
 # Below this size a task takes longer to start than to do its work.
 _LEAST_TASK_BYTES = 64 * 1024
@@ -55,7 +53,7 @@ def count_rows(rows: DataFrame) -> DataFrame:
 
 def partition_count(total_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     """The nearest whole number of partitions, halves going to the even one, and at least one."""
-    return min(max(1, round(total_rows / rows_per_partition)), MAX_PARTITIONS)
+    return max(1, round(total_rows / rows_per_partition))
 
 
 def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None) -> Spread:
@@ -72,6 +70,14 @@ def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None) -> Spr
     return Spread(rows.repartition(partitions), total_rows, partitions)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, which is dropped. Many copies of one row are made by many tasks."""
+    firsts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(LARGEST_PARTITION_ROWS))
+    shares = rows.where(F.col(count) > 0).withColumn("_first", F.explode(firsts))
+    copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_first"), F.lit(LARGEST_PARTITION_ROWS)))
+    return shares.repartition(shuffle_width(rows.sparkSession)).withColumn(count, F.explode(copies)).drop(count, "_first")
+
+
 def in_waves(rows: DataFrame, tasks: int, rows_per_task: int = LARGEST_PARTITION_ROWS) -> Iterator[DataFrame]:
     """All rows in portions of ``tasks`` partitions. Handled in turn, they never occupy more tasks than that."""
     spread = spread_evenly(rows, rows_per_task)

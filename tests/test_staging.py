@@ -169,3 +169,7 @@ def test_unreadable_lines_and_files_are_quarantined(spark, tmp_path):
     assert bag(rows) == bag([(1, 2, *customer(zipcode="007", city='a",b'), None)])
     expected = [(*lines[2], "broken_line"), (*lines[4], "broken_header"), (*lines[5], "broken_header")]
     assert bag(read_snapshot(spark, str(tmp_path))) == bag(expected)
+
+
+def test_the_partition_count_has_no_upper_limit():
+    assert partition_count(10**9) == 1_250_000

@@ -3,11 +3,15 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Entries by which a folder is recognised as the output of a Spark job.
-_JOB_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+# With this commit algorithm a task's file becomes visible when the task ends, rather than when the whole job does.
+COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+# What a Spark job leaves in a folder besides its data.
+_JOB_TRACES = "_SUCCESS,_temporary,.spark-staging-*,.*.crc"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,13 +25,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
+    matches = _glob(spark, pattern)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly within a folder, without those that Spark takes for hidden."""
+    return sorted(entry.getPath().getName() for entry in _glob(spark, f"{folder}/[^_.]*") if entry.isDirectory())
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -78,14 +97,26 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the output {output} must lie outside the input {source}")
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse to overwrite anything but an earlier job's output, so that a mistyped path destroys nothing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return
-    holds_other_files = last_match(spark, f"{folder}/*") and not last_match(spark, f"{folder}/{_JOB_OUTPUT}")
-    if holds_other_files or file_system.getFileStatus(location).isFile():
-        raise FileExistsError(f"{folder} is not the output of an earlier run and will not be overwritten")
+def require_unread(rows: DataFrame, output: str) -> None:
+    """Refuse an output folder that holds a file from which ``rows`` are read."""
+    spark = rows.sparkSession
+    output_name = _qualified(spark, output)
+    for source in {unquote(file).rpartition("/")[0] for file in rows.inputFiles()} if exists(spark, output) else ():
+        if _qualified(spark, source).startswith(output_name):
+            raise ValueError(f"the output {output} must lie outside the input {source}")
+
+
+def require_replaceable(spark: SparkSession, folder: str, data_files: str) -> None:
+    """Refuse to overwrite anything but an earlier job's output, so that a mistyped path destroys nothing.
+
+    ``data_files`` lists the glob patterns of such output, separated by commas. It may lie in ``name=value`` subfolders.
+    """
+    level = folder
+    while entries := _glob(spark, level):
+        is_all_known = len(_glob(spark, f"{level}/*")) == len(_glob(spark, f"{level}/{{{_JOB_TRACES},{data_files},*=*}}"))
+        if not (is_all_known and all(entry.isDirectory() for entry in entries)):
+            raise FileExistsError(f"{folder} is not the output of an earlier run and will not be overwritten")
+        level += "/*=*"
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""Splitting of raw CSV lines in which ``"`` quotes a field and a backslash escapes within quotes.
+"""Splitting of raw CSV lines in which ``"`` quotes a field, and a quote within it follows a backslash or is doubled.
 
 ``from_csv`` repairs wrong quoting without saying so, and these lines must be set aside instead.
 """
@@ -6,8 +6,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"\\]++|\\.)*+"|[^",]*+'
-_LINE = rf"(?s)\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+QUOTE, BACKSLASH = '"', "\\"
+
+_QUOTED_FIELD = {QUOTE: r'"(?:[^"]++|"")*+"', BACKSLASH: r'"(?:[^"\\]++|\\.)*+"'}
+_ESCAPED_CHARACTER = {QUOTE: '"(")', BACKSLASH: r'\\(["\\])'}
 
 
 def is_blank_line(line: Column) -> Column:
@@ -15,12 +17,32 @@ def is_blank_line(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def csv_fields(line: Column) -> Column:
+def is_whole_record(line: Column, escape: str) -> Column:
+    """Whether every field that opens with a quote also closes with one, on this line."""
+    field = f'{_quoted_field(escape)}|(?!")[^,]*+'
+    return ~line.contains(QUOTE) | line.rlike(rf"(?s)\A(?:{field})(?:,(?:{field}))*+\r?\z")
+
+
+def count_quotes(line: Column, escape: str) -> Column:
+    """The quotes that no backslash escapes. A well-formed file has an even number."""
+    plain = line if escape == QUOTE else F.regexp_replace(line, _ESCAPED_CHARACTER[escape], "")
+    return F.when(line.contains(QUOTE), F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(QUOTE))))
+
+
+def csv_fields(line: Column, escape: str = BACKSLASH) -> Column:
     """The unquoted fields of a line, or null if some field is neither bare nor wholly in quotes."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"(?s)({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(raw_fields, _unquote))
+    field = f'{_quoted_field(escape)}|[^",]*+'
+
+    def unquote(raw: Column) -> Column:
+        inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
+        return F.when(raw.startswith(QUOTE), F.regexp_replace(inner, _ESCAPED_CHARACTER[escape], "$1")).otherwise(raw)
+
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"(?s)({field}),"), 1)
+    is_readable = line.rlike(rf"(?s)\A(?:{field})(?:,(?:{field}))*+\z")
+    return F.when(~line.contains(QUOTE), F.split(line, ",")).when(is_readable, F.transform(raw_fields, unquote))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
+def _quoted_field(escape: str) -> str:
+    if escape not in _QUOTED_FIELD:
+        raise ValueError(f"the escape must be a quote or a backslash, not {escape!r}")
+    return _QUOTED_FIELD[escape]

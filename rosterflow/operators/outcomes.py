@@ -1,5 +1,7 @@
 """Working with delivery results: rows of ``status``, ``payload`` and ``status_code``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +39,12 @@ def failure_reasons(outcomes: DataFrame) -> DataFrame:
 def typed_outcomes(outcomes: DataFrame) -> DataFrame:
     """Old and new results in one shape: one failure label, the code apart from the error, and the payload as columns.
 
-    ``unreadable_payload`` keeps the text of each payload that could not be decoded.
+    ``unreadable_payload`` keeps the text of each payload that could not be decoded. Ids are kept where there are any.
     """
     status, status_code = F.col("status"), F.col("status_code")
     code = leading_http_code(status_code)
     return _decoded(outcomes).select(
-        "outcome_id",
-        "run_id",
+        *[name for name in ("outcome_id", "row_id", "run_id") if name in outcomes.columns],
         F.when(status.isin(*FAILURE_LABELS), FAILED).otherwise(status).alias("status"),
         code.cast("int").alias("http_status"),
         F.nullif(status_code, code).alias("error_text"),
@@ -74,6 +75,23 @@ def undelivered_customers(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def successes_by_content(outcomes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The values of ``fields`` in each successful outcome with a readable payload. An absent field is null."""
+    successes = _decoded(outcomes.where(F.col("status") == SUCCESS).select("payload")).dropna(subset="members")
+    return successes.select(*[value.alias(name) for name, value in member_values(F.col("members"), fields).items()])
+
+
+def owed_copies(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each distinct staged row with its ``staged_count``, its ``earlier_successes`` and the ``posted_count`` still owed."""
+    successes = successes_by_content(outcomes, staged.columns)
+    both = staged.withColumn("_is_staged", F.lit(True)).union(successes.withColumn("_is_staged", F.lit(False)))
+    counts = both.groupBy(*staged.columns).agg(
+        F.count_if("_is_staged").alias("staged_count"), F.count_if(~F.col("_is_staged")).alias("earlier_successes")
+    )
+    owed = F.greatest(F.col("staged_count") - F.col("earlier_successes"), F.lit(0))
+    return counts.where(F.col("staged_count") > 0).withColumn("posted_count", owed)
+
+
 def reconcile_with_store(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     """For each customer sent, whether the store holds as many records as the sender saw successes."""
     customer = fingerprint(CUSTOMER_FIELDS).alias("customer")

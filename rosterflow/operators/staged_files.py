@@ -5,17 +5,17 @@ Each file has a header of its own, so a header is looked up per line and no file
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.csv_text import csv_fields, is_blank_line
+from rosterflow.functions.csv_text import BACKSLASH, csv_fields, is_blank_line
 from rosterflow.functions.evaluation import once
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import STAGED_FIELDS
 from rosterflow.scratch import materialize
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, escape: str = BACKSLASH) -> DataFrame:
     """Add each line's ``role``, its ``fields`` and its file's ``header_fields``.
 
     The role is ``blank``, ``header``, ``repeated_header`` or ``data``. A wrongly quoted line has null fields.
@@ -26,7 +26,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
         lines.where(~is_blank_line(text))
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by(text, "line_no").alias("header_text"))
-        .withColumn("header_fields", csv_fields(F.col("header_text")))
+        .withColumn("header_fields", csv_fields(F.col("header_text"), escape))
     )
     role = (
         F.when(is_blank_line(text), "blank")
@@ -35,17 +35,31 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .otherwise("data")
     )
     return lookup(lines, headers, ["file_id"], "left").select(
-        *lines.columns, "header_fields", role.alias("role"), once(csv_fields(text)).alias("fields")
+        *lines.columns, "header_fields", role.alias("role"), once(csv_fields(text, escape)).alias("fields")
     )
 
 
 def readable_rows(split: DataFrame, columns: Sequence[str] = STAGED_FIELDS) -> DataFrame:
     """The data lines of ``split_lines`` as string columns, taken by header name. Missing or empty fields are null."""
-    readable = split.where(F.col("role") == "data").dropna(subset=["fields", "header_fields"])
-    values = [F.get("fields", F.array_position("header_fields", name).cast("int") - 1) for name in columns]
-    return readable.select(
-        "file_id", "line_no", *[F.nullif(value, F.lit("")).alias(name) for name, value in zip(columns, values)]
-    )
+    return _readable(split).select("file_id", "line_no", *[_value(F.lit(name)).alias(name) for name in columns])
+
+
+def readable_payloads(split: DataFrame) -> DataFrame:
+    """``(file_id, payload)``: each readable data line as a JSON object under its own header's names.
+
+    The first of repeated names wins. Missing or empty fields are null, and surplus ones are dropped.
+    """
+    members = F.transform(F.array_distinct("header_fields"), lambda name: F.struct(name, _value(name)))
+    return _readable(split).select("file_id", F.to_json(F.map_from_entries(members)).alias("payload"))
+
+
+def _readable(split: DataFrame) -> DataFrame:
+    return split.where(F.col("role") == "data").dropna(subset=["fields", "header_fields"])
+
+
+def _value(name: Column) -> Column:
+    value = F.get("fields", F.array_position("header_fields", name).cast("int") - 1)
+    return F.when(value != "", value)
 
 
 def unreadable_lines(split: DataFrame) -> DataFrame:

@@ -11,22 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import folders
+from rosterflow.functions.csv_text import BACKSLASH, QUOTE
 from rosterflow.functions.json_text import json_object
 from rosterflow.functions.outcomes import FAILED, SUCCESS, attempt_status, status_text
 from rosterflow.operators.attempts import row_progress
-from rosterflow.operators.outcomes import summarize, typed_outcomes, undelivered_customers, unreadable_outcomes
-from rosterflow.operators.partitioning import LARGEST_PARTITION_ROWS, ROWS_PER_PARTITION, in_waves, spread_evenly
+from rosterflow.operators.outcomes import (
+    owed_copies,
+    summarize,
+    typed_outcomes,
+    undelivered_customers,
+    unreadable_outcomes,
+)
+from rosterflow.operators.partitioning import (
+    LARGEST_PARTITION_ROWS,
+    ROWS_PER_PARTITION,
+    in_waves,
+    repeat_rows,
+    spread_evenly,
+)
+from rosterflow.operators.staged_files import readable_payloads, split_lines, unreadable_lines
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.scratch import materialize
-from rosterflow.sources.csv_folder import read_csv, write_csv
+from rosterflow.sources.csv_folder import append_csv, read_csv, read_lines, require_csv_output, write_csv
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Retries, post_payloads
 from rosterflow.sources.parquet import empty_table, write_snapshot, write_snapshot_in_turns
 
 DEFAULT_RETRIES = Retries()
 PATIENT_RETRIES = Retries(max_attempts=8)
+SKIPPED = "skipped"
 
-# With this commit algorithm a task's file becomes visible when the task ends, rather than when the whole job does.
-_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+_RESULT_COLUMNS = ("status", "http_status", "status_code", "payload")
 
 
 class Delivery(NamedTuple):
@@ -52,9 +66,15 @@ def send(
     return replies.withColumns({"status": attempt_status(), "status_code": status_text()})
 
 
-def send_and_forget(rows: DataFrame, endpoint: Endpoint) -> None:
-    """Post each row now, as a JSON object of its columns, and discard the outcomes."""
-    post_payloads(as_payloads(rows).select("payload"), endpoint).write.format("noop").mode("append").save()
+def post_rows(rows: DataFrame, endpoint: Endpoint, retries: Retries = SINGLE_ATTEMPT) -> DataFrame:
+    """``send`` for each row as a JSON object of its columns, spread over the cluster however few files hold them."""
+    return send(as_payloads(spread_evenly(rows).rows), endpoint, retries)
+
+
+def send_and_forget(rows: DataFrame, endpoint: Endpoint, tasks: int | None = None) -> None:
+    """Post each row now, from ``tasks`` tasks or else from as many as suit their number, and discard the outcomes."""
+    spread = rows.repartition(tasks) if tasks else spread_evenly(rows).rows
+    post_payloads(as_payloads(spread).select("payload"), endpoint).write.format("noop").mode("append").save()
 
 
 def deliver(
@@ -64,33 +84,42 @@ def deliver(
     output_folder: str,
     single_file: bool = True,
     rows_per_partition: int | None = ROWS_PER_PARTITION,
-    escape: str = '"',
+    escape: str | None = None,
 ) -> Delivery:
-    """Post each row of a CSV folder once, and replace the CSV folders ``results`` and ``counts`` of the output."""
-    results_folder, counts_folder = f"{output_folder}/results", f"{output_folder}/counts"
-    for folder in (results_folder, counts_folder):
-        folders.require_apart(spark, input_folder, folder)
-        folders.require_replaceable(spark, folder)
-    staged = read_csv(spark, input_folder, escape=escape)
-    sent = send(as_payloads(spread_evenly(staged, rows_per_partition).rows), endpoint)
-    outcomes = sent.select(*_row_keys(staged), "status", "http_status", "status_code", "payload")
-    # Gathering one file takes a shuffle, and a lost shuffle file would be rebuilt by sending again.
-    write_csv(materialize(outcomes) if single_file else outcomes, results_folder, single_file)
-    written = read_csv(spark, results_folder, outcomes.columns)
-    return Delivery(
-        written.withColumn("http_status", F.col("http_status").cast("int")), write_summary(written, counts_folder)
-    )
+    """Post each row of a CSV folder once, and replace the CSV folders ``results`` and ``counts`` of the output.
 
+    A malformed record fails the job before any row is posted. ``deliver_raw_files`` sets such records aside instead.
+    """
+    _check_output(spark, input_folder, output_folder)
+    staged = spread_evenly(read_csv(spark, input_folder, escape=escape), rows_per_partition).rows
+    return _post_and_write(as_payloads(staged), endpoint, output_folder, single_file)
 
-def deliver_untracked(
-    spark: SparkSession, input_folder: str, endpoint: Endpoint, tasks: int | None = None, escape: str = '"'
-) -> None:
-    """Post each row of a CSV folder once and keep nothing. Failures are counted in the executors' logs.
 
-    By default each file is sent as it is read, without a shuffle. ``tasks`` spreads a few large files wider.
+def deliver_raw_files(
+    spark: SparkSession,
+    input_folder: str,
+    endpoint: Endpoint,
+    output_folder: str,
+    single_file: bool = True,
+    escape: str = BACKSLASH,
+) -> Delivery:
+    """Like ``deliver``, for files of doubtful quality that hold one record per line, each under a header of its own.
+
+    A wrongly quoted line, or each line under such a header, goes to ``quarantine`` with its file and its text.
     """
-    rows = read_csv(spark, input_folder, escape=escape)
-    send_and_forget(rows.repartition(tasks) if tasks else rows, endpoint)
+    _check_output(spark, input_folder, output_folder)
+    lines = split_lines(read_lines(spark, input_folder), escape)
+    data_lines = materialize(lines.where(F.col("role") == "data"))
+    write_snapshot(unreadable_lines(data_lines).drop("line_no"), f"{output_folder}/quarantine")
+    payloads = spread_evenly(readable_payloads(data_lines), ROWS_PER_PARTITION).rows
+    return _post_and_write(payloads, endpoint, output_folder, single_file)
+
+
+def deliver_untracked(
+    spark: SparkSession, input_folder: str, endpoint: Endpoint, tasks: int | None = None, escape: str | None = None
+) -> None:
+    """Post each row of a CSV folder once and keep nothing. Failures are counted in the executors' logs."""
+    send_and_forget(read_csv(spark, input_folder, escape=escape), endpoint, tasks)
 
 
 def deliver_retrying(
@@ -100,7 +129,7 @@ def deliver_retrying(
 
     Writes them to ``outcomes``, and the payloads that never got through to ``undelivered``.
     """
-    return _record([send(as_payloads(spread_evenly(staged).rows), endpoint, retries)], output_folder)
+    return _record([post_rows(staged, endpoint, retries)], output_folder)
 
 
 def deliver_paced(
@@ -115,8 +144,9 @@ def deliver_paced(
     """Like ``deliver_retrying``, with the whole cluster held below one request rate.
 
     At most ``lanes`` tasks send at a time, by default one per core, and each gets an equal share of the rate. The sum
-    then holds without the tasks talking to each other. A lane halves its pace when throttled and later recovers. A
-    large input goes out in several waves, so that a lost task repeats only about ``rows_per_task`` requests.
+    then holds without the tasks talking to each other. When the endpoint's allowance runs out, every lane is throttled:
+    it waits as long as ``Retry-After`` asks, halves its pace and later recovers. A large input goes out in several
+    waves, so that a lost task repeats only about ``rows_per_task`` requests.
     """
     if requests_per_second <= 0:
         raise ValueError("requests_per_second must be positive")
@@ -149,14 +179,36 @@ def resume(
     pending = spread_evenly(agenda.where(~F.col("is_done")).drop("is_done"), rows_per_partition)
     outcomes = send(pending.rows, endpoint)
     session_folder = f"{outcome_folder}/session={uuid.uuid4()}"
-    outcomes.write.options(**_COMMIT_PER_TASK).parquet(session_folder)
+    outcomes.write.options(**folders.COMMIT_PER_TASK).parquet(session_folder)
 
-    skipped = agenda.where("is_done").withColumn("status", F.lit("skipped"))
+    skipped = agenda.where("is_done").withColumn("status", F.lit(SKIPPED))
     sent = spark.read.schema(outcomes.schema).parquet(session_folder)
     report = sent.unionByName(skipped, allowMissingColumns=True)
     return report.select("row_id", "status", "http_status", "earlier_attempts")
 
 
+def resume_by_content(
+    spark: SparkSession, staged_folder: str, results_folder: str, endpoint: Endpoint, escape: str | None = None
+) -> DataFrame:
+    """Finish a delivery of CSV rows without ids: post each distinct row once for every copy that lacks a success.
+
+    Each task adds a file of outcomes to the results as soon as it ends, so another call sends only what is still owed.
+    Returns ``owed_copies`` with a ``status``: ``skipped`` if none was owed, and ``success`` if all got through.
+    ``escape`` is that of the staged files. The results may come from another writer, and theirs is detected.
+    """
+    folders.require_apart(spark, staged_folder, results_folder)
+    staged = read_csv(spark, staged_folder, escape=escape)
+    has_results = folders.last_match(spark, f"{results_folder}/[^_.]*")
+    earlier = read_csv(spark, results_folder) if has_results else empty_table(spark, "delivery_outcomes")
+    agenda = materialize(owed_copies(staged, earlier)).withColumn("payload", json_object(staged.columns))
+
+    pending = spread_evenly(repeat_rows(agenda.select("payload", "posted_count"), "posted_count")).rows
+    outcomes = append_csv(send(pending, endpoint).select(*_RESULT_COLUMNS), results_folder)
+    verdict = F.when(F.every(F.col("status") == SUCCESS), SUCCESS).otherwise(FAILED)
+    statuses = outcomes.groupBy("payload").agg(verdict.alias("status"))
+    return agenda.join(statuses, "payload", "left").drop("payload").fillna(SKIPPED, "status")
+
+
 def replay_failed(outcomes: DataFrame, endpoint: Endpoint, output_folder: str) -> DataFrame:
     """Post once each customer that failed and never succeeded, going by the payloads of earlier ``outcomes`` alone.
 
@@ -174,8 +226,7 @@ def write_summary(outcomes: DataFrame, counts_folder: str) -> DataFrame:
     """Replace the folder's content with one CSV file of the outcome counts, and return them."""
     summary = summarize(outcomes)
     write_csv(summary, counts_folder)
-    written = read_csv(outcomes.sparkSession, counts_folder, summary.columns)
-    return written.select(*[F.col(name).cast("bigint") for name in summary.columns])
+    return outcomes.sparkSession.read.csv(counts_folder, summary.schema, header=True)
 
 
 def migrate_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
@@ -183,6 +234,22 @@ def migrate_outcomes(outcomes: DataFrame, folder: str) -> DataFrame:
     return write_snapshot(typed_outcomes(outcomes), folder)
 
 
+def _check_output(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Refuse an unsuitable output before anything is sent."""
+    for name in ("results", "counts"):
+        folders.require_apart(spark, input_folder, f"{output_folder}/{name}")
+        require_csv_output(spark, f"{output_folder}/{name}")
+
+
+def _post_and_write(payloads: DataFrame, endpoint: Endpoint, output_folder: str, single_file: bool) -> Delivery:
+    outcomes = send(payloads, endpoint).select(*payloads.drop("payload").columns, *_RESULT_COLUMNS)
+    # Gathering one file takes a shuffle, and a lost shuffle file would be rebuilt by sending again.
+    write_csv(materialize(outcomes) if single_file else outcomes, f"{output_folder}/results", single_file)
+    written = read_csv(payloads.sparkSession, f"{output_folder}/results", outcomes.columns, QUOTE)
+    summary = write_summary(written, f"{output_folder}/counts")
+    return Delivery(written.withColumn("http_status", F.col("http_status").cast("int")), summary)
+
+
 def _progress(spark: SparkSession, attempts: DataFrame | None, outcome_folder: str) -> DataFrame:
     """``row_progress`` of the log, with the successes that earlier calls of ``resume`` recorded counting as done."""
     logged = row_progress(empty_table(spark, "send_attempts") if attempts is None else attempts)

@@ -1,35 +1,42 @@
 """Folders of header CSV files that give back every value exactly as it was written.
 
-The files follow RFC 4180: quotes are doubled and quoted values may span lines. Null is an empty field and the empty
-string is ``""``, so no text is reserved as a null marker.
+Files are written by RFC 4180: quotes are doubled and quoted values may span lines. Null is an empty field and the empty
+string is ``""``, so no text is reserved as a null marker. Files from other writers may also end their lines in CRLF and
+escape quotes with a backslash, as Spark does by default.
 """
 
+import csv
+import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from rosterflow.folders import require_replaceable
+from rosterflow import folders
+from rosterflow.functions.csv_text import BACKSLASH, QUOTE, count_quotes, is_whole_record
 from rosterflow.schemas import text_schema
 
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-READ_OPTIONS = {
-    **_DIALECT,
-    "multiLine": "true",
-    # A file whose header differs from the expected one is an error, not a reason to shift values between columns.
-    "enforceSchema": "false",
+_FILE_NAMES = "part-*.csv,part-*.csv.*"
+_READ_OPTIONS = {
+    # A record with stray quotes, or with too few or too many fields, is an error and not a reason to shift values.
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     # Spark reads values equal to nullValue as null. By default that includes the quoted empty string.
     "nullValue": uuid.uuid4().hex,
 }
 
 
+class _Layout(NamedTuple):
+    header: list[str]
+    subfolder_columns: list[str]
+    escape: str
+    spans_lines: bool
+    has_crlf: bool
+
+
 def write_csv(
     rows: DataFrame,
     folder: str,
@@ -37,20 +44,116 @@ def write_csv(
     subfolders_by: Sequence[str] = (),
     max_rows_per_file: int = 0,
 ) -> None:
-    """Replace the folder's content with ``rows``.
+    """Replace the folder's content with ``rows``. It must hold neither their input nor anything but earlier CSV output.
 
     ``single_file`` passes the finished rows through one writing task and is meant for small outputs.
     ``max_rows_per_file`` of 0 sets no limit.
     """
-    require_replaceable(rows.sparkSession, folder)
+    folders.require_unread(rows, folder)
+    require_csv_output(rows.sparkSession, folder)
     writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite").partitionBy(*subfolders_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=max_rows_per_file, partitionOverwriteMode="static").csv(folder)
+    writer.options(**_dialect(QUOTE), maxRecordsPerFile=max_rows_per_file, partitionOverwriteMode="static").csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Sequence[str] | None = None, escape: str = '"') -> DataFrame:
-    """Read a folder with every column a string. Without ``columns``, the names come from the header.
+def require_csv_output(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that ``write_csv`` must not replace."""
+    folders.require_replaceable(spark, folder, _FILE_NAMES)
 
-    Pass a backslash as ``escape`` for files that Spark wrote with its default options.
+
+def append_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Add files to a flat folder, under the header and in the dialect of those that it holds, and read them back.
+
+    Each task's file appears as soon as that task ends.
     """
-    options = {**READ_OPTIONS, "escape": escape, "charToEscapeQuoteEscaping": escape}
-    return spark.read.options(**options).csv(folder, schema=text_schema(columns) if columns else None)
+    spark, layout, earlier = rows.sparkSession, _Layout([], [], QUOTE, False, False), set()
+    if folders.exists(spark, folder):
+        layout, earlier = _inspect(spark, folder), set(spark.read.text(folder).inputFiles())
+    header = layout.header or rows.columns
+    fitted = rows.select(*[name if name in rows.columns else F.lit(None).cast("string").alias(name) for name in header])
+    fitted.write.mode("append").options(**_dialect(layout.escape), **folders.COMMIT_PER_TASK).csv(folder)
+    added = [unquote(file) for file in spark.read.text(folder).inputFiles() if file not in earlier]
+    return read_csv(spark, folder, header, layout.escape, added)
+
+
+def read_csv(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    escape: str | None = None,
+    files: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read a folder, or the given ``files`` of it, with every column a string, those that name subfolders too.
+
+    All files must have the same header, and with ``columns`` the expected one. A first pass over the lines finds their
+    ends, and unless ``escape`` is given, whether quotes are doubled or follow a backslash. Large files are split over
+    tasks unless some value holds a line break. A malformed record fails the read.
+    """
+    layout = _inspect(spark, folder, files, escape)
+    names = [*layout.header, *layout.subfolder_columns]
+    if layout.header and columns and names != list(columns):
+        raise ValueError(f"the header in {folder} names {names} and not {list(columns)}")
+    if not (layout.header or columns):
+        raise FileNotFoundError(f"there is no CSV file in {folder}")
+    reader = spark.read.schema(text_schema(columns or names)).format("csv")
+    rows = _load(reader.options(**_dialect(layout.escape), **_READ_OPTIONS, multiLine=layout.spans_lines), folder, files)
+    if not layout.has_crlf:
+        return rows
+    # Told that lines end in CRLF, the parser would also rewrite the line breaks within values.
+    last = F.col(f"`{layout.header[-1]}`")
+    return rows.withColumn(layout.header[-1], F.when(last != "\r", F.regexp_replace(last, r"\r\z", "")))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files under a folder: ``file_id`` (the path), a ``line_no`` to order them by, and ``line_text``."""
+    lines = _placed(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _dialect(escape: str) -> dict[str, str]:
+    return {
+        "header": "true",
+        "escape": escape,
+        "charToEscapeQuoteEscaping": escape,
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+
+
+def _load(reader: DataFrameReader, folder: str, files: Sequence[str] | None) -> DataFrame:
+    if files is None:
+        return reader.load(folder)
+    return reader.option("basePath", folder).load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files])
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    return lines.select("_metadata.file_path", place, "value").toDF("file_id", "line_no", "line_text")
+
+
+def _inspect(spark: SparkSession, folder: str, files: Sequence[str] | None = None, escape: str | None = None) -> _Layout:
+    lines, text = _load(spark.read.format("text").option("lineSep", "\n"), folder, files), F.col("line_text")
+    escapes = [escape] if escape else [QUOTE, BACKSLASH]
+    per_file = _placed(lines).where(~text.isin("", "\r")).groupBy("file_id")
+    per_file = per_file.agg(
+        F.min_by(text, "line_no").alias("header"),
+        F.array(*[F.bool_and(is_whole_record(text, choice)) for choice in escapes]).alias("fits"),
+        (F.sum(count_quotes(text, escapes[0])) % 2 == 1).alias("is_unbalanced"),
+    )
+    bare_header = F.translate("header", '"\r', "")
+    found = per_file.agg(
+        F.min("header").alias("header"),
+        (F.min(bare_header) != F.max(bare_header)).alias("headers_differ"),
+        F.bool_or(F.col("header").endswith("\r")).alias("has_crlf"),
+        F.array(*[F.bool_and(F.col("fits")[choice]) for choice in range(len(escapes))]).alias("fits"),
+        F.min(F.when(F.col("is_unbalanced") & ~F.col("fits")[0], F.col("file_id"))).alias("unbalanced_file"),
+    ).first()
+
+    fitting = [choice for choice, fits in zip(escapes, found.fits) if fits]
+    if found.headers_differ:
+        raise ValueError(f"the files in {folder} have different headers")
+    if found.unbalanced_file and not fitting:
+        raise ValueError(f"{found.unbalanced_file} has an unclosed quote, or escapes quotes in another way")
+    escape = (fitting or escapes)[0]
+    header = next(csv.reader([found.header or ""], escapechar=None if escape == QUOTE else escape))
+    return _Layout(header, lines.columns[1:], escape, not fitting, bool(found.has_crlf))

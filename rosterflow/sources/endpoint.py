@@ -10,8 +10,10 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 REQUEST_TIMEOUT_SECONDS = 10
-TOO_MANY_REQUESTS = 429
+TOO_MANY_REQUESTS, SERVICE_UNAVAILABLE = 429, 503
 
 _HEADERS = {"Content-Type": "application/json"}
 _log = logging.getLogger(__name__)
@@ -85,14 +87,25 @@ class Pacer:
             if self._last_turn > now:
                 self._sleep(self._last_turn - now)
 
-    def adapt(self, http_status: int | None) -> None:
-        """Change the pace according to the last reply."""
+    def adapt(self, http_status: int | None, pause_seconds: float = 0.0) -> None:
+        """Change the pace according to the last reply, and hold all requests back for as long as it asked."""
+        if pause_seconds:
+            with self._turns:
+                self._last_turn = max(self._last_turn, self._clock() + pause_seconds)
         if http_status == TOO_MANY_REQUESTS:
             self.per_second = max(self.per_second / 2, self.max_per_second * self.SLOWEST_SHARE)
         else:
             self.per_second = min(self.per_second + self.max_per_second * self.RECOVERY_SHARE, self.max_per_second)
 
 
+def retry_after_seconds(header: str | None) -> float:
+    """How long a ``Retry-After`` header asks to wait, as seconds or as a date. A missing or garbled one asks nothing."""
+    for seconds_from in (float, lambda date: parsedate_to_datetime(date).timestamp() - time.time()):
+        with suppress(TypeError, ValueError):
+            return max(0.0, seconds_from(header))
+    return 0.0
+
+
 class _Reply(NamedTuple):
     http_status: int | None
     error_text: str | None
@@ -100,6 +113,7 @@ class _Reply(NamedTuple):
     sent_at: datetime
     latency_ms: int
     timed_out: bool
+    retry_from: float
 
     @property
     def is_worth_retrying(self) -> bool:
@@ -133,7 +147,8 @@ class Sender:
             due = [index for index, reply in enumerate(replies) if reply.is_worth_retrying]
             if not due:
                 break
-            time.sleep(self.retries.wait_before(attempt_no))
+            asked_wait = max(replies[index].retry_from for index in due) - time.monotonic()
+            time.sleep(max(self.retries.wait_before(attempt_no), asked_wait))
             for index, reply in zip(due, self._attempt([payloads[index] for index in due], attempt_no)):
                 replies[index] = reply
         failures = Counter(reply.http_status for reply in replies if reply.error_text or reply.http_status >= 400)
@@ -151,18 +166,21 @@ class Sender:
         if self.pacer:
             self.pacer.wait_for_turn()
         sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-        http_status, error_text, timed_out = None, None, False
+        http_status, error_text, timed_out, pause = None, None, False, 0.0
         try:
-            http_status = self.session.post(
+            response = self.session.post(
                 self.endpoint.url, data=payload.encode(), headers=_HEADERS, timeout=self.endpoint.timeout
-            ).status_code
+            )
+            http_status = response.status_code
+            if http_status in (TOO_MANY_REQUESTS, SERVICE_UNAVAILABLE):
+                pause = min(retry_after_seconds(response.headers.get("Retry-After")), self.retries.max_wait_seconds)
         except OSError as error:
             error_text = f"{type(error).__name__}: {error}"
             timed_out = isinstance(error, (requests.Timeout, TimeoutError))
         if self.pacer:
-            self.pacer.adapt(http_status)
+            self.pacer.adapt(http_status, pause)
         latency_ms = int((time.monotonic() - started) * 1000)
-        return _Reply(http_status, error_text, attempt_no, sent_at, latency_ms, timed_out)
+        return _Reply(http_status, error_text, attempt_no, sent_at, latency_ms, timed_out, time.monotonic() + pause)
 
 
 def post_payloads(

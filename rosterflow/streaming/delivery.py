@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.outcomes import summarize
-from rosterflow.operators.partitioning import spread_evenly
-from rosterflow.plans.delivery import as_payloads, send
-from rosterflow.schemas import STAGED_FIELDS, text_schema
-from rosterflow.sources.csv_folder import READ_OPTIONS
+from rosterflow.plans.delivery import post_rows
+from rosterflow.schemas import STAGED_FIELDS
+from rosterflow.sources.csv_folder import read_csv
 from rosterflow.sources.endpoint import Endpoint
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
 from rosterflow.streaming.runner import Feed
@@ -19,21 +18,26 @@ STAGED_COLUMNS = ("row_id", "run_id", *STAGED_FIELDS)
 
 
 def deliver_continuously(
-    spark: SparkSession, feed: Feed, endpoint: Endpoint, output_folder: str, columns: Sequence[str] = STAGED_COLUMNS
+    spark: SparkSession,
+    feed: Feed,
+    endpoint: Endpoint,
+    output_folder: str,
+    columns: Sequence[str] = STAGED_COLUMNS,
+    escape: str | None = None,
 ) -> StreamingQuery:
     """Post each row of each new file once, and keep the keyed tables ``outcomes`` and ``counts`` up to date.
 
     A batch whose outcomes were stored is never sent again. The counts grow by each batch's own, so earlier outcomes are
-    not read.
+    not read. The stream carries only file names, and each batch reads its files as ``read_csv`` does.
     """
     outcomes = KeyedTable(spark, f"{output_folder}/outcomes", key=["row_id"])
     counts = KeyedTable(spark, f"{output_folder}/counts", key=[])
 
     def deliver_batch(batch: DataFrame, stamp: BatchStamp) -> None:
-        totals = summarize(outcomes.append(send(as_payloads(spread_evenly(batch).rows), endpoint), stamp))
+        rows = read_csv(spark, feed.folder, columns, escape, [file.path for file in batch.collect()])
+        totals = summarize(outcomes.append(post_rows(rows, endpoint), stamp))
         if counts.exists():
             totals = totals.unionByName(counts.read()).agg(*[F.sum(name).alias(name) for name in totals.columns])
         counts.replace(totals, stamp)
 
-    files = feed.reader(spark).schema(text_schema(columns)).options(**READ_OPTIONS).csv(feed.folder)
-    return feed.start(files, deliver_batch)
+    return feed.start(feed.read_paths(spark), deliver_batch)

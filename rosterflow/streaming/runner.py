@@ -44,6 +44,11 @@ class Feed:
         """The arriving Parquet files under the declared schema of one of the known tables."""
         return self.reader(spark).schema(TABLE_SCHEMAS[table]).parquet(self.folder)
 
+    def read_paths(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of each arriving file, without opening it."""
+        listing = self.reader(spark).schema("path string, modificationTime timestamp, length bigint, content binary")
+        return listing.option("recursiveFileLookup", "true").load(self.folder, "binaryFile").select("path")
+
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, BatchStamp], object]) -> StreamingQuery:
         """Call ``handle`` with the new and changed rows of each batch.
 

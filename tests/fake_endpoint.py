@@ -27,8 +27,9 @@ def by_row_id(row: dict, attempt_no: int) -> int:
 
 
 class _Adapter(requests.adapters.BaseAdapter):
-    def __init__(self, answer, log_folder: Path):
+    def __init__(self, answer, log_folder: Path, headers):
         super().__init__()
+        self.headers = headers
         self.answer, self.log, self.attempts = answer, log_folder / uuid.uuid4().hex, Counter()
 
     def send(self, request, timeout=None, **_):
@@ -40,6 +41,7 @@ class _Adapter(requests.adapters.BaseAdapter):
         self.attempts[request.body] += 1
         response = requests.Response()
         response.status_code, response.raw = self.answer(row, self.attempts[request.body]), io.BytesIO()
+        response.headers.update(self.headers)
         return response
 
     def close(self):
@@ -49,14 +51,14 @@ class _Adapter(requests.adapters.BaseAdapter):
 class FakeEndpoint:
     """``answer(row, attempt_no)`` gives the HTTP code or raises. It runs on the executors."""
 
-    def __init__(self, tmp_path: Path, answer=by_row_id):
+    def __init__(self, tmp_path: Path, answer=by_row_id, headers=()):
         self.log_folder = log_folder = tmp_path / f"requests-{uuid.uuid4().hex}"
         log_folder.mkdir()
 
         def open_session():
             session = requests.Session()
             session.trust_env = False
-            session.mount("https://", _Adapter(answer, log_folder))
+            session.mount("https://", _Adapter(answer, log_folder, headers))
             return session
 
         self.endpoint = Endpoint(URL, open_session=open_session)

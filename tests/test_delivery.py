@@ -7,6 +7,7 @@ import threading
 import time
 from collections import Counter, defaultdict
 from datetime import datetime
+from email.utils import formatdate
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from rosterflow.operators.attempts import LATENCY_QUANTILES, latency_quantiles
 from rosterflow.plans import delivery
 from rosterflow.schemas import CUSTOMER_FIELDS, text_schema
 from rosterflow.sources.csv_folder import read_csv, write_csv
-from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Pacer, Retries, Sender
+from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Pacer, Retries, Sender, retry_after_seconds
 from rosterflow.sources.parquet import read_snapshot, read_table
 from tests.fake_endpoint import URL, FakeEndpoint
 from tests.support import bag, csv_files, table
@@ -150,6 +151,29 @@ def test_a_paced_delivery_stays_below_the_rate_and_gets_through(spark, staged, t
     assert max(bisect.bisect_left(times, at + 1) - index for index, at in enumerate(times)) <= 100 + 4
 
 
+def test_the_total_rate_falls_when_an_allowance_that_all_lanes_share_runs_out(spark, staged, tmp_path):
+    tally, exhausted = tmp_path / "tally", tmp_path / "exhausted"
+
+    def answer(*_):
+        """After 90 requests from anywhere, turn everything away for 0.4 seconds."""
+        with tally.open("ab", buffering=0) as file:
+            file.write(b".")
+            if file.tell() == 90:
+                exhausted.touch()
+        return 429 if exhausted.exists() and time.time() < exhausted.stat().st_mtime + 0.4 else 200
+
+    fake = FakeEndpoint(tmp_path, answer, {"Retry-After": "0.5"})
+    outcomes = delivery.deliver_paced(staged, fake.endpoint, f"{tmp_path}/out", 60, 2, NO_WAIT)
+    assert bag(outcomes.select("status", "attempt_count")) == {("success", 1): 178, ("success", 2): 2}
+    half_seconds = Counter((request["at"] - exhausted.stat().st_mtime) // 0.5 for request in fake.requests())
+    assert half_seconds[0] <= 4 and half_seconds[1] < 0.8 * half_seconds[-1]
+
+
+def test_retry_after_may_be_seconds_or_a_date():
+    headers = ["7", formatdate(time.time() + 100, usegmt=True), "-1", "soon", None]
+    assert [retry_after_seconds(header) for header in headers] == [7, pytest.approx(100, abs=2), 0, 0, 0]
+
+
 def test_the_pace_halves_when_throttled_and_recovers():
     waits = []
     pacer = Pacer(10, clock=lambda: sum(waits), sleep=waits.append)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterflow import folders
 from rosterflow.functions.ids import random_id
-from rosterflow.scratch import materialize, scratch_path
+from rosterflow.plans.staging import stage, stage_by_country
+from rosterflow.scratch import materialize, scratch_path, workspace
 from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.parquet import read_snapshot, write_snapshot, write_snapshot_in_turns
 from tests.awkward_tables import TEXTS
@@ -49,8 +50,11 @@ def test_csv_written_with_sparks_defaults_can_be_read(spark, tmp_path):
 
 def test_a_file_with_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="header"):
         read_csv(spark, str(tmp_path), ["a", "b"]).collect()
+    (tmp_path / "usual.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_a_failed_snapshot_leaves_the_one_before(spark, tmp_path):
@@ -71,6 +75,28 @@ def test_only_job_output_is_overwritten(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+def test_staging_replaces_neither_its_input_nor_another_kind_of_dataset(spark, tmp_path):
+    customers, parquet, staged = spark.createDataFrame([("A", "x")], "country string, city string"), tmp_path / "p", tmp_path / "s"
+    customers.write.partitionBy("city").parquet(str(parquet))
+    for job in (stage, stage_by_country, stage):
+        job(customers, str(staged))
+    files = sorted(tmp_path.rglob("*"))
+
+    for rows, folder in ((spark.read.parquet(str(parquet)), parquet), (read_csv(spark, str(staged)), staged)):
+        with pytest.raises(ValueError, match="outside the input"):
+            stage(rows.drop("country_id"), str(folder))
+    with pytest.raises(FileExistsError):
+        stage(customers, str(parquet))
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_a_workspace_keeps_only_its_result(spark):
+    with workspace(spark) as save:
+        step = save(spark.range(10).repartition(2))
+        result = materialize(step.where("id < 3"))
+    assert result.count() == 3 and not any(folders.exists(spark, file) for file in step.inputFiles())
+
+
 def test_a_marker_is_published_once(spark, tmp_path):
     folders.publish_text(spark, f"{tmp_path}/marker", "é")
     with pytest.raises(FileExistsError):

@@ -2,22 +2,17 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import once
-from rosterflow.functions.json_text import (
-    distinct_members,
-    json_members,
-    member_values,
-    tagged_kind,
-    tagged_members,
-    tagged_name,
-)
+from rosterflow.functions.json_text import distinct_members, json_members, tagged_kind, tagged_members, tagged_name
 from rosterflow.functions.records import names_where
 from rosterflow.operators.partitioning import use_all_cores
+from rosterflow.schemas import text_schema
 
 VALUE_KINDS = ("array", "boolean", "number", "object", "string")
 
@@ -59,24 +54,31 @@ def column_name(attribute: str) -> str:
     return f"{readable}__{hashlib.sha256(attribute.encode()).hexdigest()[:16]}"
 
 
-def attribute_columns(decoded: DataFrame, max_columns: int) -> dict[str, str]:
+def attribute_columns(decoded: DataFrame, max_columns: int | None = None) -> dict[str, str]:
     """The attributes found in ``decode_items``, by column name. It is an error if a table cannot have that many."""
     names = decoded.select(F.explode("members.names").alias("name")).where(F.col("name") != "id").distinct()
-    attributes = [row.name for row in names.orderBy("name").take(max_columns + 1)]
-    if len(attributes) > max_columns:
-        raise ValueError(f"the records hold more than {max_columns} different attributes")
+    attributes = sorted(row.name for row in (names.take(max_columns) if max_columns else names.collect()))
+    if len(attributes) == max_columns:
+        raise ValueError(f"the records hold more different attributes than fit a table of {max_columns} columns")
     return {column_name(attribute): attribute for attribute in attributes}
 
 
 def to_wide_rows(decoded: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per readable item, with a text column per attribute."""
-    values = member_values(F.col("members"), columns.values())
-    cells = [values[attribute].alias(column) for column, attribute in columns.items()]
-    return decoded.dropna(subset="members").select("id", *cells)
+    """One row per readable item, with a text column per attribute.
+
+    The JSON decoder puts each member straight into its column, so an item is not searched once for every column.
+    """
+    readable = decoded.dropna(subset="members")
+    if not columns:
+        return readable.select("id")
+    as_texts = F.to_json(F.map_from_entries(distinct_members(F.col("members"))))
+    cells = F.from_json(as_texts, text_schema(columns.values()), {"columnNameOfCorruptRecord": uuid.uuid4().hex})
+    return readable.select("id", F.inline(F.array(cells.cast(text_schema(columns)))))
 
 
 def to_cells(wide_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``(id, attribute, cell_value)`` for each non-null cell. A column not among ``columns`` stands for itself."""
     names = [name for name in wide_rows.columns if name != "id"]
-    cells = F.map_from_arrays(F.lit([columns.get(name, name) for name in names]), F.array(*names))
-    return wide_rows.select("id", F.explode(cells).alias("attribute", "cell_value")).dropna(subset="cell_value")
+    attributes = F.lit([columns.get(name, name) for name in names])
+    cells = F.zip_with(attributes, F.array(*names), lambda name, value: F.when(value.isNotNull(), F.struct(name, value)))
+    return wide_rows.select("id", F.inline(F.array_compact(cells)).alias("attribute", "cell_value"))

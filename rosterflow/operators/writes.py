@@ -4,6 +4,8 @@ Writes apply per ``id`` in order of ``written_at`` and ``write_id``. A ``put`` s
 non-null fields and creates a missing record, and a ``delete`` removes the record. Any other ``write_kind`` is ignored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,36 +29,29 @@ def net_writes(writes: DataFrame) -> DataFrame:
     Each field comes from the last write that sets it. That is a plain aggregate: it shrinks a hot id before the
     shuffle, is not changed by copies or by the order of arrival, and works on a stream as well.
     """
-    kind, moment = F.col("write_kind"), F.struct(*WRITE_ORDER)
+    effect = net_effect("write_kind", F.struct(*WRITE_ORDER), CUSTOMER_FIELDS)
+    return _known(writes).groupBy("id").agg(*effect, F.max("written_at").alias("last_written_at"))
+
+
+def net_effect(kind_column: str, moment: Column, fields: Sequence[str]) -> list[Column]:
+    """Aggregates for the kind and the fields of the one write that does what a record's writes do in turn."""
+    kind = F.col(kind_column)
     is_update, has_values = kind == UPDATE, kind != DELETE
     net_kind = F.when(F.max_by(kind, moment) == DELETE, DELETE).when(F.bool_and(is_update), UPDATE).otherwise(PUT)
-    whole_write_moment = F.when(~is_update, moment)
-    fields = [
-        F.max_by(F.when(has_values, F.col(field)), F.nvl2(field, moment, whole_write_moment)).alias(field)
-        for field in CUSTOMER_FIELDS
-    ]
-    per_id = _known(writes).groupBy("id")
-    return per_id.agg(net_kind.alias("write_kind"), *fields, F.max("written_at").alias("last_written_at"))
 
+    def last_set(value: Column) -> Column:
+        return F.max_by(F.when(has_values, value), F.when(value.isNotNull() | ~is_update, moment))
 
-def complete_updates(writes: DataFrame, records: DataFrame) -> DataFrame:
-    """Turn one write per id into whole records, with ``is_deleted`` in place of ``write_kind``.
+    return [net_kind.alias(kind_column), *[last_set(F.col(f"`{field}`")).alias(field) for field in fields]]
 
-    An update takes the values that it leaves alone from ``records``. Those are first narrowed to the updated ids, so
-    a few updates do not shuffle a large table.
-    """
-    is_update = F.col("write_kind") == UPDATE
-    shared = [name for name in records.columns if name != "id" and name in writes.columns]
-    concerned = records.join(writes.where(is_update).select("id"), "id", "left_semi")
-    earlier = concerned.withColumnsRenamed({name: f"_earlier_{name}" for name in shared})
-    updated = (
-        writes.where(is_update)
-        .join(earlier, "id", "left")
-        .withColumns({name: F.coalesce(name, f"_earlier_{name}") for name in shared})
-        .drop(*[f"_earlier_{name}" for name in shared])
-    )
-    whole = writes.where(~is_update).unionByName(updated, allowMissingColumns=True)
-    return whole.withColumn("is_deleted", F.col("write_kind") == DELETE).drop("write_kind")
+
+def records_at(records: DataFrame, writes: DataFrame, moment: Column) -> DataFrame:
+    """The records once the writes up to and including a moment are applied. No history is built for it."""
+    changes = net_writes(writes.where(F.col("written_at") <= moment))
+    both = records.join(changes.select("id", "write_kind", F.struct(*CUSTOMER_FIELDS).alias("new")), "id", "full")
+    kind = F.coalesce("write_kind", F.lit(UPDATE))
+    values = [F.coalesce(f"new.{field}", F.when(kind == UPDATE, F.col(field))).alias(field) for field in CUSTOMER_FIELDS]
+    return both.where(kind != DELETE).select("id", *values)
 
 
 def record_history(records: DataFrame, writes: DataFrame) -> DataFrame:

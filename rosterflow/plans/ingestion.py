@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import email_key
 from rosterflow.functions.ids import derived_id, random_id
+from rosterflow.functions.records import fingerprint
 from rosterflow.operators.keys import latest_per_key
 from rosterflow.operators.requests import accepted, acknowledge, parse_requests, rejected, status_code
 from rosterflow.operators.skew import lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
-from rosterflow.scratch import cached, materialize
+from rosterflow.scratch import materialize, workspace
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
 from rosterflow.sources.parquet import write_snapshot
 
@@ -22,17 +23,19 @@ def validate(requests: DataFrame, quarantine_folder: str) -> DataFrame:
 
 
 def ingest(requests: DataFrame, table_path: str, quarantine_path: str, stamp: BatchStamp | None = None) -> DataFrame:
-    """Store each accepted request as a new record with a random id, and return the records with their acknowledgements.
+    """Store each accepted request as a random id and the customer fields, and return these with their acknowledgements.
 
-    ``requests`` needs a ``body``; a ``request_id`` is kept with the record if there is one. The acknowledgements are
-    made from the stored rows, so they cannot name another id.
+    ``requests`` needs a ``body``, and a ``request_id`` stays with the acknowledgement. The ids are written down before
+    they are used, so no acknowledgement can name another one. A stamped batch may have been stored by an earlier call,
+    and is therefore acknowledged from the table's columns alone.
     """
     spark = requests.sparkSession
     origin = [name for name in requests.columns if name == "request_id"]
-    with cached(parse_requests(requests.select(*origin, "body"))) as parsed:
-        KeyedTable(spark, quarantine_path, key=origin).append(rejected(parsed), stamp)
-        records = accepted(parsed).select(*origin, random_id().alias("id"), *CUSTOMER_FIELDS)
-        return acknowledge(KeyedTable(spark, table_path).append(records, stamp))
+    parsed = materialize(parse_requests(requests.select(*origin, "body")).withColumn("id", random_id()))
+    KeyedTable(spark, quarantine_path, key=origin).append(rejected(parsed).drop("id"), stamp)
+    records = accepted(parsed).select(*origin, "id", *CUSTOMER_FIELDS)
+    stored = KeyedTable(spark, table_path).append(records.drop(*origin), stamp)
+    return acknowledge(stored if stamp else records)
 
 
 def ingest_replayable(requests: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -43,7 +46,8 @@ def ingest_replayable(requests: DataFrame, table_path: str, quarantine_path: str
     table, quarantine = (KeyedTable(requests.sparkSession, path) for path in (table_path, quarantine_path))
     distinct = requests.select("request_id", "body").distinct()
     identified = distinct.select(derived_id(F.col("request_id")).alias("id"), "*")
-    with cached(parse_requests(quarantine.unknown(table.unknown(identified)))) as parsed:
+    with workspace(requests.sparkSession) as save:
+        parsed = save(parse_requests(quarantine.unknown(table.unknown(identified))))
         quarantine.append(rejected(parsed))
         table.append(accepted(parsed))
 
@@ -55,15 +59,17 @@ def merge_by_email(requests: DataFrame, table_path: str, quarantine_path: str) -
     record) and the winning ``request_id`` (null for an untouched one).
     """
     spark = requests.sparkSession
-    table = KeyedTable(spark, table_path)
+    table, quarantine = KeyedTable(spark, table_path), KeyedTable(spark, quarantine_path, key=["request_id"])
     match_key = email_key(F.col("email")).alias("match_key")
-    with cached(parse_requests(requests.select("request_id", "received_at", "body"), require_email=True)) as parsed:
-        KeyedTable(spark, quarantine_path, key=["request_id"]).put(rejected(parsed).distinct())
+    with workspace(spark) as save:
+        parsed = save(parse_requests(requests.select("request_id", "received_at", "body"), require_email=True))
+        quarantine.append(quarantine.unknown(rejected(parsed).distinct()))
         latest = latest_per_key(accepted(parsed).select(match_key, "*"), ["match_key"], ["received_at", "request_id"])
         winners = materialize(latest.withColumn("new_id", random_id()))
 
-    known = table.read().select("id", match_key).where(F.isnotnull("match_key"))
-    updated = lookup(known, winners, ["match_key"])
+    content = fingerprint(CUSTOMER_FIELDS)
+    known = table.read().select("id", match_key, content.alias("stored_content")).where(F.isnotnull("match_key"))
+    updated = lookup(known, winners, ["match_key"]).where(F.col("stored_content") != content)
     created = winners.join(known.select("match_key").distinct(), "match_key", "left_anti")
     table.put(updated.select("id", *CUSTOMER_FIELDS).union(created.select("new_id", *CUSTOMER_FIELDS)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.identity import collapse_copies, removed_copies
-from rosterflow.operators.writes import complete_updates, last_puts, net_writes, record_history
+from rosterflow.operators.writes import last_puts, net_writes, record_history
 from rosterflow.scratch import materialize
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import write_snapshot
@@ -19,8 +19,7 @@ def put_records(writes: DataFrame, table_path: str) -> DataFrame:
 def apply_writes(writes: DataFrame, table_path: str) -> DataFrame:
     """Bring the table up to date with a log of puts, updates and deletes, and return it afterwards."""
     table = KeyedTable(writes.sparkSession, table_path)
-    changes = materialize(net_writes(writes).drop("last_written_at"))
-    table.put(complete_updates(changes, table.read()), deleted="is_deleted")
+    table.apply(net_writes(writes).drop("last_written_at"))
     return table.read()
 
 

@@ -1,16 +1,16 @@
 """Throwaway tables and warehouses for the queries to write to, so that no query changes anything real."""
 
-import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 from rosterflow.scratch import scratch_path
-from rosterflow.sources.jdbc import embedded_warehouse
+from rosterflow.sources.jdbc import JdbcWarehouse, embedded_warehouse
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_table
-from rosterflow.sources.warehouse import LakeWarehouse, Warehouse
+from rosterflow.sources.warehouse import CUSTOMERS, LakeWarehouse, Warehouse
 
-MAX_EMBEDDED_ROWS = 100_000
+JDBC_URL_SETTING = "spark.rosterflow.jdbcUrl"
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> KeyedTable:
@@ -25,7 +25,11 @@ def scratch_lake(spark: SparkSession) -> Warehouse:
     return LakeWarehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def scratch_database(spark: SparkSession, expected_rows: int) -> Warehouse:
-    """An empty embedded database; or the lake, if the rows are too many for one process or Spark runs in several."""
-    is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    return embedded_warehouse(spark) if is_one_process and expected_rows <= MAX_EMBEDDED_ROWS else scratch_lake(spark)
+def scratch_database(spark: SparkSession) -> tuple[JdbcWarehouse, str]:
+    """A relational warehouse, and the name of a customer table that it does not have yet.
+
+    It is the database that ``JDBC_URL_SETTING`` names, where the table stays behind, or else a new embedded one.
+    """
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return JdbcWarehouse(spark, url), f"{CUSTOMERS}_{uuid.uuid4().hex[:12]}"
+    return embedded_warehouse(spark), CUSTOMERS

@@ -3,23 +3,25 @@
 import itertools
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow import folders
-from rosterflow.operators.keys import latest_per_key, without_keys
+from rosterflow.operators.keys import join_on, without_keys
+from rosterflow.operators.writes import DELETE, PUT, UPDATE, net_effect
 
-# A put that follows this many others is folded with them into one folder, which keeps reads short.
+# This many folders of changes are folded into one, provided that none is larger than the others together.
 MAX_PUT_FOLDERS = 16
 
-_ROWS, _PUTS = "rows", "puts"
-_DELETED = "_deleted"
+# What a folder holds: plain rows, puts and deletes, or also updates.
+_ROWS, _PUTS, _WRITES = "rows", "puts", "writes"
+# The number of the commit that wrote a row, which its folder's name gives, and the kind of a change.
+_TURN, _KIND = "_turn", "_kind"
 
 
 class BatchStamp(NamedTuple):
@@ -33,7 +35,7 @@ class BatchStamp(NamedTuple):
 class _Version:
     key: list[str]
     number: int = 0
-    parts: list[str] = field(default_factory=list)
+    parts: dict[str, int] = field(default_factory=dict)
     columns: list[dict] = field(default_factory=list)
     last_batches: dict[str, dict] = field(default_factory=dict)
 
@@ -47,15 +49,15 @@ class _Version:
 
 
 def _kind(part: str) -> str:
-    return part.partition("-")[0]
+    return part.rpartition("=")[2].partition("-")[0]
 
 
 class KeyedTable:
     """A table in which each change is a new Parquet folder that takes effect when a small version file lists it.
 
     A change therefore costs what it holds rather than what the table holds, and a job that stops midway leaves the
-    earlier table whole. Reads join the puts onto the earlier rows until ``compact`` rewrites them as one folder.
-    Nothing is ever removed. One job may write at a time.
+    earlier table whole. Reads resolve all changes at once, however many commits made them, until ``compact`` rewrites
+    the table as one folder. Nothing is ever removed. One job may write at a time.
 
     ``key`` applies when the table is created. An existing table keeps the key it was created with.
     """
@@ -63,7 +65,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("id",)):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._key_if_new = list(key)
+        self._latest = _Version(list(key))
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
@@ -85,88 +87,134 @@ class KeyedTable:
         """
         version = self._version()
         if version.holds(stamp):
-            return self._scan([version.last_batches[stamp.writer]["part"]], rows.schema)
+            return self._read_part(version.last_batches[stamp.writer]["part"], rows.schema)
         schema = _widened(version.schema, rows.schema)
-        part = self._write(_ROWS, rows)
-        self._commit(version, [*version.parts, part], schema, stamp)
-        return self._scan([part], rows.schema)
+        part = self._write(version, _ROWS, rows)
+        self._commit(version, version.parts, part, schema, stamp)
+        return self._read_part(part, rows.schema)
 
     def put(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Store one row per key, in place of any record with that key.
 
         ``deleted`` names a boolean column, not stored itself, that marks the keys to remove.
         """
-        version = self._version()
-        puts = rows.withColumnRenamed(deleted, _DELETED) if deleted else rows.withColumn(_DELETED, F.lit(False))
-        schema = _widened(version.schema, puts.drop(_DELETED).schema)
-        kept = version.parts
-        recent = list(itertools.takewhile(lambda part: _kind(part) == _PUTS, reversed(kept)))
-        if len(recent) >= MAX_PUT_FOLDERS:
-            kept = kept[: -len(recent)]
-            puts = _last_puts([*(self._scan_puts(part, version) for part in reversed(recent)), puts], version.key)
-        self._commit(version, [*kept, self._write(_PUTS, puts)], schema)
+        puts = rows.withColumn(_KIND, F.when(F.col(deleted), DELETE).otherwise(PUT) if deleted else F.lit(PUT))
+        self._change(_PUTS, puts.drop(deleted) if deleted else puts)
+
+    def apply(self, writes: DataFrame) -> None:
+        """Store one write per key without reading the table. A ``write_kind`` that is no update or delete is a put.
+
+        An update sets its non-null values, and creates a record that is missing.
+        """
+        self._change(_WRITES, writes.withColumnRenamed("write_kind", _KIND))
 
     def replace(self, rows: DataFrame, stamp: BatchStamp | None = None, expected_count: int | None = None) -> None:
         """Make ``rows`` the whole table, unless the number written differs from ``expected_count``."""
         version = self._version()
         if version.holds(stamp):
             return
-        part = self._write(_ROWS, rows)
-        if expected_count is not None and (count := self._scan([part], rows.schema).count()) != expected_count:
+        part = self._write(version, _ROWS, rows)
+        if expected_count is not None and (count := self._read_part(part, rows.schema).count()) != expected_count:
             raise RuntimeError(f"wrote {count} rows instead of {expected_count}; {self.path} is unchanged")
-        self._commit(version, [part], rows.schema, stamp)
+        self._commit(version, {}, part, rows.schema, stamp)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after which reads are plain scans. Fails if another job commits first."""
         version = self._version()
-        self._commit(version, [self._write(_ROWS, self._records(version))], version.schema)
+        self._commit(version, {}, self._write(version, _ROWS, self._records(version)), version.schema)
 
     def live_folders(self) -> list[str]:
         """The data folders in use. Any other one can be expired once no job reads an older version."""
         return [f"{self.path}/{part}" for part in self._version().parts]
 
     def _version(self) -> _Version:
-        newest = folders.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return _Version(**json.loads(folders.read_text(self.spark, newest))) if newest else _Version(self._key_if_new)
+        """Versions are listed once. After that it is enough to look for the next number."""
+        path = None if self._latest.number else folders.last_match(self.spark, f"{self.path}/_versions/*.json")
+        while path or folders.exists(self.spark, path := self._version_path(self._latest.number + 1)):
+            self._latest, path = _Version(**json.loads(folders.read_text(self.spark, path))), None
+        return self._latest
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _change(self, kind: str, changes: DataFrame) -> None:
+        version = self._version()
+        schema = _widened(version.schema, changes.drop(_KIND).schema)
+        version = self._commit(version, version.parts, self._write(version, kind, changes), schema)
+        if foldable := _foldable(version.parts):
+            folded = self._net_changes(foldable, version).select(*_columns(schema.names), _KIND)
+            part = self._write(version, _WRITES if _WRITES in map(_kind, foldable) else _PUTS, folded)
+            self._commit(version, dict(list(version.parts.items())[: -len(foldable)]), part, schema)
 
     def _records(self, version: _Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"there is no keyed table at {self.path}")
-        records = None
-        for kind, parts in itertools.groupby(version.parts, _kind):
-            if kind == _PUTS:
-                puts = _last_puts([self._scan_puts(part, version) for part in parts], version.key)
-                added = puts.where(~F.col(_DELETED)).drop(_DELETED)
-                records = None if records is None else without_keys(records, puts, version.key)
-            else:
-                added = self._scan(parts, version.schema)
-            records = added if records is None else records.unionByName(added)
-        return records.select(*[f"`{name}`" for name in version.schema.names])
-
-    def _write(self, kind: str, rows: DataFrame) -> str:
-        part = f"{kind}-{uuid.uuid4().hex}"
+        columns, key = _columns(version.schema.names), version.key
+        row_parts = [part for part in version.parts if _kind(part) == _ROWS]
+        change_parts = [part for part in version.parts if _kind(part) != _ROWS]
+        if not change_parts:
+            return self._scan(row_parts, version.schema).select(*columns)
+        changes = self._net_changes(change_parts, version)
+        added = changes.where(F.col(_KIND) != DELETE)
+        if not row_parts:
+            return added.select(*columns)
+
+        last_change = F.struct(_TURN, "_replaced_at", *columns).alias("_change")
+        change = F.col("_change")
+        rows = join_on(self._scan(row_parts, version.schema), changes.select(*key, last_change), key, "left")
+        rows = rows.where(F.col(_TURN) > F.zeroifnull(change["_replaced_at"]))
+        if _WRITES in map(_kind, change_parts):
+            is_updated = change[_TURN] > F.col(_TURN)
+            added = without_keys(added, rows.where(is_updated), key)
+            new_values = {name: F.when(is_updated, change[name]) for name in version.schema.names if name not in key}
+            rows = rows.withColumns({name: F.coalesce(value, f"`{name}`") for name, value in new_values.items()})
+        return rows.select(*columns).union(added.select(*columns))
+
+    def _net_changes(self, parts: Sequence[str], version: _Version) -> DataFrame:
+        """One change per key, with the last turn in which it was changed, and in which it was put or deleted."""
+        changes = self._scan(parts, version.schema.add(_KIND, "string"))
+        replaced_at = F.when(F.col(_KIND) != UPDATE, F.col(_TURN))
+        if len(parts) == 1:
+            return changes.withColumn("_replaced_at", replaced_at)
+        values = [name for name in version.schema.names if name not in version.key]
+        turns = F.max(_TURN).alias(_TURN), F.max(replaced_at).alias("_replaced_at")
+        return changes.groupBy(*version.key).agg(*net_effect(_KIND, F.col(_TURN), values), *turns)
+
+    def _write(self, base: _Version, kind: str, rows: DataFrame) -> str:
+        part = f"{_TURN}={base.number + 1}/_part={kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")
         return part
 
-    def _commit(self, base: _Version, parts: list[str], schema: StructType, stamp: BatchStamp | None = None) -> None:
-        stamped = {stamp.writer: {"batch_no": stamp.batch_no, "part": parts[-1]}} if stamp else {}
+    def _commit(
+        self, base: _Version, kept: dict[str, int], part: str, schema: StructType, stamp: BatchStamp | None = None
+    ) -> _Version:
+        parts = kept | {part: folders.total_bytes(self.spark, f"{self.path}/{part}")}
+        stamped = {stamp.writer: {"batch_no": stamp.batch_no, "part": part}} if stamp else {}
         version = _Version(base.key, base.number + 1, parts, schema.jsonValue()["fields"], base.last_batches | stamped)
-        path = f"{self.path}/_versions/{version.number:012d}.json"
-        folders.publish_text(self.spark, path, json.dumps(asdict(version)))
+        folders.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
+        self._latest = version
+        return version
+
+    def _read_part(self, part: str, schema: StructType) -> DataFrame:
+        return self._scan([part], schema).drop(_TURN)
+
+    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(_TURN, "long").add("_part", "string"))
+        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{part}" for part in parts]).drop("_part")
 
-    def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in parts])
 
-    def _scan_puts(self, part: str, version: _Version) -> DataFrame:
-        return self._scan([part], version.schema.add(_DELETED, "boolean"))
+def _columns(names: Sequence[str]) -> list[Column]:
+    return [F.col(f"`{name}`") for name in names]
 
 
-def _last_puts(oldest_first: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(oldest_first) == 1:
-        return oldest_first[0]
-    numbered = [puts.withColumn("_turn", F.lit(turn)) for turn, puts in enumerate(oldest_first)]
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
-    return latest_per_key(combined, key, ["_turn"]).drop("_turn")
+def _foldable(sizes: dict[str, int]) -> list[str]:
+    """The latest folders of changes, if they are due to be folded. A row is rewritten only to double its folder."""
+    latest = list(itertools.takewhile(lambda part: _kind(part) != _ROWS, reversed(sizes)))
+    while len(latest) >= MAX_PUT_FOLDERS:
+        if 2 * max(map(sizes.get, latest)) <= sum(map(sizes.get, latest)):
+            return latest
+        latest.pop()
+    return []
 
 
 def _widened(known: StructType, incoming: StructType) -> StructType:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +46,11 @@ def write_snapshot_in_turns(portions: Sequence[DataFrame], folder: str) -> DataF
     return last.sparkSession.read.schema(last.schema).parquet(snapshot)
 
 
+def folder_of(snapshot: DataFrame) -> str:
+    """The subfolder that a snapshot is read from. Even an empty snapshot has one file."""
+    return unquote(snapshot.inputFiles()[0]).rpartition("/")[0]
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete snapshot in the folder."""
     marker = last_match(spark, f"{folder}/*/_SUCCESS")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.functions.ids import content_id
-from rosterflow.operators.requests import ACCEPTED, parse_requests
+from rosterflow.functions.ids import content_id, random_id
+from rosterflow.operators.requests import accepted, parse_requests, rejected
 from rosterflow.plans.ingestion import ingest
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.scratch import cached
@@ -14,9 +14,15 @@ from rosterflow.streaming.runner import Feed
 
 
 def ingest_continuously(spark: SparkSession, feed: Feed, table_path: str, quarantine_path: str) -> StreamingQuery:
-    """Store every accepted request as a new record with a random id. The job keeps no state."""
-    requests = feed.read_log(spark, "api_requests").select("request_id", "body")
-    return feed.start(requests, lambda batch, stamp: ingest(batch, table_path, quarantine_path, stamp))
+    """Store every accepted request as a new record with a random id and its ``request_id``. It keeps no state."""
+    table, quarantine = KeyedTable(spark, table_path), KeyedTable(spark, quarantine_path, key=["request_id"])
+
+    def store(batch: DataFrame, stamp: BatchStamp) -> None:
+        with cached(parse_requests(batch)) as parsed:
+            quarantine.append(rejected(parsed), stamp)
+            table.append(accepted(parsed).select("request_id", random_id().alias("id"), *CUSTOMER_FIELDS), stamp)
+
+    return feed.start(feed.read_log(spark, "api_requests").select("request_id", "body"), store)
 
 
 def ingest_each_customer_once(spark: SparkSession, feed: Feed, table_path: str, quarantine_path: str) -> StreamingQuery:
@@ -27,14 +33,14 @@ def ingest_each_customer_once(spark: SparkSession, feed: Feed, table_path: str,
     """
     table, quarantine = KeyedTable(spark, table_path), KeyedTable(spark, quarantine_path, key=["request_id"])
     parsed = parse_requests(feed.read_log(spark, "api_requests").select("request_id", "received_at", "body"))
-    # Rejected requests pass through the same aggregate, each as its own group, so that bodies are decoded only once.
-    reject = F.when(F.col("verdict") != ACCEPTED, F.struct("request_id", "body", "verdict")).alias("reject")
-    firsts = parsed.groupBy(*CUSTOMER_FIELDS, reject).agg(F.min("received_at").alias("first_received_at"))
+    firsts = accepted(parsed).groupBy(*CUSTOMER_FIELDS).agg(F.min("received_at").alias("first_received_at"))
+    # Rejected requests bypass the aggregate, so their bodies never enter its state.
+    rejects = rejected(parsed).select(F.struct("request_id", "body", "verdict").alias("reject"))
 
     def store(batch: DataFrame, _: BatchStamp) -> None:
         with cached(batch):
             customers = batch.where(F.isnull("reject")).drop("reject")
             table.put(customers.select(content_id(CUSTOMER_FIELDS).alias("id"), "*"))
-            quarantine.put(batch.where(F.isnotnull("reject")).select("reject.*"))
+            quarantine.put(batch.where(F.isnotnull("reject")).select("reject.*").distinct())
 
-    return feed.start(firsts, store)
+    return feed.start(firsts.unionByName(rejects, allowMissingColumns=True), store)

@@ -1,10 +1,11 @@
 """Keeping a warehouse table in step with the keyed table's stream of writes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.writes import net_writes
-from rosterflow.sources.parquet import write_snapshot
+from rosterflow.sources.keyed_table import BatchStamp
+from rosterflow.sources.parquet import folder_of, write_snapshot
 from rosterflow.sources.warehouse import CUSTOMERS, Warehouse
 from rosterflow.streaming.runner import Feed
 
@@ -17,5 +18,9 @@ def sync_warehouse(
     The state holds one net write per id, with the time at which each field was last set. So a late write sets only the
     fields that nothing newer has touched, and applying a batch twice changes nothing.
     """
-    changes = net_writes(feed.read_log(spark, "store_writes"))
-    return feed.start(changes, lambda batch, _: warehouse.apply(table, write_snapshot(batch, staging_folder)))
+
+    def apply_batch(batch: DataFrame, _: BatchStamp) -> None:
+        staged = write_snapshot(batch, staging_folder)
+        warehouse.apply(table, staged, folder_of(staged))
+
+    return feed.start(net_writes(feed.read_log(spark, "store_writes")), apply_batch)

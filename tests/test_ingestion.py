@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators.requests import accepted, parse_requests
-from rosterflow.operators.writes import record_history, records_as_of
+from rosterflow.operators.writes import record_history, records_as_of, records_at
 from rosterflow.plans import ingestion, store
 from rosterflow.queries import ingestion_sql
 from rosterflow.queries.ingestion import assign_uuid, ingest_upsert_by_email, materialize_once
@@ -34,11 +34,11 @@ def test_every_request_is_stored_or_quarantined(spark, data_dir, tmp_path):
     responses = ingestion.ingest(requests, f"{tmp_path}/table", f"{tmp_path}/quarantine")
     records, rejects = (KeyedTable(spark, f"{tmp_path}/{name}").read() for name in ("table", "quarantine"))
 
-    assert_matches_sql(records.drop("id"), ingestion_sql.REQUESTED_CUSTOMERS, data_dir)
+    assert_matches_sql(responses.select("request_id", *CUSTOMER_FIELDS), ingestion_sql.REQUESTED_CUSTOMERS, data_dir)
     assert_random_ids(records)
-    acknowledged = [(row.request_id, *json.loads(row.response_body)["item"].values()) for row in responses.collect()]
-    assert bag(acknowledged) == bag(records)
-    not_stored = requests.join(records, "request_id", "left_anti")
+    acknowledged = [json.loads(row.response_body)["item"].values() for row in responses.collect()]
+    assert bag(acknowledged) == bag(records) == bag(responses.select("id", *CUSTOMER_FIELDS))
+    not_stored = requests.join(responses, "request_id", "left_anti")
     assert bag(rejects.select("request_id", "body")) == bag(not_stored.select("request_id", "body"))
 
 
@@ -82,6 +82,7 @@ def test_merging_by_email_twice_changes_nothing(spark, data_dir, tmp_path):
 
     ingestion.merge_by_email(requests, customers.path, quarantine.path)
     assert (bag(customers.read()), bag(quarantine.read())) == (records, rejects)
+    assert spark.read.parquet(customers.live_folders()[-1]).isEmpty()
 
 
 @pytest.mark.usefixtures("as_at_scale")
@@ -117,6 +118,9 @@ def test_history_and_reads_at_a_point_in_time(spark):
     moments = [F.to_timestamp_ntz(F.lit(str(day))) for day in days]
     versions = [[row.version_no for row in records_as_of(history, moment).collect()] for moment in moments]
     assert versions == [[1], [1], [2], [], [3], [3]]
+    states = [records_at(records, writes, moment).select("city", "state") for moment in moments[1:5]]
+    assert [state.collect() for state in states] == [[("A", "S")], [("", "S")], [], [(None, None)]]
+    assert "Window" not in physical_plan(states[0])
 
 
 def test_removing_copies_maps_each_removed_id(spark, tmp_path):

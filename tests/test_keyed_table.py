@@ -29,11 +29,19 @@ def test_any_mix_of_changes_matches_a_dictionary(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PUT_FOLDERS", 3)
     rng, expected = random.Random(6), {}
     keys = [None, "", "a", "A", "a ", *"bcdefgh"]
-    for turn, change in enumerate("APPPPPAPAAPPPP"):
+    for turn, change in enumerate("APPPPPAPAAPPPPAWWWWAWPAW"):
         if change == "A":
             fresh = [(key, turn) for key in rng.sample(keys, 4) if key not in expected]
             table.append(spark.createDataFrame(fresh, SCHEMA).coalesce(1))
             expected.update(fresh)
+        elif change == "W":
+            kinds = ["put", "update", "update", "delete"]
+            writes = [(key, rng.choice([turn, None]), rng.choice(kinds)) for key in rng.sample(keys, 7)]
+            table.apply(spark.createDataFrame(writes, f"{SCHEMA}, write_kind string").coalesce(1))
+            for key, value, kind in writes:
+                earlier = expected.pop(key, None)
+                if kind != "delete":
+                    expected[key] = earlier if kind == "update" and value is None else value
         else:
             puts = [(key, turn, rng.random() < 0.4) for key in rng.sample(keys, 4)]
             table.put(spark.createDataFrame(puts, f"{SCHEMA}, gone boolean").coalesce(1), deleted="gone")
@@ -47,6 +55,30 @@ def test_any_mix_of_changes_matches_a_dictionary(spark, table, monkeypatch):
     assert "Join" not in physical_plan(table.read())
 
 
+def numbered(spark, start, end):
+    return spark.range(start, end, numPartitions=1).selectExpr("md5(string(id)) AS id", "int(id) AS value")
+
+
+def test_small_puts_are_folded_without_rewriting_a_large_one(spark, table):
+    table.put(numbered(spark, 0, 20_000))
+    (large,) = table.live_folders()
+    for number in range(19_980, 20_020):
+        table.put(numbered(spark, number, number + 1))
+    assert table.live_folders()[0] == large and len(table.live_folders()) <= keyed_table.MAX_PUT_FOLDERS
+    assert table.read().count() == 20_020
+
+
+def test_joins_do_not_grow_with_commits_and_no_write_reads_the_table(spark, table, monkeypatch):
+    joins = []
+    for number in range(5):
+        with monkeypatch.context() as patch:
+            patch.setattr(table, "_records", None)
+            table.append(numbered(spark, number, number + 1))
+            table.apply(numbered(spark, 0, 1).withColumn("write_kind", F.lit("update")))
+        joins.append(physical_plan(table.read()).count("Join"))
+    assert len(set(joins)) == 1 and table.read().count() == 5
+
+
 def test_a_scan_has_every_column_that_any_record_brought(spark, table):
     table.append(spark.createDataFrame([("a", 1)], SCHEMA))
     table.put(spark.createDataFrame([("x", "b")], "`utm.source` string, id string"))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from rosterflow.operators.attributes import column_name
 from rosterflow.operators.warehouse_reports import current_customers, estimate_distinct_emails
 from rosterflow.plans import end_to_end, loading
 from rosterflow.queries import warehouse_sql
+from rosterflow.queries.targets import JDBC_URL_SETTING, scratch_database
+from rosterflow.queries.warehouse import jdbc_load
 from rosterflow.schemas import CUSTOMER_FIELDS
+from rosterflow.session import temporary_settings
 from rosterflow.sources.csv_folder import read_csv
 from rosterflow.sources.jdbc import JdbcWarehouse, embedded_warehouse
-from rosterflow.sources.parquet import read_snapshot, read_table
+from rosterflow.sources.parquet import folder_of, read_snapshot, read_table, write_snapshot
 from rosterflow.sources.warehouse import CUSTOMERS
 from tests.fake_endpoint import FakeEndpoint
-from tests.support import assert_matches_sql, assert_random_ids, bag, table
+from tests.support import assert_matches_sql, assert_random_ids, bag, physical_plan, table
 
 
 @pytest.fixture
@@ -91,7 +95,8 @@ def test_every_attribute_gets_a_column(spark, warehouse, awkward_dir, tmp_path):
 
 
 def test_more_attributes_than_columns_is_an_error(spark, warehouse, tmp_path):
-    items = table(spark, "store_export", [("a", json.dumps(dict.fromkeys(range(warehouse.max_columns + 1))))])
+    warehouse.max_columns = 5
+    items = table(spark, "store_export", [("a", json.dumps(dict.fromkeys(range(warehouse.max_columns))))])
     with pytest.raises(ValueError, match="different attributes"):
         loading.load_discovering_columns(items, f"{tmp_path}/staging", f"{tmp_path}/quarantine", warehouse)
 
@@ -113,11 +118,49 @@ def test_an_upload_that_a_rerun_task_doubled_never_reaches_the_table(spark, stor
         assert not warehouse.exists(CUSTOMERS)
 
 
-def test_a_bulk_copy_statement_is_given_the_rows_as_parquet(spark):
+def test_a_bulk_copy_statement_is_given_the_staged_folder(spark, tmp_path):
     # Derby cannot read Parquet, so this statement stores the folder's name in place of its one row.
     warehouse = JdbcWarehouse(spark, embedded_warehouse(spark).url, bulk_copy="INSERT INTO {table} VALUES '{folder}'")
-    warehouse.append(CUSTOMERS, spark.createDataFrame([("a",)], "id string"))
-    assert bag(spark.read.parquet(warehouse.read(CUSTOMERS).first().id)) == bag([("a",)])
+    loading.load_appending(spark.createDataFrame([("a",)], "id string"), str(tmp_path), warehouse)
+    (folder,) = warehouse.read(CUSTOMERS).first()
+    assert folder == folder_of(read_snapshot(spark, str(tmp_path))) and bag(spark.read.parquet(folder)) == bag([("a",)])
+
+
+def test_a_large_load_goes_through_jdbc_on_several_connections(spark, tmp_path):
+    records = spark.range(100_001).selectExpr("md5(string(id)) AS id", "string(id) AS zipcode")
+    records.write.parquet(f"{tmp_path}/stored_customers.parquet")
+    loaded = jdbc_load(spark, str(tmp_path)).select("id", "zipcode")
+    assert "JDBCRelation(customers) [numPartitions=4]" in physical_plan(loaded)
+    assert loaded.toArrow().sort_by("id").to_pydict() == records.toArrow().sort_by("id").to_pydict()
+
+
+def test_queries_use_the_database_that_is_set_and_a_cluster_needs_one(spark):
+    url = embedded_warehouse(spark).url
+    with temporary_settings(spark, {JDBC_URL_SETTING: url}):
+        warehouse, name = scratch_database(spark)
+    assert warehouse.url == url and name != CUSTOMERS
+    with pytest.raises(RuntimeError, match="JDBC URL"):
+        scratch_database(SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn")))
+
+
+def test_waiting_folders_are_loaded_once_and_a_failed_load_leaves_nothing(spark, stored, tmp_path, monkeypatch):
+    warehouse, insert = embedded_warehouse(spark), JdbcWarehouse._insert
+    first = write_snapshot(stored, str(tmp_path))
+    assert len(loading.load_waiting_folders(str(tmp_path), warehouse)) == 1
+    second = write_snapshot(stored.limit(3), str(tmp_path))
+    (tmp_path / "still being written").mkdir()
+
+    def insert_and_fail(*arguments):
+        insert(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(JdbcWarehouse, "_insert", insert_and_fail)
+        loading.load_waiting_folders(str(tmp_path), warehouse)
+    assert bag(warehouse.read(CUSTOMERS)) == bag(first)
+    assert [len(loading.load_waiting_folders(str(tmp_path), warehouse)) for _ in range(2)] == [1, 0]
+    assert bag(warehouse.read(CUSTOMERS)) == bag(first) + bag(second)
+    assert bag(warehouse.read(loading.ledger_of(CUSTOMERS)).drop("id")) == bag([(1, stored.count()), (2, 3)])
 
 
 def test_parallel_reads_return_each_row_once(spark, stored, sample_dir):

@@ -3,16 +3,19 @@
 A matcher's score only rises with each comparison key that two records share. So the pairs that it accepts on agreement
 alone are exactly those that share every key of some smallest sufficient set, called a rule. Grouping by each rule finds
 them all, with no list of candidate pairs to cap.
+
+The rules are fixed when the model is trained. Whether two records are linked then depends on those two alone.
 """
 
 import itertools
+import json
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.json_text import json_object
@@ -21,40 +24,53 @@ from rosterflow.operators.matching import KEY_FIELDS, MATCH_SCORE, Matcher, comp
 from rosterflow.operators.sampling import value_frequencies
 from rosterflow.scratch import materialize
 
-# How many strangers a rule may be expected to link to one record by coincidence.
-MAX_CHANCE_LINKS = 0.01
-# A value above both limits, such as a switchboard number, says nothing about who a record is.
-COMMON_VALUE_SHARE = 0.05
-COMMON_VALUE_RECORDS = 100
+# Nearly every rule needs one of these keys, and most records share them with nobody.
+_CONTACT_KEYS = ("email", "phone")
 
 Rule = tuple[str, ...]
 
 
-class KeyStatistics(NamedTuple):
-    """Per comparison key, the hashes of its common values and the chance that two records share any other value."""
+class Evidence(NamedTuple):
+    """What it takes to link two records.
+
+    They must reach ``min_score`` on keys that two strangers share with at most ``max_chance``. Labelled pairs hold few
+    coincidences but a large table holds many, so choose that chance well below one in the number of records to come.
+    A value that more than ``common_share`` of the training records and more than ``common_records`` of them hold, such
+    as a switchboard number, says nothing about who a record is. A chance and a share of 1 accept every match.
+    """
+
+    min_score: float = MATCH_SCORE
+    max_chance: float = 1e-6
+    common_share: float = 0.05
+    common_records: int = 100
+
+
+class LinkRules(NamedTuple):
+    """The rules of a matcher, and per comparison key the hashes of the values too common to count."""
 
-    record_count: int
+    rules: Sequence[Rule]
     common_values: Mapping[str, list[int]]
-    chances: Mapping[str, float]
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """Load what ``to_table`` gave."""
+        saved = json.loads(table.first().link_rules)
+        return cls([tuple(rule) for rule in saved["rules"]], saved["common_values"])
 
-def resolve_customers(records: DataFrame, matcher: Matcher, min_score: float = MATCH_SCORE) -> DataFrame:
-    """``(id, cluster_id, cluster_size)``, with records connected by chains of matches in one cluster.
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The rules as one row of JSON, which can be saved and read like any table."""
+        return spark.range(1, numPartitions=1).select(F.lit(json.dumps(self._asdict())).alias("link_rules"))
 
-    A blank field earns nothing here, so a sparse record cannot bridge namesakes.
-    """
-    keys = materialize(comparison_keys(records))
-    statistics = measure_keys(keys)
-    return cluster_by_rules(keys, matching_rules(matcher, statistics, min_score), statistics.common_values)
 
+def learn_link_rules(matcher: Matcher, records: DataFrame, evidence: Evidence = Evidence()) -> LinkRules:
+    """Turn a matcher into rules, going by how often the training records share each key.
 
-def measure_keys(keys: DataFrame) -> KeyStatistics:
-    """The statistics of ``comparison_keys``. By their share, a key has fewer than twenty common values to collect."""
-    count = keys.count()
-    frequency = F.col("frequency").cast("double")
-    is_common = frequency > max(COMMON_VALUE_SHARE * count, COMMON_VALUE_RECORDS)
+    A key has at most 1 / ``common_share`` common values to collect.
+    """
+    count, frequency = records.count(), F.col("frequency").cast("double")
+    is_common = frequency > max(evidence.common_share * count, evidence.common_records)
     measured = (
-        value_frequencies(keys, list(KEY_FIELDS))
+        value_frequencies(comparison_keys(records), list(KEY_FIELDS))
         .where(F.isnotnull("value"))
         .groupBy("field_name")
         .agg(
@@ -63,52 +79,58 @@ def measure_keys(keys: DataFrame) -> KeyStatistics:
         )
         .collect()
     )
-    chances = {key: sharing_pairs / count**2 for key, _, sharing_pairs in measured}
-    common_values = {key: hashes for key, hashes, _ in measured if hashes}
-    return KeyStatistics(count, common_values, dict.fromkeys(KEY_FIELDS, 0.0) | chances)
-
+    chances = dict.fromkeys(KEY_FIELDS, 0.0) | {key: sharing_pairs / count**2 for key, _, sharing_pairs in measured}
+    return LinkRules(matching_rules(matcher, chances, evidence), {key: hashes for key, hashes, _ in measured if hashes})
 
-def matching_rules(matcher: Matcher, statistics: KeyStatistics, min_score: float) -> list[Rule]:
-    """The smallest sets of keys that reach ``min_score`` and that strangers are unlikely to share.
 
-    Labelled pairs hold few coincidences, but a large table holds many: among a billion records, a first name and a zip
-    code prove nothing. The second condition asks for more agreement as the table grows.
-    """
-    record_count, _, chances = statistics
+def matching_rules(matcher: Matcher, chances: Mapping[str, float], evidence: Evidence = Evidence()) -> list[Rule]:
+    """The smallest sets of keys that are enough evidence, given the chance that two strangers share each key."""
 
     def implied(rule: Rule) -> set[str]:
         return {key for key, field in KEY_FIELDS.items() if key in rule or field in rule}
 
-    def chance_links(rule: Rule) -> float:
+    def chance(rule: Rule) -> float:
         """Keys of one field go together, so only the rarest of them counts."""
         rarest = {KEY_FIELDS[key]: chances[key] for key in sorted(rule, key=chances.get, reverse=True)}
-        return record_count * math.prod(rarest.values())
+        return math.prod(rarest.values())
 
     subsets = (rule for size in range(1, len(KEY_FIELDS) + 1) for rule in itertools.combinations(KEY_FIELDS, size))
     rules: list[Rule] = []
     for rule in sorted(subsets, key=lambda rule: len(implied(rule))):
-        is_sufficient = matcher.least_score(implied(rule)) >= min_score and chance_links(rule) <= MAX_CHANCE_LINKS
+        is_sufficient = matcher.least_score(implied(rule)) >= evidence.min_score and chance(rule) <= evidence.max_chance
         if is_sufficient and not any(implied(rule).issuperset(weaker) for weaker in rules):
             rules.append(rule)
     return rules
 
 
-def cluster_by_rules(keys: DataFrame, rules: list[Rule], common_values: Mapping[str, list[int]]) -> DataFrame:
-    """Cluster the rows of ``comparison_keys`` that share every key of some rule.
+def resolve_customers(records: DataFrame, link_rules: LinkRules) -> DataFrame:
+    """``(id, cluster_id, cluster_size)``, with records connected by chains of shared rules in one cluster.
 
-    A common value counts towards a rule only between records that agree on everything.
+    A blank field earns nothing here, so a sparse record cannot bridge namesakes. A common value counts towards a rule
+    only between records that agree on everything.
     """
+    rules, common_values = link_rules
 
     def is_filled(rule: Rule) -> Column:
         return F.isnotnull(F.concat(*rule))
 
-    def is_telling(rule: Rule) -> Column:
+    def may_link(rule: Rule) -> Column:
         uncommon = [~F.xxhash64(key).isin(common_values[key]) for key in rule if key in common_values]
-        return reduce(operator.and_, uncommon, is_filled(rule))
+        shared = [F.isnull(f"own_{key}") for key in rule if key in _CONTACT_KEYS]
+        return reduce(operator.and_, [*uncommon, *shared], is_filled(rule))
 
     meets_a_rule = reduce(operator.or_, map(is_filled, rules), F.lit(False))
     whole_record = F.when(meets_a_rule, _wide_hash(json_object(KEY_FIELDS)))
-    return cluster_by_keys(keys, [whole_record, *[F.when(is_telling(rule), _wide_hash(*rule)) for rule in rules]])
+    keys = _mark_own_contacts(materialize(comparison_keys(records)))
+    return cluster_by_keys(keys, [whole_record, *[F.when(may_link(rule), _wide_hash(*rule)) for rule in rules]])
+
+
+def _mark_own_contacts(keys: DataFrame) -> DataFrame:
+    """Add ``own_email`` and ``own_phone``, true where no other record has the key. Rules with it need no shuffle."""
+    contacts = keys.unpivot("id", list(_CONTACT_KEYS), "key", "value").groupBy("key", "value")
+    unshared = contacts.agg(F.min("id").alias("id"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    marks = [F.max(F.when(F.col("key") == key, True)).alias(f"own_{key}") for key in _CONTACT_KEYS]
+    return keys.join(unshared.groupBy("id").agg(*marks), "id", "left")
 
 
 def _wide_hash(*values: str | Column) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.identity import cluster_by_contacts, golden_records
-from rosterflow.operators.matching import MATCH_SCORE, Matcher, held_out_quality, train_and_score
-from rosterflow.operators.resolution import resolve_customers
+from rosterflow.operators.matching import Matcher, held_out_quality, train_and_score
+from rosterflow.operators.resolution import Evidence, LinkRules, learn_link_rules, resolve_customers
 from rosterflow.sources.parquet import read_snapshot, write_snapshot
 
 
@@ -14,17 +14,21 @@ def write_master_records(records: DataFrame, output_folder: str) -> DataFrame:
     return write_snapshot(golden_records(records, clusters), f"{output_folder}/masters")
 
 
-def train_matcher(labelled_pairs: DataFrame, records: DataFrame, model_folder: str) -> DataFrame:
-    """Save a matcher's ``weights`` and its ``quality`` on held-out labels, and return every pair with its score."""
+def train_matcher(
+    labelled_pairs: DataFrame, records: DataFrame, model_folder: str, evidence: Evidence = Evidence()
+) -> DataFrame:
+    """Save a matcher and its ``quality`` on held-out labels, and return every pair with its score."""
     matcher, scored_pairs = train_and_score(labelled_pairs, records)
-    save_matcher(records.sparkSession, matcher, model_folder)
+    save_matcher(matcher, records, model_folder, evidence)
     write_snapshot(held_out_quality(scored_pairs), f"{model_folder}/quality")
     return scored_pairs
 
 
-def save_matcher(spark: SparkSession, matcher: Matcher, model_folder: str) -> None:
-    """Write the matcher where ``load_matcher`` finds it."""
+def save_matcher(matcher: Matcher, records: DataFrame, model_folder: str, evidence: Evidence = Evidence()) -> None:
+    """Write the matcher's ``weights``, and the ``rules`` that they give on the records it was trained with."""
+    spark = records.sparkSession
     write_snapshot(matcher.to_table(spark), f"{model_folder}/weights")
+    write_snapshot(learn_link_rules(matcher, records, evidence).to_table(spark), f"{model_folder}/rules")
 
 
 def load_matcher(spark: SparkSession, model_folder: str) -> Matcher:
@@ -32,7 +36,7 @@ def load_matcher(spark: SparkSession, model_folder: str) -> Matcher:
     return Matcher.from_table(read_snapshot(spark, f"{model_folder}/weights"))
 
 
-def resolve(records: DataFrame, model_folder: str, id_map_folder: str, min_score: float = MATCH_SCORE) -> DataFrame:
-    """Group all records by a saved matcher, and write and return the map from each id to its cluster."""
-    matcher = load_matcher(records.sparkSession, model_folder)
-    return write_snapshot(resolve_customers(records, matcher, min_score), id_map_folder)
+def resolve(records: DataFrame, model_folder: str, id_map_folder: str) -> DataFrame:
+    """Group all records by a saved matcher's rules, and write and return the map from each id to its cluster."""
+    link_rules = LinkRules.from_table(read_snapshot(records.sparkSession, f"{model_folder}/rules"))
+    return write_snapshot(resolve_customers(records, link_rules), id_map_folder)

@@ -32,5 +32,5 @@ def resolve_customers_with_model(spark: SparkSession, data_dir: str) -> DataFram
     """Each record's cluster by the learned matcher, which also links records that share neither email nor phone."""
     pairs, records = read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "stored_customers")
     model_folder = scratch_path(spark, "matcher")
-    mastering.save_matcher(spark, fit_matcher(pairs, records), model_folder)
+    mastering.save_matcher(fit_matcher(pairs, records), records, model_folder)
     return mastering.resolve(records, model_folder, scratch_path(spark, "id_map"))

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.identity import cluster_by_contacts
 from rosterflow.operators.matching import FEATURES, KEY_FIELDS, Matcher, comparison_keys, train_and_score
-from rosterflow.operators.resolution import (
-    KeyStatistics,
-    cluster_by_rules,
-    matching_rules,
-    measure_keys,
-    resolve_customers,
-)
+from rosterflow.operators.resolution import Evidence, LinkRules, learn_link_rules, matching_rules, resolve_customers
 from rosterflow.plans import mastering
 from rosterflow.queries.identity import duplicate_match_model, resolve_customers_with_model
 from rosterflow.sources.parquet import read_snapshot, read_table
@@ -81,22 +75,30 @@ def test_pairs_are_scored_without_both_verdicts(spark, verdict):
 
 
 def test_rules_find_exactly_what_scoring_all_pairs_finds(spark, records, awkward_dir):
-    keys = comparison_keys(records.where("lastname < 'G'").union(read_table(spark, awkward_dir, "stored_customers")))
-    rows = [row.asDict() for row in keys.collect()]
+    mixed = records.where("lastname < 'G'").union(read_table(spark, awkward_dir, "stored_customers"))
+    rows = [row.asDict() for row in comparison_keys(mixed).collect()]
     links = [
         (a["id"], b["id"])
         for a, b in itertools.combinations_with_replacement(rows, 2)
         if a is b or HAND_MADE.least_score(key for key in KEY_FIELDS if a[key] is not None and a[key] == b[key]) >= 0.5
     ]
-    rules = matching_rules(HAND_MADE, KeyStatistics(len(rows), {}, NO_CHANCE), 0.5)
-    assert clusters_of(cluster_by_rules(keys, rules, {})) == groups_of(links)
+    link_rules = LinkRules(matching_rules(HAND_MADE, NO_CHANCE), {})
+    assert clusters_of(resolve_customers(mixed, link_rules)) == groups_of(links)
 
 
-def test_a_larger_table_needs_more_agreement(records):
-    statistics = measure_keys(comparison_keys(records))
+def test_a_smaller_chance_of_coincidence_needs_more_agreement(records):
     name_and_zipcode = ("zipcode", "firstname_opening", "firstname_ending")
-    assert name_and_zipcode in matching_rules(HAND_MADE, statistics._replace(record_count=100), 0.5)
-    assert name_and_zipcode not in matching_rules(HAND_MADE, statistics._replace(record_count=10**9), 0.5)
+    assert name_and_zipcode in learn_link_rules(HAND_MADE, records, Evidence(max_chance=1e-4)).rules
+    assert name_and_zipcode not in learn_link_rules(HAND_MADE, records, Evidence(max_chance=1e-11)).rules
+
+
+def test_unrelated_records_change_no_cluster(spark, records, tmp_path):
+    mastering.save_matcher(HAND_MADE, records, f"{tmp_path}/model")
+    strangers = spark.range(20_000).selectExpr(*[f"md5(concat(id, '{name}'))" for name in records.columns])
+    before, after = (
+        mastering.resolve(rows, f"{tmp_path}/model", f"{tmp_path}/map") for rows in (records, records.union(strangers))
+    )
+    assert bag(after.join(records, "id", "left_semi")) == bag(before)
 
 
 def test_a_flood_of_copies_and_a_switchboard_leave_other_clusters_alone(spark, records):
@@ -107,11 +109,11 @@ def test_a_flood_of_copies_and_a_switchboard_leave_other_clusters_alone(spark, r
     colleagues = [person(f"desk{n}", f"desk{n}@b.test", "5550002", f"y{n}") for n in range(2200)]
     crowded = records.union(table(spark, "stored_customers", copies + colleagues))
 
-    clusters = clusters_of(resolve_customers(crowded, HAND_MADE))
+    link_rules = learn_link_rules(HAND_MADE, crowded)
+    clusters = clusters_of(resolve_customers(crowded, link_rules))
     assert frozenset(row[0] for row in copies) in clusters
     assert all(frozenset(row[:1]) in clusters for row in colleagues)
-    linked = {cluster for cluster in clusters_of(resolve_customers(records, HAND_MADE)) if len(cluster) > 1}
-    assert len(linked & clusters) >= 0.99 * len(linked)
+    assert clusters_of(resolve_customers(records, link_rules)) <= clusters
 
 
 def test_resolution_agrees_with_labels_it_has_not_seen(spark, labels, records, tmp_path):

@@ -6,13 +6,14 @@ import typing
 from collections.abc import Callable, Sequence
 
 from rosterflow import commands
+from rosterflow.operators.resolution import Evidence
 from rosterflow.queries.catalog import public_functions
 from rosterflow.session import build_session
 from rosterflow.sources.endpoint import Endpoint
 from rosterflow.streaming.runner import Feed
 
 # Parameters whose own fields become arguments, and parameters that cannot be given as text.
-_COMPOSITE = {"endpoint": Endpoint, "feed": Feed}
+_COMPOSITE = {"endpoint": Endpoint, "evidence": Evidence, "feed": Feed}
 _NOT_FROM_TEXT = ("spark", "open_session")
 
 

@@ -1,7 +1,8 @@
 """The jobs as commands, which take only paths, addresses and numbers.
 
 An input of rows may be Parquet, a CSV folder or a folder of snapshots, so one command can read another's output. A
-``table`` is a keyed table, and a ``warehouse`` is a JDBC URL or a folder.
+``table`` is a keyed table, and a ``warehouse`` is a JDBC URL or a folder. ``escape`` is what stands before a quote
+within a CSV value, a quote or a backslash; without it, the files decide.
 """
 
 import json
@@ -10,10 +11,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.folders import last_match
+from rosterflow.folders import exists, last_match
+from rosterflow.functions.csv_text import BACKSLASH
 from rosterflow.operators.generation import DEFAULT_CUSTOMER_COUNT, DEFAULT_SEED
-from rosterflow.operators.matching import MATCH_SCORE
-from rosterflow.plans import delivery, ingestion, loading, mastering, staging, store
+from rosterflow.operators.resolution import Evidence
+from rosterflow.plans import delivery, erasure, ingestion, loading, mastering, staging, store
 from rosterflow.plans.end_to_end import run_end_to_end
 from rosterflow.queries.catalog import all_queries, find_query
 from rosterflow.schemas import STAGED_FIELDS
@@ -21,7 +23,7 @@ from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.endpoint import Endpoint, Retries
 from rosterflow.sources.jdbc import JdbcWarehouse
 from rosterflow.sources.keyed_table import KeyedTable
-from rosterflow.sources.parquet import read_snapshot, scan_records
+from rosterflow.sources.parquet import read_snapshot, read_table, scan_records
 from rosterflow.sources.warehouse import CUSTOMERS, LakeWarehouse, Warehouse
 from rosterflow.streaming import monitoring
 from rosterflow.streaming.delivery import deliver_continuously
@@ -54,32 +56,52 @@ def lookalikes(
     staging.stage(staging.generate_from_profile(spark, f"{output}/profile", count, random_seed), f"{output}/staged")
 
 
-def stage(spark: SparkSession, customers: str, output: str, by_country: bool = False) -> None:
+def stage(spark: SparkSession, customers: str, output: str, by_country: bool = False, escape: str | None = None) -> None:
     """Number the countries of given customers and stage them as CSV."""
-    (staging.stage_by_country if by_country else staging.stage)(_read(spark, customers), output)
+    (staging.stage_by_country if by_country else staging.stage)(_read(spark, customers, escape), output)
 
 
-def type_rows(spark: SparkSession, staged: str, output: str, strict: bool = False) -> None:
+def type_rows(spark: SparkSession, staged: str, output: str, strict: bool = False, escape: str | None = None) -> None:
     """Impose the ranked-customer schema on staged rows and quarantine those that miss it."""
-    staging.type_rows(_read(spark, staged), output, strict)
+    staging.type_rows(_read(spark, staged, escape), output, strict)
 
 
-def screen_contacts(spark: SparkSession, staged: str, output: str) -> None:
+def screen_contacts(spark: SparkSession, staged: str, output: str, escape: str | None = None) -> None:
     """Hold back the staged rows with an invalid email, phone or zip code."""
-    staging.screen_contacts(_read(spark, staged), output)
+    staging.screen_contacts(_read(spark, staged, escape), output)
 
 
 def deliver(
-    spark: SparkSession, csv_folder: str, endpoint: Endpoint, output: str, many_files: bool = False, escape: str = '"'
+    spark: SparkSession,
+    csv_folder: str,
+    endpoint: Endpoint,
+    output: str,
+    many_files: bool = False,
+    escape: str | None = None,
 ) -> None:
     """Post each staged row once, and write the outcomes and their counts."""
     written = delivery.deliver(spark, csv_folder, endpoint, output, single_file=not many_files, escape=escape)
     print(json.dumps(written.summary.first().asDict()))
 
 
-def deliver_untracked(spark: SparkSession, csv_folder: str, endpoint: Endpoint, tasks: int | None = None) -> None:
+def deliver_raw(
+    spark: SparkSession,
+    csv_folder: str,
+    endpoint: Endpoint,
+    output: str,
+    many_files: bool = False,
+    escape: str = BACKSLASH,
+) -> None:
+    """Post each readable line of CSV files with headers of their own, and quarantine the other lines."""
+    written = delivery.deliver_raw_files(spark, csv_folder, endpoint, output, not many_files, escape)
+    print(json.dumps(written.summary.first().asDict()))
+
+
+def deliver_untracked(
+    spark: SparkSession, csv_folder: str, endpoint: Endpoint, tasks: int | None = None, escape: str | None = None
+) -> None:
     """Post each staged row once and keep no outcomes."""
-    delivery.deliver_untracked(spark, csv_folder, endpoint, tasks)
+    delivery.deliver_untracked(spark, csv_folder, endpoint, tasks, escape)
 
 
 def deliver_retrying(
@@ -90,28 +112,43 @@ def deliver_retrying(
     max_attempts: int = Retries.max_attempts,
     first_wait_seconds: float = Retries.first_wait_seconds,
     requests_per_second: float | None = None,
+    escape: str | None = None,
 ) -> None:
     """Post each staged row with retries, optionally below one request rate for the whole cluster."""
-    rows, retries = _read(spark, staged), Retries(max_attempts, first_wait_seconds)
+    rows, retries = _read(spark, staged, escape), Retries(max_attempts, first_wait_seconds)
     if requests_per_second is None:
         delivery.deliver_retrying(rows, endpoint, output, retries)
     else:
         delivery.deliver_paced(rows, endpoint, output, requests_per_second, retries=retries)
 
 
-def resume(spark: SparkSession, staged: str, endpoint: Endpoint, output: str, attempts: str | None = None) -> None:
-    """Post the staged rows that have never succeeded. Run it again with the same output to go on after a stop."""
-    delivery.resume(_read(spark, staged), _read(spark, attempts) if attempts else None, endpoint, output)
+def resume(
+    spark: SparkSession,
+    staged: str,
+    endpoint: Endpoint,
+    output: str,
+    attempts: str | None = None,
+    escape: str | None = None,
+) -> None:
+    """Post the staged rows that have never succeeded. For rows without a row_id, give the output of the delivery."""
+    rows = _read(spark, staged, escape)
+    if "row_id" in rows.columns:
+        delivery.resume(rows, _read(spark, attempts) if attempts else None, endpoint, output)
+    elif attempts:
+        raise ValueError("a log of attempts can only be matched to rows with a row_id")
+    else:
+        results = f"{output}/results" if exists(spark, f"{output}/results") else output
+        delivery.resume_by_content(spark, staged, results, endpoint, escape)
 
 
-def replay(spark: SparkSession, outcomes: str, endpoint: Endpoint, output: str) -> None:
+def replay(spark: SparkSession, outcomes: str, endpoint: Endpoint, output: str, escape: str | None = None) -> None:
     """Post again the customers whose stored outcomes show only failures."""
-    delivery.replay_failed(_read(spark, outcomes), endpoint, output)
+    delivery.replay_failed(_read(spark, outcomes, escape), endpoint, output)
 
 
-def migrate_outcomes(spark: SparkSession, outcomes: str, output: str) -> None:
+def migrate_outcomes(spark: SparkSession, outcomes: str, output: str, escape: str | None = None) -> None:
     """Turn old and new delivery results into one typed table."""
-    delivery.migrate_outcomes(_read(spark, outcomes), output)
+    delivery.migrate_outcomes(_read(spark, outcomes, escape), output)
 
 
 def ingest(
@@ -120,15 +157,16 @@ def ingest(
     table: str,
     quarantine: str,
     mode: Literal["create", "replayable", "by-email"] = "create",
+    escape: str | None = None,
 ) -> None:
     """Store JSON requests in a keyed table."""
     jobs = {"create": ingestion.ingest, "replayable": ingestion.ingest_replayable, "by-email": ingestion.merge_by_email}
-    jobs[mode](_read(spark, requests), table, quarantine)
+    jobs[mode](_read(spark, requests, escape), table, quarantine)
 
 
-def import_table(spark: SparkSession, records: str, table: str) -> None:
-    """Make Parquet records with unique ids the whole content of a keyed table."""
-    KeyedTable(spark, table).replace(_read(spark, records))
+def import_table(spark: SparkSession, records: str, table: str, escape: str | None = None) -> None:
+    """Make records with unique ids the whole content of a keyed table."""
+    KeyedTable(spark, table).replace(_read(spark, records, escape))
 
 
 def export_table(spark: SparkSession, table: str, output: str, many_files: bool = False) -> None:
@@ -151,6 +189,11 @@ def remove_copies(spark: SparkSession, table: str, id_map: str) -> None:
     store.remove_copies(spark, table, id_map)
 
 
+def erase(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write a folder's tables and logs without the customers that were deleted, and one receipt for each."""
+    erasure.erase_deleted({name: read_table(spark, data_dir, name) for name in erasure.ERASED_TABLES}, output)
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Rewrite a keyed table as one folder, and print the folder. Its other data folders may then be expired."""
     keyed_table = KeyedTable(spark, table)
@@ -178,6 +221,14 @@ def load(
         loading.load_appending(records, staged_rows, destination, target)
 
 
+def load_waiting(
+    spark: SparkSession, staging_folder: str, url: str, target: str = CUSTOMERS, jdbc_properties: str | None = None
+) -> None:
+    """Load each staged subfolder into a database exactly once, oldest first, and print those it loaded."""
+    for name in loading.load_waiting_folders(staging_folder, _open_database(spark, url, jdbc_properties), target):
+        print(name)
+
+
 def load_items(
     spark: SparkSession,
     items: str,
@@ -204,10 +255,11 @@ def end_to_end(
     warehouse: str,
     run_folder: str,
     jdbc_properties: str | None = None,
+    escape: str | None = None,
 ) -> None:
     """Stage, deliver, ingest and load. Run it again with the same folder to go on after a stop."""
     destination = _open_warehouse(spark, warehouse, jdbc_properties)
-    run_end_to_end(_read(spark, customers), endpoint, destination, run_folder)
+    run_end_to_end(_read(spark, customers, escape), endpoint, destination, run_folder)
 
 
 def master_records(spark: SparkSession, table: str, output: str) -> None:
@@ -215,14 +267,14 @@ def master_records(spark: SparkSession, table: str, output: str) -> None:
     mastering.write_master_records(KeyedTable(spark, table).read(), output)
 
 
-def train_matcher(spark: SparkSession, labels: str, table: str, model: str) -> None:
+def train_matcher(spark: SparkSession, labels: str, table: str, model: str, evidence: Evidence) -> None:
     """Learn from labelled pairs which records of a keyed table are one person."""
-    mastering.train_matcher(_read(spark, labels), KeyedTable(spark, table).read(), model)
+    mastering.train_matcher(_read(spark, labels), KeyedTable(spark, table).read(), model, evidence)
 
 
-def resolve(spark: SparkSession, table: str, model: str, output: str, min_score: float = MATCH_SCORE) -> None:
+def resolve(spark: SparkSession, table: str, model: str, output: str) -> None:
     """Group all records of a keyed table by a trained matcher."""
-    mastering.resolve(KeyedTable(spark, table).read(), model, output, min_score)
+    mastering.resolve(KeyedTable(spark, table).read(), model, output)
 
 
 def stream_ingest(spark: SparkSession, feed: Feed, table: str, quarantine: str, once: bool = False) -> None:
@@ -231,10 +283,15 @@ def stream_ingest(spark: SparkSession, feed: Feed, table: str, quarantine: str,
 
 
 def stream_deliver(
-    spark: SparkSession, feed: Feed, endpoint: Endpoint, output: str, header: str = ",".join(STAGED_FIELDS)
+    spark: SparkSession,
+    feed: Feed,
+    endpoint: Endpoint,
+    output: str,
+    header: str = ",".join(STAGED_FIELDS),
+    escape: str | None = None,
 ) -> None:
     """Post the rows of arriving CSV files."""
-    deliver_continuously(spark, feed, endpoint, output, header.split(",")).awaitTermination()
+    deliver_continuously(spark, feed, endpoint, output, header.split(","), escape).awaitTermination()
 
 
 def stream_health(spark: SparkSession, feed: Feed, table: str) -> None:
@@ -269,14 +326,19 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, escape: str | None = None) -> DataFrame:
     if last_match(spark, f"{path}/*/_SUCCESS"):
         return read_snapshot(spark, path)
-    return read_csv(spark, path) if last_match(spark, f"{path}/{{*,*/*}}.csv") else scan_records(spark, path)
+    is_csv = last_match(spark, f"{path}/{{*,*/*}}.csv")
+    return read_csv(spark, path, escape=escape) if is_csv else scan_records(spark, path)
 
 
 def _open_warehouse(spark: SparkSession, address: str, properties_file: str | None) -> Warehouse:
+    if address.startswith("jdbc:"):
+        return _open_database(spark, address, properties_file)
+    return LakeWarehouse(spark, address)
+
+
+def _open_database(spark: SparkSession, url: str, properties_file: str | None) -> JdbcWarehouse:
     """Credentials come from a JSON file, which keeps them out of the process list."""
-    if not address.startswith("jdbc:"):
-        return LakeWarehouse(spark, address)
-    return JdbcWarehouse(spark, address, json.loads(Path(properties_file).read_text()) if properties_file else None)
+    return JdbcWarehouse(spark, url, json.loads(Path(properties_file).read_text()) if properties_file else None)

@@ -19,6 +19,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 # Random, so that no input can imitate the wrapper that _decode_alone puts around it.
 _MARK = f"m{uuid.uuid4().hex}"
@@ -98,6 +99,12 @@ def tagged_kind(value: Column) -> Column:
     )
 
 
+def string_member(text: Column, key: str) -> Column:
+    """The last value under a plain top-level key of a strict JSON object if that is a string, else null."""
+    value = let(tagged_members(text), lambda members: member_values(members, [f" {key}"])[f" {key}"])
+    return let(value, lambda tagged: F.when(tagged_kind(tagged) == "string", tagged_name(tagged)))
+
+
 def members_of(names: Column, values: Column) -> Column:
     """A members struct from two parallel arrays that run from the last member to the first."""
     return F.struct(names.alias("names"), values.alias("values"))

@@ -16,11 +16,6 @@ from rosterflow.sources.csv_folder import read_csv, write_csv
 from rosterflow.sources.parquet import read_table
 
 
-def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row numbers from which generation starts, one for each new customer."""
-    return generation.row_numbers(spark, read_table(spark, data_dir, "new_customers").count())
-
-
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic customers as there are new ones, drawn from the word lists."""
     count = read_table(spark, data_dir, "new_customers").count()

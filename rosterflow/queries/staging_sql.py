@@ -4,7 +4,7 @@ from rosterflow.queries.shared_sql import FIELDS, each_field
 from rosterflow.schemas import STAGED_FIELDS
 
 _CSV_FIELD = r'"(?:[^"\\]|\\.)*"|[^",]*'
-_SPLIT_LINES = rf"""
+SPLIT_LINES = rf"""
     split AS (
         SELECT *, trim(line_text, ' ') = '' AS is_blank,
                CASE WHEN regexp_full_match(line_text, '(?s)(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*') THEN list_transform(
@@ -20,8 +20,6 @@ _SPLIT_LINES = rf"""
     )
 """
 
-ROW_NUMBERS = "SELECT row_number() OVER () AS row_no FROM new_customers"
-
 RANKED_NEW_CUSTOMERS = "SELECT *, dense_rank() OVER (ORDER BY country) AS country_id FROM new_customers"
 
 RANKED_NEW_CUSTOMERS_AS_TEXT = f"SELECT COLUMNS(*)::VARCHAR FROM ({RANKED_NEW_CUSTOMERS})"
@@ -33,13 +31,13 @@ STAGED_CUSTOMERS = "SELECT * FROM staged_customers"
 STAGED_ROW_COUNT = "SELECT count(*) AS row_count FROM staged_customers"
 
 READABLE_LINES = f"""
-    WITH {_SPLIT_LINES}
+    WITH {SPLIT_LINES}
     SELECT file_id, line_no, {each_field("nullif(fields[list_position(header, '{f}')], '') AS {f}", STAGED_FIELDS)}
     FROM lines WHERE is_data AND fields IS NOT NULL AND header IS NOT NULL
 """
 
 FILE_AUDIT = f"""
-    WITH {_SPLIT_LINES}
+    WITH {SPLIT_LINES}
     SELECT file_id,
            coalesce(bool_or(header = {list(STAGED_FIELDS)}), false) AS header_ok,
            count(*) FILTER (is_data) AS data_lines,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.attributes import discover_schema
-from rosterflow.operators.writes import record_history, records_as_of
+from rosterflow.operators.writes import records_at
 from rosterflow.plans import store
+from rosterflow.plans.erasure import ERASED_TABLES, erase_deleted
 from rosterflow.queries.targets import stored_table
 from rosterflow.scratch import scratch_path
 from rosterflow.sources.parquet import read_table
@@ -36,7 +37,7 @@ def keyed_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table as it was a week before its last write, as needed for an audit or to undo a bad batch."""
     records, writes = read_table(spark, data_dir, "stored_customers"), read_table(spark, data_dir, "store_writes")
     moment = writes.agg(F.max("written_at") - F.expr("INTERVAL 7 DAYS")).scalar()
-    return records_as_of(record_history(records, writes), moment).select(*records.columns)
+    return records_at(records, writes, moment)
 
 
 def keyed_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,9 @@ def keyed_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of each set of exact copies, with their number."""
     return store.remove_copies(spark, stored_table(spark, data_dir).path, scratch_path(spark, "id_map"))
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One receipt for each deleted customer that was erased from the tables and logs."""
+    tables = {name: read_table(spark, data_dir, name) for name in ERASED_TABLES}
+    return erase_deleted(tables, scratch_path(spark, "erasure"))

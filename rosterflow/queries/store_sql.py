@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``queries.store``."""
 
-from rosterflow.queries.shared_sql import FIELDS, each_field, json_members
+from rosterflow.queries.delivery_sql import SENT_CUSTOMERS
+from rosterflow.queries.shared_sql import EMAIL_KEY, FIELDS, each_field, json_members
 
 # The state of a record after each event. A put or a delete starts an epoch, within which updates fill in fields.
 RECORD_STATES = f"""
@@ -56,3 +57,25 @@ DISCOVERED_SCHEMA = f"""
 """
 
 COLLAPSED_COPIES = f"SELECT min(id) AS id, {FIELDS}, count(*) AS copy_count FROM stored_customers GROUP BY {FIELDS}"
+
+ERASURE_RECEIPTS = f"""
+    WITH erased AS (
+        SELECT id, written_at AS deleted_at FROM store_writes WHERE write_kind IN ('put', 'update', 'delete')
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC, write_id DESC) = 1
+            AND write_kind = 'delete'
+    ), mentions AS (
+        SELECT id, {EMAIL_KEY} AS key FROM (
+            SELECT id, email FROM store_writes UNION ALL SELECT id, email FROM stored_customers
+            UNION ALL SELECT id, email FROM warehouse_customers)
+    ), keys AS (
+        SELECT DISTINCT id, key FROM mentions ANTI JOIN (FROM mentions ANTI JOIN erased USING (id)) USING (key)
+    ), requests AS (
+        SELECT {EMAIL_KEY} AS key FROM api_requests JOIN (
+            SELECT request_id, value AS email FROM ({json_members("api_requests", "request_id", "body")})
+            WHERE name = 'email' AND kind = 'string') USING (request_id)
+    ), outcomes AS (SELECT {EMAIL_KEY} AS key FROM ({SENT_CUSTOMERS}))
+    SELECT id, deleted_at, (SELECT count(*) FROM mentions WHERE mentions.id = erased.id) AS removed_rows,
+           (SELECT count(*) FROM keys JOIN requests USING (key) WHERE keys.id = erased.id) AS blanked_requests,
+           (SELECT count(*) FROM keys JOIN outcomes USING (key) WHERE keys.id = erased.id) AS blanked_outcomes
+    FROM erased
+"""

@@ -45,6 +45,28 @@ def test_seed_and_deliver(run, sample_dir, tmp_path, answer_with, capsys):
     assert len(fake.requests()) == 75
 
 
+def test_seeded_rows_can_be_resumed_and_their_results_migrated(run, spark, sample_dir, tmp_path, answer_with):
+    run(f"seed {sample_dir}/word_lists.parquet {tmp_path}/staged --count 25")
+    answer_with(500)
+    run(f"deliver {tmp_path}/staged {URL} {tmp_path}/out")
+    fake = answer_with(200)
+    for output in ("out", "out", "fresh"):
+        run(f"resume {tmp_path}/staged {URL} {tmp_path}/{output}")
+    assert len(fake.requests()) == 50
+    run(f"migrate-outcomes {tmp_path}/out/results {tmp_path}/typed")
+    typed = read_snapshot(spark, f"{tmp_path}/typed").select("status", "http_status", "payload_format")
+    assert bag(typed) == {("failed", 500, "json"): 25, ("success", 200, "json"): 25}
+
+
+def test_ingested_records_reach_the_warehouse_as_id_and_fields(run, spark, awkward_dir, tmp_path):
+    run(f"ingest {awkward_dir}/api_requests.parquet {tmp_path}/table {tmp_path}/quarantine")
+    first, second = embedded_warehouse(spark), embedded_warehouse(spark)
+    run(f"load {tmp_path}/table {tmp_path}/staging {first.url}")
+    run(f"load-waiting {tmp_path}/staging/rows {second.url}")
+    assert first.read(CUSTOMERS).columns == ["id", *CUSTOMER_FIELDS]
+    assert bag(second.read(CUSTOMERS)) == bag(first.read(CUSTOMERS))
+
+
 def test_commands_read_each_others_output(run, spark, sample_dir, tmp_path, answer_with):
     run(f"screen-contacts {sample_dir}/staged_customers.parquet {tmp_path}/screened")
     run(f"type-rows {tmp_path}/screened/sendable {tmp_path}/checked")
@@ -75,6 +97,7 @@ def test_commands_read_each_others_output(run, spark, sample_dir, tmp_path, answ
         "load-items {data}/store_export.parquet {out}-staging {out}",
         "dimensions {data}/warehouse_customers.parquet {out}",
         "master-records {table} {out}",
+        "train-matcher {data}/match_labels.parquet {table} {out} --max-chance 1e-9",
     ],
 )
 def test_a_command_fills_its_output(run, spark, awkward_dir, tmp_path, line):

@@ -21,7 +21,6 @@ from rosterflow.queries import (
 from tests.support import assert_matches_sql
 
 SQL = {
-    staging.range_source: staging_sql.ROW_NUMBERS,
     staging.stage_customers_by_country: staging_sql.RANKED_NEW_CUSTOMERS,
     staging.csv_sink: staging_sql.RANKED_NEW_CUSTOMERS_AS_TEXT,
     staging.csv_round_trip: staging_sql.STORED_CUSTOMERS,
@@ -63,6 +62,7 @@ SQL = {
     store.keyed_as_of: store_sql.TABLE_A_WEEK_EARLIER,
     store.keyed_scan_schema: store_sql.DISCOVERED_SCHEMA,
     store.duplicate_customers: store_sql.COLLAPSED_COPIES,
+    store.erase_deleted_customers: store_sql.ERASURE_RECEIPTS,
     warehouse.jdbc_load: warehouse_sql.FIRST_LOAD,
     warehouse.load_warehouse: warehouse_sql.TABLE_AFTER_APPEND,
     warehouse.load_warehouse_merge: warehouse_sql.TABLE_AFTER_MERGE,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.evaluation import once
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space means the ASCII characters 9 to 13 and 32.
+WORD = r"\S+"
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:

@@ -19,8 +19,8 @@ from rosterflow.operators.partitioning import use_all_cores
 CHARACTER_CLASSES = ("small_letters", "spaces", "capitals", "digits", "punctuation", "symbols")
 REPEAT_WINDOW = 8
 
-# Letters that are not capitals, their accents, and ASCII white space: nearly all of any prose.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Letters that are not capitals, their accents, and the blank: nearly all of any prose.
+_PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS, _DIGITS = r"[\p{Lu}\p{Lt}]", r"\p{N}"
 _PUNCTUATION = r"[.,;:?'\"()¿…、。，\p{Pd}\p{Pi}\p{Pf}]"
 _MARKUP_SYMBOLS = r"[#*$%&|<>]"
@@ -62,7 +62,8 @@ def fit_language_references(docs: DataFrame, common_words: int = 20, max_languag
     """
     texts = use_all_cores(docs.select(F.coalesce("lang", F.lit("")).alias("language"), "text"))
     texts = texts.where(F.col("text").rlike(r"\S"))
-    shares = extend(texts, let(_character_shares(F.col("text")), _named_shares))
+    own_shares = let(F.regexp_replace("text", _PLAIN, ""), lambda rest: _character_shares(F.col("text"), rest))
+    shares = extend(texts, let(own_shares, _named_shares))
     medians = shares.groupBy("language").agg(*map(F.median, CHARACTER_CLASSES)).take(max_languages + 1)
     if len(medians) > max_languages:
         raise ValueError(f"the documents name more than {max_languages} languages")
@@ -109,10 +110,13 @@ def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference]
     """
     text = F.coalesce("text", F.lit(""))
 
-    def judge(words: Column) -> Column:
-        return let(_nearest_reference(text, words, references), lambda nearest: _measures(text, words, nearest))
+    def judge(parts: Column) -> Column:
+        words, rest = parts["words"], parts["rest"]
+        nearest = _nearest_reference(_character_shares(text, rest), words, references)
+        return let(nearest, lambda found: _measures(text, words, rest, found))
 
-    measured = extend(use_all_cores(docs), let(words_of(text), judge))
+    parts = F.struct(words_of(text).alias("words"), F.regexp_replace(text, _PLAIN, "").alias("rest"))
+    measured = extend(use_all_cores(docs), let(parts, judge))
     words, bins = F.col("n_words"), max((len(reference.common_words) for reference in references), default=0) + 1
     base_failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
     odd_characters = (F.length(text) >= limits.min_characters_to_compare) & _diverges(
@@ -145,23 +149,21 @@ def _total(values: Column, zero: float) -> Column:
 
 
 def _count_characters(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
 
-def _character_shares(text: Column) -> Column:
-    """The shares of the ``CHARACTER_CLASSES`` in a text that is not empty."""
-    unspaced = text
-    for space in " \t\n\v\f\r":
-        unspaced = F.replace(unspaced, F.lit(space))
+def _character_shares(text: Column, rest: Column) -> Column:
+    """The shares of the ``CHARACTER_CLASSES`` in a text that is not empty, given its few characters beyond ``_PLAIN``."""
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    in_rest = [_count_characters(rest, pattern) for pattern in (r"\s", _CAPITALS, _DIGITS, _PUNCTUATION)]
+    counts = [F.length(text), F.length(rest), blanks, *in_rest]
 
-    def counts(rest: Column, length: Column, unspaced_length: Column) -> Column:
-        classes = [_count_characters(rest, pattern) for pattern in (_CAPITALS, _DIGITS, _PUNCTUATION)]
-        symbols = F.length(F.regexp_replace(rest, f"[{_CAPITALS}{_DIGITS}{_PUNCTUATION}]+", ""))
-        found = F.array(unspaced_length - F.length(rest), length - unspaced_length, *classes, symbols)
-        return F.transform(found, lambda count: count / length)
+    def shares(found: Column) -> Column:
+        length, rest_length, blanks, breaks, *classes = (found[at] for at in range(len(counts)))
+        by_class = [length - rest_length - blanks, blanks + breaks, *classes, rest_length - breaks - sum(classes)]
+        return F.array(*(count / length for count in by_class))
 
-    parts = F.struct(F.regexp_replace(text, _PLAIN, ""), F.length(text), F.length(unspaced))
-    return let(parts, lambda part: counts(part["col1"], part["col2"], part["col3"]))
+    return let(F.array(*counts), shares)
 
 
 def _named_shares(shares: Column) -> Column:
@@ -169,7 +171,7 @@ def _named_shares(shares: Column) -> Column:
     return F.struct(*(F.round(shares[at], 3).alias(name) for at, name in enumerate(CHARACTER_CLASSES)))
 
 
-def _nearest_reference(text: Column, words: Column, references: Sequence[LanguageReference]) -> Column:
+def _nearest_reference(characters: Column, words: Column, references: Sequence[LanguageReference]) -> Column:
     if not references:
         return F.lit(None).cast("struct<word_distance: double, character_distance: double, language: string>")
     vocabulary = sorted({word for reference in references for word in reference.common_words})
@@ -193,7 +195,7 @@ def _nearest_reference(text: Column, words: Column, references: Sequence[Languag
 
     table = F.array(*map(_as_literal, references))
     common_words = let(F.filter(words, lambda word: word.isin(vocabulary)), share_by_word)
-    histograms = F.struct(common_words.alias("words"), _character_shares(text).alias("characters"))
+    histograms = F.struct(common_words.alias("words"), characters.alias("characters"))
     nearest = let(histograms, lambda own: F.array_min(F.transform(table, lambda reference: compare(own, reference))))
     return F.when(F.size(words) > 0, nearest)
 
@@ -207,12 +209,12 @@ def _as_literal(reference: LanguageReference) -> Column:
     )
 
 
-def _measures(text: Column, words: Column, nearest: Column) -> Column:
+def _measures(text: Column, words: Column, rest: Column, nearest: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _count_characters(text, f"{_MARKUP_SYMBOLS}+"),
+        "n_symbols": _count_characters(rest, _MARKUP_SYMBOLS),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), _repeated_words)).otherwise(0),
     }

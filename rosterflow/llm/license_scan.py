@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.columns import words_of
 from rosterflow.llm.corpus import Corpus
+from rosterflow.operators.partitioning import shuffle_width
 from rosterflow.scratch import materialize, workspace
 
 SHINGLE_WORDS = 3
@@ -54,7 +55,8 @@ def scan_licenses(
 
         vocabulary = index.select("stride", "bands", "least_found", F.explode("shingles").alias("shingle")).distinct()
         known = _shingles(corpus.select("text")).join(side(vocabulary), "shingle")
-        windows = save(_windows(known))
+        # Windows are small but costly to hash, so Spark must not size their tasks by bytes.
+        windows = save(_windows(known)).repartition(shuffle_width(docs.sparkSession), "window")
         template_bands = index.select("template", _bands().alias("band"))
         retrieved = windows.select("window", _bands().alias("band")).join(side(template_bands), "band")
         wanted = index.select("template", "license", "kind", F.col("shingles").alias("wanted"))

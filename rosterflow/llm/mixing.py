@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.columns import words_of
+from rosterflow.llm.columns import extend, words_of
 from rosterflow.llm.corpus import Corpus
 from rosterflow.operators.ranking import number_values
 from rosterflow.operators.skew import lookup
@@ -62,33 +62,51 @@ def plan_mix(docs: DataFrame, weights: DataFrame, quality: Column, budget: Budge
     document and get the same result. Null and tied ids are told apart as ``Corpus`` says. An empty table gives no rows.
     """
     corpus = Corpus.of(docs)
-    return corpus.attach(_plan(corpus, weights, quality, budget))
+    with workspace(docs.sparkSession) as save:
+        draw = _draw(save(_measure(corpus, quality, budget.seed).drop("row")), weights, budget, save)
+        plan = draw.select("serial", "size", "source_size", "target", _copies(F.col("is_drawn")).alias("copies"))
+        return corpus.attach(materialize(plan.withColumn("taken", F.col("copies") * F.col("size"))))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, quality: Column, budget: Budget = Budget()) -> DataFrame:
-    """The mix that ``plan_mix`` decides on: one row per copy of a document, with its ``size`` and its ``epoch`` from 1."""
-    corpus = Corpus.of(docs)
-    chosen = _plan(corpus, weights, quality, budget).where("copies > 0")
-    rows = corpus.one_row_each().attach(chosen.select("serial", "size", F.col("copies").alias("epoch")), "inner")
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epoch")))
-
-
-def _plan(corpus: Corpus, weights: DataFrame, quality: Column, budget: Budget) -> DataFrame:
-    with workspace(corpus.rows.sparkSession) as save:
-        size = F.size(words_of(F.col("text"))).cast("bigint").alias("size")
-        # Within a struct, a null source equals itself in joins.
-        measured = corpus.select(F.struct("source").alias("source"), size, quality.cast("double").alias("quality"))
-        sized = save(measured.select("serial", "source", "size", _log_key(budget.seed).alias("key")))
-        totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-        given = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
-        sources = save(totals.join(given.where("weight > 0"), "source", "left").fillna(0.0, "weight"))
-        rows = _with_words_before(sized, _with_targets(sources, budget), save)
-
-        epochs = F.floor(F.try_divide("target", "source_size"))
-        is_drawn = F.col("before") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")
-        copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("bigint")).otherwise(0)
-        taken = (copies * F.col("size")).alias("taken")
-        return materialize(rows.select("serial", "size", "source_size", "target", copies.alias("copies"), taken))
+    """The mix that ``plan_mix`` decides on: one row per copy of a document, with its ``size`` and ``epoch`` from 1.
+
+    A source's draw comes down to the last key that it takes, so the texts are only compared with that and stay where
+    they are. ``quality`` is evaluated twice and must give the same value both times.
+    """
+    measured, place = _measure(Corpus.of(docs), quality, budget.seed), F.struct("key", "serial")
+    with workspace(docs.sparkSession) as save:
+        sources = _draw(save(measured.drop("row")), weights, budget, save).groupBy("source", "epochs")
+        cutoffs = materialize(sources.agg(F.max(F.when(F.col("is_drawn"), place)).alias("last_drawn")))
+    rows = lookup(measured, cutoffs, ["source"], "left", probe=docs.select(F.struct("source").alias("source")))
+    copies = _copies(F.coalesce(place <= F.col("last_drawn"), F.lit(False)))
+    rows = rows.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    finished = F.col("row").withField("size", F.col("size")).withField("epoch", F.col("epoch"))
+    return rows.select(finished.alias("row")).select("row.*")
+
+
+def _measure(corpus: Corpus, quality: Column, seed: int) -> DataFrame:
+    """Each document's ``size``, ``key`` and whole ``row``. Within a struct, a null ``source`` equals itself in joins."""
+    size = F.size(words_of(F.col("text"))).cast("bigint")
+    measures = F.struct(size.alias("size"), quality.cast("double").alias("quality")).alias("measures")
+    row = F.struct("*").dropFields(corpus.serial).alias("row")
+    measured = extend(corpus.select(F.struct("source").alias("source"), row, measures), F.col("measures"))
+    return measured.select("serial", "source", "size", _log_key(seed).alias("key"), "row")
+
+
+def _draw(sized: DataFrame, weights: DataFrame, budget: Budget, save: Save) -> DataFrame:
+    """Add each source's size, target and whole ``epochs``, and whether the document ``is_drawn`` for the last one."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    given = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    sources = save(totals.join(given.where("weight > 0"), "source", "left").fillna(0.0, "weight"))
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    is_drawn = F.col("before") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")
+    rows = _with_words_before(sized, _with_targets(sources, budget), save)
+    return rows.withColumns({"epochs": epochs, "is_drawn": is_drawn})
+
+
+def _copies(is_drawn: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("bigint")).otherwise(0)
 
 
 def _log_key(seed: int) -> Column:

@@ -38,6 +38,8 @@ def test_whole_epochs_come_first_and_the_rest_goes_by_key(spark, as_at_scale):
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=17 / 2)
         drawn = [row.quality for row in own if row.copies > epochs]
         assert drawn.count(9.0) > 1.5 * drawn.count(1.0)
+    mix = mix_sources(docs, weights(spark, hot=1, cold=1), quality, Budget(share=1.0, seed=3))
+    assert bag(mix.select("doc_id", "epoch")) == bag((row.doc_id, n + 1) for row in rows for n in range(row.copies))
 
 
 def test_the_mix_has_one_row_per_copy_and_nothing_of_unweighted_sources(spark):

@@ -93,7 +93,9 @@ def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
 
     def grams(words: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))
-        runs = F.transform(firsts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(window)), F.lit("")))
+        runs = F.transform(
+            firsts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(window)), F.lit(""))
+        )
         return F.when(F.size(words) > 0, runs)
 
     words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), _WORD)
@@ -138,7 +140,9 @@ def _scan(gram_set: Broadcast, texts: Texts, earlier_spans: pa.ListArray, earlie
     for owners, starts, ends, slots in _verified_hits(words, known):
         spans.append(merge_spans(owners, starts, ends))
         for owner in np.unique(owners):
-            item_ids[owner].update(known.item_ids.take(np.unique(slots[owners == owner])).flatten().unique().to_pylist())
+            item_ids[
+                owner].update(known.item_ids.take(np.unique(slots[owners == owner])).flatten().unique().to_pylist()
+            )
 
     owners, starts, ends = merge_spans(*map(np.concatenate, zip(*spans)))
     return structs(

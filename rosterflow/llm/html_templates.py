@@ -54,7 +54,9 @@ class Template:
 
     def __init__(self, classes: Iterable[tuple[int, Sequence[Token]]] = ()):
         classes = [(pages, sorted(tokens)) for pages, tokens in classes]
-        elements = {token.identity: (pages, token) for pages, tokens in classes for token in tokens if not token.is_text}
+        elements = {
+            token.identity: (pages, token) for pages, tokens in classes for token in tokens if not token.is_text
+        }
         self._parents = {role: token.parent for role, (_, token) in elements.items()}
         self.occurrences = {role: token.occurrences for role, (_, token) in elements.items()}
         self.slot_chars = {role: token.prose_chars for role, (_, token) in elements.items()}
@@ -75,7 +77,7 @@ class Template:
             role = self._parents[role]
 
     def slots(self, page: Page) -> list[Block]:
-        """The blocks that are not fixed text. A class is valid on a page that has all its tokens in their usual order."""
+        """The blocks that are not fixed text. A class is valid on a page with all its tokens in their usual order."""
         if not self._classes_with_text:
             return page.blocks
         positions, fixed = {token.identity: token.position for token in page_tokens(page)}, set()
@@ -98,7 +100,8 @@ def main_text(page: Page, template: Template) -> str:
     roles = _roles_within(page, {_main_region(page, slots, template)})
     chosen = [block for block in slots if block.element.role in roles]
     if chosen and not any(block.element.tag == "h1" for block in chosen):
-        chosen[:0] = [block for block in slots if block.element.tag == "h1" and block.position < chosen[0].position][-1:]
+        titles = [block for block in slots if block.element.tag == "h1" and block.position < chosen[0].position]
+        chosen[:0] = titles[-1:]
     return "\n\n".join(block.text for block in chosen)
 
 

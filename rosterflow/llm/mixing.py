@@ -36,7 +36,9 @@ class Budget:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources in code point order, null last, take the weights of ``pattern`` in turn."""
-    sources = number_values(docs.select(F.isnull("source").alias("is_null"), "source"), ["is_null", "source"], "turn", 0)
+    sources = number_values(
+        docs.select(F.isnull("source").alias("is_null"), "source"), ["is_null", "source"], "turn", 0
+    )
     weight = F.get(F.lit([float(value) for value in pattern]), (F.col("turn") % len(pattern)).cast("int"))
     return sources.select("source", weight.alias("weight"))
 
@@ -86,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, quality: Column, budget: Bu
 
 
 def _measure(corpus: Corpus, quality: Column, seed: int) -> DataFrame:
-    """Each document's ``size``, ``key`` and whole ``row``. Within a struct, a null ``source`` equals itself in joins."""
+    """Each document's ``size``, ``key`` and whole ``row``. In a struct, a null ``source`` equals itself in joins."""
     size = F.size(words_of(F.col("text"))).cast("bigint")
     measures = F.struct(size.alias("size"), quality.cast("double").alias("quality")).alias("measures")
     row = F.struct("*").dropFields(corpus.serial).alias("row")
@@ -133,7 +135,7 @@ def _with_words_before(sized: DataFrame, sources: DataFrame, save: Save) -> Data
     """Add the columns of ``sources``, and ``before``: the words of the source's documents with smaller keys.
 
     No source is sorted in one task. Whatever the weights, the density of a log key is below 1, so cutting the keys of n
-    documents into slices of width 1 / sqrt(n) leaves about sqrt(n) documents in a slice, and as many slices in a source.
+    documents into slices of width 1 / sqrt(n) leaves about sqrt(n) documents in a slice, and as many slices.
     """
     sliced = sized.withColumn("slice", F.floor(F.col("key") * math.isqrt(sized.count())))
     slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"))

@@ -97,7 +97,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns unchanged, for each group of ``group_near_duplicates``: its first document."""
     corpus = Corpus.of(docs)
-    # The copies are the shorter list. Written down, it has a known size, and no text is shuffled if it can be broadcast.
+    # The copies are the shorter list. Written down, its size is known, and a broadcast can spare the texts a shuffle.
     copies = materialize(_groups(corpus, similarity).where("NOT kept").select("serial"))
     return corpus.one_row_each().attach(copies, "left_anti")
 

@@ -54,7 +54,9 @@ class Limits:
     min_words_to_compare: int = 50
 
 
-def fit_language_references(docs: DataFrame, common_words: int = 20, max_languages: int = 200) -> list[LanguageReference]:
+def fit_language_references(
+    docs: DataFrame, common_words: int = 20, max_languages: int = 200
+) -> list[LanguageReference]:
     """A reference for each ``lang``, from all documents that have words. Those without a language share one.
 
     Character shares are medians over the documents, which a minority of junk does not move. Word shares are counted
@@ -93,7 +95,9 @@ def fit_language_references(docs: DataFrame, common_words: int = 20, max_languag
     return references
 
 
-def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()
+) -> DataFrame:
     """Measure each ``text`` and compare it with the reference whose common words it is nearest to.
 
     Words are separated by ASCII white space. Each row gets:
@@ -102,7 +106,7 @@ def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference]
     - ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in windows of eight
       that occur twice or more, the first time included);
     - ``nearest_language``, ``character_distance`` and ``word_distance``, which are null without words or references;
-    - ``base_failed`` for too few or too repetitive words, and ``kept`` if neither that nor a distance speaks against it.
+    - ``base_failed`` for too few or too repetitive words, and ``kept`` unless that or a distance speaks against it.
 
     Input columns with these names are replaced, and all others pass through. Rows are judged one by one and by their
     text alone, so null, tied and repeated ids and a null or wrong ``lang`` do not matter. A null or empty text has no
@@ -153,7 +157,7 @@ def _count_characters(text: Column, pattern: str) -> Column:
 
 
 def _character_shares(text: Column, rest: Column) -> Column:
-    """The shares of the ``CHARACTER_CLASSES`` in a text that is not empty, given its few characters beyond ``_PLAIN``."""
+    """The shares of the ``CHARACTER_CLASSES`` in a text that is not empty, given its characters beyond ``_PLAIN``."""
     blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     in_rest = [_count_characters(rest, pattern) for pattern in (r"\s", _CAPITALS, _DIGITS, _PUNCTUATION)]
     counts = [F.length(text), F.length(rest), blanks, *in_rest]
@@ -216,7 +220,9 @@ def _measures(text: Column, words: Column, rest: Column, nearest: Column) -> Col
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _count_characters(rest, _MARKUP_SYMBOLS),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), _repeated_words)).otherwise(0),
+        "n_repeat_words": F.when(
+            F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), _repeated_words)).otherwise(0)
+        ,
     }
     return F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
@@ -252,7 +258,9 @@ def _repeated_words(hashes: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))), 0)
+        return _total(
+            F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))), 0
+        )
 
     by_hash = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)

@@ -49,7 +49,7 @@ def repeated_spans(rows: DataFrame, find: Finder, expected: int) -> DataFrame:
 
 
 def shared_occurrences(rows: DataFrame, find: Finder, expected: int) -> DataFrame:
-    """``(serial, shared)``: the occurrences whose fingerprint occurs twice or more. Arguments as in ``repeated_spans``."""
+    """``(serial, shared)``: the occurrences whose fingerprint occurs twice or more. See ``repeated_spans``."""
 
     def distinct(owners: np.ndarray, records: np.ndarray, count: int) -> pa.Array:
         order = np.lexsort((records[_KEY], records[_START], owners))

@@ -4,7 +4,7 @@ Every suffix has an anchor: the least hash among the short grams in its first ``
 in those bytes have the same anchor, and neighbouring suffixes mostly share theirs, so a text falls into stretches with
 one anchor each. The steps are:
 
-1. Count the anchors. A stretch whose anchor occurs once in the corpus holds no repeat, and its bytes stay where they are.
+1. Count the anchors. A stretch whose anchor occurs once in the corpus holds no repeat, and is never shuffled.
 2. Sort the other stretches by anchor and position, and cut them into shards of equal size. No anchor, however common,
    can overload a task.
 3. Build each shard's suffix array by bucket-pointer refinement. An entry that equals the one before it is a repeat.

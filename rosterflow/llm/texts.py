@@ -1,4 +1,4 @@
-"""Batches of texts as flat byte arrays, so that a task splits, hashes and cuts them without a Python object per word."""
+"""Batches of texts as flat byte arrays, which a task splits, hashes and cuts without a Python object per word."""
 
 from collections.abc import Callable, Iterator
 from typing import Self
@@ -77,7 +77,7 @@ class Texts:
 
 
 class Words:
-    """The maximal runs of an alphabet's bytes in each text. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The maximal runs of an alphabet's bytes. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
 
     def __init__(self, texts: Texts, alphabet: bytes = NON_SPACE):
         inside = texts.flags(alphabet)

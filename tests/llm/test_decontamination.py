@@ -50,12 +50,16 @@ def test_findings_match_brute_force_however_the_benchmark_is_shared_out(spark, m
 
 def test_an_equal_hash_alone_is_no_hit(spark, monkeypatch):
     collect = decontamination._collect_set
-    monkeypatch.setattr(decontamination, "_collect_set", lambda grams: collect(grams)._replace(grams=pa.array([b"x y "])))
+    monkeypatch.setattr(
+        decontamination, "_collect_set", lambda grams: collect(grams)._replace(grams=pa.array([b"x y "]))
+    )
     assert find_contamination(documents(spark, ["a b"]), benchmark(spark, [(1, "a b")])).first().n_hit == 0
 
 
 def test_spans_are_cut_from_the_original_text(spark):
-    result = find_contamination(documents(spark, ["Keep, THIS: Two-Words! And\nThis."]), benchmark(spark, [(1, "two words")]))
+    result = find_contamination(
+        documents(spark, ["Keep, THIS: Two-Words! And\nThis."]), benchmark(spark, [(1, "two words")])
+    )
     assert result.first().clean_text == "Keep, THIS: And\nThis."
 
 

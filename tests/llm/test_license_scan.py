@@ -24,7 +24,9 @@ def test_containment_is_exact_also_without_a_broadcast(spark, as_at_scale, monke
     monkeypatch.setattr(license_scan, "MAX_BROADCAST_VALUES", 0)
     rows = [("Own", "restricted", prose(9, 22)), ("Short", None, "a b"), (None, None, None)]
     texts = [f"a b c {prose(9, length)} d" for length in (22, 18, 17)]
-    result = scan_licenses(documents(spark, texts), spark.createDataFrame(rows, "license string, kind string, text string"))
+    result = scan_licenses(
+        documents(spark, texts), spark.createDataFrame(rows, "license string, kind string, text string")
+    )
     assert in_order(result, "license_matches") == [
         ([(3, 25, "Own", "restricted", 1.0)],),
         ([(3, 21, "Own", "restricted", 0.8)],),

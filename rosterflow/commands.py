@@ -56,7 +56,9 @@ def lookalikes(
     staging.stage(staging.generate_from_profile(spark, f"{output}/profile", count, random_seed), f"{output}/staged")
 
 
-def stage(spark: SparkSession, customers: str, output: str, by_country: bool = False, escape: str | None = None) -> None:
+def stage(
+    spark: SparkSession, customers: str, output: str, by_country: bool = False, escape: str | None = None
+) -> None:
     """Number the countries of given customers and stage them as CSV."""
     (staging.stage_by_country if by_country else staging.stage)(_read(spark, customers, escape), output)
 

@@ -80,5 +80,7 @@ def to_cells(wide_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``(id, attribute, cell_value)`` for each non-null cell. A column not among ``columns`` stands for itself."""
     names = [name for name in wide_rows.columns if name != "id"]
     attributes = F.lit([columns.get(name, name) for name in names])
-    cells = F.zip_with(attributes, F.array(*names), lambda name, value: F.when(value.isNotNull(), F.struct(name, value)))
+    cells = F.zip_with(
+        attributes, F.array(*names), lambda name, value: F.when(value.isNotNull(), F.struct(name, value))
+    )
     return wide_rows.select("id", F.inline(F.array_compact(cells)).alias("attribute", "cell_value"))

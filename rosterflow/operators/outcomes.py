@@ -82,7 +82,7 @@ def successes_by_content(outcomes: DataFrame, fields: Sequence[str]) -> DataFram
 
 
 def owed_copies(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each distinct staged row with its ``staged_count``, its ``earlier_successes`` and the ``posted_count`` still owed."""
+    """Each distinct staged row with its ``staged_count``, ``earlier_successes`` and the ``posted_count`` still owed."""
     successes = successes_by_content(outcomes, staged.columns)
     both = staged.withColumn("_is_staged", F.lit(True)).union(successes.withColumn("_is_staged", F.lit(False)))
     counts = both.groupBy(*staged.columns).agg(

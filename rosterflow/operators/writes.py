@@ -50,7 +50,9 @@ def records_at(records: DataFrame, writes: DataFrame, moment: Column) -> DataFra
     changes = net_writes(writes.where(F.col("written_at") <= moment))
     both = records.join(changes.select("id", "write_kind", F.struct(*CUSTOMER_FIELDS).alias("new")), "id", "full")
     kind = F.coalesce("write_kind", F.lit(UPDATE))
-    values = [F.coalesce(f"new.{field}", F.when(kind == UPDATE, F.col(field))).alias(field) for field in CUSTOMER_FIELDS]
+    values = [
+        F.coalesce(f"new.{field}", F.when(kind == UPDATE, F.col(field))).alias(field) for field in CUSTOMER_FIELDS
+    ]
     return both.where(kind != DELETE).select("id", *values)
 
 

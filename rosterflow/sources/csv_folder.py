@@ -95,7 +95,9 @@ def read_csv(
     if not (layout.header or columns):
         raise FileNotFoundError(f"there is no CSV file in {folder}")
     reader = spark.read.schema(text_schema(columns or names)).format("csv")
-    rows = _load(reader.options(**_dialect(layout.escape), **_READ_OPTIONS, multiLine=layout.spans_lines), folder, files)
+    rows = _load(
+        reader.options(**_dialect(layout.escape), **_READ_OPTIONS, multiLine=layout.spans_lines), folder, files
+    )
     if not layout.has_crlf:
         return rows
     # Told that lines end in CRLF, the parser would also rewrite the line breaks within values.
@@ -104,7 +106,7 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under a folder: ``file_id`` (the path), a ``line_no`` to order them by, and ``line_text``."""
+    """The lines of all files under a folder: ``file_id`` (the path), a ``line_no`` to sort by, and ``line_text``."""
     lines = _placed(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
     return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
@@ -131,7 +133,9 @@ def _placed(lines: DataFrame) -> DataFrame:
     return lines.select("_metadata.file_path", place, "value").toDF("file_id", "line_no", "line_text")
 
 
-def _inspect(spark: SparkSession, folder: str, files: Sequence[str] | None = None, escape: str | None = None) -> _Layout:
+def _inspect(
+    spark: SparkSession, folder: str, files: Sequence[str] | None = None, escape: str | None = None
+) -> _Layout:
     lines, text = _load(spark.read.format("text").option("lineSep", "\n"), folder, files), F.col("line_text")
     escapes = [escape] if escape else [QUOTE, BACKSLASH]
     per_file = _placed(lines).where(~text.isin("", "\r")).groupBy("file_id")

@@ -99,7 +99,7 @@ class Pacer:
 
 
 def retry_after_seconds(header: str | None) -> float:
-    """How long a ``Retry-After`` header asks to wait, as seconds or as a date. A missing or garbled one asks nothing."""
+    """How long a ``Retry-After`` header asks to wait, in seconds or by date. A missing or garbled one asks nothing."""
     for seconds_from in (float, lambda date: parsedate_to_datetime(date).timestamp() - time.time()):
         with suppress(TypeError, ValueError):
             return max(0.0, seconds_from(header))

@@ -76,7 +76,8 @@ def test_only_job_output_is_overwritten(spark, tmp_path):
 
 
 def test_staging_replaces_neither_its_input_nor_another_kind_of_dataset(spark, tmp_path):
-    customers, parquet, staged = spark.createDataFrame([("A", "x")], "country string, city string"), tmp_path / "p", tmp_path / "s"
+    customers = spark.createDataFrame([("A", "x")], "country string, city string")
+    parquet, staged = tmp_path / "p", tmp_path / "s"
     customers.write.partitionBy("city").parquet(str(parquet))
     for job in (stage, stage_by_country, stage):
         job(customers, str(staged))

@@ -133,3 +133,8 @@ def test_removing_copies_maps_each_removed_id(spark, tmp_path):
         assert bag(kept.select("id", "copy_count")) == bag([("a", copies), ("d", 1)])
         assert bag(customers.read()) == bag([rows[1], rows[3]])
         assert bag(KeyedTable(spark, f"{tmp_path}/map").read()) == bag([("b", "a"), ("c", "a")])
+
+
+def test_a_very_long_number_is_valid_json(spark):
+    bodies = spark.createDataFrame([(f'{{"zipcode":{"7" * 1200}}}',)], "body string")
+    assert parse_requests(bodies).select("verdict", "zipcode").first() == ("accepted", "7" * 1200)

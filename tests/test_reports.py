@@ -26,7 +26,9 @@ def request_log(spark, rows):
 def test_five_failures_in_a_row_are_an_outage_and_four_are_not(spark):
     codes = [*[500] * 4, 200, *[500] * 5, 200, *[None] * 5]
     log = attempt_log(spark, [(1, n // 2, n, code) for n, code in enumerate(codes)])
-    assert bag(attempts.find_outages(log)) == bag([(1, 5, at(5), at(9), at(10), 5, 3), (1, 11, at(11), at(15), None, 5, 3)])
+    assert bag(
+        attempts.find_outages(log)) == bag([(1, 5, at(5), at(9), at(10), 5, 3), (1, 11, at(11), at(15), None, 5, 3)]
+    )
 
 
 def test_an_alert_needs_five_failures_and_more_than_a_fifth(spark):
@@ -74,14 +76,18 @@ def test_failure_reasons(spark):
     texts = ["500 endpoint error", "500", "Read Timed Out", "5000 bytes lost", None]
     rows = [(n, 1, "failure" if n else "failed", None, text) for n, text in enumerate(texts)]
     report = outcomes.failure_reasons(table(spark, "delivery_outcomes", [*rows, (9, 1, "success", None, "200")]))
-    assert bag(report) == bag([(1, "http_500", 2, 0.4), *((1, why, 1, 0.2) for why in ("timeout", "transport", "unknown"))])
+    assert bag(
+        report) == bag([(1, "http_500", 2, 0.4), *((1, why, 1, 0.2) for why in ("timeout", "transport", "unknown"))]
+    )
 
 
 def test_each_verdict_of_comparing_outcomes_with_the_store(spark):
     sendings = [(city, status) for city in range(4) for status in ("success", "failed")]
     sent = [(n, 1, status, f'{{"city":"{city}"}}', None) for n, (city, status) in enumerate(sendings)]
     stored = [(f"{city}{n}", "", "", "", "", str(city), "", "", "") for city in range(4) for n in range(city)]
-    report = outcomes.reconcile_with_store(table(spark, "delivery_outcomes", sent), table(spark, "stored_customers", stored))
+    report = outcomes.reconcile_with_store(
+        table(spark, "delivery_outcomes", sent), table(spark, "stored_customers", stored)
+    )
     verdicts = ["lost", "matched", "stored_despite_failure", "surplus"]
     assert bag(report) == bag((2 * count, 2, 1, count, verdict) for count, verdict in enumerate(verdicts))
 
@@ -96,7 +102,9 @@ def test_each_kind_of_line_in_a_file_audit(spark):
 
 def test_warehouse_changes_findings_and_totals(spark):
     cities = [("a", "X", 0), ("b", "X", 0), ("c", "X", 0), ("a", "X", 9), ("b", "Y", 9), ("d", None, 9)]
-    rows = [(key, *customer(city=city, country="C", email=" E" if key == "a" else "e"), at(t)) for key, city, t in cities]
+    rows = [
+        (key, *customer(city=city, country="C", email=" E" if key == "a" else "e"), at(t)) for key, city, t in cities
+    ]
     loads = table(spark, "warehouse_customers", rows)
     stored = table(spark, "stored_customers", [rows[0][:-1], rows[1][:-1], rows[5][:-1], ("e", *customer())])
 

@@ -92,11 +92,11 @@ def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
     """``(gram, item_id)``. A gram has one space after every word."""
 
     def grams(words: Column) -> Column:
+        def gram_from(first: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(words, first + n) for n in range(window)), F.lit(""))
+
         firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)))
-        runs = F.transform(
-            firsts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(window)), F.lit(""))
-        )
-        return F.when(F.size(words) > 0, runs)
+        return F.when(F.size(words) > 0, F.transform(firsts, gram_from))
 
     words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), _WORD)
     return benchmark.select(F.explode(let(words, grams)).alias("gram"), F.col("item_id").cast("string"))
@@ -140,9 +140,8 @@ def _scan(gram_set: Broadcast, texts: Texts, earlier_spans: pa.ListArray, earlie
     for owners, starts, ends, slots in _verified_hits(words, known):
         spans.append(merge_spans(owners, starts, ends))
         for owner in np.unique(owners):
-            item_ids[
-                owner].update(known.item_ids.take(np.unique(slots[owners == owner])).flatten().unique().to_pylist()
-            )
+            quoted_items = known.item_ids.take(np.unique(slots[owners == owner])).flatten()
+            item_ids[owner].update(quoted_items.unique().to_pylist())
 
     owners, starts, ends = merge_spans(*map(np.concatenate, zip(*spans)))
     return structs(

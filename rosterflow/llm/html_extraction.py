@@ -52,9 +52,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
         recurring = save(counted.where(F.col("pages") >= min_pages))
         hosts = recurring.where("parent = -1").select("host", F.col("pages").alias("host_pages"))
         frequent = lookup(recurring, hosts, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
-        classes = frequent.groupBy(
-            "host", "vector", "pages").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens")
-        )
+        members = F.collect_list(F.struct(*Token._fields))
+        classes = frequent.groupBy("host", "vector", "pages").agg(members.alias("tokens"))
         template = F.to_json(F.collect_list(F.struct("pages", "tokens")))
         return materialize(classes.groupBy("host").agg(template.alias("template")))
 

@@ -65,9 +65,8 @@ def scan_licenses(
         found = materialize(matches.groupBy("serial").agg(F.collect_set("match").alias("matches")))
 
     best = found.select("serial", _best_matches(F.col("matches")).alias("license_matches"))
-    rows = corpus.attach(
-        best).withColumn("license_matches", F.coalesce("license_matches", F.array().cast(_MATCHES_TYPE))
-    )
+    no_matches = F.array().cast(_MATCHES_TYPE)
+    rows = corpus.attach(best).withColumn("license_matches", F.coalesce("license_matches", no_matches))
     return rows.withColumn("licenses", F.sort_array(F.array_distinct("license_matches.license")))
 
 
@@ -104,9 +103,8 @@ def _windows(known: DataFrame) -> DataFrame:
     )
     windows = windows.withColumn("shingles", F.array_distinct("places.shingle"))
     window = F.struct("serial", "stride", "number").alias("window")
-    return windows.where(
-        F.size("shingles") >= F.col("least_found")).select(window, "stride", "bands", "places", "shingles"
-    )
+    has_enough = F.size("shingles") >= F.col("least_found")
+    return windows.where(has_enough).select(window, "stride", "bands", "places", "shingles")
 
 
 def _bands() -> Column:
@@ -116,9 +114,8 @@ def _bands() -> Column:
         return F.array_min(F.transform("shingles", lambda shingle: F.xxhash64(function, shingle)))
 
     def band(number: Column) -> Column:
-        return F.xxhash64(
-            "stride", number, *(least_hash(number * _ROWS_PER_BAND + row) for row in range(_ROWS_PER_BAND))
-        )
+        values = (least_hash(number * _ROWS_PER_BAND + row) for row in range(_ROWS_PER_BAND))
+        return F.xxhash64("stride", number, *values)
 
     return F.explode(F.transform(F.sequence(F.lit(1), "bands"), band))
 

@@ -36,9 +36,8 @@ class Budget:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources in code point order, null last, take the weights of ``pattern`` in turn."""
-    sources = number_values(
-        docs.select(F.isnull("source").alias("is_null"), "source"), ["is_null", "source"], "turn", 0
-    )
+    sort_keys = docs.select(F.isnull("source").alias("is_null"), "source")
+    sources = number_values(sort_keys, sort_keys.columns, "turn", 0)
     weight = F.get(F.lit([float(value) for value in pattern]), (F.col("turn") % len(pattern)).cast("int"))
     return sources.select("source", weight.alias("weight"))
 

@@ -215,14 +215,13 @@ def _as_literal(reference: LanguageReference) -> Column:
 
 def _measures(text: Column, words: Column, rest: Column, nearest: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    repeated_words = let(_window_hashes(words), _repeated_words)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _count_characters(rest, _MARKUP_SYMBOLS),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": F.when(
-            F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), _repeated_words)).otherwise(0)
-        ,
+        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, repeated_words).otherwise(0),
     }
     return F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
@@ -258,9 +257,8 @@ def _repeated_words(hashes: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(
-            F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))), 0
-        )
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return _total(added, 0)
 
     by_hash = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)

@@ -141,9 +141,8 @@ def _best_split(values: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
 def _lasso(holds: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
     """L1-penalised logistic regression by accelerated proximal gradient steps, on the distinct rows of ``holds``."""
     packed = np.packbits(holds, axis=1)
-    _, firsts, pattern_of = np.unique(
-        packed.view(f"V{packed.shape[1]}").ravel(), return_index=True, return_inverse=True
-    )
+    row_keys = packed.view(f"V{packed.shape[1]}").ravel()
+    _, firsts, pattern_of = np.unique(row_keys, return_index=True, return_inverse=True)
     mass, positive_mass = np.bincount(pattern_of) / len(labels), np.bincount(pattern_of, labels) / len(labels)
     means = holds.mean(axis=0)
     # Steps are taken on standardised columns, where they converge faster. The penalty stays that of the plain ones.

@@ -86,15 +86,15 @@ def test_references_hold_median_characters_and_counted_words(spark):
 def test_distances_go_to_the_nearest_reference_and_count_only_from_a_length_on(spark):
     characters = [0.8, 0.15, 0.02, 0.01, 0.02, 0.0]
     references = [
-        LanguageReference("de", characters, ["der"], [0.2]), LanguageReference("en", characters, ["the"], [0.2])
+        LanguageReference("de", characters, ["der"], [0.2]),
+        LanguageReference("en", characters, ["the"], [0.2]),
     ]
     docs = documents(spark, ["the É 12, #!", " ".join(["the É 12, #!"] * 10)])
     result = apply_quality_rules(docs, references, Limits(min_words=1, max_repeat_percent=100))
     short, long = in_order(result, "nearest_language", "word_distance", "character_distance", "kept")
     own = [count / 12 for count in (3, 3, 1, 2, 1, 2)]
-    assert short == (
-        "en", pytest.approx(distance([0.25, 0.75], [0.2, 0.8])), pytest.approx(distance(own, characters)), True
-    )
+    by_words, by_characters = distance([0.25, 0.75], [0.2, 0.8]), distance(own, characters)
+    assert short == ("en", pytest.approx(by_words), pytest.approx(by_characters), True)
     assert not long[-1]
 
 

@@ -113,9 +113,8 @@ def require_replaceable(spark: SparkSession, folder: str, data_files: str) -> No
     """
     level = folder
     while entries := _glob(spark, level):
-        is_all_known = len(
-            _glob(spark, f"{level}/*")) == len(_glob(spark, f"{level}/{{{_JOB_TRACES},{data_files},*=*}}")
-        )
+        known = _glob(spark, f"{level}/{{{_JOB_TRACES},{data_files},*=*}}")
+        is_all_known = len(_glob(spark, f"{level}/*")) == len(known)
         if not (is_all_known and all(entry.isDirectory() for entry in entries)):
             raise FileExistsError(f"{folder} is not the output of an earlier run and will not be overwritten")
         level += "/*=*"

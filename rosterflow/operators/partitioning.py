@@ -75,9 +75,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     firsts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(LARGEST_PARTITION_ROWS))
     shares = rows.where(F.col(count) > 0).withColumn("_first", F.explode(firsts))
     copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_first"), F.lit(LARGEST_PARTITION_ROWS)))
-    return shares.repartition(
-        shuffle_width(rows.sparkSession)).withColumn(count, F.explode(copies)).drop(count, "_first"
-    )
+    dealt_out = shares.repartition(shuffle_width(rows.sparkSession))
+    return dealt_out.withColumn(count, F.explode(copies)).drop(count, "_first")
 
 
 def in_waves(rows: DataFrame, tasks: int, rows_per_task: int = LARGEST_PARTITION_ROWS) -> Iterator[DataFrame]:

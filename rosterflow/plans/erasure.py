@@ -40,9 +40,8 @@ def erase_deleted(tables: Mapping[str, DataFrame], output_folder: str) -> DataFr
         mentions = reduce(DataFrame.union, [tables[name].select("id", "email") for name in TABLES_WITH_IDS])
         holders = mentions.groupBy("id", email_key(F.col("email")).alias("_key")).count()
         holders = save(holders.join(erased, "id", "left"))
-        owned_keys = holders.dropna(
-            subset="_key").groupBy("_key").agg(F.every(F.isnotnull("deleted_at")).alias("_erase")
-        )
+        all_deleted = F.every(F.isnotnull("deleted_at"))
+        owned_keys = holders.dropna(subset="_key").groupBy("_key").agg(all_deleted.alias("_erase"))
         keys, ids = save(owned_keys.where("_erase")), erased.select("id", F.lit(True).alias("_erase"))
 
         tallies, leftovers = holders.dropna(subset="deleted_at"), []
@@ -52,9 +51,8 @@ def erase_deleted(tables: Mapping[str, DataFrame], output_folder: str) -> DataFr
             leftovers.append(written.select("id").distinct().join(ids, "id", "left_semi"))
         for name, (column, count) in TABLES_WITH_TEXTS.items():
             keyed = save(_with_key(tables[name], column))
-            blanked = lookup(
-                keyed, keys, ["_key"], "left").withColumn(column, F.when(F.isnull("_erase"), F.col(column))
-            )
+            unless_erased = F.when(F.isnull("_erase"), F.col(column))
+            blanked = lookup(keyed, keys, ["_key"], "left").withColumn(column, unless_erased)
             written = write_snapshot(blanked.drop("_key", "_erase"), f"{output_folder}/{name}")
             leftovers.append(_with_key(written, column).select("_key").distinct().join(keys, "_key", "left_semi"))
             per_key = keyed.groupBy("_key").agg(F.count("*").alias(count)).join(keys, "_key", "left_semi")

@@ -95,9 +95,8 @@ def read_csv(
     if not (layout.header or columns):
         raise FileNotFoundError(f"there is no CSV file in {folder}")
     reader = spark.read.schema(text_schema(columns or names)).format("csv")
-    rows = _load(
-        reader.options(**_dialect(layout.escape), **_READ_OPTIONS, multiLine=layout.spans_lines), folder, files
-    )
+    reader = reader.options(**_dialect(layout.escape), **_READ_OPTIONS, multiLine=layout.spans_lines)
+    rows = _load(reader, folder, files)
     if not layout.has_crlf:
         return rows
     # Told that lines end in CRLF, the parser would also rewrite the line breaks within values.

@@ -44,9 +44,7 @@ def test_only_the_deleted_customer_goes_and_no_receipt_comes_before_that(spark,
 
     assert bag(erasure.erase_deleted(tables, str(tmp_path))) == bag([("gone", LATE, 6, 2, 1)])
     expected = {name: [row for row in ROWS[name] if "back" in row] for name in erasure.TABLES_WITH_IDS}
-    expected[
-        "api_requests"] = [(*row[:-1], row[-1] if row[-1] in KEPT_BODIES else None) for row in ROWS["api_requests"]
-    ]
+    expected["api_requests"] = [(*head, body if body in KEPT_BODIES else None) for *head, body in ROWS["api_requests"]]
     expected["delivery_outcomes"] = [(1, 1, "failed", None, "500"), ROWS["delivery_outcomes"][1]]
     for name, rows in expected.items():
         assert bag(read_snapshot(spark, f"{tmp_path}/{name}")) == bag(rows)

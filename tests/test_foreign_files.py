@@ -95,19 +95,16 @@ def test_resuming_without_ids_sends_each_row_as_often_as_it_is_owed(spark, stage
     rows, results = [ROWS[0]] * 3 + [("a", None), ("a", "")], tmp_path / "results"
     write_csv(spark.createDataFrame(rows, "city string, zipcode string"), str(staged))
     earlier = [("success", repr({"city": ROWS[0][0], "zipcode": "00501"}), "200")]
-    earlier += [
-        ("success", '{"city":"a","zipcode":null}', "200")] * 2 + [("failed", '{"city":"a","zipcode":""}', "500")
-    ]
-    spark.createDataFrame(
-        earlier, "status string, payload string, status_code string").write.csv(str(results), header=True
-    )
+    earlier += [("success", '{"city":"a","zipcode":null}', "200")] * 2
+    earlier += [("failed", '{"city":"a","zipcode":""}', "500")]
+    earlier_results = spark.createDataFrame(earlier, "status string, payload string, status_code string")
+    earlier_results.write.csv(str(results), header=True)
     old_files = {file: file.read_bytes() for file in results.glob("*.csv")}
 
     picky = FakeEndpoint(tmp_path, lambda row, _: 200 if row["zipcode"] else 500)
     report = delivery.resume_by_content(spark, str(staged), str(results), picky.endpoint)
-    assert bag(
-        report) == bag([(*ROWS[0], 3, 1, 2, "success"), ("a", None, 1, 2, 0, "skipped"), ("a", "", 1, 0, 1, "failed")]
-    )
+    expected = [(*ROWS[0], 3, 1, 2, "success"), ("a", None, 1, 2, 0, "skipped"), ("a", "", 1, 0, 1, "failed")]
+    assert bag(report) == bag(expected)
     for owed in ([("a", "")], []):
         fake = FakeEndpoint(tmp_path, lambda *_: 200)
         delivery.resume_by_content(spark, str(staged), str(results), fake.endpoint)

@@ -26,9 +26,8 @@ def request_log(spark, rows):
 def test_five_failures_in_a_row_are_an_outage_and_four_are_not(spark):
     codes = [*[500] * 4, 200, *[500] * 5, 200, *[None] * 5]
     log = attempt_log(spark, [(1, n // 2, n, code) for n, code in enumerate(codes)])
-    assert bag(
-        attempts.find_outages(log)) == bag([(1, 5, at(5), at(9), at(10), 5, 3), (1, 11, at(11), at(15), None, 5, 3)]
-    )
+    expected = [(1, 5, at(5), at(9), at(10), 5, 3), (1, 11, at(11), at(15), None, 5, 3)]
+    assert bag(attempts.find_outages(log)) == bag(expected)
 
 
 def test_an_alert_needs_five_failures_and_more_than_a_fifth(spark):
@@ -76,9 +75,8 @@ def test_failure_reasons(spark):
     texts = ["500 endpoint error", "500", "Read Timed Out", "5000 bytes lost", None]
     rows = [(n, 1, "failure" if n else "failed", None, text) for n, text in enumerate(texts)]
     report = outcomes.failure_reasons(table(spark, "delivery_outcomes", [*rows, (9, 1, "success", None, "200")]))
-    assert bag(
-        report) == bag([(1, "http_500", 2, 0.4), *((1, why, 1, 0.2) for why in ("timeout", "transport", "unknown"))]
-    )
+    expected = [(1, "http_500", 2, 0.4), *((1, why, 1, 0.2) for why in ("timeout", "transport", "unknown"))]
+    assert bag(report) == bag(expected)
 
 
 def test_each_verdict_of_comparing_outcomes_with_the_store(spark):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ordered import OrderedGroups, SumBefore
+from rosterflow.operators.skew import hot_key_shares
 from rosterflow.scratch import materialize
 
 # Fields with few values still get this many buckets, so that a join on the bucket spreads evenly.
@@ -49,46 +52,69 @@ def value_frequencies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return cells.groupBy("field_name", "value").agg(F.count("*").alias("frequency"))
 
 
+class _Zone(NamedTuple):
+    """The places up to ``end`` whose values have frequencies of one magnitude, in buckets of ``width`` places."""
+
+    end: int
+    width: int
+
+
 @dataclass(frozen=True)
 class Sampler:
     """Draws each field's values in proportion to their frequencies.
 
-    Every value owns a stretch of the unit interval, and a draw is a point in it. The interval is cut into as many
-    buckets as there are values, which turns the search for the stretch into an equi-join with about two candidates.
+    Every value owns a stretch of as many places as its frequency, and a draw is one of all places. Values whose
+    frequencies round down to the same power of two lie together in a zone, which is cut into buckets no wider than any
+    of its stretches. That turns the search for the stretch into an equi-join with about two candidates, however
+    skewed the frequencies are. A field has at most 63 zones, and only those are collected.
     """
 
     stretches: DataFrame
-    bucket_counts: Mapping[str, int]
+    zones: Mapping[str, Sequence[_Zone]]
 
     @classmethod
     def of(cls, frequencies: DataFrame, fields: Sequence[str]) -> Sampler:
         """Prepare draws from ``(field_name, value, frequency)`` rows. A field without values is an error."""
-        wanted = frequencies.where(F.col("field_name").isin(list(fields)))
-        sizes = wanted.groupBy("field_name").agg(F.count("*"), F.sum("frequency")).collect()
-        totals = {field: total for field, _, total in sizes}
-        bucket_counts = {field: max(value_count, _MIN_BUCKETS) for field, value_count, _ in sizes}
-        _require_values(fields, totals)
-
-        groups = OrderedGroups.of(wanted, ["field_name"], ["value"]).scan(before=SumBefore(F.col("frequency")))
-        start = F.col("before") / _per_field(totals)
-        end = (F.col("before") + F.col("frequency")) / _per_field(totals)
-        buckets = F.sequence(F.floor(start * _per_field(bucket_counts)), F.floor(end * _per_field(bucket_counts)))
-        stretches = groups.rows.select(
-            "field_name", "value", start.alias("start"), end.alias("end"), F.explode(buckets).alias("bucket")
-        )
-        return cls(materialize(stretches), bucket_counts)
+        wanted = frequencies.where(F.col("field_name").isin(list(fields)) & (F.col("frequency") > 0))
+        wanted = wanted.withColumn("magnitude", F.pow(2, F.floor(F.log2("frequency"))).cast("bigint"))
+        zones = _zones(wanted)
+        _require_values(fields, zones)
+
+        groups = OrderedGroups.of(wanted, ["field_name"], ["magnitude", "value"])
+        placed = groups.scan(start=SumBefore(F.col("frequency"))).rows
+        return cls(materialize(placed.selectExpr("field_name", "value", "start", "start + frequency AS end")), zones)
+
+    def buckets(self, field: str) -> DataFrame:
+        """A field's stretches, once for each ``bucket`` that they reach into. A bucket is named by its first place."""
+        start, width = F.col("start"), self._width_at(field, F.col("start"))
+        reached = F.sequence(start - start % width, F.col("end") - 1, width)
+        return self.stretches.where(F.col("field_name") == field).withColumn("bucket", F.explode(reached))
 
     def draw(self, rows: DataFrame, seed: int, **fields: str) -> DataFrame:
         """Add one column per keyword, drawn from the field it names. ``rows`` needs a unique ``row_no``."""
-        point, bucket = F.col("point"), F.col("bucket")
-        in_stretch = (F.col("start") <= point) & (point < F.col("end"))
+        place = F.col("place")
+        in_stretch = (F.col("start") <= place) & (place < F.col("end"))
         for column, field in fields.items():
-            candidates = self.stretches.where(F.col("field_name") == field).withColumnRenamed("value", column)
-            in_bucket = F.floor(point * self.bucket_counts[field]) == bucket
-            pointed = rows.withColumn("point", _random_point(seed, column))
-            rows = pointed.join(candidates, in_bucket & in_stretch, "left").select(*rows.columns, column)
+            candidates = self.buckets(field).withColumnRenamed("value", column)
+            in_bucket = place - place % self._width_at(field, place) == F.col("bucket")
+            placed = rows.withColumn("place", F.floor(_random_point(seed, column) * self.zones[field][-1].end))
+            rows = placed.join(candidates, in_bucket & in_stretch, "left").select(*rows.columns, column)
         return rows
 
+    def _width_at(self, field: str, place: Column) -> Column:
+        return F.coalesce(*(F.when(place < zone.end, zone.width) for zone in self.zones[field])).cast("bigint")
+
+
+def _zones(frequencies: DataFrame) -> dict[str, list[_Zone]]:
+    """Each field's zones, the rarest values first. A common value is cut into enough buckets to reach every task."""
+    sizes = sorted(frequencies.groupBy("field_name", "magnitude").sum("frequency").collect())
+    least_buckets, zones = max(_MIN_BUCKETS, hot_key_shares(frequencies.sparkSession)), {}
+    for field, own_sizes in itertools.groupby(sizes, lambda size: size.field_name):
+        _, magnitudes, places = zip(*own_sizes)
+        widths = (min(magnitude, max(1, sum(places) // least_buckets)) for magnitude in magnitudes)
+        zones[field] = list(map(_Zone, itertools.accumulate(places), widths))
+    return zones
+
 
 def _random_point(seed: int, label: str) -> Column:
     return random_below(2**_FRACTION_BITS, seed, label) / 2**_FRACTION_BITS
@@ -97,7 +123,3 @@ def _random_point(seed: int, label: str) -> Column:
 def _require_values(fields: Iterable[str], present: Container[str]) -> None:
     if empty := sorted({field for field in fields if field not in present}):
         raise ValueError(f"no values to draw from for {', '.join(empty)}")
-
-
-def _per_field(numbers: Mapping[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.col("field_name")]

@@ -95,6 +95,26 @@ def test_lookalikes_do_not_depend_on_how_the_work_is_split(spark, awkward_dir, r
     assert bag(generate_lookalikes(frequencies.repartition(3), 300, series=1, partitions=5)) == expected
 
 
+def test_no_bucket_of_the_sampler_gathers_the_rare_values_or_the_draws_of_a_common_one(spark):
+    counts = [("common", 10**7), *((f"rare{number}", 1 + number % 9) for number in range(3000))]
+    rows = [("city", *count) for count in counts]
+    frequencies = spark.createDataFrame(rows, "field_name string, value string, frequency bigint")
+    buckets = sampling.Sampler.of(frequencies, ["city"]).buckets("city").collect()
+    assert max(Counter(row.bucket for row in buckets).values()) <= 3
+    assert sum(row.value == "common" for row in buckets) >= 1000
+
+
+def test_every_place_at_the_edge_of_a_zone_draws_exactly_one_value(spark):
+    counts = {None: 1, "": 3, "a": 7, "b": 8, "c": 9, "d": 1023, "e": 5000, "never": 0}
+    rows = [("city", *count) for count in counts.items()]
+    frequencies = spark.createDataFrame(rows, "field_name string, value string, frequency bigint")
+    numbers = spark.range(100 * sum(counts.values())).toDF("row_no")
+    draws = sampling.Sampler.of(frequencies, ["city"]).draw(numbers, 1, city="city")
+    drawn = Counter(dict(draws.groupBy("city").count().collect()))
+    assert drawn.total() == numbers.count()
+    assert all(abs(drawn[value] - 100 * count) <= 4 * math.sqrt(100 * count) for value, count in counts.items())
+
+
 def test_lookalikes_of_lookalikes_get_new_contacts(spark, awkward_dir, tmp_path):
     first = lookalike_customers(spark, awkward_dir)
     staging.learn_profile(first, str(tmp_path))

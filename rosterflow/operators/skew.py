@@ -63,7 +63,9 @@ def lookup(
     if is_hot is None:
         return join_on(rows, table, keys, how)
     salts = F.when(is_hot, hot_key_shares(spark)).otherwise(1)
+    # Spark hashes no maps, so rows that hold one are hashed as text.
+    content = F.struct("*").cast("string") if "map<" in rows.schema.simpleString() else "*"
     # The partition id parts copies of one row. Nothing is random, so a rerun task sends each row where it went before.
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(content, F.spark_partition_id()), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")

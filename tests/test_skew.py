@@ -47,6 +47,14 @@ def test_lookup_spreads_copies_of_one_row(spark):
     assert largest_share(lookup(copies, spark.createDataFrame([(False, 1)], "key boolean, value int"), ["key"])) < 0.3
 
 
+def test_lookup_spreads_rows_that_hold_a_map(spark, skewed):
+    rows = skewed.select("key", F.struct(F.create_map(F.lit("id"), "id").alias("tags")).alias("details"))
+    joined = lookup(rows, spark.createDataFrame([(0, "zero")], "key bigint, name string"), ["key"], "left")
+    flat = joined.select("details.tags.id", "key", "name")
+    assert bag(flat) == bag((*row, "zero" if row.key == 0 else None) for row in skewed.collect())
+    assert largest_share(flat) < 0.25
+
+
 def test_scans_carry_across_slices(spark):
     rng = random.Random(3)
     rows = [(rng.choice([0, 0, None, at]), at, rng.choice([at, *[None] * 40])) for at in range(3000)]

@@ -60,15 +60,15 @@ def fit_language_references(
     """A reference for each ``lang``, from all documents that have words. Those without a language share one.
 
     Character shares are medians over the documents, which a minority of junk does not move. Word shares are counted
-    over all words. More than ``max_languages`` languages are an error, which bounds what is collected.
+    over all words. Beyond the ``max_languages`` commonest languages, documents count towards the shared reference,
+    which bounds what is collected.
     """
-    texts = use_all_cores(docs.select(F.coalesce("lang", F.lit("")).alias("language"), "text"))
-    texts = texts.where(F.col("text").rlike(r"\S"))
+    languages = docs.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    own_language = F.when(F.col("lang").isin([row.lang for row in languages]), F.col("lang")).otherwise("")
+    texts = use_all_cores(docs.select(own_language.alias("language"), "text")).where(F.col("text").rlike(r"\S"))
     own_shares = let(F.regexp_replace("text", _PLAIN, ""), lambda rest: _character_shares(F.col("text"), rest))
     shares = extend(texts, let(own_shares, _named_shares))
-    medians = shares.groupBy("language").agg(*map(F.median, CHARACTER_CLASSES)).take(max_languages + 1)
-    if len(medians) > max_languages:
-        raise ValueError(f"the documents name more than {max_languages} languages")
+    medians = shares.groupBy("language").agg(*map(F.median, CHARACTER_CLASSES)).collect()
 
     words = texts.select("language", F.explode(words_of(F.col("text"))).alias("word"))
     short_word = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word"))

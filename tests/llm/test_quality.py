@@ -83,6 +83,14 @@ def test_references_hold_median_characters_and_counted_words(spark):
     assert named.character_shares == pytest.approx([8 / 11, 3 / 11, 0, 0, 0, 0], abs=1e-3)
 
 
+def test_rare_languages_share_the_reference_of_documents_without_one(spark):
+    rows = [(1, "la", "x"), (2, "la", "x"), (3, "de", "a"), (4, "de und", "b"), (5, "de", None)]
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], TABLE_SCHEMAS["documents"])
+    shared, own = fit_language_references(docs, max_languages=1)
+    assert (shared.language, shared.common_words, shared.word_shares) == ("", ["de", "und"], [3 / 4, 1 / 4])
+    assert (own.language, own.common_words) == ("x", ["la"])
+
+
 def test_distances_go_to_the_nearest_reference_and_count_only_from_a_length_on(spark):
     characters = [0.8, 0.15, 0.02, 0.01, 0.02, 0.0]
     references = [

@@ -8,7 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from typing import Self
+from typing import NamedTuple, Self
 
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
+# The words by which they mark an article that has no element of that name.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 _STATE_WORDS = frozenset({"category", "has", "no", "tag", "with", "without"})
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -53,6 +55,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTERS = re.compile("[a-z]+")
+# Python converts no number of thousands of digits. Eight significant ones already lie beyond every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def token_of(label: str, role: int) -> int:
@@ -70,6 +74,7 @@ class Element:
     position: int
     is_furniture: bool = False
     is_only_suspect: bool = False
+    is_named_article: bool = False
     chars: int = 0
     holds_title: bool = False
     holds_main: bool = False
@@ -120,15 +125,32 @@ def read_page(markup: str | None) -> Page:
     return _without_furniture(reader.page)
 
 
-def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's names without digits, whether they speak of furniture, and whether the element is hidden."""
+class _Marks(NamedTuple):
+    """What an element's attributes say. ``names`` are its classes, id and ARIA role without digits."""
+
+    names: str = ""
+    is_suspect: bool = False
+    is_hidden: bool = False
+    is_article: bool = False
+    is_main: bool = False
+
+
+_NO_MARKS = _Marks()
+
+
+def _marks(attributes: str) -> _Marks:
+    if not attributes:
+        return _NO_MARKS
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = [_LETTERS.findall(name) for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    is_suspect = any(
-        words and words[0] not in _STATE_WORDS and not _FURNITURE_WORDS.isdisjoint(words) for words in names
+    telling = {word for words in names for word in words if words[0] not in _STATE_WORDS}
+    return _Marks(
+        names=".".join("-".join(words) for words in names),
+        is_suspect=not telling.isdisjoint(_FURNITURE_WORDS),
+        is_hidden="hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
+        is_article=not telling.isdisjoint(_ARTICLE_WORDS),
+        is_main=values.get("role") == "main",
     )
-    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return ".".join("-".join(words) for words in names), is_suspect, is_hidden
 
 
 class _Reader:
@@ -144,7 +166,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self.muted_depth:
-            self.pieces.append(html.unescape(raw))
+            self.pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self.link_chars += len(self.pieces[-1].strip()) if self.in_link else 0
 
     def end_block(self) -> None:
@@ -158,7 +180,7 @@ class _Reader:
             self.end_block()
             while self.current.tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._leave()
-            self._enter(tag, *(_describe(attributes) if attributes else ("", False, False)))
+            self._enter(tag, _marks(attributes))
         elif tag == "br":
             self.pieces.append(" ")
         elif tag in ("hr", "html", "head", "body"):
@@ -167,7 +189,8 @@ class _Reader:
             self.muted_depth += tag == self.muted_tag
         elif tag not in _VOID_TAGS and not attributes.endswith(('"/', "'/", " /")):
             self.in_link |= tag == "a"
-            if attributes and not self.open_tags["pre"] and any(_describe(attributes)[1:]):
+            marks = _marks(attributes)
+            if (marks.is_suspect or marks.is_hidden) and not self.open_tags["pre"]:
                 self.muted_tag, self.muted_depth = tag, 1
 
     def close(self, tag: str) -> None:
@@ -181,21 +204,25 @@ class _Reader:
             while self.open_tags[tag] > remaining:
                 self._leave()
 
+    def _is_in_article(self) -> bool:
+        return self.current.is_named_article or self.open_tags["article"] > 0 or self.open_tags["main"] > 0
+
     def _position(self) -> int:
         return len(self.page.elements) + len(self.page.blocks)
 
-    def _enter(self, tag: str, names: str, is_suspect: bool, is_hidden: bool) -> None:
-        parent = self.current
+    def _enter(self, tag: str, marks: _Marks) -> None:
+        parent, names = self.current, marks.names
         if not names and tag in ("div", "td"):
             parent.unnamed_children += 1
             names = str(parent.unnamed_children)
-        heads_page = tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])
-        is_certain = tag in _FURNITURE_TAGS or is_hidden or heads_page
+        heads_page = tag == "header" and not (marks.is_article or self._is_in_article())
+        is_certain = tag in _FURNITURE_TAGS or marks.is_hidden or heads_page
         # The id of a heading repeats its words, whatever they are.
-        is_suspect = tag == "form" or (is_suspect and tag not in HEADINGS)
+        is_suspect = tag == "form" or (marks.is_suspect and tag not in HEADINGS)
         role = token_of(f"<{tag} {names}", parent.role)
         self.current = Element(tag, role, parent, self._position(), is_certain or is_suspect, not is_certain)
-        self.current.holds_title, self.current.holds_main = tag == "h1", tag == "main"
+        self.current.holds_title, self.current.holds_main = tag == "h1", tag == "main" or marks.is_main
+        self.current.is_named_article = marks.is_article or marks.is_main
         self.page.elements.append(self.current)
         self.open_tags[tag] += 1
 

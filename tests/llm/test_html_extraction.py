@@ -30,8 +30,12 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
         ("<form><div><h1>Title</h1><p>All within one form.</div></form>", "Title\n\nAll within one form."),
         ("<p>cut short <a href='x", "cut short"),
         ("<div>" * 20_000 + "deep" + "<!--" * 20_000, "deep"),
+        (f"<p>&#{'0' * 5000}65; &#{'7' * 5000}; &#000000066;", "A \N{REPLACEMENT CHARACTER} B"),
+        ("<header>Logo</header><div class=post><header><h1>Title</h1></header><p>Body</div>", "Title\n\nBody"),
+        ("<header class=site>Logo</header><header class=entry-header><h1>Title</h1></header><p>Body", "Title\n\nBody"),
+        ("<div class=sidebar-left><div role=main><header><h2>Title</h2></header><p>Body</div></div>", "Title\n\nBody"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_a_page_on_its_own(markup, text):
     assert main_text(read_page(markup), Template()) == text

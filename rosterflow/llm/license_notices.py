@@ -48,6 +48,14 @@ _NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    (
+        "Zlib",
+        PERMISSIVE,
+        "under the zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    ("BSL-1.0", PERMISSIVE, "Boost Software License, Version 1.0"),
     ("Unlicense", PERMISSIVE, "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal", "under CC0 1.0"),
     (
@@ -56,6 +64,8 @@ _NOTICES = (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    ("EPL-2.0", COPYLEFT, "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
+    ("BUSL-1.1", RESTRICTED, "Business Source License 1.1"),
     ("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved"),
 )
 
@@ -79,7 +89,7 @@ _COMMONS_LICENSES = {
 
 
 def notices() -> list[tuple[str, str, str]]:
-    """``(license, kind, text)`` for every built-in template."""
+    """``(license, kind, text)`` for every built-in template. Each licence also has its SPDX tag as one."""
     listed = list(_NOTICES)
     for identifier, name, version in _GNU_LICENSES:
         grant = (
@@ -90,7 +100,11 @@ def notices() -> list[tuple[str, str, str]]:
     for terms, kind in _COMMONS_LICENSES.items():
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
         listed.append((f"CC-{terms}-4.0", kind, f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0"))
-    return [(identifier, kind, text) for identifier, kind, *texts in listed for text in texts]
+    return [
+        (identifier, kind, text)
+        for identifier, kind, *texts in listed
+        for text in (*texts, f"SPDX-License-Identifier: {identifier}")
+    ]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:

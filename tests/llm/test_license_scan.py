@@ -14,6 +14,8 @@ def test_every_notice_is_found_at_any_offset_and_told_from_its_relatives(spark):
     ]
     several = "Released under the MIT License. " + prose(2, 50_000) + " All rights reserved."
     near_misses = ["All rights are reserved", "the MIT campus has a license", "Apache License, Version 1.1", None]
+    near_misses += ["SPDX-License-Identifier: LGPL-2.0-only", "SPDX-License-Identifier: CC-BY-NC-SA-3.0"]
+    planted += [("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"])]
     planted += [(several, ["LicenseRef-All-Rights-Reserved", "MIT"]), *((text, []) for text in near_misses)]
     result = scan_licenses(documents(spark, [text for text, _ in planted]), standard_templates(spark))
     found = in_order(result, "licenses", "license_matches")

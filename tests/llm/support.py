@@ -4,6 +4,10 @@ import itertools
 import random
 import re
 import string
+import threading
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
 
 from rosterflow.llm.tables import TABLE_SCHEMAS
 from tests.support import groups_of
@@ -45,6 +49,32 @@ def documents(spark, texts, ids=None):
     return spark.createDataFrame(rows[::-1], TABLE_SCHEMAS["documents"])
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget each shuffle's finished output once. Gives the set of the shuffles that this has hit."""
+    tracker, lost, done = spark._jsc.sc().env().mapOutputTracker(), set(), threading.Event()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(earlier: set[int]) -> None:
+        while not done.wait(0.01):
+            for shuffle in shuffles() - earlier - lost:
+                # Spark may have freed the shuffle since it was listed.
+                with suppress(Py4JJavaError):
+                    if tracker.getNumAvailableOutputs(shuffle):
+                        tracker.unregisterAllMapAndMergeOutput(shuffle)
+                        lost.add(shuffle)
+
+    thread = threading.Thread(target=lose, args=[shuffles()])
+    thread.start()
+    try:
+        yield lost
+    finally:
+        done.set()
+        thread.join()
+
+
 def in_order(result, *columns) -> list[tuple]:
     """The given columns of all rows, by ``doc_id``."""
     rows = sorted(result.collect(), key=lambda row: row.doc_id)

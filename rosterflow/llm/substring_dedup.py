@@ -6,9 +6,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rosterflow.functions.evaluation import once
 from rosterflow.llm.arrays import BASE, OTHER_BASE, SPANS_TYPE, RollingHash, flatten, lists, structs, totals
-from rosterflow.llm.columns import extend
+from rosterflow.llm.columns import extend, unused_name
 from rosterflow.llm.corpus import Corpus
 from rosterflow.llm.repeats import occurrences, repeated_spans
 from rosterflow.llm.texts import Texts, Words, portions, text_function
@@ -32,14 +34,35 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Repeated rows are one document and get the same result. Null and tied ids are ordered as ``Corpus`` says. An empty
     table gives no rows.
     """
+    corpus = Corpus.of(docs)
+    marked = corpus.attach(_repeated_passages(corpus, window))
+    return extend(marked, text_function(_cut, _RESULT_TYPE)("text", "removed_spans"))
+
+
+def shorten_documents(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The rows with the ``kept_text`` of ``remove_repeated_passages`` as ``text``, less those that lose every word.
+
+    A column ``n_chars`` follows a changed text, and all others are unchanged. Rows without a repeated passage, null and
+    empty texts among them, stay as they are and are not split into words again.
+    """
+    corpus, spans, cut = Corpus.of(docs), unused_name(docs, "spans"), unused_name(docs, "cut")
+    marked, is_cut = corpus.attach(_repeated_passages(corpus, window).toDF("serial", spans)), F.isnotnull(spans)
+    rows = marked.withColumn(cut, once(text_function(_cut, _RESULT_TYPE)(F.when(is_cut, F.col("text")), spans)))
+    rows = rows.where(~is_cut | (F.col(cut)["n_removed"] < F.col(cut)["n_words"]))
+    changes = {"text": F.col(cut)["kept_text"], "n_chars": F.length(F.col(cut)["kept_text"])}
+    for name in changes.keys() & docs.columns:
+        rows = rows.withColumn(name, F.when(is_cut, changes[name]).otherwise(F.col(name)))
+    return rows.drop(spans, cut)
+
+
+def _repeated_passages(corpus: Corpus, window: int) -> DataFrame:
+    """``(serial, removed_spans)`` for the documents that lose a word."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    corpus = Corpus.of(docs)
     texts = corpus.select("text").sortWithinPartitions("serial")
-    with workspace(docs.sparkSession):
+    with workspace(texts.sparkSession):
         expected = corpus.text_bytes() // _USUAL_WORD_BYTES
-        spans = materialize(repeated_spans(texts, partial(_windows, width=window), expected))
-    return extend(corpus.attach(spans), text_function(_cut, _RESULT_TYPE)("text", "removed_spans"))
+        return materialize(repeated_spans(texts, partial(_windows, width=window), expected))
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:

@@ -3,7 +3,7 @@
 import pytest
 
 from rosterflow.llm import packing
-from rosterflow.llm.substring_dedup import remove_repeated_passages
+from rosterflow.llm.substring_dedup import remove_repeated_passages, shorten_documents
 from rosterflow.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import ODD_TEXTS, documents, in_order, patchwork, prose, repeated_places, spans_of, words
 
@@ -37,6 +37,16 @@ def test_what_stays_keeps_its_spacing(spark):
     assert in_order(result, "kept_text") == [(" a b\tc\n",), ("x\n\ny z\t!",), ("q ",)]
 
 
+def test_only_documents_with_a_repeated_passage_are_shortened(spark, as_at_scale):
+    texts = ["a b c", "é a b c d", " a\nb c ", None, "", " "]
+    docs = documents(spark, texts).selectExpr("*", "1 AS _spans", "2 AS _cut")
+    result = shorten_documents(docs, window=3)
+    assert result.dtypes == docs.dtypes
+    assert in_order(result, "text", "n_chars") == [("a b c", None), ("é d", 3), (None, None), ("", None), (" ", None)]
+    assert set(in_order(result, "_spans", "_cut")) == {(1, 2)}
+    assert shorten_documents(docs.select("text", "doc_id"), window=3).columns == ["text", "doc_id"]
+
+
 def assert_bytes_match_brute_force(spark, texts, min_bytes):
     encoded = [(text or "").encode() for text in texts]
     result = remove_repeated_bytes(documents(spark, texts), min_bytes)

@@ -14,7 +14,7 @@ from rosterflow.llm.mixing import mix_sources, prose_weight, repeating_weights
 from rosterflow.llm.near_dedup import drop_near_duplicates
 from rosterflow.llm.quality_classifier import keep_good_documents, train_quality_model
 from rosterflow.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS
-from rosterflow.llm.substring_dedup import remove_repeated_passages
+from rosterflow.llm.substring_dedup import shorten_documents
 from rosterflow.llm.tables import read_table, training_labels
 from rosterflow.scratch import materialize, workspace
 
@@ -34,13 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text. Rows without such a passage, null and empty texts among them, stay as they are.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    shortened = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text").cast("bigint"))
-    is_whole = F.col("n_removed") == 0
-    remaining = cut.where(is_whole | (F.col("n_removed") < F.col("n_words")))
-    return remaining.select(F.inline(F.array(F.when(is_whole, F.col("row")).otherwise(shortened))))
+    return shorten_documents(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

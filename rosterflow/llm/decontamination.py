@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.evaluation import let
+from rosterflow.functions.evaluation import let, once
 from rosterflow.llm.arrays import SPANS_TYPE, RollingHash, flatten, lists, merge_spans, ranges, structs, totals
-from rosterflow.llm.columns import extend, words_of
+from rosterflow.llm.columns import extend, unused_name, words_of
 from rosterflow.llm.texts import ALPHANUMERIC, Texts, Words, portions, text_function
 from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.scratch import materialize
@@ -66,26 +66,36 @@ def find_contamination(
     null or empty text has no words and an empty ``clean_text``; a text of any length is read whole. An item with a null
     ``item_id`` hits words but is not listed. An empty benchmark hits nothing, and an empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    grams = _benchmark_grams(benchmark, window)
-    size = grams.agg(F.sum(F.octet_length(F.concat_ws("", "gram", "item_id")) + _ENTRY_BYTES)).first()[0] or 1
-    shares = math.ceil(size / max_broadcast_bytes)
     result_type = ", ".join(f"{name} {data_type}" for name, data_type in _FINDINGS.items())
-
     so_far = ["hit_spans", "item_ids"]
     scanned = use_all_cores(docs).withColumns({name: F.array().cast(_FINDINGS[name]) for name in so_far})
-    for share in range(shares):
-        gram_set = _collect_set(grams.where(F.pmod(F.xxhash64("gram", "item_id"), shares) == share))
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(tuple(gram_set)))
-        scanned = extend(materialize(scanned) if share else scanned, text_function(scan, result_type)("text", *so_far))
+    for share, gram_set in enumerate(_broadcast_shares(benchmark, window, max_broadcast_bytes)):
+        findings = text_function(partial(_scan, gram_set), result_type)("text", *so_far)
+        scanned = extend(materialize(scanned) if share else scanned, findings)
     return scanned
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The rows, with all their columns unchanged, in which ``find_contamination`` hits no word."""
-    wrapped = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(wrapped, benchmark, window).where(F.col("n_hit") == 0).select("row.*")
+    clean, is_hit = use_all_cores(docs), unused_name(docs, "is_hit")
+    for share, gram_set in enumerate(_broadcast_shares(benchmark, window, max_broadcast_bytes)):
+        verdict = once(text_function(partial(_has_hit, gram_set), "boolean")("text"))
+        clean = (materialize(clean) if share else clean).withColumn(is_hit, verdict).where(~F.col(is_hit)).drop(is_hit)
+    return clean
+
+
+def _broadcast_shares(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[Broadcast]:
+    """All n-grams of the benchmark, in one or more sets of about ``max_bytes`` at most."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    grams = _benchmark_grams(benchmark, window)
+    size = grams.agg(F.sum(F.octet_length(F.concat_ws("", "gram", "item_id")) + _ENTRY_BYTES)).first()[0] or 1
+    shares = math.ceil(size / max_bytes)
+    for share in range(shares):
+        gram_set = _collect_set(grams.where(F.pmod(F.xxhash64("gram", "item_id"), shares) == share))
+        yield benchmark.sparkSession.sparkContext.broadcast(tuple(gram_set))
 
 
 def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
@@ -134,6 +144,13 @@ def _verified_hits(words: Words, known: _GramSet) -> Iterator[tuple[np.ndarray,
             yield owners[windows], starts, starts + width, slots[is_equal]
 
 
+def _has_hit(gram_set: Broadcast, texts: Texts) -> pa.BooleanArray:
+    is_hit = np.zeros(len(texts), bool)
+    for owners, *_ in _verified_hits(Words(texts.lowered(), ALPHANUMERIC), _GramSet(*gram_set.value)):
+        is_hit[owners] = True
+    return pa.array(is_hit)
+
+
 def _scan(gram_set: Broadcast, texts: Texts, earlier_spans: pa.ListArray, earlier_ids: pa.ListArray) -> pa.StructArray:
     known, words = _GramSet(*gram_set.value), Words(texts.lowered(), ALPHANUMERIC)
     spans, item_ids = [flatten(earlier_spans)], [set(ids) for ids in earlier_ids.to_pylist()]

@@ -48,6 +48,14 @@ def test_findings_match_brute_force_however_the_benchmark_is_shared_out(spark, m
     assert [(*findings, plain_words(text)) for *findings, text in found] == list(map(expected_findings, texts))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 3000])
+def test_exactly_the_documents_with_a_hit_are_dropped(spark, max_broadcast_bytes):
+    texts = [*ODD_TEXTS, *patchwork(80)]
+    docs = documents(spark, texts).selectExpr("*", "'mine' AS _is_hit")
+    kept = drop_contaminated(docs, benchmark(spark, ITEMS), 10, max_broadcast_bytes)
+    assert in_order(kept, "text", "_is_hit") == [(text, "mine") for text in texts if not expected_findings(text)[1]]
+
+
 def test_an_equal_hash_alone_is_no_hit(spark, monkeypatch):
     collect = decontamination._collect_set
     monkeypatch.setattr(

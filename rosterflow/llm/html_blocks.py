@@ -33,19 +33,22 @@ _IMPLIED_ENDS = {
 }
 # The words in classes, ids and ARIA roles by which sites mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu menubar modal nav "
+    "navbar navigation newsletter notice notices pagination popup promo related replies share sharing sidebar social "
+    "sponsor sponsored subscribe toolbar".split()
 )
 # The words by which they mark an article that has no element of that name.
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 _STATE_WORDS = frozenset({"category", "has", "no", "tag", "with", "without"})
 
+# Elements whose content is code, part of a control, or a stand-in that browsers do not show.
+_OPAQUE_TAGS = "audio|button|canvas|iframe|noscript|script|select|style|svg|template|textarea|title|video"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-      | (?P<opaque>script|style|title|textarea|noscript|template|iframe|svg|select|button)(?=[\s>]){_ATTRIBUTES}(?<!/)>
+      | (?P<opaque>{_OPAQUE_TAGS})(?=[\s>]){_ATTRIBUTES}(?<!/)>
         .*?(?:</(?P=opaque)\s*>|\Z)
       | (?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
       | [!?][^>]*+(?:>|\Z)
@@ -53,8 +56,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LETTERS = re.compile("[a-z]+")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python converts no number of thousands of digits. Eight significant ones already lie beyond every character.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -141,15 +144,17 @@ _NO_MARKS = _Marks()
 def _marks(attributes: str) -> _Marks:
     if not attributes:
         return _NO_MARKS
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [_LETTERS.findall(name) for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    telling = {word for words in names for word in words if words[0] not in _STATE_WORDS}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    given = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in given]
+    # A name counts word by word, as in cookieBanner, and as a whole, as in side-bar.
+    telling = {word for words in names if _STATE_WORDS.isdisjoint(words[:1]) for word in (*words, "".join(words))}
     return _Marks(
         names=".".join("-".join(words) for words in names),
         is_suspect=not telling.isdisjoint(_FURNITURE_WORDS),
         is_hidden="hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
         is_article=not telling.isdisjoint(_ARTICLE_WORDS),
-        is_main=values.get("role") == "main",
+        is_main=values.get("role", "").lower() == "main",
     )
 
 

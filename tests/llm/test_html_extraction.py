@@ -34,8 +34,10 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
         ("<header>Logo</header><div class=post><header><h1>Title</h1></header><p>Body</div>", "Title\n\nBody"),
         ("<header class=site>Logo</header><header class=entry-header><h1>Title</h1></header><p>Body", "Title\n\nBody"),
         ("<div class=sidebar-left><div role=main><header><h2>Title</h2></header><p>Body</div></div>", "Title\n\nBody"),
+        ("<div class=hasSidebar><p>Body<p id=cookieBar>OK<p CLASS=side-bar>More<p class=GDPRBox>OK</div>", "Body"),
+        ("<p>Watch <video src=a>No player</video>this<canvas>No</canvas><p style='DISPLAY:NONE'>x", "Watch this"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_page_on_its_own(markup, text):
     assert main_text(read_page(markup), Template()) == text

@@ -30,9 +30,10 @@ from rosterflow.llm.columns import extend
 from rosterflow.llm.corpus import Corpus
 from rosterflow.llm.repeats import occurrences, shared_occurrences
 from rosterflow.llm.shingles import PARITY_WORDS, bottom_sketch, shingle_set
+from rosterflow.llm.texts import text_workspace
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.skew import lookup
-from rosterflow.scratch import Save, materialize, workspace
+from rosterflow.scratch import Save, materialize
 
 # A longer list is dealt out over several tasks.
 _LIST_SHARE = 1000
@@ -103,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    with workspace(corpus.rows.sparkSession) as save:
+    with text_workspace(corpus.rows.sparkSession) as save:
         sketch = bottom_sketch("text", similarity.shingle_words, similarity.sketch_size)
         sketches = save(extend(corpus.select("doc_id", "text"), sketch).drop("text"))
         equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")

@@ -1,18 +1,23 @@
 """Batches of texts as flat byte arrays, which a task splits, hashes and cuts without a Python object per word."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.arrays import BASE, merge_spans, mix, offsets_of, owners_of, ranges, totals
+from rosterflow.scratch import Save, workspace
+from rosterflow.session import temporary_settings
 
 # Working arrays are some ten times as large as the text they describe, so tasks take this much text at a time.
 PORTION_BYTES = 512 * 1024
+# Batches lie outside the heap, both in the JVM and in every Python worker, so only their size bounds that memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES)}
 
 # For each byte, whether it belongs to a word: anything but ASCII white space, or anything but other ASCII signs too.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -133,3 +138,10 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)
+
+
+@contextmanager
+def text_workspace(spark: SparkSession) -> Iterator[Save]:
+    """A ``workspace`` whose steps hand Python only a few portions of text at a time."""
+    with workspace(spark) as save, temporary_settings(spark, _SMALL_BATCHES):
+        yield save

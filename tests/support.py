@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -21,8 +22,8 @@ def bag(rows) -> Counter:
 def run_sql(sql: str, data_dir: str):
     """A DuckDB relation for the statement, over the folder's tables."""
     database = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database.execute(sql)
 
 

ingest_upsert_by_email: match requests to stored records once

Symptom: Merging by email joined the winning requests to the keyed table three times: for updates, for new records, and to label the table that it read back after the put.
Evidence: On 820,000 input rows it read 6,167,187 rows in 16 scans and shuffled 440 MB in 14 exchanges; the read-back and its hot-key probe made 212 MB of that.
Fix: One right lookup, still salted on hot emails, is written down and feeds both the put and the result. The table is read back only after a put small enough to broadcast, or if it holds an id twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 592 s, shuffle 4.43 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.26 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 218 -> 180 MB; at 6 GB of input CPU 3428 -> 2162 s, shuffle 26.24 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 13.59 GB, longest task 58 -> 33 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 791 -> 563 s, shuffle 4.43 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.26 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 218 -> 180 MB.

@@ -48,21 +48,38 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot_hashes) if hot_hashes else None
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is below the size up to which Spark broadcasts one side of a join."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join each row to the one row of ``table`` with its key, null included. ``how`` is ``inner`` or ``left``.
 
+    For a table without null keys it may also be ``right``, which keeps once each table row that no row refers to.
+
     Spark broadcasts a table that is below its size threshold. Otherwise the rows of hot keys are dealt out over all
     tasks, and only the table rows of those keys are copied to each. ``probe`` can name rows with the same keys that are
     cheaper to look at than ``rows``.
     """
-    spark = rows.sparkSession
-    will_broadcast = estimated_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold()
+    will_broadcast = fits_broadcast(table)
     is_hot = None if will_broadcast else hot_key_test(rows if probe is None else probe, keys)
+    if how != "right":
+        return _salted_join(rows, table, keys, how, is_hot)
+    if is_hot is None and not will_broadcast:
+        # Unlike a null-safe join, this one does not shuffle a table again that was just grouped by the keys.
+        return rows.join(table, list(keys), "right")
+    # Where a table row is copied to many tasks, none of them can tell that no other task found a row for it.
+    unused = table.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+    return _salted_join(rows, table, keys, "inner", is_hot).unionByName(unused, allowMissingColumns=True)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     if is_hot is None:
         return join_on(rows, table, keys, how)
-    salts = F.when(is_hot, hot_key_shares(spark)).otherwise(1)
+    salts = F.when(is_hot, hot_key_shares(rows.sparkSession)).otherwise(1)
     # Spark hashes no maps, so rows that hold one are hashed as text.
     content = F.struct("*").cast("string") if "map<" in rows.schema.simpleString() else "*"
     # The partition id parts copies of one row. Nothing is random, so a rerun task sends each row where it went before.

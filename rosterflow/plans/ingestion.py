@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rosterflow.functions.contacts import email_key
 from rosterflow.functions.ids import derived_id, random_id
 from rosterflow.functions.records import fingerprint
-from rosterflow.operators.keys import latest_per_key
+from rosterflow.operators.keys import latest_per_key, without_keys
 from rosterflow.operators.requests import accepted, acknowledge, parse_requests, rejected, status_code
-from rosterflow.operators.skew import lookup
+from rosterflow.operators.skew import fits_broadcast, lookup
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.scratch import materialize, workspace
 from rosterflow.sources.keyed_table import BatchStamp, KeyedTable
@@ -65,14 +65,39 @@ def merge_by_email(requests: DataFrame, table_path: str, quarantine_path: str) -
         parsed = save(parse_requests(requests.select("request_id", "received_at", "body"), require_email=True))
         quarantine.append(quarantine.unknown(rejected(parsed).distinct()))
         latest = latest_per_key(accepted(parsed).select(match_key, "*"), ["match_key"], ["received_at", "request_id"])
-        winners = materialize(latest.withColumn("new_id", random_id()))
+        stored = table.read().select("id", match_key, *CUSTOMER_FIELDS)
+        matches = materialize(_match_by_email(stored, latest)).withColumn("id", F.coalesce("id", "new_id"))
+    table.put(matches.where("is_change").select("id", *CUSTOMER_FIELDS))
 
+    # A small put is cheap to read back. And as a put replaces every record with its id, only the table can tell which
+    # records are left where ids repeat.
+    if fits_broadcast(matches) or _may_repeat_ids(stored):
+        origins = matches.select(match_key, "request_id", "new_id").distinct()
+        records = table.read().select("id", match_key, *CUSTOMER_FIELDS)
+        merged = lookup(records, origins, ["match_key"], "left", probe=stored)
+    else:
+        untouched = without_keys(stored, matches.where(F.isnull("new_id")), ["id"])
+        merged = matches.unionByName(untouched, allowMissingColumns=True)
+    return merged.select("id", F.nullif("id", "new_id").alias("stored_id"), "request_id", *CUSTOMER_FIELDS)
+
+
+def _match_by_email(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each winning request with the ``id`` of every record that has its ``match_key``, or else once with a ``new_id``.
+
+    ``is_change`` is false where the record already holds the request's values.
+    """
     content = fingerprint(CUSTOMER_FIELDS)
-    known = table.read().select("id", match_key, content.alias("stored_content")).where(F.isnotnull("match_key"))
-    updated = lookup(known, winners, ["match_key"]).where(F.col("stored_content") != content)
-    created = winners.join(known.select("match_key").distinct(), "match_key", "left_anti")
-    table.put(updated.select("id", *CUSTOMER_FIELDS).union(created.select("new_id", *CUSTOMER_FIELDS)))
+    known = stored.select("id", "match_key", content.alias("stored_content")).where(F.isnotnull("match_key"))
+    is_new = F.isnull("stored_content")
+    return lookup(known, winners, ["match_key"], "right").select(
+        "id",
+        F.when(is_new, random_id()).alias("new_id"),
+        (is_new | (F.col("stored_content") != content)).alias("is_change"),
+        "request_id",
+        *CUSTOMER_FIELDS,
+    )
 
-    origins = winners.select("match_key", "request_id", "new_id")
-    merged = lookup(table.read().select("id", match_key, *CUSTOMER_FIELDS), origins, ["match_key"], "left")
-    return merged.select("id", F.nullif("id", "new_id").alias("stored_id"), "request_id", *CUSTOMER_FIELDS)
+
+def _may_repeat_ids(records: DataFrame) -> bool:
+    """False only if all ids differ. Their hashes are enough to tell, and are smaller to shuffle."""
+    return not records.groupBy(F.xxhash64("id")).count().where(F.col("count") > 1).isEmpty()

@@ -91,6 +91,50 @@ def test_merging_by_email_with_hot_emails_split(spark, awkward_dir):
     assert_matches_sql(merged.drop("id"), ingestion_sql.MERGED_BY_EMAIL_WITHOUT_IDS, awkward_dir)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_merging_by_email_does_not_read_back_a_large_put(spark, awkward_dir, tmp_path):
+    requests, customers = read_table(spark, awkward_dir, "api_requests"), stored_table(spark, awkward_dir)
+    merged = ingestion.merge_by_email(requests, customers.path, str(tmp_path))
+    put_files = spark.read.parquet(customers.live_folders()[-1]).inputFiles()
+    assert put_files and set(put_files).isdisjoint(merged.inputFiles())
+
+
+def merge_cities(spark, folder, sent):
+    """Merge one request per ``(email, city)``, and return the table's ``(stored_id, request_id, email, city)``."""
+    bodies = [json.dumps(dict(zip(CUSTOMER_FIELDS, customer(email=email, city=city)))) for email, city in sent]
+    log = [(n, 1, None, None, None, body) for n, body in enumerate([*bodies, None, ""])]
+    merged = ingestion.merge_by_email(table(spark, "api_requests", log * 2), f"{folder}/table", f"{folder}/quarantine")
+    assert bag(merged.drop("stored_id", "request_id")) == bag(KeyedTable(spark, f"{folder}/table").read())
+    return bag(merged.select("stored_id", "request_id", "email", "city"))
+
+
+def store_cities(spark, folder, records):
+    rows = [(record_id, *customer(email=email, city=city)) for record_id, email, city in records]
+    KeyedTable(spark, f"{folder}/table").replace(table(spark, "stored_customers", rows))
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_merging_by_email_with_null_and_empty_values(spark, tmp_path):
+    # The addresses are made up for the test.
+    stored = [("a", "a@b.test", "A"), ("b", None, "B"), ("c", "", ""), (None, " D@b.test", "D"), ("e", "e@b.test", "")]
+    store_cities(spark, tmp_path, stored)
+    sent = [("a@b.test", "A"), ("d@b.test", "X"), ("e@b.test", None), ("f@b.test", "F"), (None, "X"), ("", "X")]
+    matched = [("a", 0, *sent[0]), (None, 1, *sent[1]), ("e", 2, *sent[2]), (None, 3, *sent[3])]
+    assert merge_cities(spark, tmp_path, sent) == bag([*matched, ("b", None, None, "B"), ("c", None, "", "")])
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_merging_by_email_into_a_table_with_repeated_ids(spark, tmp_path):
+    # The addresses are made up for the test.
+    copies = [("a", "a@b.test", "A")] * 2
+    namesakes = [("b", "b@b.test", "B"), ("b", "b2@b.test", "B"), ("c", "c@b.test", "C"), ("c", "c2@b.test", "C")]
+    store_cities(spark, tmp_path, copies + namesakes)
+    sent = [("a@b.test", "X"), ("b@b.test", "X"), ("c@b.test", "C")]
+    expected = [("a", 0, *sent[0]), ("b", 1, *sent[1]), ("c", 2, *sent[2]), ("c", None, "c2@b.test", "C")]
+    assert merge_cities(spark, tmp_path, sent) == bag([expected[0], *expected])
+    assert merge_cities(spark, tmp_path, sent) == bag(expected)
+
+
 def test_new_customers_get_random_and_stable_ids(spark, awkward_dir):
     first, second = assign_uuid(spark, awkward_dir), assign_uuid(spark, awkward_dir)
     assert_random_ids(first.union(second))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators.components import connected_components
+from rosterflow.operators.keys import latest_per_key
 from rosterflow.operators.ordered import Next, OrderedGroups, Previous, SumBefore
 from rosterflow.operators.ranking import number_values, with_dense_id
 from rosterflow.operators.skew import hot_key_test, lookup
@@ -42,6 +43,22 @@ def test_lookup_spreads_hot_keys_and_matches_nulls(spark, skewed, how):
     assert largest_share(joined) < 0.25
 
 
+def test_a_right_lookup_spreads_hot_keys_and_keeps_unused_table_rows_once(spark, skewed):
+    joined = lookup(skewed, spark.range(5000).toDF("key"), ["key"], "right").select("id", "key")
+    matched = [row for row in skewed.collect() if row.key is not None and row.key < 5000]
+    unused = set(range(5000)) - {row.key for row in matched}
+    assert bag(joined) == bag([*matched, *((None, key) for key in unused)])
+    assert largest_share(joined.where("key = 0")) < 0.4
+
+
+def test_a_right_lookup_does_not_shuffle_a_grouped_table_again(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", None), ("d", 7)], "id string, key bigint")
+    latest = latest_per_key(spark.range(6).selectExpr("id % 3 AS key", "id AS turn"), ["key"], ["turn"])
+    joined = lookup(rows, latest, ["key"], "right").select("id", "key", "turn")
+    assert physical_plan(joined).count("Exchange") == 2
+    assert bag(joined) == bag([("a", 1, 4), ("b", 1, 4), (None, 0, 3), (None, 2, 5)])
+
+
 def test_lookup_spreads_copies_of_one_row(spark):
     copies = spark.range(6000, numPartitions=32).select((F.col("id") < 0).alias("key"))
     assert largest_share(lookup(copies, spark.createDataFrame([(False, 1)], "key boolean, value int"), ["key"])) < 0.3

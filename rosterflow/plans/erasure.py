@@ -18,7 +18,7 @@ from rosterflow.functions.payloads import payload_format, payload_members
 from rosterflow.operators.partitioning import use_all_cores
 from rosterflow.operators.skew import lookup
 from rosterflow.operators.writes import DELETE, net_writes
-from rosterflow.scratch import workspace
+from rosterflow.scratch import Save, workspace
 from rosterflow.sources.parquet import write_snapshot
 
 TABLES_WITH_IDS = ("store_writes", "stored_customers", "warehouse_customers")
@@ -38,33 +38,52 @@ def erase_deleted(tables: Mapping[str, DataFrame], output_folder: str) -> DataFr
         deletes = net_writes(tables["store_writes"]).where(F.col("write_kind") == DELETE)
         erased = save(deletes.select("id", F.col("last_written_at").alias("deleted_at")))
         mentions = reduce(DataFrame.union, [tables[name].select("id", "email") for name in TABLES_WITH_IDS])
-        holders = mentions.groupBy("id", email_key(F.col("email")).alias("_key")).count()
-        holders = save(holders.join(erased, "id", "left"))
-        all_deleted = F.every(F.isnotnull("deleted_at"))
-        owned_keys = holders.dropna(subset="_key").groupBy("_key").agg(all_deleted.alias("_erase"))
-        keys, ids = save(owned_keys.where("_erase")), erased.select("id", F.lit(True).alias("_erase"))
+        holders, keys = _holders_and_keys(mentions, erased, save)
+        keyed = {name: save(_with_key(tables[name], column)) for name, (column, _) in TABLES_WITH_TEXTS.items()}
+        per_key = save(_count_texts(keyed).join(keys, "_key", "left_semi"))
 
-        tallies, leftovers = holders.dropna(subset="deleted_at"), []
+        erase = F.lit(True).alias("_erase")
+        ids, quoted_keys, leftovers = erased.select("id", erase), per_key.select("_key", erase), []
         for name in TABLES_WITH_IDS:
             kept = lookup(tables[name], ids, ["id"], "left").where(F.isnull("_erase")).drop("_erase")
             written = write_snapshot(kept, f"{output_folder}/{name}")
             leftovers.append(written.select("id").distinct().join(ids, "id", "left_semi"))
-        for name, (column, count) in TABLES_WITH_TEXTS.items():
-            keyed = save(_with_key(tables[name], column))
+        for name, (column, _) in TABLES_WITH_TEXTS.items():
             unless_erased = F.when(F.isnull("_erase"), F.col(column))
-            blanked = lookup(keyed, keys, ["_key"], "left").withColumn(column, unless_erased)
+            blanked = lookup(keyed[name], quoted_keys, ["_key"], "left").withColumn(column, unless_erased)
             written = write_snapshot(blanked.drop("_key", "_erase"), f"{output_folder}/{name}")
             leftovers.append(_with_key(written, column).select("_key").distinct().join(keys, "_key", "left_semi"))
-            per_key = keyed.groupBy("_key").agg(F.count("*").alias(count)).join(keys, "_key", "left_semi")
-            tallies = lookup(tallies, per_key, ["_key"], "left", probe=holders)
         if not reduce(DataFrame.union, leftovers).isEmpty():
             raise RuntimeError(f"the tables in {output_folder} still hold erased customers; no receipts were written")
 
         counts = [F.zeroifnull(F.sum(count)).alias(count) for _, count in TABLES_WITH_TEXTS.values()]
+        tallies = lookup(holders, per_key, ["_key"], "left")
         receipts = tallies.groupBy("id", "deleted_at").agg(F.sum("count").alias("removed_rows"), *counts)
         return write_snapshot(receipts, f"{output_folder}/receipts")
 
 
+def _holders_and_keys(mentions: DataFrame, erased: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` of mentions per erased id and ``_key``, and the keys that only erased ids have, from one pass."""
+    is_erased, holder = F.isnotnull("deleted_at"), ["_key", "id", "deleted_at"]
+    marked = lookup(mentions.select("id", email_key(F.col("email")).alias("_key")), erased.dropna(), ["id"], "left")
+    totals = marked.groupingSets([holder, ["_key"]], *holder).agg(
+        (F.grouping("id") == 1).alias("is_key_total"),
+        F.count("*").alias("count"),
+        F.every(is_erased).alias("all_erased"),
+    )
+    # The first condition applies before the shuffle, so customers who remain are grouped by their keys alone.
+    owned = save(totals.where(is_erased | F.col("is_key_total")).where("all_erased"))
+    keys = save(owned.where("is_key_total").select("_key").dropna())
+    return owned.where(is_erased).select(*holder, "count"), keys
+
+
+def _count_texts(keyed: Mapping[str, DataFrame]) -> DataFrame:
+    """How many texts of each of the ``TABLES_WITH_TEXTS`` have a ``_key``."""
+    quotes = reduce(DataFrame.union, [rows.select("_key", F.lit(name).alias("table")) for name, rows in keyed.items()])
+    counts = [F.count_if(F.col("table") == name).alias(count) for name, (_, count) in TABLES_WITH_TEXTS.items()]
+    return quotes.groupBy("_key").agg(*counts)
+
+
 def _with_key(rows: DataFrame, column: str) -> DataFrame:
     email = string_member(F.col(column), "email") if column == "body" else _payload_email(F.col(column))
     return use_all_cores(rows).withColumn("_key", once(let(email, email_key)))

@@ -48,3 +48,37 @@ def test_only_the_deleted_customer_goes_and_no_receipt_comes_before_that(spark,
     expected["delivery_outcomes"] = [(1, 1, "failed", None, "500"), ROWS["delivery_outcomes"][1]]
     for name, rows in expected.items():
         assert bag(read_snapshot(spark, f"{tmp_path}/{name}")) == bag(rows)
+
+
+def test_receipts_are_made_without_reading_the_remaining_customers_again(spark, tables, tmp_path, monkeypatch):
+    emails = [f"stays{n}@b.test" for n in range(100)]
+    others = {
+        "stored_customers": [(f"stays{n}", *customer(email=email)) for n, email in enumerate(emails)],
+        "api_requests": [(n, 1, EARLY, None, None, f'{{"email":"{email}"}}') for n, email in enumerate(emails, 100)],
+    }
+    tables |= {name: table(spark, name, ROWS[name] + rows) for name, rows in others.items()}
+    write, rows_read = erasure.write_snapshot, []
+
+    def write_and_count(rows, folder):
+        if folder.endswith("/receipts"):
+            rows_read.append(spark.read.parquet(*rows.inputFiles()).count())
+        return write(rows, folder)
+
+    monkeypatch.setattr(erasure, "write_snapshot", write_and_count)
+    assert bag(erasure.erase_deleted(tables, str(tmp_path))) == bag([("gone", LATE, 6, 2, 1)])
+    assert 0 < sum(rows_read) < len(emails)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_repeated_rows_each_count_and_deletes_without_an_id_or_a_time_get_no_receipt(spark, tmp_path):
+    odd = {
+        "store_writes": [(6, None, LATE, "delete", *customer()), (7, "undated", None, "delete", *customer())],
+        "stored_customers": [(None, *customer(email="old@b.test")), ("undated", *customer(email="undated@b.test"))],
+        "api_requests": [(8, 1, EARLY, None, None, '{"email":"undated@b.test"}'), (9, 1, EARLY, None, None, "")],
+    }
+    tables = {name: table(spark, name, (rows + odd.get(name, [])) * 5) for name, rows in ROWS.items()}
+
+    assert bag(erasure.erase_deleted(tables, str(tmp_path))) == bag([("gone", LATE, 30, 5, 5)])
+    assert bag(read_snapshot(spark, f"{tmp_path}/stored_customers")) == bag([("back", *customer())] * 5)
+    bodies = [None, BLANKED_BODIES[1], *KEPT_BODIES, '{"email":"undated@b.test"}', ""]
+    assert bag(read_snapshot(spark, f"{tmp_path}/api_requests").select("body")) == bag(zip(bodies * 5))

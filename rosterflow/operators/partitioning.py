customers_end_to_end: note a CSV folder's layout while writing it

Symptom: The chain scanned CSV files that it had just written, only to learn their header, quoting, line breaks and number of rows.
Evidence: On 500,000 customers it read 6,200,512 rows in 16 scans. Four of those, with 2,000,032 rows, inspected and counted the staged files and inspected the delivery results twice.
Fix: The write itself observes the row count and whether any value spans lines, and each stage hands that to the next. Files left by an earlier call or by another writer are inspected as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 931 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.38 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 185 -> 34 MB; at 6 GB of input CPU 3231 -> 3140 s, shuffle 4.09 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 59.40 -> 32.47 GB, longest task 17 -> 50 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 743 -> 771 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 5.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 34 MB.

@@ -56,13 +56,14 @@ def partition_count(total_rows: int, rows_per_partition: int = ROWS_PER_PARTITIO
     return max(1, round(total_rows / rows_per_partition))
 
 
-def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None) -> Spread:
+def spread_evenly(rows: DataFrame, rows_per_partition: int | None = None, total_rows: int | None = None) -> Spread:
     """Count the rows and deal them out in turn, so that skewed values cannot skew the partitions.
 
     Without ``rows_per_partition`` each task of a shuffle gets one partition, as long as that holds between
-    ``ROWS_PER_PARTITION`` and ``LARGEST_PARTITION_ROWS`` rows.
+    ``ROWS_PER_PARTITION`` and ``LARGEST_PARTITION_ROWS`` rows. A known ``total_rows`` saves counting them again.
     """
-    total_rows = rows.count()
+    if total_rows is None:
+        total_rows = rows.count()
     if rows_per_partition is None:
         even_share = total_rows // shuffle_width(rows.sparkSession)
         rows_per_partition = min(max(even_share, ROWS_PER_PARTITION), LARGEST_PARTITION_ROWS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import folders
-from rosterflow.functions.csv_text import BACKSLASH, QUOTE
+from rosterflow.functions.csv_text import BACKSLASH
 from rosterflow.functions.json_text import json_object
 from rosterflow.functions.outcomes import FAILED, SUCCESS, attempt_status, status_text
 from rosterflow.operators.attempts import row_progress
@@ -32,7 +32,15 @@ from rosterflow.operators.partitioning import (
 from rosterflow.operators.staged_files import readable_payloads, split_lines, unreadable_lines
 from rosterflow.schemas import CUSTOMER_FIELDS
 from rosterflow.scratch import materialize
-from rosterflow.sources.csv_folder import append_csv, read_csv, read_lines, require_csv_output, write_csv
+from rosterflow.sources.csv_folder import (
+    CsvLayout,
+    append_csv,
+    read_csv,
+    read_lines,
+    require_csv_output,
+    write_csv,
+    write_csv_with_layout,
+)
 from rosterflow.sources.endpoint import SINGLE_ATTEMPT, Endpoint, Retries, post_payloads
 from rosterflow.sources.parquet import empty_table, write_snapshot, write_snapshot_in_turns
 
@@ -85,13 +93,16 @@ def deliver(
     single_file: bool = True,
     rows_per_partition: int | None = ROWS_PER_PARTITION,
     escape: str | None = None,
+    layout: CsvLayout | None = None,
 ) -> Delivery:
     """Post each row of a CSV folder once, and replace the CSV folders ``results`` and ``counts`` of the output.
 
     A malformed record fails the job before any row is posted. ``deliver_raw_files`` sets such records aside instead.
+    A caller that has just written the folder can give its ``layout``, and the files are then read only once.
     """
     _check_output(spark, input_folder, output_folder)
-    staged = spread_evenly(read_csv(spark, input_folder, escape=escape), rows_per_partition).rows
+    rows = read_csv(spark, input_folder, escape=escape, layout=layout)
+    staged = spread_evenly(rows, rows_per_partition, layout.row_count if layout else None).rows
     return _post_and_write(as_payloads(staged), endpoint, output_folder, single_file)
 
 
@@ -243,9 +254,10 @@ def _check_output(spark: SparkSession, input_folder: str, output_folder: str) ->
 
 def _post_and_write(payloads: DataFrame, endpoint: Endpoint, output_folder: str, single_file: bool) -> Delivery:
     outcomes = send(payloads, endpoint).select(*payloads.drop("payload").columns, *_RESULT_COLUMNS)
+    results_folder = f"{output_folder}/results"
     # Gathering one file takes a shuffle, and a lost shuffle file would be rebuilt by sending again.
-    write_csv(materialize(outcomes) if single_file else outcomes, f"{output_folder}/results", single_file)
-    written = read_csv(payloads.sparkSession, f"{output_folder}/results", outcomes.columns, QUOTE)
+    layout = write_csv_with_layout(materialize(outcomes) if single_file else outcomes, results_folder, single_file)
+    written = read_csv(payloads.sparkSession, results_folder, layout=layout)
     summary = write_summary(written, f"{output_folder}/counts")
     return Delivery(written.withColumn("http_status", F.col("http_status").cast("int")), summary)
 

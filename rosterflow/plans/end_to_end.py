@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import folders
 from rosterflow.functions.outcomes import SUCCESS
-from rosterflow.plans.delivery import deliver
+from rosterflow.plans.delivery import Delivery, deliver
 from rosterflow.plans.ingestion import ingest
 from rosterflow.plans.loading import load_merging
 from rosterflow.plans.staging import stage
@@ -27,21 +27,27 @@ def run_end_to_end(customers: DataFrame, endpoint: Endpoint, warehouse: Warehous
     """
     spark = customers.sparkSession
     staged, delivery, table = (f"{run_folder}/{name}" for name in ("staged", "delivery", "customers"))
+    # What the stages of this call returned. The files that an earlier call left have to be inspected instead.
+    outputs = {}
+
+    def deliver_staged() -> Delivery:
+        layout = outputs.get("stage")
+        return deliver(spark, staged, endpoint, delivery, single_file=False, rows_per_partition=None, layout=layout)
 
     def ingest_delivered() -> None:
-        delivered = read_csv(spark, f"{delivery}/results").where(F.col("status") == SUCCESS)
-        requests = delivered.select(F.col("payload").alias("body"))
+        outcomes = outputs["deliver"].outcomes if "deliver" in outputs else read_csv(spark, f"{delivery}/results")
+        requests = outcomes.where(F.col("status") == SUCCESS).select(F.col("payload").alias("body"))
         ingest(requests, table, f"{run_folder}/quarantine", BatchStamp("end_to_end", 0))
 
     stages = {
         "stage": lambda: stage(customers, staged),
-        "deliver": lambda: deliver(spark, staged, endpoint, delivery, single_file=False, rows_per_partition=None),
+        "deliver": deliver_staged,
         "ingest": ingest_delivered,
         "load": lambda: load_merging(KeyedTable(spark, table).read(), f"{run_folder}/warehouse_staging", warehouse),
     }
     unfinished = [name for name in stages if not folders.exists(spark, f"{run_folder}/_finished/{name}")]
     for name in unfinished:
         _log.info("running stage %s of %s", name, run_folder)
-        stages[name]()
+        outputs[name] = stages[name]()
         folders.publish_text(spark, f"{run_folder}/_finished/{name}", "")
     return unfinished

@@ -18,7 +18,7 @@ from rosterflow.operators.skew import lookup
 from rosterflow.operators.staged_files import readable_rows, split_lines, unreadable_lines
 from rosterflow.schemas import GENERATED_CUSTOMER, RANKED_CUSTOMER
 from rosterflow.scratch import materialize
-from rosterflow.sources.csv_folder import write_csv
+from rosterflow.sources.csv_folder import CsvLayout, write_csv, write_csv_with_layout
 from rosterflow.sources.keyed_table import KeyedTable
 from rosterflow.sources.parquet import read_snapshot, write_snapshot
 
@@ -51,9 +51,9 @@ def generate_from_profile(
     return generate_lookalikes(read_snapshot(spark, f"{profile_folder}/frequencies"), count, int(series), random_seed)
 
 
-def stage(customers: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace the folder's content with the customers and a gap-free ``country_id``."""
-    write_csv(with_dense_id(customers), folder, single_file)
+def stage(customers: DataFrame, folder: str, single_file: bool = False) -> CsvLayout:
+    """Replace the folder's content with the customers and a gap-free ``country_id``, and return its layout."""
+    return write_csv_with_layout(with_dense_id(customers), folder, single_file)
 
 
 def stage_by_country(customers: DataFrame, folder: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import folders
@@ -29,12 +29,15 @@ _READ_OPTIONS = {
 }
 
 
-class _Layout(NamedTuple):
+class CsvLayout(NamedTuple):
+    """What a reader must know about a folder's files. ``row_count`` is known only to the job that wrote them."""
+
     header: list[str]
     subfolder_columns: list[str]
     escape: str
     spans_lines: bool
     has_crlf: bool
+    row_count: int | None = None
 
 
 def write_csv(
@@ -55,6 +58,17 @@ def write_csv(
     writer.options(**_dialect(QUOTE), maxRecordsPerFile=max_rows_per_file, partitionOverwriteMode="static").csv(folder)
 
 
+def write_csv_with_layout(rows: DataFrame, folder: str, single_file: bool = False) -> CsvLayout:
+    """``write_csv`` to a flat folder, noting its layout on the way. That spares ``read_csv`` a pass over the files."""
+    observation = Observation()
+    has_line_break = F.concat_ws("", "*").contains("\n")
+    metrics = F.count("*").alias("rows"), F.count_if(has_line_break).alias("multiline_rows")
+    # Observed after any shuffle, where a task that is run again still counts once.
+    write_csv((rows.repartition(1) if single_file else rows).observe(observation, *metrics), folder)
+    seen = observation.get
+    return CsvLayout(rows.columns, [], QUOTE, seen["multiline_rows"] > 0, has_crlf=False, row_count=seen["rows"])
+
+
 def require_csv_output(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that ``write_csv`` must not replace."""
     folders.require_replaceable(spark, folder, _FILE_NAMES)
@@ -65,7 +79,7 @@ def append_csv(rows: DataFrame, folder: str) -> DataFrame:
 
     Each task's file appears as soon as that task ends.
     """
-    spark, layout, earlier = rows.sparkSession, _Layout([], [], QUOTE, False, False), set()
+    spark, layout, earlier = rows.sparkSession, CsvLayout([], [], QUOTE, False, False), set()
     if folders.exists(spark, folder):
         layout, earlier = _inspect(spark, folder), set(spark.read.text(folder).inputFiles())
     header = layout.header or rows.columns
@@ -81,14 +95,17 @@ def read_csv(
     columns: Sequence[str] | None = None,
     escape: str | None = None,
     files: Sequence[str] | None = None,
+    layout: CsvLayout | None = None,
 ) -> DataFrame:
     """Read a folder, or the given ``files`` of it, with every column a string, those that name subfolders too.
 
     All files must have the same header, and with ``columns`` the expected one. A first pass over the lines finds their
     ends, and unless ``escape`` is given, whether quotes are doubled or follow a backslash. Large files are split over
     tasks unless some value holds a line break. A malformed record fails the read.
+
+    The first pass is not needed if ``layout`` is the one noted when the folder was written.
     """
-    layout = _inspect(spark, folder, files, escape)
+    layout = layout or _inspect(spark, folder, files, escape)
     names = [*layout.header, *layout.subfolder_columns]
     if layout.header and columns and names != list(columns):
         raise ValueError(f"the header in {folder} names {names} and not {list(columns)}")
@@ -134,7 +151,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 def _inspect(
     spark: SparkSession, folder: str, files: Sequence[str] | None = None, escape: str | None = None
-) -> _Layout:
+) -> CsvLayout:
     lines, text = _load(spark.read.format("text").option("lineSep", "\n"), folder, files), F.col("line_text")
     escapes = [escape] if escape else [QUOTE, BACKSLASH]
     per_file = _placed(lines).where(~text.isin("", "\r")).groupBy("file_id")
@@ -159,4 +176,4 @@ def _inspect(
         raise ValueError(f"{found.unbalanced_file} has an unclosed quote, or escapes quotes in another way")
     escape = (fitting or escapes)[0]
     header = next(csv.reader([found.header or ""], escapechar=None if escape == QUOTE else escape))
-    return _Layout(header, lines.columns[1:], escape, not fitting, bool(found.has_crlf))
+    return CsvLayout(header, lines.columns[1:], escape, not fitting, bool(found.has_crlf))

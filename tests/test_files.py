@@ -11,7 +11,7 @@ from rosterflow import folders
 from rosterflow.functions.ids import random_id
 from rosterflow.plans.staging import stage, stage_by_country
 from rosterflow.scratch import materialize, scratch_path, workspace
-from rosterflow.sources.csv_folder import read_csv, write_csv
+from rosterflow.sources.csv_folder import read_csv, write_csv, write_csv_with_layout
 from rosterflow.sources.parquet import read_snapshot, write_snapshot, write_snapshot_in_turns
 from tests.awkward_tables import TEXTS
 from tests.support import bag, csv_files
@@ -35,6 +35,31 @@ def test_csv_gives_back_every_value(spark, tmp_path, single_file):
     assert read_csv(spark, str(folder)).count() == len(rows)
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r\n"]])
+def test_the_layout_noted_while_writing_gives_back_every_value(spark, tmp_path, single_file, line_breaks):
+    # Made-up values, mixed from the characters that CSV handles worst.
+    rng = random.Random(7)
+    pieces = [*"\",\\\r \t#'a\x00\x85", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", *line_breaks]
+    values = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(2000))]
+    rows = [(None, None, None), *[(7, "x", "x")] * 2, *zip(range(len(values)), values, reversed(values))]
+    written = spark.createDataFrame(rows, "n int, `a.b` string, `c,d` string")
+
+    layout = write_csv_with_layout(written, str(tmp_path), single_file)
+    assert (layout.row_count, layout.spans_lines) == (len(rows), bool(line_breaks))
+    noted, inspected = read_csv(spark, str(tmp_path), layout=layout), read_csv(spark, str(tmp_path))
+    assert noted.dtypes == inspected.dtypes
+    assert bag(noted) == bag(inspected) == bag(written.withColumn("n", F.col("n").cast("string")))
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+@pytest.mark.parametrize("condition", ["false", "id < 0"])
+def test_the_layout_of_no_rows_is_noted(spark, tmp_path, single_file, condition):
+    layout = write_csv_with_layout(spark.range(5).where(condition).repartition(2), str(tmp_path), single_file)
+    assert (layout.header, layout.row_count) == (["id"], 0)
+    assert read_csv(spark, str(tmp_path), layout=layout).isEmpty()
+
+
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     rows = [[text, "x"] for text in TEXTS]
     write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path), single_file=True)
